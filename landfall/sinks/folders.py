@@ -1,0 +1,47 @@
+"""Folders on any file system that Spark can write to. Nothing here ever deletes."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
+        self._make_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        location = self._make_path(str(path))
+        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri = self._files.makeQualified(location).toString()
+
+    def _child(self, name: str) -> object:
+        return self._make_path(f"{self.uri}/{name}")
+
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob pattern."""
+        found = self._files.globStatus(self._child(pattern)) or []
+        return [status.getPath().toString()[len(self.uri) + 1 :] for status in found]
+
+    def size(self, name: str) -> int:
+        """The number of bytes in or below an entry."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        draft = self._child(f"_draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._files.rename(draft, self._child(name)):
+            raise OSError(f"Could not create {self.uri}/{name}")
