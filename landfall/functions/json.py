@@ -46,6 +46,12 @@ def text_map(text: Column | str) -> Column:
     return Json(parse_json(keep_number_text(text))).text_entries
 
 
+def as_written(node: Json, source: Column | str) -> Column:
+    """The text of a place in the parsed `source`. Only for a number is that parsed again."""
+    exact = Json(F.try_parse_json(keep_number_text(source)), node.path)
+    return F.when(node.is_number, exact.text).otherwise(node.text)
+
+
 @dataclass(frozen=True, eq=False)
 class Json:
     """A place in a variant column, such as `Json("record")["user"]["login"]`.

@@ -28,7 +28,7 @@ _LAYOUTS = (
 # Epoch numbers from here upward are milliseconds; as seconds they would lie past the year 5000.
 MILLISECONDS_FROM = 100_000_000_000
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def utc(text: str) -> datetime:
@@ -39,7 +39,7 @@ def utc(text: str) -> datetime:
 
 def micros(value: datetime | timedelta) -> int:
     """A duration in microseconds, or a zoned instant in microseconds since the epoch."""
-    duration = value - _EPOCH if isinstance(value, datetime) else value
+    duration = value - EPOCH if isinstance(value, datetime) else value
     return duration // timedelta(microseconds=1)
 
 
@@ -92,12 +92,12 @@ def from_epoch_text(text: Column) -> Column:
     )
 
 
-def time_bucket(time: Column | str, width: timedelta, origin: datetime = _EPOCH) -> Column:
+def time_bucket(time: Column | str, width: timedelta, origin: datetime = EPOCH) -> Column:
     """The number of the half-open interval of `width` that holds `time`, from 0 at `origin`."""
     return floor_div(F.unix_micros(time) - micros(origin), micros(width))
 
 
-def bucket_start(bucket: Column, width: timedelta, origin: datetime = _EPOCH) -> Column:
+def bucket_start(bucket: Column, width: timedelta, origin: datetime = EPOCH) -> Column:
     """The instant at which an interval numbered by `time_bucket` starts."""
     return F.timestamp_micros(bucket.cast("bigint") * micros(width) + micros(origin))
 

@@ -37,6 +37,16 @@ class ChangeOrder:
         """The columns without which a change cannot be placed."""
         return [*self.keys, self.sequence]
 
+    def payload(self, changes: DataFrame) -> list[Column]:
+        """What the changes say about their record: all but keys, sequence, ties and delete flag."""
+        outer, _, inner = self.sequence.partition(".")
+        placing = {*self.required, *self.ties, DELETED}
+        return [
+            column(name).withField(inner, F.lit(0)) if name == outer else column(name)
+            for name in changes.columns
+            if name not in placing
+        ]
+
     def tie_breaks(self, changes: DataFrame) -> list[Column]:
         """The sort order that puts the winner among changes of equal sequence first."""
         ties = list(self.ties)

@@ -10,9 +10,10 @@ from pyspark.sql.types import StructField, StructType
 from landfall.functions import scalars
 from landfall.functions.basics import all_of, column, evaluate_once
 from landfall.functions.convert import coerce, data_type, misfits, read_as
-from landfall.functions.json import Json, keep_number_text, parse_json
+from landfall.functions.json import Json, parse_json
 from landfall.functions.text import non_empty
 from landfall.operators.joins import join_lookup
+from landfall.operators.partitions import spread
 from landfall.operators.rejects import RAW
 
 ERRORS = "_errors"
@@ -29,10 +30,9 @@ class Conformed(NamedTuple):
     quarantined: DataFrame
 
 
-def json_objects(frame: DataFrame, text: str, numbers_as_written: bool = False) -> DataFrame:
+def json_objects(frame: DataFrame, text: str) -> DataFrame:
     """The rows whose `text` is a valid JSON object, with the parsed object in `raw_record`."""
-    source = keep_number_text(text) if numbers_as_written else text
-    return frame.withColumn(RAW, evaluate_once(parse_json(source))).where(Json(RAW).is_object)
+    return spread(frame).withColumn(RAW, evaluate_once(parse_json(text))).where(Json(RAW).is_object)
 
 
 def check_records(frame: DataFrame, record: Json, schema: StructType | str) -> DataFrame:
@@ -110,7 +110,7 @@ def conform_properties(
         F.lit("text"),
     )
     entries = catalog.select(scope, F.col("name").alias("property"), kind.alias("value_kind"))
-    bags = records.select(scope, *record_keys, evaluate_once(bag).alias("_bag"))
+    bags = spread(records).select(scope, *record_keys, evaluate_once(bag).alias("_bag"))
     text = F.col("_text")
     values = {
         "text_value": F.when(F.col("value_kind") == "text", text),

@@ -1,38 +1,37 @@
 """Version history from a change feed: one row per version, valid in `[valid_from, valid_to)`."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.basics import is_true
-from landfall.functions.times import time_bucket
 from landfall.operators.changes import DELETED, ChangeOrder, live, state_of
+from landfall.operators.partitions import block_bounds, block_of
 from landfall.operators.ranking import first_per_group
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
 
 
-def _default_block(sequence: Column, kind: T.DataType) -> Column:
-    """A coarser form of the sequence that keeps its order."""
+def _as_position(sequence: Column, kind: T.DataType) -> Column:
+    """A number or text that never decreases as the sequence grows."""
     match kind:
         case T.TimestampType():
-            return time_bucket(sequence, timedelta(minutes=10))
+            return F.unix_micros(sequence)
         case T.NumericType():
-            return F.floor(sequence / 1024)
+            return sequence
         case T.StructType():
-            return F.struct(_default_block(sequence[kind[0].name], kind[0].dataType))
-    return F.substring(sequence.cast("string"), 1, len("yyyy-MM-dd HH:m"))
+            return _as_position(sequence[kind[0].name], kind[0].dataType)
+    return sequence.cast("string")
 
 
 def version_history(
     changes: DataFrame,
     order: ChangeOrder,
     tracked: Sequence[Column | str] | None = None,
-    block: Column | None = None,
+    bounds: Sequence | None = None,
 ) -> DataFrame:
     """The upserts that open a version, with the range in which it was in force.
 
@@ -41,25 +40,25 @@ def version_history(
     next version or a delete closes it, and `valid_to` is null while it is open.
 
     No task sees all changes of a key. They are compared within blocks of the sequence first, and
-    only the first and last change of each block are then compared across blocks. `block` may be
-    any non-null expression that never decreases as the sequence grows.
+    only the first and last change of each block are then compared across blocks. The `bounds`
+    of the blocks are sampled unless given; for timestamps they are in microseconds.
     """
-    if tracked is None:
-        bookkeeping = {*order.required, *order.ties, DELETED}
-        tracked = [name for name in changes.columns if name not in bookkeeping]
-    state = state_of(changes, tracked)
+    state = state_of(changes, order.payload(changes) if tracked is None else tracked)
     if DELETED in changes.columns:
         state = F.when(~is_true(DELETED), state)
 
     placed = changes.dropna(subset=order.required)
-    winners = first_per_group(placed, order.required, order.tie_breaks(changes))
-    winners = winners.withColumn(VALID_FROM, F.col(order.sequence))
-    if block is None:
-        block = _default_block(F.col(VALID_FROM), winners.schema[VALID_FROM].dataType)
-    candidates = _changes_within_blocks(
-        winners.withColumns({"_state": state, "_block": block}), order.keys
+    sequence = F.col(order.sequence)
+    position = _as_position(sequence, placed.select(sequence).schema[0].dataType)
+    if bounds is None:
+        bounds = block_bounds(placed, position)
+    winners = first_per_group(placed, order.required, order.tie_breaks(changes)).withColumns(
+        {VALID_FROM: sequence, "_state": state, "_block": block_of(position, bounds)}
     )
-    return live(_link_blocks(candidates, order.keys))
+    versions = _changes_within_blocks(winners, order.keys)
+    if bounds:
+        versions = _link_blocks(versions, order.keys)
+    return live(versions).drop("_state", "_block", "_first", "_repeats")
 
 
 def _changes_within_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,5 +87,4 @@ def _link_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where(F.isnotnull(changes_at))
         .withColumn(VALID_TO, F.coalesce(VALID_TO, F.lead(changes_at).over(across)))
         .where("NOT _repeats")
-        .drop("_state", "_block", "_first", "_repeats")
     )

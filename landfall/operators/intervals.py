@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.basics import ceil_div, floor_div, integers, is_true, or_default
-from landfall.functions.times import micros, time_bucket
+from landfall.functions.times import time_bucket
 from landfall.operators.joins import join_lookup, stack
-from landfall.operators.series import DEFAULT_BLOCK, TAG, TIME, VALUE
+from landfall.operators.partitions import block_of
+from landfall.operators.series import TAG, TIME, VALUE, Bounds, time_bounds
 from landfall.session import materialize_measured
 
 START = "start_time"
@@ -20,6 +21,7 @@ END = "end_time"
 
 # Each level of cells is this many times as wide as the one below.
 _FAN_OUT = 10
+_SECOND = 1_000_000
 
 
 def join_intervals(
@@ -65,7 +67,7 @@ def join_intervals(
 
 
 def statistics_during(
-    intervals: DataFrame, readings: DataFrame, keys: Sequence[str], block: timedelta = DEFAULT_BLOCK
+    intervals: DataFrame, readings: DataFrame, keys: Sequence[str], bounds: Bounds = None
 ) -> DataFrame:
     """`reading_count`, `min_value`, `max_value` and `mean_value` of a tag during each interval.
 
@@ -77,24 +79,29 @@ def statistics_during(
     spans = intervals.dropna(subset=[START]).select(
         *keys, TAG, F.unix_micros(START).alias("start"), F.unix_micros(END).alias("end")
     )
+    if bounds is None:
+        bounds = time_bounds(intervals.select(START), readings.select(TIME))
     pieces, extent = materialize_measured(
-        _pieces(spans, readings, block),
+        _pieces(spans, readings, bounds),
         "reading-pieces",
         first=or_default(F.min("at"), 0),
         last=or_default(F.max("at"), 0),
-        whole_seconds=F.bool_and(F.col("at") % 1_000_000 == 0),
+        whole_seconds=or_default(F.bool_and(F.col("cut") % _SECOND == 0), True),
     )
-    unit = 1_000_000 if extent["whole_seconds"] else 1
-    size = (extent["last"] - extent["first"]) // unit + 1
+    # The narrowest cell must not reach across the edge of an interval.
+    unit = _SECOND if extent["whole_seconds"] else 1
+    origin = extent["first"] // unit
+    size = extent["last"] // unit - origin + 1
     levels = next(count for count in range(1, 20) if _FAN_OUT**count > size)
     widths = F.explode(F.lit([_FAN_OUT**level for level in range(levels)]).cast("array<bigint>"))
 
     def position(at: str) -> Column:
-        exact = or_default(ceil_div(F.col(at) - extent["first"], unit), size)
+        exact = or_default(floor_div(F.col(at), unit) - origin, size)
         return F.least(F.greatest(exact, F.lit(0)), F.lit(size))
 
     cells = (
-        pieces.withColumn("width", widths)
+        pieces.where("reading_count > 0")
+        .withColumn("width", widths)
         .groupBy(TAG, "width", floor_div(position("at"), F.col("width")).alias("cell"))
         .agg(*_merged_statistics())
     )
@@ -113,25 +120,30 @@ def statistics_during(
     )
 
 
-def _pieces(spans: DataFrame, readings: DataFrame, block: timedelta) -> DataFrame:
-    """Readings summed over the stretches between the edges of spans and blocks, starting `at`."""
+def _pieces(spans: DataFrame, readings: DataFrame, bounds: Sequence[int]) -> DataFrame:
+    """Readings summed over the stretches between the edges of spans and blocks.
+
+    A piece starts `at` its `cut`, the edge of a span, or else at the first reading of its block.
+    Pieces without readings are kept only as proof that some edge is no whole second.
+    """
     cuts = spans.select(TAG, F.explode(F.array_compact(F.array("start", "end"))).alias("at"))
     rows = stack(
         [readings.select(TAG, F.unix_micros(TIME).alias("at"), VALUE), cuts.distinct()]
-    ).withColumn("block", floor_div(F.col("at"), micros(block)))
+    ).withColumn("block", block_of(F.col("at"), bounds))
     last_cut = F.max(F.when(F.isnull(VALUE), F.col("at"))).over(
         Window.partitionBy(TAG, "block").orderBy("at")
     )
     return (
-        rows.withColumn("at", F.coalesce(last_cut, F.col("block") * micros(block)))
-        .dropna(subset=[VALUE])
-        .groupBy(TAG, "block", "at")
+        rows.withColumn("cut", last_cut)
+        .groupBy(TAG, "block", "cut")
         .agg(
-            F.count("*").alias("reading_count"),
+            F.min("at").alias("at"),
+            F.count(VALUE).alias("reading_count"),
             F.min(VALUE).alias("min_value"),
             F.max(VALUE).alias("max_value"),
             F.sum(VALUE).alias("total"),
         )
+        .where(f"reading_count > 0 OR cut % {_SECOND} != 0")
         .drop("block")
     )
 

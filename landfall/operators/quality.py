@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.basics import any_of
+from landfall.functions.basics import any_of, bind, evaluate_once
 from landfall.functions.convert import data_type
-from landfall.functions.json import Json, parse_json
 from landfall.functions.json_paths import key_paths
+from landfall.operators.conform import json_objects
 from landfall.operators.joins import union_sources, without_keys_in
+from landfall.operators.rejects import RAW
 
 
 def _declared_paths(kind: T.DataType, prefix: str = "") -> Iterator[tuple[str, T.DataType]]:
@@ -22,6 +23,19 @@ def _declared_paths(kind: T.DataType, prefix: str = "") -> Iterator[tuple[str, T
             yield from _declared_paths(inner, f"{prefix}{field.name}.")
 
 
+def _by_shape(records: DataFrame, text: str) -> DataFrame:
+    """One `text` for all JSON objects that have the same keys, with their number of `records`."""
+    # The schema of a list of mixed values is just VARIANT and hides its keys.
+    shape = bind(
+        F.schema_of_variant(RAW),
+        lambda schema: F.when(schema.contains("VARIANT"), F.col(text)).otherwise(schema),
+    )
+    shaped = json_objects(records.select(text), text).withColumn("_shape", evaluate_once(shape))
+    return shaped.groupBy(F.xxhash64("_shape"), "_shape").agg(
+        F.first(text).alias(text), F.count("*").alias("records")
+    )
+
+
 def schema_drift(records: DataFrame, text: str, schema: T.StructType | str) -> DataFrame:
     """Every `path` found in the JSON objects or declared, with its `status` and `record_count`.
 
@@ -30,9 +44,7 @@ def schema_drift(records: DataFrame, text: str, schema: T.StructType | str) -> D
     """
     declared = dict(_declared_paths(data_type(schema)))
     open_ended = [p for p, kind in declared.items() if isinstance(kind, T.MapType | T.VariantType)]
-    found = records.where(Json(parse_json(text)).is_object).select(
-        F.explode(key_paths(F.col(text))).alias("path"), F.lit(1).alias("records")
-    )
+    found = _by_shape(records, text).select(F.explode(key_paths(F.col(text))).alias("path"), "records")
     expected = records.sparkSession.range(1).select(F.explode(F.lit(list(declared))), F.lit(0))
     path = F.col("path")
     status = (

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.functions.basics import any_of, column, evaluate_once, or_default
+from landfall.functions.basics import any_of, bind, column, evaluate_once, or_default
 from landfall.functions.convert import data_type, read_as, read_fields
 from landfall.functions.json import Json
 from landfall.functions.nested import with_snake_case_keys, without_empties
@@ -55,13 +55,22 @@ def association_ids(association: Json) -> Column:
     return F.coalesce(F.transform(listed, identifier), F.array())
 
 
-def by_header(headers: Column | str, values: Column | str, name: str) -> Column:
-    """The value at the position of `name` among the headers; null if either list lacks it.
+def header_places(headers: Column, names: Sequence[str]) -> Column:
+    """The array of the positions of `names` among the headers; a repeated header's last counts.
 
-    If the header is repeated, the last counts.
+    An absent name gets -1, at which `by_place` finds null. Compute this once per file or page.
     """
-    from_end = F.array_position(F.reverse(headers), name)
-    return F.get(values, F.when(from_end > 0, F.size(headers) - from_end).cast("int"))
+
+    def places(backward: Column) -> Column:
+        from_end = F.transform(F.lit(list(names)), lambda name: F.array_position(backward, name))
+        return F.transform(from_end, lambda n: F.when(n > 0, F.size(backward) - n).otherwise(-1))
+
+    return bind(F.reverse(headers), places).cast("array<int>")
+
+
+def by_place(values: str, places: str, names: Sequence[str]) -> dict[str, Column]:
+    """For each of the `names` given to `header_places`, its entry in a positional list of values."""
+    return {name: F.get(values, F.get(places, n)) for n, name in enumerate(names)}
 
 
 def explode_children(frame: DataFrame, *levels: Level) -> DataFrame:
@@ -109,7 +118,7 @@ def label_matches(frame: DataFrame, conditions: Mapping[str, Column], label: str
     """One row per row and condition that it meets, named in `label`, from a single scan."""
     met = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
     candidates = frame.where(any_of(conditions.values()))
-    return candidates.select(F.explode(F.array_compact(met)).alias(label), "*")
+    return candidates.select(F.explode(met).alias(label), "*").where(F.isnotnull(label))
 
 
 def nullify_empty(frame: DataFrame, names: Sequence[str], text: bool = True) -> DataFrame:

@@ -2,9 +2,11 @@
 
 Every function expects at most one reading per tag and time, with neither time nor value null. None
 of them sorts a whole tag in one task. Readings are handled in blocks of time, and only the first
-and last reading of each block are compared across the tag.
+and last reading of each block are compared across the tag. The `bounds` of the blocks are sampled
+from the input unless given; `time_bounds` of a raw table is cheaper than that of a derived one.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 from typing import Literal
 
@@ -15,16 +17,21 @@ from landfall.functions.basics import ceil_div, floor_div, integers, or_default
 from landfall.functions.times import bucket_start, floor_time, micros, time_bucket
 from landfall.operators.filters import TimeRange
 from landfall.operators.joins import stack
+from landfall.operators.partitions import block_bounds, block_of
 
 TAG = "tag_webid"
 TIME = "reading_time"
 VALUE = "value"
 
-DEFAULT_BLOCK = timedelta(minutes=10)
-
+Bounds = Sequence[int] | None
 Interpolation = Literal["linear", "step"]
 
 
+def time_bounds(*times: DataFrame) -> list[int]:
+    """Bounds, in microseconds, of even blocks of the times in frames of one timestamp column."""
+    return block_bounds(stack(frame.toDF(TIME) for frame in times), F.unix_micros(TIME))
+
+
 def _point(at: Column, value: Column) -> Column:
     """A reading as a struct of microseconds and value."""
     return F.struct(at.alias("at"), value.alias(VALUE))
@@ -49,14 +56,16 @@ def _on_line(before: Column, after: Column, at: Column) -> Column:
     return F.when(share > 0, moved).otherwise(before[VALUE])
 
 
-def _with_neighbours(probes: DataFrame, readings: DataFrame, time: str, block: timedelta) -> DataFrame:
+def _with_neighbours(probes: DataFrame, readings: DataFrame, time: str, bounds: Bounds) -> DataFrame:
     """Add to each probe the points `_before` (at or before its time) and `_after` (later).
 
     Probes and readings are sorted together within each tag and block. A block with probes is first
     given copies of the nearest readings outside it, however far away they are.
     """
     asked = probes.select(TAG, F.unix_micros(time).alias("at"), F.struct("*").alias("probe"))
-    in_block = floor_div(F.col("at"), micros(block))
+    if bounds is None:
+        bounds = time_bounds(probes.select(time), readings.select(TIME))
+    in_block = block_of(F.col("at"), bounds)
     asked = asked.withColumn("block", in_block)
     points = _points(readings).withColumn("block", in_block)
 
@@ -73,7 +82,7 @@ def _with_neighbours(probes: DataFrame, readings: DataFrame, time: str, block: t
     outside = F.array(nearest_outside("last", F.asc("block")), nearest_outside("first", F.desc("block")))
     copies = (
         blocks.withColumn("outside", outside)
-        .where("has_probes AND block IS NOT NULL")
+        .where("has_probes")
         .select(TAG, "block", F.inline(F.array_compact("outside")))
     )
 
@@ -95,15 +104,15 @@ def _with_neighbours(probes: DataFrame, readings: DataFrame, time: str, block: t
 
 
 def join_asof(
-    probes: DataFrame, readings: DataFrame, time: str, block: timedelta = DEFAULT_BLOCK
+    probes: DataFrame, readings: DataFrame, time: str, bounds: Bounds = None
 ) -> DataFrame:
     """Add to each probe its tag's latest reading at or before `time`; null if there is none."""
     found = {TIME: F.timestamp_micros("_before.at"), VALUE: F.col(f"_before.{VALUE}")}
-    return _with_neighbours(probes, readings, time, block).withColumns(found).drop("_before", "_after")
+    return _with_neighbours(probes, readings, time, bounds).withColumns(found).drop("_before", "_after")
 
 
 def values_at(
-    probes: DataFrame, readings: DataFrame, time: str, block: timedelta = DEFAULT_BLOCK
+    probes: DataFrame, readings: DataFrame, time: str, bounds: Bounds = None
 ) -> DataFrame:
     """Add to each probe its tag's `linear_value` and `step_value` at `time`.
 
@@ -113,7 +122,7 @@ def values_at(
         "linear_value": _on_line(F.col("_before"), F.col("_after"), F.unix_micros(time)),
         "step_value": F.col(f"_before.{VALUE}"),
     }
-    return _with_neighbours(probes, readings, time, block).withColumns(values).drop("_before", "_after")
+    return _with_neighbours(probes, readings, time, bounds).withColumns(values).drop("_before", "_after")
 
 
 def interpolate(
@@ -158,7 +167,7 @@ def time_weighted(
     readings: DataFrame,
     span: TimeRange,
     period: timedelta = timedelta(hours=1),
-    block: timedelta = DEFAULT_BLOCK,
+    bounds: Bounds = None,
 ) -> DataFrame:
     """Per tag and period of `span`: `covered_seconds`, the integral `total`, and their `average`.
 
@@ -167,10 +176,12 @@ def time_weighted(
     """
     start, end, width = micros(span.start), micros(span.end), micros(period)
     at = F.col("at")
+    if bounds is None:
+        bounds = time_bounds(readings.select(TIME))
+    # No block reaches across the edge of a period or across the end of the span.
     points = _points(readings).withColumns(
-        {"period": floor_div(at - start, width), "block": floor_div(at - end, micros(block))}
+        {"period": floor_div(at - start, width), "block": block_of(at, sorted({*bounds, end}))}
     )
-    # No block reaches across the edge of a period or across the end of the span.
     in_block = Window.partitionBy(TAG, "period", "block").orderBy("at")
     height = (F.col(VALUE) + F.lead(VALUE).over(in_block)) / 2
     blocks = (
@@ -199,12 +210,15 @@ def time_weighted(
     )
 
 
+def _reading(time: Column, value: Column) -> Column:
+    return F.struct(time.alias(TIME), value.alias(VALUE))
+
+
 def _extremes() -> tuple[Column, Column]:
     """Aggregates for the lowest and the highest reading; the earliest among equal values."""
-    reading = F.struct(TIME, VALUE)
     return (
-        F.min_by(reading, F.struct(VALUE, TIME)),
-        F.min_by(reading, F.struct(F.negative(VALUE), TIME)),
+        _reading(F.min(F.struct(VALUE, TIME))[TIME], F.min(VALUE)),
+        _reading(F.min(F.struct(F.negative(VALUE), TIME))[TIME], F.max(VALUE)),
     )
 
 
@@ -214,10 +228,11 @@ def thin_for_plot(readings: DataFrame, span: TimeRange, intervals: int = 300) ->
     A line through them is drawn like the full series when an interval is one pixel wide (M4:
     Jugel et al., VLDB 2014).
     """
-    elapsed = (F.unix_micros(TIME) - micros(span.start)).cast("decimal(19,0)")
-    number = F.call_function("div", elapsed * intervals, F.lit(micros(span.end - span.start)))
-    reading = F.struct(TIME, VALUE)
-    chosen = F.array_distinct(F.array(F.min(reading), F.max(reading), *_extremes()))
+    width = -((span.start - span.end) // intervals)
+    number = time_bucket(TIME, width, span.start)
+    first = _reading(F.min(TIME), F.min_by(VALUE, TIME))
+    last = _reading(F.max(TIME), F.max_by(VALUE, TIME))
+    chosen = F.array_distinct(F.array(first, last, *_extremes()))
     return (
         readings.where((F.col(TIME) >= span.start) & (F.col(TIME) < span.end))
         .groupBy(TAG, number.cast("int").alias("interval_no"))

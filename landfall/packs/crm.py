@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.basics import evaluate_once
 from landfall.functions.convert import from_text
-from landfall.functions.json import Json, parse_json, text_map
+from landfall.functions.json import Json, parse_json
 from landfall.functions.text import non_empty
 from landfall.operators.changes import DELETED, ChangeOrder, change_feed
 from landfall.operators.conform import catalog_schema
 from landfall.operators.deletes import deletes_from_archive, deletes_from_markers
+from landfall.operators.partitions import spread
 from landfall.operators.ranking import first_per_group
 from landfall.operators.rejects import accepted
 from landfall.operators.reshape import association_ids, nullify_empty
@@ -48,9 +48,14 @@ def changes(records: DataFrame) -> DataFrame:
     return deletes_from_markers(records, ORDER, F.col("archived"), F.expr(DELETED_AT))
 
 
+def property_bag() -> Column:
+    """`props_json` as a map of text; null if it is not a valid JSON object."""
+    return Json(parse_json("props_json")).text_entries
+
+
 def with_properties(records: DataFrame) -> DataFrame:
     """Add the `properties` as a map, with null for empty text, and the common ones typed."""
-    bags = records.withColumn("properties", evaluate_once(text_map("props_json")))
+    bags = spread(records).withColumn("properties", property_bag())
     typed = {
         name: from_text(F.col("properties")[name], kind) for name, kind in COMMON_PROPERTIES.items()
     }
@@ -98,7 +103,7 @@ def typed_by_catalog(objects: DataFrame, catalog: DataFrame, object_type: str) -
 def _load_objects(load: Load) -> None:
     typed = with_properties(upserts(load.rows)).withColumn("associations", associations())
     feed = change_feed(typed.drop("props_json", "associations_json"), deletes(load.rows))
-    placed = load.accept(feed, *ORDER.required)
+    placed = load.accept(load.keep(feed), *ORDER.required)
     load.upsert_each(load.job, placed, "object_type", lambda _: ORDER, OBJECT_TYPES)
     by_feed = placed.withColumn("feed", F.expr(f"IF({DELETED}, 'deletes', 'upserts')"))
     load.advance_cursors(by_feed, ORDER.sequence, ["object_type", "feed"], load.started_at)

@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.basics import or_default
+from landfall.functions.basics import evaluate_once, or_default
 from landfall.functions.scalars import to_decimal, to_double
-from landfall.functions.times import utc_date, wall_clock
+from landfall.functions.times import wall_clock
 from landfall.operators import rollups
+from landfall.operators.partitions import spread
 from landfall.operators.ranking import first_per_group
 from landfall.operators.rejects import flag_missing
 from landfall.plans.loads import Load, SyncJob
@@ -24,13 +25,9 @@ def localized(rows: DataFrame, local_time: str = "local_time") -> DataFrame:
 
     The offset tells the two hours apart that share a clock time when summer time ends.
     """
-    clock = F.col(local_time)
-    return rows.withColumns(
-        {
-            "load_time": wall_clock(clock, F.col("date_offset")),
-            "local_date": utc_date(wall_clock(clock)),
-        }
-    )
+    instant = wall_clock(F.col(local_time), F.col("date_offset"))
+    day = F.when(F.isnotnull("load_time"), F.substring(local_time, 1, 10)).try_cast("date")
+    return spread(rows).withColumn("load_time", evaluate_once(instant)).withColumn("local_date", day)
 
 
 def settled_loads(rows: DataFrame) -> DataFrame:
@@ -83,7 +80,8 @@ def refresh_summaries(landing: Landing, warehouse: Warehouse) -> None:
 
 def _load_hours(load: Load) -> None:
     amounts = {name: to_decimal(F.col(name), 18, 3) for name in ("load_mw", "forecast_mw")}
-    rows = load.accept(localized(load.rows).withColumns(amounts), "bidding_zone", "load_time")
+    typed = load.keep(localized(load.rows).withColumns(amounts))
+    rows = load.accept(typed, "bidding_zone", "load_time")
     load.append(load.job, rows.drop("local_time"))
     load.advance_cursors(rows, "local_date")
 

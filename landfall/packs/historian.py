@@ -1,18 +1,26 @@
 """A plant historian: sensor readings, the tree of assets they belong to, and event frames."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.basics import or_default
 from landfall.functions.json import text_map
 from landfall.functions.scalars import to_double
+from landfall.functions.times import EPOCH
+from landfall.operators import series
 from landfall.operators.changes import ChangeOrder, last_changes
+from landfall.operators.filters import TimeRange, time_range
+from landfall.operators.partitions import spread
 from landfall.operators.rejects import flag
 from landfall.operators.reshape import stamp_lineage
 from landfall.operators.series import TAG, TIME, VALUE
 from landfall.packs import plant
+from landfall.plans.concurrency import Concurrently
 from landfall.plans.loads import Load, SyncJob
-from landfall.plans.packs import Pack
+from landfall.plans.packs import Landing, Pack
+from landfall.sinks.tables import Warehouse
 
 # Of several rows for one tag and time, the later run corrects the earlier.
 CORRECTIONS = ChangeOrder((TAG, TIME), "sync_run", (VALUE, "good"))
@@ -21,6 +29,8 @@ NEWEST = ChangeOrder((TAG,), TIME, ("sync_run", VALUE, "good"))
 # What a reading's quality flags and units are when the historian leaves them out.
 DEFAULTS = {"good": True, "questionable": False, "substituted": False, "annotated": False, "units": ""}
 
+_MINUTE, _HOUR = timedelta(minutes=1), timedelta(hours=1)
+
 
 def normalized(readings: DataFrame) -> DataFrame:
     """`sensor_readings` with defaults filled in and a `value` that is null unless it is a number."""
@@ -64,16 +74,55 @@ def _load_current_values(load: Load) -> None:
 
 
 def _load_frames(load: Load) -> None:
-    frames = load.rows.fillna("", ["frame_name", "template_name"])
+    frames = spread(load.rows).fillna("", ["frame_name", "template_name"])
     typed = frames.withColumn("attributes", _attributes()).drop("attributes_json")
     rows = load.accept(flag(typed, F.when(F.col("frame_webid") == "", "empty frame_webid")))
     load.append(load.job, stamp_lineage(rows, loaded_at=load.started_at))
 
 
+def append_resampled(readings: DataFrame, warehouse: Warehouse, wanted: TimeRange) -> None:
+    """Append the whole hours of a range to the interpolated, plot, calculated and summary tables.
+
+    Each table goes on from the last hour it has, so the start of the range only matters the first
+    time. An hour is written once; choose an end before which all readings have arrived.
+    """
+    values = signal(readings)
+    bounds = series.time_bounds(readings.select(TIME))
+
+    def within(span: TimeRange) -> DataFrame:
+        return values.where((F.col(TIME) >= span.start) & (F.col(TIME) < span.end))
+
+    views = {
+        "interpolated": lambda span: series.interpolate(values, span._replace(end=span.end - _MINUTE)),
+        "plot": lambda span: series.thin_for_plot(values, span),
+        "calculated": lambda span: series.per_period(within(span), _MINUTE),
+        "hourly_summary": lambda span: series.time_weighted(values, span, _HOUR, bounds),
+    }
+    first, last = ((bound - EPOCH) // _HOUR for bound in wanted)
+    with Concurrently(warehouse.spark) as writes:
+        for name, view in views.items():
+            table = warehouse.table(f"historian.{name}")
+            if (start := table.last_load() or first) < last:
+                span = TimeRange(EPOCH + start * _HOUR, EPOCH + last * _HOUR)
+                writes.start(table.append, view(span), last)
+
+
+def refresh_series(landing: Landing, warehouse: Warehouse) -> None:
+    """Resample up to the newest reading, from an hour before it at first, and summarise each tag."""
+    readings = landing("sensor_readings")
+    newest = readings.agg(F.max(F.unix_seconds(TIME))).first()[0]
+    if newest is not None:
+        now = min(EPOCH + timedelta(seconds=newest), datetime.now(UTC))
+        append_resampled(readings, warehouse, time_range(now))
+    warehouse.publish("historian.summary", series.summarize(signal(readings)))
+
+
 READINGS = SyncJob("historian.readings", _load_readings, "sensor_readings")
 CURRENT_VALUES = SyncJob("historian.current_values", _load_current_values, "sensor_readings")
 FRAMES = SyncJob("historian.frames", _load_frames, "event_frames")
 
 PACK = Pack(
-    "historian", [READINGS, CURRENT_VALUES, FRAMES], [plant.refresh_catalogs, plant.refresh_structure]
+    "historian",
+    [READINGS, CURRENT_VALUES, FRAMES],
+    [refresh_series, plant.refresh_catalogs, plant.refresh_structure],
 )

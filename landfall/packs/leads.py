@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.convert import data_type, read_as
-from landfall.operators.changes import ChangeOrder, change_feed
+from landfall.functions.json import Json
+from landfall.operators.changes import ChangeOrder, change_feed, last_changes
 from landfall.operators.conform import catalog_schema
 from landfall.operators.joins import join_junction
-from landfall.operators.rejects import RAW, REASON
+from landfall.operators.rejects import RAW
 from landfall.operators.reshape import flatten_fields, stamp_lineage
 from landfall.plans.loads import Load, SyncJob
 from landfall.plans.packs import Pack
@@ -65,19 +66,25 @@ def _changes(pages: DataFrame, endpoint: str, time: str) -> DataFrame:
 
 
 def _load_module(load: Load, module: str, standard_fields: str) -> None:
+    """Merge whole records and type the winners, so a changed catalog also reaches older records."""
+    feed = change_feed(
+        _changes(load.rows, f"{module}/records", "Modified_Time").withColumn("record", F.col(RAW)),
+        _changes(load.rows, f"{module}/deleted", "deleted_time"),
+    )
+    changes = load.accept(feed, *ORDER.required)
+    load.advance_cursors(changes, ORDER.sequence, ["account"], load.started_at)
     declared = [*data_type(standard_fields), *_refresh_catalog(load, module)]
-    records = _changes(load.rows, f"{module}/records", "Modified_Time")
-    taken = {*records.columns, RAW, REASON, "_deleted"}
-    columns = [
-        read_as(RECORD[field.name], field.dataType).alias(
-            f"{field.name}_field" if folded in taken else field.name
+    typed = [
+        read_as(Json("record")[field.name], field.dataType).alias(
+            f"{field.name}_field" if folded in changes.columns else field.name
         )
         for folded, field in {field.name.lower(): field for field in declared}.items()
     ]
-    deleted = _changes(load.rows, f"{module}/deleted", "deleted_time")
-    changes = load.accept(change_feed(records.select("*", *columns), deleted), *ORDER.required)
-    load.upsert(load.job, changes, ORDER)
-    load.advance_cursors(changes, ORDER.sequence, ["account"], load.started_at)
+
+    def typed_winners(rows: DataFrame) -> DataFrame:
+        return last_changes(rows, ORDER).select(*changes.columns, *typed)
+
+    load.merge(load.job, changes, ORDER.keys, typed_winners)
 
 
 def module_job(module: str, standard_fields: str = "id string") -> SyncJob:

@@ -2,14 +2,12 @@
 
 from collections.abc import Mapping
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.basics import ceil_div
 from landfall.functions.convert import read_as
-from landfall.functions.json import Json
 from landfall.functions.scalars import to_long, to_whole_number
 from landfall.functions.times import from_epoch
 from landfall.operators.changes import DELETED, ChangeOrder
@@ -145,7 +143,7 @@ def _load_settings(load: Load) -> None:
     sections = {
         name: F.when(
             (F.col("parent_key") == name) & F.isnull(REASON),
-            F.struct("sync_run", "page_id", read_as(Json(RAW), schema).alias("value")),
+            F.struct("sync_run", "page_id", read_as(RECORD, schema).alias("value")),
         )
         for name, schema in SETTINGS_SECTIONS.items()
     }

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.json import keep_number_text
 from landfall.functions.scalars import if_matches
 from landfall.functions.text import non_empty
 from landfall.functions.times import CLOCK, DATE, from_epoch, iso_timestamp
@@ -46,8 +45,7 @@ def profiles(pages: DataFrame) -> DataFrame:
     """The listed profiles, split like `events`, with the instant they were `last_seen`."""
     standard, custom = split_properties(RECORD["$properties"], PROFILE_PROPERTIES)
     layouts = rf"{DATE} {CLOCK}|{DATE}T{CLOCK}(?:\.[0-9]+)?Z?"
-    as_written = pages.withColumn("body", keep_number_text("body"))
-    typed = page_records(as_written, "results", "`$distinct_id` string").withColumns(
+    typed = page_records(pages, "results", "`$distinct_id` string").withColumns(
         {
             "properties": F.struct(*standard),
             "custom_properties": custom,

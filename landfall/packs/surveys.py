@@ -41,14 +41,16 @@ EXPORTS = "file_kind = 'survey_zip'"
 
 
 def raw_responses(files: DataFrame) -> DataFrame:
-    """One row per response of each export, with a rejected row per unreadable archive."""
+    """One row per response of each export.
+
+    An archive without any has one row without a `position`, which is rejected if it is unreadable.
+    """
     archives = zipped_json(files.where(EXPORTS).drop("file_kind"))
     texts = F.from_json("member_text", "responses array<string>")["responses"]
     both = F.arrays_zip(RECORD["responses"].items.alias("parsed"), texts.alias("text"))
     origin = ["file_id", "sync_run", F.col("owner_key").alias("survey_id"), REASON]
-    responses = archives.select(*origin, F.posexplode_outer(both).alias("position", "response"))
     return (
-        responses.where(F.isnotnull("position") | is_rejected(responses))
+        archives.select(*origin, F.posexplode_outer(both).alias("position", "response"))
         .withColumns({RAW: F.col("response.parsed"), "response_text": F.col("response.text")})
         .drop("response")
     )
@@ -115,7 +117,7 @@ def advance_survey_cursors(cursors: Table, load: int, fetched: DataFrame) -> Non
 
 def _load_responses(load: Load) -> None:
     fetched = load.screen(responses(load.rows))
-    load.append(load.job, accepted(fetched))
+    load.append(load.job, accepted(fetched).dropna(subset=["position"]))
     advance_survey_cursors(load.warehouse.table(f"{load.job}_cursors"), load.number, fetched)
 
 

@@ -23,7 +23,7 @@ from landfall.operators.reports import (
     run_report,
     run_reports,
 )
-from landfall.operators.reshape import by_header
+from landfall.operators.reshape import by_place, header_places
 from landfall.plans.concurrency import Concurrently
 from landfall.plans.loads import Load, SyncJob
 from landfall.plans.packs import Landing, Pack
@@ -153,24 +153,24 @@ class ReportPages:
         """The typed rows of the pages, paired by position with each page's own headers."""
 
         def texts(listed: str, key: str) -> Column:
-            return evaluate_once(F.transform(RECORD[listed].items, lambda item: Json(item)[key].text))
+            return F.transform(RECORD[listed].items, lambda item: Json(item)[key].text)
 
-        rows = page_bodies(pages)
-        for side in ("dimension", "metric"):
-            rows = rows.withColumn(f"{side}_names", texts(f"{side}Headers", "name"))
+        sides = {"dimension": list(self.dimensions), "metric": list(self.metrics)}
+        rows, found = page_bodies(pages), {}
+        for side, names in sides.items():
+            rows = rows.withColumn(f"{side}_places", header_places(texts(f"{side}Headers", "name"), names))
         rows = unwrap(rows, "rows")
-        for side in ("dimension", "metric"):
-            rows = rows.withColumn(f"{side}_values", texts(f"{side}Values", "value"))
-
-        columns = {PROPERTY: F.col("account")}
-        for name, key in zip(self.dimensions, self.keys[1:]):
-            text = by_header("dimension_names", "dimension_values", name)
-            columns[key] = compact_date(text) if key == DATE else text
-        for name, kind in self.metrics.items():
-            convert = to_whole_number if kind == "TYPE_INTEGER" else to_double
-            columns[snake_case_name(name)] = convert(by_header("metric_names", "metric_values", name))
-        positional = ("dimension_names", "dimension_values", "metric_names", "metric_values")
-        return rows.withColumns(columns).drop(*positional)
+        for side, names in sides.items():
+            rows = rows.withColumn(f"{side}_values", evaluate_once(texts(f"{side}Values", "value")))
+            found |= by_place(f"{side}_values", f"{side}_places", names)
+        typed = [F.col("account"), *(self._typed(name, text) for name, text in found.items())]
+        positional = (f"{side}_{part}" for side in sides for part in ("places", "values"))
+        return rows.withColumns(dict(zip(self.columns, typed))).drop(*positional)
+
+    def _typed(self, name: str, text: Column) -> Column:
+        if name in self.metrics:
+            return to_whole_number(text) if self.metrics[name] == "TYPE_INTEGER" else to_double(text)
+        return compact_date(text) if name == "date" else text
 
     def _load(self, load: Load) -> None:
         order = ChangeOrder(self.keys, RUN, PAGE_ORDER)

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.changes import DELETED, ChangeOrder
+from landfall.operators.changes import ChangeOrder
 from landfall.operators.deletes import deletes_from_markers
 from landfall.operators.filters import TableFilter
 from landfall.operators.snapshots import snapshot_numbers
@@ -107,7 +107,7 @@ def ingest(
     if not entries:
         raise InvalidSpec("The spec names no table")
     flows = [_resolve(entry, sources, warehouse) for entry in entries]
-    names = [flow.destination for flow in flows]
+    names = [flow.destination + ending for flow in flows for ending in ("", "_rejects", "_changes")]
     if repeated := {name for name in names if names.count(name) > 1}:
         raise InvalidSpec(f"Several tables would be written to {sorted(repeated)}")
     with Concurrently(warehouse.spark) as tables:
@@ -173,8 +173,7 @@ def _load_increments(flow: Flow, warehouse: Warehouse) -> None:
             changes = deletes_from_markers(changes, order, F.expr(table.deleted_when), deleted_at)
         changes = load.accept(changes, *order.required)
         if flow.history:
-            ignored = {*order.required, *order.ties, *table.untracked, DELETED}
-            tracked = [name for name in changes.columns if name not in ignored]
+            tracked = order.payload(changes.drop(*table.untracked))
             load.record_history(flow.destination, changes, order, tracked)
         else:
             load.upsert(flow.destination, changes, order)

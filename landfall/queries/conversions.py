@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import convert, scalars
 from landfall.functions.basics import evaluate_once, or_default
-from landfall.functions.json import Json, keep_number_text, parse_json, text_map
+from landfall.functions.json import Json, as_written
 from landfall.functions.nested import total
 from landfall.operators import conform
 from landfall.operators.joins import stack
@@ -23,9 +23,8 @@ PURCHASE_SCHEMA = """
     limits map<string, bigint>"""
 
 
-def _events(spark: SparkSession, landing: str, numbers_as_written: bool = False) -> DataFrame:
-    lines = read_landing(spark, landing, "event_lines")
-    return conform.json_objects(lines, "line_text", numbers_as_written)
+def _events(spark: SparkSession, landing: str) -> DataFrame:
+    return conform.json_objects(read_landing(spark, landing, "event_lines"), "line_text")
 
 
 def conform_records(spark: SparkSession, landing: str) -> DataFrame:
@@ -53,10 +52,10 @@ def conform_records(spark: SparkSession, landing: str) -> DataFrame:
 
 def conform_numbers(spark: SparkSession, landing: str) -> DataFrame:
     """Each event's price as an integer, a double and a decimal."""
-    events = _events(spark, landing, numbers_as_written=True)
     price = F.col("price")
     return (
-        events.withColumn("price", PROPERTIES["price"].text)
+        _events(spark, landing)
+        .withColumn("price", evaluate_once(as_written(PROPERTIES["price"], "line_text")))
         .where(price.isNotNull())
         .select(
             "line_id",
@@ -98,12 +97,10 @@ def conform_datetimes(spark: SparkSession, landing: str) -> DataFrame:
 def conform_binary(spark: SparkSession, landing: str) -> DataFrame:
     """The bytes of each event's receipt, and the encoding they came in."""
     receipt = PROPERTIES["receipt"]
-    as_written = Json(parse_json(keep_number_text("line_text")), receipt.path).text
-    text = F.when(receipt.is_number, as_written).otherwise(receipt.text)
     return (
         _events(spark, landing)
         .where(receipt.has_value)
-        .withColumn("text", evaluate_once(text))
+        .withColumn("text", evaluate_once(as_written(receipt, "line_text")))
         .withColumn("encoding", convert.binary_encoding(receipt))
         .withColumn("bytes", convert.coerce_binary(F.col("text"), F.col("encoding")))
         .select(
@@ -120,7 +117,7 @@ def conform_from_catalog(spark: SparkSession, landing: str) -> DataFrame:
     catalog = crm.property_catalog(read_landing(spark, landing, "api_pages"))
     records = read_landing(spark, landing, "crm_records")
     typed = conform.conform_properties(
-        records, text_map("props_json"), catalog, "object_type", ["delivery_id"]
+        records, crm.property_bag(), catalog, "object_type", ["delivery_id"]
     )
     return typed.drop("object_type")
 

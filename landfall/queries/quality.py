@@ -8,6 +8,7 @@ from landfall.functions.json import Json, parse_json
 from landfall.functions.text import is_blank
 from landfall.operators import quality
 from landfall.operators.joins import union_sources
+from landfall.operators.partitions import spread
 from landfall.operators.rejects import RAW, accepted
 from landfall.packs import chat, mail
 from landfall.sinks.tables import Warehouse
@@ -48,7 +49,7 @@ def contract_audit(spark: SparkSession, landing: str) -> DataFrame:
         "keyless_delete": F.expr("archived AND record_id IS NULL"),
         "unparsable": F.isnotnull("props_json") & ~Json(parse_json("props_json")).is_object,
     }
-    parsed = lines.withColumn(RAW, evaluate_once(parse_json("line_text")))
+    parsed = spread(lines).withColumn(RAW, evaluate_once(parse_json("line_text")))
     records = read_landing(spark, landing, "crm_records")
     audits = {
         "event_lines": quality.audit(parsed, ["sync_run"], line_checks),

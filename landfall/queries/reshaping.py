@@ -54,9 +54,11 @@ def read_csv_report(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def read_zip_json(spark: SparkSession, landing: str) -> DataFrame:
-    """Every response in the zipped exports as JSON text, and why each other archive has none."""
+    """Every response in the zipped exports as JSON text, and what is wrong with each broken archive."""
     responses = surveys.raw_responses(read_landing(spark, landing, "export_files"))
-    return responses.select("file_id", "position", "survey_id", RECORD.text.alias("response"), REASON)
+    return responses.dropna(how="all", subset=["position", REASON]).select(
+        "file_id", "position", "survey_id", RECORD.text.alias("response"), REASON
+    )
 
 
 def write_blobs(spark: SparkSession, landing: str) -> DataFrame:

@@ -28,6 +28,12 @@ def _frame_tags(spark: SparkSession, landing: str) -> DataFrame:
     return historian.frame_tags(frames, assets)
 
 
+def _bounds(spark: SparkSession, landing: str, *frame_times: str) -> list[int]:
+    readings = read_landing(spark, landing, "sensor_readings").select(TIME)
+    frames = (read_landing(spark, landing, "event_frames").select(time) for time in frame_times)
+    return series.time_bounds(readings, *frames)
+
+
 def series_recorded(spark: SparkSession, landing: str) -> DataFrame:
     """The readings of the temperature and speed tags over 36 hours, bad ones included."""
     named = any_of(matches_wildcard("asset_name", f"*.{word}.*") for word in ("temperature", "speed"))
@@ -47,13 +53,15 @@ def series_interpolate(spark: SparkSession, landing: str) -> DataFrame:
 def series_value_at(spark: SparkSession, landing: str) -> DataFrame:
     """The value of each tag of a frame's equipment when the frame started."""
     probes = _frame_tags(spark, landing).selectExpr("frame_webid", TAG, "start_time AS probe_time")
-    return series.values_at(probes.dropna(), _signal(spark, landing), "probe_time")
+    bounds = _bounds(spark, landing, "start_time")
+    return series.values_at(probes.dropna(), _signal(spark, landing), "probe_time", bounds)
 
 
 def join_asof(spark: SparkSession, landing: str) -> DataFrame:
     """The reading in force for each tag of a frame's equipment when the frame ended."""
     probes = _frame_tags(spark, landing).selectExpr("frame_webid", TAG, "end_time AS query_time")
-    return series.join_asof(probes.dropna(), _signal(spark, landing), "query_time")
+    bounds = _bounds(spark, landing, "end_time")
+    return series.join_asof(probes.dropna(), _signal(spark, landing), "query_time", bounds)
 
 
 def series_plot(spark: SparkSession, landing: str) -> DataFrame:
@@ -69,7 +77,8 @@ def series_summary(spark: SparkSession, landing: str) -> DataFrame:
 
 def series_time_weighted(spark: SparkSession, landing: str) -> DataFrame:
     """Each tag's time-weighted total and average for every hour of two days."""
-    return series.time_weighted(_signal(spark, landing), TWO_DAYS, timedelta(hours=1))
+    bounds = _bounds(spark, landing)
+    return series.time_weighted(_signal(spark, landing), TWO_DAYS, timedelta(hours=1), bounds)
 
 
 def series_calculated(spark: SparkSession, landing: str) -> DataFrame:
@@ -87,4 +96,5 @@ def series_latest(spark: SparkSession, landing: str) -> DataFrame:
 
 def frame_reading_stats(spark: SparkSession, landing: str) -> DataFrame:
     """What each sensor of a frame's equipment read during the frame."""
-    return statistics_during(_frame_tags(spark, landing), _signal(spark, landing), ["frame_webid"])
+    frames, bounds = _frame_tags(spark, landing), _bounds(spark, landing, "start_time", "end_time")
+    return statistics_during(frames, _signal(spark, landing), ["frame_webid"], bounds)

@@ -1,18 +1,18 @@
 """The ways of keeping a table current. Applying the same load twice changes nothing."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from landfall.functions.times import utc
+from landfall.functions.times import EPOCH
 from landfall.operators.changes import ChangeOrder, change_feed, compare_states, last_changes
 from landfall.operators.history import version_history
 from landfall.operators.incremental import CURSOR, next_cursors
 from landfall.operators.snapshots import newest_listings, one_row_per_key, snapshot_history
-from landfall.sinks.tables import Table
+from landfall.sinks.tables import Table, Transform
 
 
 def upsert(table: Table, load: int, changes: DataFrame, order: ChangeOrder) -> None:
@@ -33,10 +33,12 @@ def record_history(
     A late change can fall between two equal ones that the history has merged, so the changes are
     kept in `log` and the history of each touched key is rebuilt from there.
     """
+
+    def rebuild(only: Transform) -> DataFrame:
+        return version_history(only(log.stored()), order, tracked)
+
     log.append(changes, load)
-    table.update(
-        changes, order.keys, lambda only: version_history(only(log.stored()), order, tracked), load
-    )
+    table.update(changes, order.keys, rebuild, load, source=log)
 
 
 def apply_snapshot(table: Table, load: int, snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,8 +93,5 @@ def stored_cursor(table: Table) -> object | None:
         return None
     if not isinstance(cursors.schema[CURSOR].dataType, TimestampType):
         return cursors.agg(F.max(CURSOR)).first()[0]
-    return _instant(cursors.agg(F.max(F.unix_micros(CURSOR))).first()[0])
-
-
-def _instant(elapsed: int | None) -> datetime | None:
-    return None if elapsed is None else utc("1970-01-01") + timedelta(microseconds=elapsed)
+    elapsed = cursors.agg(F.max(F.unix_micros(CURSOR))).first()[0]
+    return None if elapsed is None else EPOCH + timedelta(microseconds=elapsed)

@@ -1,16 +1,22 @@
 """Folders on any file system that Spark can write to. Nothing here ever deletes."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The number of bytes in the file at a URI, as `DataFrame.inputFiles` gives it."""
+    folder, _, name = unquote(uri).rpartition("/")
+    return Folder(spark, folder).size(name)
+
+
 class Folder:
     """A folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._make_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._make_path(str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._files.makeQualified(location).toString()

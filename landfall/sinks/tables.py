@@ -66,6 +66,10 @@ class Table:
         current = self.parts()
         return [self._path(part.name) for part in self._all_parts() if part not in current]
 
+    def size(self) -> int:
+        """The number of bytes in the current folders."""
+        return sum(self._folder.size(part.name) for part in self.parts())
+
     def last_load(self) -> int | None:
         """The number of the last load that was written, if any."""
         return max((part.load for part in self._all_parts()), default=None)
@@ -119,6 +123,7 @@ class Table:
         keys: Sequence[str],
         rebuild: Callable[[Transform], DataFrame],
         load: int,
+        source: Self | None = None,
     ) -> None:
         """Replace all rows of the keys that occur in `touched`.
 
@@ -126,12 +131,12 @@ class Table:
         table `only` keeps the touched keys and the result is written as a patch, so the other rows
         are not rewritten. The keys are stored first; Spark then knows their size, and broadcasts
         them only if they are few. Small tables, tables with many patches and tables whose columns
-        changed are written whole.
+        changed are written whole. A table rebuilt from a `source` counts as large if that is.
         """
         if self.has(load):
             return
         everything = rebuild(lambda rows: rows)
-        if not self._is_worth_patching(everything.schema):
+        if not self._is_worth_patching(everything.schema, source or self):
             self._write(everything, _new_name(WHOLE, load))
             return
         name = _new_name(PATCH, load)
@@ -148,11 +153,11 @@ class Table:
             stored = _retyped(stored, changes.schema)
             self.update(changes, keys, lambda only: fold(stack([changes, only(stored)])), load)
 
-    def _is_worth_patching(self, schema: StructType) -> bool:
+    def _is_worth_patching(self, schema: StructType, source: Self) -> bool:
         parts = self.parts()
         return (
             0 < len(parts) <= MAX_PATCHES
-            and sum(self._folder.size(part.name) for part in parts) >= self._patch_from_bytes
+            and source.size() >= self._patch_from_bytes
             and _types(schema) == _types(self._schema(parts[-1].name))
         )
 

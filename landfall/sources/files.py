@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from landfall.functions.basics import bind, evaluate_once
+from landfall.functions.basics import evaluate_once
 from landfall.functions.json import Json, keep_number_text, parse_json
 from landfall.functions.text import is_blank, non_empty
+from landfall.operators.partitions import spread
 from landfall.operators.rejects import RAW, REASON, flag
-from landfall.operators.reshape import by_header
+from landfall.operators.reshape import by_place, header_places
 
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
 _CSV_RECORD = rf"(?=[^\r\n]){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
@@ -23,7 +24,7 @@ _CSV_RECORD = rf"(?=[^\r\n]){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
 def utf8_text(content: Column | str) -> Column:
     """Bytes as text without a byte order mark; null if they are not UTF-8."""
     content = F.col(content) if isinstance(content, str) else content
-    return F.regexp_replace(F.try_validate_utf8(content.cast("string")), r"\A﻿", "")
+    return F.regexp_replace(F.try_validate_utf8(content.cast("string")), r"\A\x{FEFF}", "")
 
 
 def _csv_fields(record: Column) -> Column:
@@ -48,15 +49,16 @@ def csv_records(files: DataFrame, names: Sequence[str], content: str = "file_byt
         _csv_fields(F.get("_lines", 0)), lambda name: F.translate(F.lower(_unquoted(name)), " ", "_")
     )
     records = (
-        files.select(*origin, evaluate_once(lines).alias("_lines"))
+        spread(files)
+        .select(*origin, evaluate_once(lines).alias("_lines"))
         .withColumn(REASON, F.when(F.isnull("_lines"), "file is missing or not UTF-8"))
-        .withColumn("_header", evaluate_once(header))
+        .withColumn("_places", header_places(header, names))
         .select("*", F.expr("posexplode_outer(slice(_lines, 2, size(_lines))) AS (position, _line)"))
         .where(f"position IS NOT NULL OR {REASON} IS NOT NULL")
     )
-    fields = F.transform(_csv_fields(F.col("_line")), lambda f: bind(_unquoted(f), non_empty))
-    values = [by_header("_header", "_fields", name).alias(name) for name in names]
-    return records.withColumn("_fields", evaluate_once(fields)).select(
+    fields = by_place("_fields", "_places", names)
+    values = [non_empty(_unquoted(field)).alias(name) for name, field in fields.items()]
+    return records.withColumn("_fields", evaluate_once(_csv_fields(F.col("_line")))).select(
         *origin, "position", *values, F.col("_line").alias(RAW), REASON
     )
 
@@ -89,7 +91,8 @@ def zipped_json(files: DataFrame, content: str = "file_bytes") -> DataFrame:
 
     schema = StructType([*files.schema, StructField(REASON, StringType())]).toNullable()
     parsed = (
-        files.mapInArrow(unzip, schema)
+        spread(files)
+        .mapInArrow(unzip, schema)
         .withColumn("member_text", utf8_text(content))
         .withColumn(RAW, evaluate_once(parse_json(keep_number_text("member_text"))))
         .drop(content)
@@ -99,13 +102,17 @@ def zipped_json(files: DataFrame, content: str = "file_bytes") -> DataFrame:
 
 def json_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """The lines that are not blank, parsed in `raw_record`. Those that are no object are rejected."""
-    parsed = lines.where(~is_blank(text)).withColumn(
-        RAW, evaluate_once(parse_json(keep_number_text(text)))
-    )
+    parsed = spread(lines.where(~is_blank(text))).withColumn(RAW, evaluate_once(parse_json(text)))
     flagged = flag(parsed, F.when(~Json(RAW).is_object, "line is not a JSON object"))
     return flagged.withColumn(RAW, F.coalesce(RAW, F.col(text).cast("variant"))).drop(text)
 
 
+def _whole_files(spark: SparkSession, folder: str, levels: str) -> DataFrame:
+    """The files below `sync_run=N/` and further `levels` of folders, whose types are not guessed."""
+    own = "path string, modificationTime timestamp, length bigint, content binary"
+    return spark.read.load(folder, "binaryFile", f"{own}, sync_run int, {levels}")
+
+
 def _file_number() -> Column:
     """The number that a file's name starts with, or else a hash of its path."""
     leading = F.regexp_extract("_metadata.file_name", r"\A[0-9]+", 0).try_cast("bigint")
@@ -123,8 +130,7 @@ def export_path() -> Column:
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Files at `sync_run=N/file_kind=K/owner_key=O/NUMBER`, with any ending, as `export_files`."""
-    schema = "content binary, sync_run int, file_kind string, owner_key string"
-    return spark.read.load(folder, "binaryFile", schema).select(
+    return _whole_files(spark, folder, "file_kind string, owner_key string").select(
         _file_number().alias("file_id"),
         "sync_run",
         "file_kind",
@@ -135,7 +141,7 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_page_folder(spark: SparkSession, folder: str, endpoint: str) -> DataFrame:
     """Saved responses at `sync_run=N/account=A/NUMBER.json`, as the `api_pages` of an endpoint."""
-    return spark.read.load(folder, "binaryFile", "content binary, sync_run int, account string").select(
+    return _whole_files(spark, folder, "account string").select(
         _file_number().alias("page_id"),
         "sync_run",
         F.lit(endpoint).alias("endpoint"),

@@ -31,7 +31,7 @@ from landfall.sources.landing import SCHEMAS
 # Executors get this module with each job, so it need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The status of a page whose fetch raised an exception.
+# The status of a page whose fetch raised an `OSError`, as network errors do.
 NO_RESPONSE = 0
 
 _PAGES_PER_BATCH = 256
@@ -85,7 +85,7 @@ class PagedService(Protocol):
 
 
 def _page_through(service: PagedService, part: Slice) -> Iterator[dict]:
-    """The pages of a slice. A fetch that raises ends the slice with a row that says so."""
+    """The pages of a slice. A network error ends the slice with a row that says so."""
     token = None
     for page_no in count(1):
         try:
@@ -130,7 +130,14 @@ class _ShareReader:
 
 
 class BatchReader(_ShareReader, DataSourceReader):
-    """Reads every slice, or those of the accounts that a filter asks for."""
+    """Reads every slice."""
+
+    def partitions(self) -> list[InputPartition]:
+        return self.shares()
+
+
+class FilteredReader(BatchReader):
+    """Reads only the slices of the accounts that the query's filter asks for."""
 
     def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
         for condition in filters:
@@ -139,9 +146,6 @@ class BatchReader(_ShareReader, DataSourceReader):
                 self.accounts = named if self.accounts is None else self.accounts & named
         return filters
 
-    def partitions(self) -> list[InputPartition]:
-        return self.shares()
-
 
 class StreamReader(_ShareReader, DataSourceStreamReader):
     """Reads the runs after a batch's start offset, up to and including its end offset."""
@@ -157,14 +161,21 @@ class StreamReader(_ShareReader, DataSourceStreamReader):
         return self.shares(runs) if runs else []
 
 
-def register_service(spark: SparkSession, name: str, service: PagedService) -> None:
+def register_service(
+    spark: SparkSession, name: str, service: PagedService, push_filters: bool = False
+) -> None:
     """Offer a service as `spark.read.format(name)` and `spark.readStream.format(name)`.
 
     The option `tasks` bounds the number of requests in flight, and `accounts` lists the only
     accounts to read, separated by commas.
+
+    With `push_filters`, a `where` on `account` skips the other accounts too. Call `load()` anew for
+    each use then: Spark 4.1 keeps the last pushed filter with the loaded frame and would apply it
+    to any other query over that frame. The `accounts` option has no such catch.
     """
     schema = StructType.fromDDL(SCHEMAS["api_pages"])
     defaults = {"tasks": str(spark.sparkContext.defaultParallelism)}
+    batch_reader = FilteredReader if push_filters else BatchReader
 
     class ServiceSource(DataSource):
         @classmethod
@@ -175,12 +186,13 @@ def register_service(spark: SparkSession, name: str, service: PagedService) -> N
             return schema
 
         def reader(self, schema: StructType) -> BatchReader:
-            return BatchReader(service, schema, defaults | dict(self.options))
+            return batch_reader(service, schema, defaults | dict(self.options))
 
         def streamReader(self, schema: StructType) -> StreamReader:
             return StreamReader(service, schema, defaults | dict(self.options))
 
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    if push_filters:
+        spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(ServiceSource)
 
 

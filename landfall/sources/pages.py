@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from landfall.functions.basics import evaluate_once
 from landfall.functions.convert import read_fields
 from landfall.functions.json import Json, parse_json
+from landfall.operators.partitions import spread
 from landfall.operators.rejects import RAW, REASON, is_rejected
 
 # The record that a row stands for.
@@ -29,7 +30,7 @@ def page_bodies(pages: DataFrame, body: Column | str = "body") -> DataFrame:
         CASE WHEN http_status != 200 THEN concat('HTTP status ', http_status)
              WHEN {RAW} IS NULL THEN 'body is not valid JSON' END AS {REASON}"""
     origin = ["page_id", "sync_run", "account", "parent_key", "page_no"]
-    parsed = pages.select(*origin, "http_status", evaluate_once(parse_json(body)).alias(RAW))
+    parsed = spread(pages).select(*origin, "http_status", evaluate_once(parse_json(body)).alias(RAW))
     return parsed.selectExpr(*origin, RAW, reason)
 
 

@@ -36,7 +36,7 @@ def maintain_summaries(
     def step(load: Load) -> None:
         placed = load.rows.withColumn("period_start", floor_time(TIME, period))
         log.append(placed, load.number)
-        load.update(table, placed, _PERIOD, summarize)
+        warehouse.table(table).update(placed, _PERIOD, summarize, load.number, source=log)
 
     SyncJob(table, step).run(readings, warehouse)
 
