@@ -3,9 +3,11 @@
 import argparse
 import json
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 
 from landfall.packs import PACKS
+from landfall.packs.extraction import CURSOR_RULES, next_requests
 from landfall.packs.tables import source_tables
 from landfall.plans.ingest import InvalidSpec, ingest
 from landfall.session import build_session
@@ -22,16 +24,18 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("spec", type=Path, help="a file with a list of table specs")
     show = commands.add_parser("show", help="print the first rows of a table")
     show.add_argument("table")
+    windows = commands.add_parser("windows", help="store the time windows that a job needs next")
+    windows.add_argument("job", choices=sorted(CURSOR_RULES))
 
     for command in (sync, load):
         command.add_argument("--landing", required=True, help="the folder of landing tables")
-    for command in (sync, load, show):
+    for command in (sync, load, show, windows):
         command.add_argument("--warehouse", required=True, help="the folder of loaded tables")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, and print the names of the tables that it keeps."""
+    """Run one command."""
     parser = _parser()
     options = parser.parse_args(arguments)
     warehouse = Warehouse(build_session(), options.warehouse)
@@ -43,6 +47,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
             spec = json.loads(options.spec.read_text())
             for flow in ingest(source_tables(warehouse.spark, options.landing), spec, warehouse):
                 print(flow.destination)
+        elif options.command == "windows":
+            requests = next_requests(warehouse, options.job, datetime.now(UTC))
+            warehouse.publish(f"{options.job}_windows", requests).show()
         else:
             warehouse.read(options.table).show()
     except (InvalidSpec, FileNotFoundError, json.JSONDecodeError) as error:

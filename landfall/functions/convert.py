@@ -1,12 +1,10 @@
 """Typing of JSON values to a Spark schema.
 
-There are two sets of rules for scalars. `plain` suits services that keep to their documentation:
-numbers may come as text and times are ISO 8601. `coerce` also takes what hand-fed systems
-produce: other date layouts, epoch numbers, numbers as booleans and several encodings of bytes.
+The plain rules suit services that keep to their documentation: numbers may come as text, and times
+are ISO 8601. The `lenient` rules also take what hand-fed systems produce: other date layouts, epoch
+numbers, numbers as booleans, lists of bytes, and a single value where a list is due.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +13,6 @@ from landfall.functions import scalars, times
 from landfall.functions.basics import any_of, bind, is_true, or_default
 from landfall.functions.json import Json
 
-ScalarRule = Callable[[Json, T.DataType], Column]
-
 _BYTE = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _BYTE_LIST = rf"\[(?:{_BYTE}(?:,{_BYTE})*+)?\]"
 
@@ -53,13 +49,8 @@ def from_text(text: Column, target: T.DataType | str) -> Column:
     raise TypeError(f"Text cannot be converted to {target.simpleString()}")
 
 
-def plain(node: Json, target: T.DataType) -> Column:
-    """A scalar read through its text."""
-    return from_text(node.text, target)
-
-
 def coerce(node: Json, target: T.DataType) -> Column:
-    """A scalar read by the widest rules."""
+    """A scalar read by the lenient rules."""
     match target:
         case T.BooleanType():
             return coerce_boolean(node)
@@ -69,7 +60,7 @@ def coerce(node: Json, target: T.DataType) -> Column:
             return coerce_date(node)
         case T.BinaryType():
             return coerce_binary(node.text, binary_encoding(node))
-    return plain(node, target)
+    return from_text(node.text, target)
 
 
 def coerce_boolean(node: Json, default: bool | None = None) -> Column:
@@ -133,33 +124,34 @@ def _typed_entries(node: Json, key_type: T.DataType) -> Column:
     )
 
 
-def read_as(node: Json, target: T.DataType | str, scalar: ScalarRule = plain) -> Column:
+def read_as(node: Json, target: T.DataType | str, lenient: bool = False) -> Column:
     """The value as `target`, at any depth. Extra keys are dropped and unreadable parts are null."""
     match target := data_type(target):
         case T.StructType():
-            return F.when(node.is_object, F.struct(*read_fields(node, target, scalar)))
+            return F.when(node.is_object, F.struct(*read_fields(node, target, lenient)))
         case T.ArrayType(elementType=element):
-            return F.transform(_elements(node), lambda item: read_as(Json(item), element, scalar))
+            items = _elements(node) if lenient else node.items
+            return F.transform(items, lambda item: read_as(Json(item), element, lenient))
         case T.MapType(keyType=key, valueType=value):
             return F.transform_values(
-                _typed_entries(node, key), lambda _, item: read_as(Json(item), value, scalar)
+                _typed_entries(node, key), lambda _, item: read_as(Json(item), value, lenient)
             )
         case T.VariantType():
             embedded = F.when(node.is_string, F.try_parse_json(node.text))
             return F.coalesce(embedded, F.when(node.has_value, node.value))
-    return scalar(node, target)
+    return coerce(node, target) if lenient else from_text(node.text, target)
 
 
-def read_fields(node: Json, schema: T.StructType | str, scalar: ScalarRule = plain) -> list[Column]:
+def read_fields(node: Json, schema: T.StructType | str, lenient: bool = False) -> list[Column]:
     """One column per field of `schema`, read from the object's key of the same name."""
     return [
-        read_as(node[field.name], field.dataType, scalar).alias(field.name)
+        read_as(node[field.name], field.dataType, lenient).alias(field.name)
         for field in data_type(schema)
     ]
 
 
 def misfits(node: Json, target: T.DataType, nullable: bool = True) -> Column:
-    """Whether any part of the value breaks `target` under the `coerce` rules.
+    """Whether any part of the value breaks `target` under the lenient rules.
 
     A null or missing value breaks it only where it is not `nullable`. An empty object is no struct.
     """

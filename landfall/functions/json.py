@@ -88,6 +88,11 @@ class Json:
         """A string's content, the JSON text of any other value, and null for a JSON null."""
         return self._read("string")
 
+    @property
+    def json_text(self) -> Column:
+        """JSON text that reads back as the value, so a string is quoted; null for a JSON null."""
+        return F.when(~F.is_variant_null(self.value), F.to_json(self.value))
+
     @property
     def items(self) -> Column:
         """The elements of a list, as variants."""

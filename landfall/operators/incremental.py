@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.basics import ceil_div, floor_div, is_true, or_default
+from landfall.functions.basics import ceil_div, floor_div, integers, is_true, or_default
 from landfall.functions.times import bucket_start, micros, utc
 from landfall.operators.joins import join_lookup, stack
 from landfall.operators.ranking import top_per_group
@@ -144,6 +145,37 @@ def limit_batch(candidates: DataFrame, position: str, cap: int, per: Sequence[st
     return limited.where(F.col(position) <= F.col("next_cursor"))
 
 
+class CursorRule(NamedTuple):
+    """How far before its cursor a source is read again, and the longest window it serves."""
+
+    lookback: timedelta = timedelta(0)
+    window: timedelta | None = None
+
+
+def pending_windows(cursors: DataFrame, rule: CursorRule, now: datetime) -> DataFrame:
+    """For each row of `cursors`, the windows from its look-back up to `now`, numbered from 1.
+
+    A cursor is an instant, a date or epoch seconds. A null one gives one window without a start.
+    """
+    match dict(cursors.dtypes)[CURSOR]:
+        case "timestamp":
+            position = F.unix_micros(CURSOR)
+        case "date":
+            position = F.unix_date(CURSOR).cast("bigint") * micros(timedelta(days=1))
+        case _:
+            position = F.col(CURSOR).cast("bigint") * micros(timedelta(seconds=1))
+    first, last = position - micros(rule.lookback), F.lit(micros(now))
+    width = F.lit(micros(rule.window)) if rule.window else last - first
+    count = or_default(F.when(first >= last, 0).otherwise(ceil_div(last - first, width)), 1)
+    start = first + (F.col("window_no") - 1) * width
+    return cursors.withColumn("window_no", F.explode(integers(F.lit(1), count + 1))).withColumns(
+        {
+            "window_start": F.timestamp_micros(start),
+            "window_end": F.timestamp_micros(F.least(start + width, last)),
+        }
+    )
+
+
 def slice_by_duration(
     rows: DataFrame, time: str, cursor: datetime, until: datetime, width: timedelta
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.sinks.folders import file_size
+from landfall.sinks.folders import input_size
 
 MIN_ROWS_PER_BLOCK = 10_000
 BLOCKS_PER_PARTITION = 4
@@ -53,10 +53,7 @@ def spread(frame: DataFrame) -> DataFrame:
     This is for rows that are costly to parse: a few compressed megabytes can keep one core busy
     for a minute. Larger inputs and streams are left alone.
     """
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if frame.isStreaming or len(files := frame.inputFiles()) >= cores:
-        return frame
-    size = sum(file_size(spark, uri) for uri in files)
-    is_narrow = _MIN_BYTES_TO_SPREAD <= size < cores * _ENOUGH_BYTES_PER_CORE
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    size = None if frame.isStreaming else input_size(frame, max_files=cores - 1)
+    is_narrow = size is not None and _MIN_BYTES_TO_SPREAD <= size < cores * _ENOUGH_BYTES_PER_CORE
     return frame.repartition(cores) if is_narrow else frame

@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import join_lookup
-
-# The sketch misplaces a quantile by at most 1 in 10,000 rows; the bracket allows ten times that.
-_SKETCH_ACCURACY = 10_000
-_AROUND_THE_MIDDLE = [0.499, 0.501]
+from landfall.operators.partitions import block_bounds, block_of
+from landfall.session import materialize
 
 
 def choice_shares(picks: DataFrame, question: Sequence[str], respondent: str, choice: str) -> DataFrame:
@@ -25,27 +23,31 @@ def choice_shares(picks: DataFrame, question: Sequence[str], respondent: str, ch
 def numeric_summary(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group: `value_count`, `min_value`, `max_value`, `mean_value` and exact `median_value`.
 
-    Spark's own exact median keeps a whole group in memory. Here a quantile sketch finds two values
-    that are certain to enclose the median. Moving everything outside onto those two leaves the
-    median where it is, and leaves about a five-hundredth of the group to be put in order.
+    Spark's own exact median keeps a whole group in memory. Here equal values are counted first and
+    then ranked within blocks of value, each of which adds the size of the blocks below it.
     """
-    rows = rows.select(*keys, value).dropna(subset=[value])
-    plain = {"value_count": F.count, "min_value": F.min, "max_value": F.max, "mean_value": F.avg}
-    summaries = rows.groupBy(*keys).agg(
-        *(aggregate(value).alias(name) for name, aggregate in plain.items()),
-        F.percentile_approx(value, _AROUND_THE_MIDDLE, _SKETCH_ACCURACY).alias("_bracket"),
+    counts = materialize(rows.dropna(subset=[value]).groupBy(*keys, value).count(), "value-counts")
+    counts = counts.withColumn("_block", block_of(F.col(value), block_bounds(counts, F.col(value))))
+    group = Window.partitionBy(*keys)
+    blocks = (
+        counts.groupBy(*keys, "_block")
+        .agg(F.sum("count").alias("_size"))
+        .withColumn("_below", F.sum("_size").over(group.orderBy("_block")) - F.col("_size"))
+        .withColumn("_all", F.sum("_size").over(group))
+    )
+    in_block = Window.partitionBy(*keys, "_block").orderBy(value)
+    ranked = counts.join(blocks, [*keys, "_block"]).withColumn(
+        "_up_to", F.col("_below") + F.sum("count").over(in_block)
     )
-    carried = [F.min(name).alias(name) for name in plain]
-    enclosed = F.least(F.greatest(value, F.col("_bracket")[0]), F.col("_bracket")[1])
-    middle = (
-        join_lookup(rows.groupBy(*keys, value).count(), summaries, keys, [value], "inner")
-        .groupBy(*keys, enclosed.alias("_middle"))
-        .agg(F.sum("count").alias("count"), *carried)
-        .withColumn("_up_to", F.sum("count").over(Window.partitionBy(*keys).orderBy("_middle")))
+    lower = F.min(F.when(F.expr("2 * _up_to >= _all"), F.col(value)))
+    upper = F.min(F.when(F.expr("2 * _up_to > _all"), F.col(value)))
+    return ranked.groupBy(*keys).agg(
+        F.sum("count").alias("value_count"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        (F.sum(F.col(value) * F.col("count")) / F.sum("count")).alias("mean_value"),
+        (lower / 2 + upper / 2).alias("median_value"),
     )
-    lower = F.min(F.when(F.expr("2 * _up_to >= value_count"), F.col("_middle")))
-    upper = F.min(F.when(F.expr("2 * _up_to > value_count"), F.col("_middle")))
-    return middle.groupBy(*keys).agg(*carried, (lower / 2 + upper / 2).alias("median_value"))
 
 
 def peaks_and_valleys(

@@ -20,6 +20,7 @@ from landfall.packs import plant
 from landfall.plans.concurrency import Concurrently
 from landfall.plans.loads import Load, SyncJob
 from landfall.plans.packs import Landing, Pack
+from landfall.plans.resources import Resource
 from landfall.sinks.tables import Warehouse
 
 # Of several rows for one tag and time, the later run corrects the earlier.
@@ -121,8 +122,36 @@ READINGS = SyncJob("historian.readings", _load_readings, "sensor_readings")
 CURRENT_VALUES = SyncJob("historian.current_values", _load_current_values, "sensor_readings")
 FRAMES = SyncJob("historian.frames", _load_frames, "event_frames")
 
+# The catalogs that the historian lists under a server, database, template or other parent. Their
+# entries all have a `WebId`, except those that only have a name or id within their parent.
+_IDENTIFIED = """
+    data_servers asset_servers asset_databases points element_attributes element_templates
+    attribute_templates categories analyses analysis_templates lookup_tables units
+    frame_attributes frame_templates frame_template_attributes""".split()
+_KEYS = dict.fromkeys(_IDENTIFIED, "WebId") | {
+    "point_attributes": "Name",
+    "frame_acknowledgements": "Id",
+    "frame_annotations": "Id",
+}
+
+
+def _catalog(name: str, key: str) -> Resource:
+    scope = ("account",) if name.endswith("_servers") else ("account", "parent_key")
+    return Resource(
+        f"historian.listed.{name}",
+        f"historian/{name}",
+        ", ".join(f"{field} string" for field in dict.fromkeys([key, "Name", "Description", "Path"])),
+        listed="Items",
+        keys=(*scope, key),
+        scope=scope,
+        keep_record=True,
+    )
+
+
+RESOURCES = tuple(_catalog(name, key) for name, key in _KEYS.items())
+
 PACK = Pack(
     "historian",
-    [READINGS, CURRENT_VALUES, FRAMES],
+    [READINGS, CURRENT_VALUES, FRAMES, *(resource.job for resource in RESOURCES)],
     [refresh_series, plant.refresh_catalogs, plant.refresh_structure],
 )

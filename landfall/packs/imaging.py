@@ -48,16 +48,16 @@ TAGS = {
 }
 COLUMNS = {
     "studies": (
-        *(STUDY, "study_date", "study_time", "accession_number", "patient_id", "patient_name"),
-        *("study_description", "modalities", "series_count", "instance_count"),
+        STUDY, "study_date", "study_time", "accession_number", "patient_id", "patient_name",
+        "study_description", "modalities", "series_count", "instance_count",
     ),
     "series": (
-        *(SERIES, STUDY, "study_date", "series_date", "series_number", "series_description"),
-        *("modality", "body_part_examined"),
+        SERIES, STUDY, "study_date", "series_date", "series_number", "series_description",
+        "modality", "body_part_examined",
     ),
     "instances": (
-        *(INSTANCE, SERIES, STUDY, "study_date", "sop_class_uid", "instance_number"),
-        *("content_date", "content_time"),
+        INSTANCE, SERIES, STUDY, "study_date", "sop_class_uid", "instance_number",
+        "content_date", "content_time",
     ),
     "metadata": (INSTANCE,),
 }

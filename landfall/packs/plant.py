@@ -145,6 +145,7 @@ def catalogs(assets: DataFrame, frames: DataFrame) -> DataFrame:
         _mentions(
             frames,
             frame_templates=("''", "template_name", "NULL"),
+            analysis_templates=("IF(primary_webid != '', '', NULL)", "template_name", "NULL"),
             analyses=("primary_webid", "template_name", "NULL"),
         ),
         _mentions(

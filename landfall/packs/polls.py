@@ -47,7 +47,7 @@ def answers_of(responses: DataFrame) -> DataFrame:
         Level("question.answers", "answer", "answer_pos"),
     )
     return nested.selectExpr(
-        *("response_id", "page_pos", "question_pos", "answer_pos", "survey_id"),
+        "response_id", "page_pos", "question_pos", "answer_pos", "survey_id",
         "page.id AS survey_page_id",
         "question.id AS question_id",
         "answer.choice_id",

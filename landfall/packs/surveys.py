@@ -37,6 +37,8 @@ METADATA = {
     "locationLongitude": "double",
 }
 NOT_ANSWERS = (*METADATA, "_recordId", "surveyId")
+# The parts of a definition whose shape differs between questionnaires; they are kept as JSON text.
+IRREGULAR_SUBTREES = ("Questions", "Blocks", "SurveyFlow", "SurveyOptions", "ResponseSets", "Scoring")
 EXPORTS = "file_kind = 'survey_zip'"
 
 
@@ -121,21 +123,24 @@ def _load_responses(load: Load) -> None:
     advance_survey_cursors(load.warehouse.table(f"{load.job}_cursors"), load.number, fetched)
 
 
+def _with_subtrees(definitions: DataFrame) -> DataFrame:
+    texts = {name: RECORD[name].json_text for name in IRREGULAR_SUBTREES}
+    return snake_case_columns(definitions.withColumns(texts))
+
+
 RESPONSES = SyncJob("surveys.responses", _load_responses, "export_files", EXPORTS)
 DEFINITIONS = Resource(
     "surveys.definitions",
     "survey/definition",
-    # The subtrees from Questions on differ from survey to survey, so they are kept as JSON text.
     """
     SurveyID string, SurveyName string, SurveyStatus string, OwnerID string, BrandBaseURL string,
-    LastModified timestamp, QuestionCount bigint, Questions string, Blocks string,
-    SurveyFlow string, SurveyOptions string, ResponseSets string, Scoring string""",
+    LastModified timestamp, QuestionCount bigint""",
     listed=lambda body: F.array(body["result"].value),
     mode="cdc",
     keys=("survey_id",),
     cursor="last_modified",
     scope=("survey_id",),
-    reshape=snake_case_columns,
+    reshape=_with_subtrees,
 )
 
 

@@ -38,13 +38,13 @@ LOOKBACK = timedelta(days=3)
 
 _EVENTS = ("event_count", "page_views", "key_events", "active_users", "new_users", "total_revenue")
 SESSION_BREAKDOWN = (
-    *("sessions", "engaged_sessions", "engagement_rate"),
-    *("active_users", "new_users", "page_views", "key_events"),
+    "sessions", "engaged_sessions", "engagement_rate",
+    "active_users", "new_users", "page_views", "key_events",
 )
 ITEM_BREAKDOWN = (*ITEM_EVENTS, "item_revenue")
 _LANDING = (
-    *("sessions", "active_users", "new_users", "engagement_rate", "bounce_rate"),
-    *("average_duration", "sessions_per_user", "views_per_session", "key_events", "total_revenue"),
+    "sessions", "active_users", "new_users", "engagement_rate", "bounce_rate",
+    "average_duration", "sessions_per_user", "views_per_session", "key_events", "total_revenue",
 )
 
 # The prebuilt daily reports. The two journeys count events by name; they are not funnels.

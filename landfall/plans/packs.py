@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import DataFrame
 
 from landfall.plans.concurrency import Concurrently
 from landfall.plans.loads import SyncJob
+from landfall.sinks.folders import Folder
 from landfall.sinks.tables import Warehouse
 from landfall.sources.landing import read_landing
 
@@ -39,14 +41,18 @@ class Pack:
         def landing(name: str) -> DataFrame:
             return read_landing(warehouse.spark, landing_folder, name)
 
-        run_jobs(self._jobs_with_input(landing), landing_folder, warehouse)
+        landed = Folder(warehouse.spark, landing_folder).find("*.parquet")
+        jobs = [job for job in self.jobs if f"{job.source}.parquet" in landed]
+        run_jobs(_with_input(jobs, landing), landing_folder, warehouse)
         with Concurrently(warehouse.spark) as running:
             for refresh in self.refreshes:
                 running.start(refresh, landing, warehouse)
         return warehouse.names(self.name)
 
-    def _jobs_with_input(self, landing: Landing) -> Iterable[SyncJob]:
-        for source in dict.fromkeys(job.source for job in self.jobs):
-            jobs = [job for job in self.jobs if job.source == source]
-            has_input = landing(source).selectExpr([f"bool_or({job.where})" for job in jobs]).first()
-            yield from (job for job, wanted in zip(jobs, has_input) if wanted)
+
+def _with_input(jobs: Sequence[SyncJob], landing: Landing) -> Iterable[SyncJob]:
+    """The jobs that any landed row concerns, from one scan of each landing table."""
+    for source in dict.fromkeys(job.source for job in jobs):
+        readers = [job for job in jobs if job.source == source]
+        has_input = landing(source).selectExpr([f"bool_or({job.where})" for job in readers]).first()
+        yield from compress(readers, has_input)

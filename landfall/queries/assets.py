@@ -33,8 +33,8 @@ def join_intervals(spark: SparkSession, landing: str) -> DataFrame:
     )
     frames = plant.current_frames(read_landing(spark, landing, "event_frames"))
     return intervals.join_intervals(frames, shifts, length).select(
-        *("range_start", "frame_webid", "start_time", "end_time"),
-        *("is_overlapping", "starts_in", "ends_in"),
+        "range_start", "frame_webid", "start_time", "end_time",
+        "is_overlapping", "starts_in", "ends_in",
     )
 
 

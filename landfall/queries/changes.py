@@ -52,6 +52,15 @@ def ingest_tables(spark: SparkSession, landing: str) -> DataFrame:
     return union_sources(summaries, "destination")
 
 
+def ingest_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Every version of each questionnaire response, from a spec that asks for history."""
+    warehouse = Warehouse.scratch(spark)
+    ingest(source_tables(spark, landing), [TableSpec("poll_responses", history=True)], warehouse)
+    return warehouse.read("poll_responses").select(
+        "response_id", "valid_from", "valid_to", "delivery_id", "response_status"
+    )
+
+
 def cdc_latest(spark: SparkSession, landing: str) -> DataFrame:
     """The latest version of each questionnaire response, from a feed without deletes."""
     responses = read_landing(spark, landing, "poll_responses")

@@ -23,6 +23,14 @@ UNION ALL SELECT 'frames_current', 'cdc', count(*), max(start_time) FROM {CURREN
 UNION ALL SELECT 'roster_current', 'snapshot', count(*), max(created_at) FROM {NEWEST_ROSTER}
 UNION ALL SELECT 'chat_log', 'append', count(*), max(modified_at) FROM chat_messages"""
 
+_RESPONSES = """(
+    SELECT *, date_modified AS seq, false AS is_delete FROM poll_responses WHERE seq IS NOT NULL)"""
+_ANSWERED = """struct_pack(
+    survey_id, collector_id, response_status, date_created, total_time, contact, answer_pages)"""
+INGEST_HISTORY = f"""
+SELECT response_id, valid_from, valid_to, delivery_id, response_status
+FROM {history(_RESPONSES, "response_id", _ANSWERED)}"""
+
 CDC_LATEST = f"""
 SELECT response_id, delivery_id, survey_id, response_status, date_modified FROM {CURRENT_RESPONSES}"""
 

@@ -119,7 +119,7 @@ WITH entries AS (
     FROM {elements(_CATALOGS, "json_extract(doc, '$[*]')")} WHERE property != ''
     {greatest("parent_key, property", "position")}),
 inputs AS (
-    SELECT *, nullif(TRY_CAST(props_json AS JSON) ->> ('$."' || property || '"'), '') AS v
+    SELECT *, nullif(TRY_CAST(props_json AS JSON) ->> ('/' || property), '') AS v
     FROM crm_records JOIN entries USING (object_type))
 SELECT delivery_id, property, value_kind, CASE value_kind WHEN 'text' THEN v END AS text_value,
        CASE value_kind WHEN 'number' THEN {number("v", "DECIMAL(18, 3)")} END AS number_value,

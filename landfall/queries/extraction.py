@@ -13,7 +13,8 @@ from landfall.operators.incremental import CURSOR, since, with_lookback
 from landfall.operators.joins import union_sources, with_keys_in
 from landfall.operators.rejects import REASON, accepted
 from landfall.operators.reshape import label_matches
-from landfall.packs import mail, polls, surveys
+from landfall.packs import code, mail, polls, surveys
+from landfall.packs.extraction import next_requests
 from landfall.plans.loads import Load, SyncJob
 from landfall.session import materialize
 from landfall.sinks.destinations import advance_cursors, stored_cursor
@@ -172,3 +173,9 @@ def join_changed_keys(spark: SparkSession, landing: str, loaded_through: int = 3
     return with_keys_in(current, added.dropna(subset=["message_id"]), mail.ORDER.keys).select(
         "account", "message_id", "thread_id", "history_id", "snippet"
     )
+
+
+def extraction_windows(spark: SparkSession, landing: str) -> DataFrame:
+    """Load the commits, then list the week-long windows that each repository still has to give."""
+    job = code.COMMITS.job
+    return next_requests(job.run_fresh(spark, landing), job.name, utc("2024-11-05"))

@@ -1,6 +1,13 @@
 """The results of `extraction`, stated in DuckDB's SQL. Those of ZIP files cannot be."""
 
-from landfall.queries.shared_sql import LOCATED_LOAD, MAIL_VERSIONS, greatest, mail_mentions
+from landfall.queries.shared_sql import (
+    LOCATED_LOAD,
+    MAIL_VERSIONS,
+    greatest,
+    mail_mentions,
+    records,
+    time_at,
+)
 
 FILTER_OPTIONS = """
 WITH tested AS (
@@ -87,3 +94,13 @@ SELECT account, message_id, thread_id, history_id, snippet
 FROM {MAIL_VERSIONS}
 SEMI JOIN (FROM {mail_mentions("messagesAdded")} WHERE sync_run > 3) USING (account, message_id)
 {greatest("account, message_id", "history_id", "page_id")}"""
+
+EXTRACTION_WINDOWS = f"""
+WITH cursors AS (
+    SELECT account, max({time_at("commit.committer.date")}) AS cursor,
+           coalesce(range(cursor, TIMESTAMPTZ '2024-11-05', INTERVAL 7 DAY), [NULL]) AS starts
+    FROM {records("code/commits")} GROUP BY account)
+SELECT *, least(window_start + INTERVAL 7 DAY, TIMESTAMPTZ '2024-11-05') AS window_end
+FROM (SELECT account, cursor, generate_subscripts(starts, 1) AS window_no,
+             unnest(starts) AS window_start
+      FROM cursors)"""

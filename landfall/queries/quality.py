@@ -1,5 +1,7 @@
 """Audits of what was landed and of what was loaded."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,8 @@ from landfall.operators.joins import union_sources
 from landfall.operators.partitions import spread
 from landfall.operators.rejects import RAW, accepted
 from landfall.packs import chat, mail
-from landfall.sinks.tables import Warehouse
 from landfall.sources.landing import read_landing
-from landfall.sources.pages import RECORD, at_endpoint, page_records
+from landfall.sources.pages import RECORD, at_endpoint, page_records, unanswered
 
 DECLARED_EVENT = """
     event string,
@@ -69,7 +70,12 @@ def reconcile_rows(spark: SparkSession, landing: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, landing: str) -> DataFrame:
     """Load the chat workspace and count the rows of its five tables."""
-    warehouse = Warehouse.scratch(spark)
-    chat.PACK.run(landing, warehouse)
+    warehouse = chat.MESSAGES.run_fresh(spark, landing)
+    chat.refresh_roster(partial(read_landing, spark, landing), warehouse)
     names = ("teams", "channels", "members", *chat.MESSAGE_TABLES)
     return quality.row_counts({name: warehouse.read(f"chat.{name}") for name in names})
+
+
+def failed_requests(spark: SparkSession, landing: str) -> DataFrame:
+    """The page requests for which no attempt of the same run gave a usable answer."""
+    return unanswered(read_landing(spark, landing, "api_pages"))

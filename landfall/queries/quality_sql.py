@@ -66,3 +66,10 @@ FROM (SELECT unnest(['teams', 'channels', 'members', 'messages', 'message_replie
 LEFT JOIN (SELECT entity || 's' AS table_name FROM {NEWEST_ROSTER}
            UNION ALL SELECT table_name FROM {LIVE_CHAT_MESSAGES}) loaded USING (table_name)
 GROUP BY ALL"""
+
+FAILED_REQUESTS = """
+SELECT endpoint, account, parent_key, sync_run, page_no, count(*) AS attempts,
+       arg_max(IF(http_status = 200, 'body is not valid JSON', 'HTTP status ' || http_status), page_id)
+       AS last_reason
+FROM api_pages GROUP BY ALL
+HAVING NOT bool_or(http_status = 200 AND TRY_CAST(body AS JSON) IS NOT NULL)"""

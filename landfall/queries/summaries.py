@@ -43,14 +43,14 @@ def channel_activity(spark: SparkSession, landing: str) -> DataFrame:
 def thread_activity(spark: SparkSession, landing: str) -> DataFrame:
     """The ten chat messages with the most live replies."""
     return chat.busiest_threads(_messages(spark, landing), 10).selectExpr(
-        *("rank_no", "message_id", "subject", "left(content, 80) AS message_content"),
-        *("created_at", "reply_count", "latest_reply"),
+        "rank_no", "message_id", "subject", "left(content, 80) AS message_content",
+        "created_at", "reply_count", "latest_reply",
     )
 
 
 def top_recent(spark: SparkSession, landing: str) -> DataFrame:
     """The ten messages and the ten replies that changed last, with a preview."""
     return chat.most_recent(_messages(spark, landing), 10).selectExpr(
-        *("table_name", "rank_no", "message_id", "channel_id", "modified_at"),
+        "table_name", "rank_no", "message_id", "channel_id", "modified_at",
         "left(body.content, 100) AS content_preview",
     )

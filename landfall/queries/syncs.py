@@ -39,8 +39,8 @@ def crm_objects_sync(spark: SparkSession, landing: str) -> DataFrame:
     """The CRM objects that are not archived, with typed properties and related ids."""
     objects = crm.OBJECTS.run_fresh(spark, landing).read_all(crm.OBJECTS.name)
     return objects.selectExpr(
-        *("object_type", "record_id", "created_at", "updated_at"),
-        *("name", "stage", "amount", "is_priority"),
+        "object_type", "record_id", "created_at", "updated_at",
+        "name", "stage", "amount", "is_priority",
         "concat_ws(',', associations['companies']) AS company_ids",
         "concat_ws(',', associations['contacts']) AS contact_ids",
     )
@@ -69,8 +69,8 @@ def leads_sync(spark: SparkSession, landing: str) -> DataFrame:
 def campaign_leads_sync(spark: SparkSession, landing: str) -> DataFrame:
     """Which leads belong to which campaigns, in each account's newest listing."""
     return _synced(leads.CAMPAIGN_LEADS.job, spark, landing).selectExpr(
-        *("account", "parent_key AS campaign_id", "id AS lead_id", "junction_id", "parent_module"),
-        *("Last_Name AS last_name", "Email AS email", "Member_Status AS member_status"),
+        "account", "parent_key AS campaign_id", "id AS lead_id", "junction_id", "parent_module",
+        "Last_Name AS last_name", "Email AS email", "Member_Status AS member_status",
     )
 
 
@@ -84,17 +84,17 @@ def scan_snapshot(spark: SparkSession, landing: str) -> DataFrame:
 def helpdesk_tickets_sync(spark: SparkSession, landing: str) -> DataFrame:
     """The latest version of each helpdesk ticket."""
     return _synced(helpdesk.TICKETS.job, spark, landing).selectExpr(
-        *("account", "id AS ticket_id", "subject", "status", "priority"),
-        *("requester_id", "assignee_id", "via.channel AS via_channel"),
-        *("array_join(tags, ',') AS tags", "created_at", "updated_at"),
+        "account", "id AS ticket_id", "subject", "status", "priority",
+        "requester_id", "assignee_id", "via.channel AS via_channel",
+        "array_join(tags, ',') AS tags", "created_at", "updated_at",
     )
 
 
 def helpdesk_comments_sync(spark: SparkSession, landing: str) -> DataFrame:
     """The latest version of each comment found in the tickets' audit events."""
     return _synced(helpdesk.COMMENTS.job, spark, landing).selectExpr(
-        *("account", "id AS comment_id", "ticket_id", "author_id", "public AS is_public"),
-        *("body", "created_at", "updated_at"),
+        "account", "id AS comment_id", "ticket_id", "author_id", "public AS is_public",
+        "body", "created_at", "updated_at",
     )
 
 
@@ -104,18 +104,18 @@ def code_issues_sync(spark: SparkSession, landing: str) -> DataFrame:
     warehouse = run_jobs(jobs.values(), landing, Warehouse.scratch(spark))
     tables = {name: warehouse.read(job.name) for name, job in jobs.items()}
     return union_sources(tables, "table_name").selectExpr(
-        *("table_name", "id", "repository_owner", "repository_name", "number", "state", "title"),
-        *("`user`.login AS user_login", "array_join(labels.name, ',') AS label_names"),
-        *("created_at", "updated_at", "closed_at"),
+        "table_name", "id", "repository_owner", "repository_name", "number", "state", "title",
+        "`user`.login AS user_login", "array_join(labels.name, ',') AS label_names",
+        "created_at", "updated_at", "closed_at",
     )
 
 
 def code_commits_sync(spark: SparkSession, landing: str) -> DataFrame:
     """The log of all delivered commits, flattened."""
     return _synced(code.COMMITS.job, spark, landing).select(
-        *("page_id", "position", "sha", "repository_owner", "repository_name", "commit_message"),
-        *("commit_author_name", "commit_author_email", "commit_author_date"),
-        *("commit_committer_date", "author_login"),
+        "page_id", "position", "sha", "repository_owner", "repository_name", "commit_message",
+        "commit_author_name", "commit_author_email", "commit_author_date",
+        "commit_committer_date", "author_login",
     )
 
 
@@ -127,8 +127,8 @@ def code_reviews_sync(spark: SparkSession, landing: str) -> DataFrame:
 def flat_reviews(warehouse: Warehouse) -> DataFrame:
     """The current reviews of a warehouse, without nested columns."""
     return code.current_reviews(warehouse).selectExpr(
-        *("account", "pull_number", "position", "id AS review_id", "state"),
-        *("`user`.login AS user_login", "submitted_at", "failed"),
+        "account", "pull_number", "position", "id AS review_id", "state",
+        "`user`.login AS user_login", "submitted_at", "failed",
     )
 
 
@@ -136,8 +136,8 @@ def chat_messages_sync(spark: SparkSession, landing: str) -> DataFrame:
     """The chat messages and replies that are not deleted."""
     warehouse = chat.MESSAGES.run_fresh(spark, landing)
     return stack(warehouse.read(f"chat.{name}") for name in chat.MESSAGE_TABLES).select(
-        *("message_id", "table_name", "team_id", "channel_id", "reply_to_id"),
-        *("created_at", "modified_at", F.col("sender.user_id").alias("sender_id"), "body.content"),
+        "message_id", "table_name", "team_id", "channel_id", "reply_to_id",
+        "created_at", "modified_at", F.col("sender.user_id").alias("sender_id"), "body.content",
         length_or_zero("reactions").alias("reaction_count"),
         F.col("event_detail").alias("event_detail_json"),
     )
@@ -146,8 +146,8 @@ def chat_messages_sync(spark: SparkSession, landing: str) -> DataFrame:
 def mail_messages_sync(spark: SparkSession, landing: str) -> DataFrame:
     """The mail messages that their mailbox's history log has not deleted."""
     return _synced(mail.MESSAGES, spark, landing).selectExpr(
-        *("account", "message_id", "thread_id", "history_id", "internal_date"),
-        *("array_join(label_ids, ',') AS label_ids", "snippet", "size_estimate"),
+        "account", "message_id", "thread_id", "history_id", "internal_date",
+        "array_join(label_ids, ',') AS label_ids", "snippet", "size_estimate",
         "payload.mimeType AS mime_type",
     )
 
@@ -174,15 +174,15 @@ def mail_settings_sync(spark: SparkSession, landing: str) -> DataFrame:
 def imaging_studies_sync(spark: SparkSession, landing: str) -> DataFrame:
     """The imaging studies, with their tags as named columns."""
     return _synced(imaging.STUDIES, spark, landing).selectExpr(
-        *(imaging.STUDY, "study_date", "patient_id", "patient_name", "study_description"),
-        *("array_join(modalities, ',') AS modalities", "instance_count", "connection_name"),
+        imaging.STUDY, "study_date", "patient_id", "patient_name", "study_description",
+        "array_join(modalities, ',') AS modalities", "instance_count", "connection_name",
     )
 
 
 def imaging_instances_sync(spark: SparkSession, landing: str) -> DataFrame:
     """The imaging instances, completed from their series and study."""
     return _synced(imaging.INSTANCES, spark, landing).selectExpr(
-        *(imaging.INSTANCE, imaging.SERIES, imaging.STUDY, "study_date", "instance_number"),
+        imaging.INSTANCE, imaging.SERIES, imaging.STUDY, "study_date", "instance_number",
         "metadata IS NOT NULL AS has_metadata",
     )
 
@@ -196,16 +196,16 @@ def imaging_files_write(spark: SparkSession, landing: str) -> DataFrame:
 def survey_exports_sync(spark: SparkSession, landing: str) -> DataFrame:
     """Every response in the zipped exports, with its metadata typed."""
     return _synced(surveys.RESPONSES, spark, landing).select(
-        *("file_id", "position", "survey_id", "response_id", "recorded_date"),
-        *("progress", "duration", "finished", "user_language"),
+        "file_id", "position", "survey_id", "response_id", "recorded_date",
+        "progress", "duration", "finished", "user_language",
     )
 
 
 def survey_definitions_sync(spark: SparkSession, landing: str) -> DataFrame:
     """The latest definition of each questionnaire, with irregular subtrees as JSON text."""
     return _synced(surveys.DEFINITIONS.job, spark, landing).select(
-        *("survey_id", "survey_name", "survey_status", "brand_base_url", "last_modified"),
-        *("question_count", "questions", "blocks", "survey_options"),
+        "survey_id", "survey_name", "survey_status", "brand_base_url", "last_modified",
+        "question_count", "questions", "blocks", "survey_options",
     )
 
 
@@ -213,8 +213,8 @@ def poll_responses_sync(spark: SparkSession, landing: str) -> DataFrame:
     """The latest version of each response, with the size of its nested answers."""
     questions = F.flatten(F.array_compact("answer_pages.questions"))
     return _synced(polls.RESPONSES, spark, landing).select(
-        *("response_id", "survey_id", "collector_id", "response_status"),
-        *("date_created", "date_modified", "total_time"),
+        "response_id", "survey_id", "collector_id", "response_status",
+        "date_created", "date_modified", "total_time",
         F.isnotnull("contact").alias("has_contact"),
         length_or_zero("answer_pages").alias("page_count"),
         length_or_zero(F.flatten(F.array_compact(questions["answers"]))).alias("answer_count"),
@@ -224,8 +224,8 @@ def poll_responses_sync(spark: SparkSession, landing: str) -> DataFrame:
 def poll_questions_sync(spark: SparkSession, landing: str) -> DataFrame:
     """The questions in the newest description of each questionnaire."""
     return _synced(polls.QUESTIONS, spark, landing).selectExpr(
-        *("survey_id", "question_id", "survey_page_id", "question_position", "family", "heading"),
-        *("validation IS NOT NULL AS has_validation", "choice_count"),
+        "survey_id", "question_id", "survey_page_id", "question_position", "family", "heading",
+        "validation IS NOT NULL AS has_validation", "choice_count",
     )
 
 
@@ -233,8 +233,8 @@ def attribution_reports_sync(spark: SparkSession, landing: str) -> DataFrame:
     """The installs, events and uninstalls of all CSV reports, once each."""
     job = attribution.REPORTS
     return job.run_fresh(spark, landing).read_all(job.name).select(
-        *("report", "app_id", "device_id", "event_time", "event_name", "install_time"),
-        *("media_source", "campaign", "event_value", "event_revenue", "is_receipt_validated"),
+        "report", "app_id", "device_id", "event_time", "event_name", "install_time",
+        "media_source", "campaign", "event_value", "event_revenue", "is_receipt_validated",
     )
 
 
@@ -246,7 +246,7 @@ def attribution_apps_sync(spark: SparkSession, landing: str) -> DataFrame:
 def product_events_sync(spark: SparkSession, landing: str) -> DataFrame:
     """Each exported product event once, with the names of its custom properties."""
     return _synced(product.EVENTS, spark, landing).selectExpr(
-        *("`$insert_id` AS insert_id", "event", "event_time", "properties.distinct_id"),
+        "`$insert_id` AS insert_id", "event", "event_time", "properties.distinct_id",
         *(f"properties.`${name}` AS {name}" for name in ("browser", "browser_version", "city")),
         "array_join(sort_array(map_keys(custom_properties)), ',') AS custom_keys",
         "custom_properties['plan'] AS plan",
@@ -256,7 +256,7 @@ def product_events_sync(spark: SparkSession, landing: str) -> DataFrame:
 def product_profiles_sync(spark: SparkSession, landing: str) -> DataFrame:
     """Each user's profile as it was when they were last seen."""
     return _synced(product.PROFILES, spark, landing).selectExpr(
-        *("account", "`$distinct_id` AS distinct_id", "last_seen"),
+        "account", "`$distinct_id` AS distinct_id", "last_seen",
         *(f"properties.`${name}` AS {name}" for name in ("name", "email", "city")),
         *(f"custom_properties['{name}'] AS {name}" for name in ("plan", "logins")),
     )
@@ -287,8 +287,8 @@ def historian_frames_sync(spark: SparkSession, landing: str) -> DataFrame:
     entries = F.sort_array(F.map_entries("attributes"))
     listed = F.transform(entries, lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
     return _synced(historian.FRAMES, spark, landing).select(
-        *("delivery_id", "frame_webid", "frame_name", "template_name"),
-        *("start_time", "end_time", "primary_webid"),
+        "delivery_id", "frame_webid", "frame_name", "template_name",
+        "start_time", "end_time", "primary_webid",
         or_default(F.array_join(listed, ";"), "").alias("attributes"),
     )
 
@@ -305,3 +305,15 @@ def grid_load_sync(spark: SparkSession, landing: str) -> DataFrame:
     return _synced(grid.LOAD, spark, landing).select(
         "bidding_zone", "supply_type", "load_time", "local_date", "load_mw", "forecast_mw", "sync_run"
     )
+
+
+def imaging_series_sync(spark: SparkSession, landing: str) -> DataFrame:
+    """The imaging series, completed from their study."""
+    series = imaging.INSTANCES.run_fresh(spark, landing).read("imaging.series")
+    return series.select(imaging.SERIES, imaging.STUDY, "study_date", "modality")
+
+
+def poll_pages_sync(spark: SparkSession, landing: str) -> DataFrame:
+    """The pages in the newest description of each questionnaire."""
+    pages = polls.QUESTIONS.run_fresh(spark, landing).read("polls.pages")
+    return pages.select("survey_id", "survey_page_id", "page_pos", "question_count")

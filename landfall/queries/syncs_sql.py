@@ -1,6 +1,7 @@
 """The results of `syncs`, stated in DuckDB's SQL. Those of CSV and ZIP files cannot be."""
 
 from landfall.queries.changes_sql import DELETES_FROM_LOG
+from landfall.queries.relations_sql import JOIN_INHERIT
 from landfall.queries.shared_sql import (
     CURRENT_ANSWERS,
     CURRENT_RESPONSES,
@@ -296,3 +297,13 @@ SELECT bidding_zone, supply_type, load_time, local_date,
        {number("load_mw", "DECIMAL(18, 3)")} AS load_mw,
        {number("forecast_mw", "DECIMAL(18, 3)")} AS forecast_mw, sync_run
 FROM {LOCATED_LOAD} WHERE bidding_zone IS NOT NULL AND load_time IS NOT NULL"""
+
+IMAGING_SERIES_SYNC = f"""
+SELECT * REPLACE ({compact_date("study_date")} AS study_date) FROM ({JOIN_INHERIT})"""
+
+POLL_PAGES_SYNC = f"""
+SELECT parent_key AS survey_id, nullif({text("id", "p")}, '{{}}') AS survey_page_id, page_pos,
+       CASE WHEN json_type(p, '$.questions') = 'ARRAY'
+            THEN json_array_length(p, '$.questions')::INT END AS question_count
+FROM {_DETAIL_PAGES} WHERE survey_page_id IS NOT NULL
+{greatest("parent_key, survey_page_id", "page_pos")}"""

@@ -9,7 +9,10 @@ from landfall.sinks.tables import Warehouse
 
 def _table_sizes(pack: str, spark: SparkSession, landing: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    return row_counts({name: warehouse.read(name) for name in PACKS[pack].run(landing, warehouse)})
+    names = PACKS[pack].run(landing, warehouse)
+    if not names:
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+    return row_counts({name: warehouse.read(name) for name in names})
 
 
 def load_attribution(spark: SparkSession, landing: str) -> DataFrame:

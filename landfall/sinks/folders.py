@@ -3,13 +3,17 @@
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The number of bytes in the file at a URI, as `DataFrame.inputFiles` gives it."""
-    folder, _, name = unquote(uri).rpartition("/")
-    return Folder(spark, folder).size(name)
+def input_size(frame: DataFrame, max_files: int) -> int | None:
+    """The number of bytes in the files that a frame reads; None if there are too many to look at."""
+    # Unlike `frame.inputFiles()`, this leaves a list of millions of names in the JVM.
+    files = frame._jdf.inputFiles()
+    if len(files) > max_files:
+        return None
+    places = (unquote(uri).rpartition("/") for uri in files)
+    return sum(Folder(frame.sparkSession, folder).size(name) for folder, _, name in places)
 
 
 class Folder:

@@ -54,6 +54,7 @@ class Table:
     def _all_parts(self) -> list[Part]:
         matches = filter(None, map(_FINISHED.fullmatch, self._folder.find("*/_SUCCESS")))
         found = sorted(Part(int(match[3]), match[2], match[1]) for match in matches)
+        # Of two folders for one load, the whole table sorts last and stands for both.
         return list({part.load: part for part in found}.values())
 
     def parts(self, before: int | None = None) -> list[Part]:
@@ -117,6 +118,12 @@ class Table:
             self._write(rows, _new_name(WHOLE, load))
         return self
 
+    def compact(self) -> None:
+        """Gather the table's folders into one, which reads faster after many small loads."""
+        parts = self.parts()
+        if len(parts) > 1:
+            self._write(self.stored().hint("rebalance"), _new_name(WHOLE, parts[-1].load))
+
     def update(
         self,
         touched: DataFrame,

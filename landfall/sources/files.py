@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from landfall.functions.basics import evaluate_once
 from landfall.functions.json import Json, keep_number_text, parse_json
+from landfall.functions.scalars import if_matches
 from landfall.functions.text import is_blank, non_empty
 from landfall.operators.partitions import spread
 from landfall.operators.rejects import RAW, REASON, flag
@@ -107,10 +108,18 @@ def json_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
     return flagged.withColumn(RAW, F.coalesce(RAW, F.col(text).cast("variant"))).drop(text)
 
 
-def _whole_files(spark: SparkSession, folder: str, levels: str) -> DataFrame:
-    """The files below `sync_run=N/` and further `levels` of folders, whose types are not guessed."""
-    own = "path string, modificationTime timestamp, length bigint, content binary"
-    return spark.read.load(folder, "binaryFile", f"{own}, sync_run int, {levels}")
+def _whole_files(spark: SparkSession, folder: str, *levels: str) -> DataFrame:
+    """The non-empty files below `sync_run=N/` and further `levels` of folders that hold text."""
+
+    def decoded(level: str) -> Column:
+        # Spark turns each %XX of a folder name into a character of its own, not into UTF-8.
+        octets = F.encode(if_matches(F.col(level), r"[\x00-\xFF]*"), "ISO-8859-1")
+        return F.coalesce(F.try_validate_utf8(octets.cast("string")), level)
+
+    own = "path string, modificationTime timestamp, length bigint, content binary, sync_run int"
+    schema = ", ".join([own, *(f"{level} string" for level in levels)])
+    found = spark.read.load(folder, "binaryFile", schema).withColumn("number", _file_number())
+    return found.withColumns({level: decoded(level) for level in levels})
 
 
 def _file_number() -> Column:
@@ -130,8 +139,8 @@ def export_path() -> Column:
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Files at `sync_run=N/file_kind=K/owner_key=O/NUMBER`, with any ending, as `export_files`."""
-    return _whole_files(spark, folder, "file_kind string, owner_key string").select(
-        _file_number().alias("file_id"),
+    return _whole_files(spark, folder, "file_kind", "owner_key").select(
+        F.col("number").alias("file_id"),
         "sync_run",
         "file_kind",
         "owner_key",
@@ -141,14 +150,14 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_page_folder(spark: SparkSession, folder: str, endpoint: str) -> DataFrame:
     """Saved responses at `sync_run=N/account=A/NUMBER.json`, as the `api_pages` of an endpoint."""
-    return _whole_files(spark, folder, "account string").select(
-        _file_number().alias("page_id"),
+    return _whole_files(spark, folder, "account").select(
+        F.col("number").alias("page_id"),
         "sync_run",
         F.lit(endpoint).alias("endpoint"),
         "account",
         F.lit(None).cast("string").alias("parent_key"),
         F.lit(1).alias("page_no"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("modificationTime").alias("fetched_at"),
         F.lit(200).alias("http_status"),
         utf8_text("content").alias("body"),
     )

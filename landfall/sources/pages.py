@@ -1,6 +1,6 @@
 """Records from the landed responses of web services."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from landfall.operators.rejects import RAW, REASON, is_rejected
 RECORD = Json(RAW)
 # Of two records with the same key and sequence, the one delivered last wins.
 PAGE_ORDER = ("page_id", "position")
+# What every record keeps of the page it came from.
+ORIGIN = ("page_id", "sync_run", "account", "parent_key", "page_no")
 
 Listed = str | Callable[[Json], Column]
 
@@ -24,12 +26,13 @@ def at_endpoint(pages: DataFrame, *endpoints: str) -> DataFrame:
     return pages.where(F.col("endpoint").isin(*endpoints))
 
 
-def page_bodies(pages: DataFrame, body: Column | str = "body") -> DataFrame:
+def page_bodies(
+    pages: DataFrame, body: Column | str = "body", origin: Sequence[str] = ORIGIN
+) -> DataFrame:
     """One row per page with its parsed body in `raw_record`, and a reason if it must be skipped."""
     reason = f"""
         CASE WHEN http_status != 200 THEN concat('HTTP status ', http_status)
              WHEN {RAW} IS NULL THEN 'body is not valid JSON' END AS {REASON}"""
-    origin = ["page_id", "sync_run", "account", "parent_key", "page_no"]
     parsed = spread(pages).select(*origin, "http_status", evaluate_once(parse_json(body)).alias(RAW))
     return parsed.selectExpr(*origin, RAW, reason)
 
@@ -39,6 +42,25 @@ def usable_bodies(pages: DataFrame) -> DataFrame:
     return page_bodies(pages).where(F.isnull(REASON)).drop(REASON)
 
 
+def unanswered(pages: DataFrame) -> DataFrame:
+    """The requests whose `attempts` all had to be skipped, with the `last_reason` for that.
+
+    A skipped page that was retried with success is harmless; these are the ones that left a gap.
+    """
+    request = ["endpoint", "account", "parent_key", "sync_run", "page_no"]
+    return (
+        page_bodies(pages, origin=[*request, "page_id"])
+        .groupBy(*request)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.max_by(REASON, "page_id").alias("last_reason"),
+            F.count(REASON).alias("failures"),
+        )
+        .where("failures = attempts")
+        .drop("failures")
+    )
+
+
 def unwrap(bodies: DataFrame, listed: Listed = "") -> DataFrame:
     """One row per element of each body's list of records, with its `position` from 0.
 

@@ -145,8 +145,8 @@ def test_snapshot_history_at_once_or_step_by_step(spark, warehouse, offers):
     assert_rows(
         spans(warehouse.read("t")),
         [
-            *[("same", "a", 1, 4), ("same", "a", 7, None), ("gone", "a", 1, 3), ("gone", "a", 7, None)],
-            *[("edit", None, 1, 3), ("edit", "", 3, 4), ("new", "a", 3, 4)],
+            ("same", "a", 1, 4), ("same", "a", 7, None), ("gone", "a", 1, 3), ("gone", "a", 7, None),
+            ("edit", None, 1, 3), ("edit", "", 3, 4), ("new", "a", 3, 4),
         ],
     )
 

@@ -26,7 +26,7 @@ RECORDS = {
 
 
 def _coerced(kind):
-    return lambda node: convert.read_as(node, kind, convert.coerce)
+    return lambda node: convert.read_as(node, kind, lenient=True)
 
 
 def _conformed(spark, on_error):

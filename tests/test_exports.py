@@ -96,9 +96,9 @@ def _csv_rows(folder):
         for record in csv.DictReader(io.StringIO(text, newline=""), restkey="rest"):
             get = {name.lower().replace(" ", "_"): value or None for name, value in record.items()}.get
             yield (
-                *(file["file_kind"], file["owner_key"], get("device_id")),
-                *(_attempt(utc, get("event_time")), get("event_name"), _attempt(utc, get("install_time"))),
-                *(get("media_source"), get("campaign"), get("event_value"), _number(get("event_revenue"))),
+                file["file_kind"], file["owner_key"], get("device_id"),
+                _attempt(utc, get("event_time")), get("event_name"), _attempt(utc, get("install_time")),
+                get("media_source"), get("campaign"), get("event_value"), _number(get("event_revenue")),
                 {"true": True, "false": False}.get((get("is_receipt_validated") or "").lower()),
             )
 

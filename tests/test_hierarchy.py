@@ -46,6 +46,7 @@ def test_catalogs_list_what_assets_and_frames_mention(spark):
             ("point_attributes", "P", "asset_name", "p1.Speed.PV", 1),
             ("point_attributes", "P", "engineering_units", " rpm", 1),
             ("units", "", "rpm", None, 1),
+            ("analysis_templates", "", "Stop", None, 1),
             ("analyses", "E", "Stop", None, 1),
             ("frame_templates", "", "Stop", None, 1),
             ("frame_template_attributes", "Stop", "Reason", None, 1),

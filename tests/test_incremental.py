@@ -69,6 +69,17 @@ def test_a_chunk_of_one_day_is_read(spark):
     )
 
 
+def test_pending_windows_start_before_the_cursor_and_end_now(spark):
+    cursors = spark.createDataFrame([("old", at(0)), ("never", None), ("ahead", at(99))], ["p", "cursor"])
+    rule = incremental.CursorRule(timedelta(seconds=5), timedelta(seconds=20))
+    expected = [("old", 1, at(-5), at(15)), ("old", 2, at(15), at(30)), ("never", 1, None, at(30))]
+    for stored in (cursors, cursors.withColumn("cursor", F.unix_seconds("cursor"))):
+        assert_rows(incremental.pending_windows(stored, rule, at(30)).drop("cursor"), expected)
+    daily = spark.createDataFrame([(at(0).date(),)], ["cursor"])
+    whole = incremental.pending_windows(daily, incremental.CursorRule(), at(30))
+    assert_rows(whole.drop("cursor"), [(1, at(0), at(30))])
+
+
 def test_relative_ranges():
     now = utc("2024-03-10T12:30")
     assert time_range(now) == (utc("2024-03-10T11:30"), now)

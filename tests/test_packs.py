@@ -9,7 +9,21 @@ from pyspark.sql import types as T
 
 from landfall.functions.convert import data_type
 from landfall.operators.rejects import REASON, flag_missing
-from landfall.packs import PACKS, chat, code, grid, helpdesk, imaging, leads, mail, polls, product, surveys, web
+from landfall.packs import (
+    PACKS,
+    chat,
+    code,
+    grid,
+    helpdesk,
+    historian,
+    imaging,
+    leads,
+    mail,
+    polls,
+    product,
+    surveys,
+    web,
+)
 from landfall.queries import whole_packs
 from landfall.sinks.destinations import stored_cursor
 from landfall.sources.landing import read_landing
@@ -70,7 +84,7 @@ def _example(kind):
 
 DESCRIBED = [
     resource
-    for pack in (code, grid, helpdesk, leads, mail, polls, surveys)
+    for pack in (code, grid, helpdesk, historian, leads, mail, polls, surveys)
     for resource in pack.RESOURCES
     if resource.schema and not callable(resource.listed)
 ] + [product.COHORTS]
@@ -153,8 +167,8 @@ def _mail_delete(run, key, history):
 def test_a_thread_lasts_as_long_as_one_of_its_messages(spark, patching_warehouse):
     rows = pages(
         spark,
-        *(_mail(1, "a", "t", "9"), _mail(1, "b", "t", "10"), _mail(1, "c", "moved", "1")),
-        *(_mail_delete(2, "b", "10"), _mail(2, "c", "u", "2")),
+        _mail(1, "a", "t", "9"), _mail(1, "b", "t", "10"), _mail(1, "c", "moved", "1"),
+        _mail_delete(2, "b", "10"), _mail(2, "c", "u", "2"),
         _mail_delete(3, "a", "100"),
     )
     expected = [[("t", 2, 10), ("moved", 1, 1)], [("t", 1, 9), ("u", 1, 2)], [("u", 1, 2)]]

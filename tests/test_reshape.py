@@ -60,8 +60,8 @@ def test_drift_sees_keys_inside_lists_of_mixed_values(spark):
     assert_rows(
         quality.schema_drift(records, "text", "l array<struct<a int>>, m map<string, string>, n int"),
         [
-            *[("l", "matching", 4), ("l.a", "matching", 2), ("l.b", "undeclared", 2)],
-            *[("m", "matching", 4), ("m.x", "covered", 2), ("m.x.y", "covered", 2), ("n", "absent", 0)],
+            ("l", "matching", 4), ("l.a", "matching", 2), ("l.b", "undeclared", 2),
+            ("m", "matching", 4), ("m.x", "covered", 2), ("m.x.y", "covered", 2), ("n", "absent", 0),
         ],
     )
 

@@ -43,6 +43,15 @@ def test_patches_hold_only_touched_keys_and_are_folded_in_when_many(
     assert_rows(table.read(), [(None, 1), (1, 2), (2, 3), (3, 0), (4, 0)])
 
 
+def test_compaction_keeps_rows_and_load_numbers(spark, warehouse):
+    table = warehouse.table("t")
+    for load in (1, 2, 2, 3):
+        table.compact()
+        table.append(spark.range(load, load + 1), load)
+    assert [part.kind for part in table.parts()] == ["whole", "added"]
+    assert_rows(table.read(), [(1,), (2,), (3,)])
+
+
 def test_superseded_folders_are_listed_but_kept(spark, warehouse):
     for _ in range(2):
         warehouse.publish("t", spark.range(1))
