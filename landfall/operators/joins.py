@@ -26,7 +26,7 @@ def join_lookup(
     how: str = "left",
     salts: int = SALTS,
 ) -> DataFrame:
-    """Attach to `rows` the one row that `lookup` has for their key, even if a key is very common.
+    """Join `rows` to a `lookup` that has few rows per key, even if a key is very common in `rows`.
 
     The rows of each key are dealt out over `salts` shares by a hash of `spread_by`, and the lookup
     is repeated for each share. The salt also gives both sides a shuffle of their own, which

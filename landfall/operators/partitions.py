@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.sinks.folders import input_size
+from landfall.folders import input_size
 
 MIN_ROWS_PER_BLOCK = 10_000
 BLOCKS_PER_PARTITION = 4

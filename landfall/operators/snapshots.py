@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from landfall.functions.nested import comparable, is_comparable
 from landfall.operators.changes import ChangeOrder, last_changes, state_of
@@ -42,8 +43,7 @@ def snapshot_history(
     a key holds one row per snapshot, and versions that are already closed are not shuffled.
     """
     numbers = sorted(numbers)
-    kind = snapshots.schema[number].dataType
-    listed = F.array(*(F.lit(value).cast(kind) for value in numbers)).cast(f"array<{kind.simpleString()}>")
+    listed = F.lit(numbers).cast(ArrayType(snapshots.schema[number].dataType))
     sightings = (
         one_row_per_key(snapshots.where(F.col(number).isin(numbers)), [*keys, number])
         .withColumn(VALID_TO, F.get(listed, F.array_position(listed, F.col(number)).cast("int")))

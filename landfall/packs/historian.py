@@ -12,6 +12,7 @@ from landfall.functions.times import EPOCH
 from landfall.operators import series
 from landfall.operators.changes import ChangeOrder, last_changes
 from landfall.operators.filters import TimeRange, time_range
+from landfall.operators.joins import join_lookup
 from landfall.operators.partitions import spread
 from landfall.operators.rejects import flag
 from landfall.operators.reshape import stamp_lineage
@@ -57,7 +58,9 @@ def signal(readings: DataFrame) -> DataFrame:
 def frame_tags(frames: DataFrame, assets: DataFrame) -> DataFrame:
     """Each current frame with every tag of its primary element."""
     tags = plant.points(assets).selectExpr("parent_webid AS primary_webid", f"webid AS {TAG}")
-    return plant.current_frames(frames).join(tags, "primary_webid")
+    return join_lookup(
+        plant.current_frames(frames), tags, ["primary_webid"], ["frame_webid"], "inner", salts=4
+    )
 
 
 def _attributes() -> Column:

@@ -117,7 +117,7 @@ def threads_of(messages: DataFrame, messages_per_row: int = MESSAGES_PER_ROW) ->
         F.count("*").alias("message_count"),
         F.max(F.struct("history_id", "message_id", "snippet")).alias("newest"),
     )
-    dealt = F.pmod(F.xxhash64("message_id", F.lit(1)), ceil_div(F.col("message_count"), messages_per_row))
+    dealt = F.pmod(F.xxhash64("message_id"), ceil_div(F.col("message_count"), messages_per_row))
     part = F.when(F.expr("message_id = newest.message_id"), 0).otherwise(dealt)
     member = F.struct("history_id", "message_id", "internal_date", "label_ids", "snippet")
     return (

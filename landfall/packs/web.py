@@ -158,7 +158,8 @@ class ReportPages:
         sides = {"dimension": list(self.dimensions), "metric": list(self.metrics)}
         rows, found = page_bodies(pages), {}
         for side, names in sides.items():
-            rows = rows.withColumn(f"{side}_places", header_places(texts(f"{side}Headers", "name"), names))
+            headers = texts(f"{side}Headers", "name")
+            rows = rows.withColumn(f"{side}_places", header_places(headers, names))
         rows = unwrap(rows, "rows")
         for side, names in sides.items():
             rows = rows.withColumn(f"{side}_values", evaluate_once(texts(f"{side}Values", "value")))

@@ -14,21 +14,13 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.folders import Folder
 from landfall.operators.changes import ChangeOrder
 from landfall.operators.joins import stack
-from landfall.operators.rejects import (
-    RAW,
-    REASON,
-    accepted,
-    evidence,
-    flag,
-    flag_missing,
-    is_rejected,
-)
+from landfall.operators.rejects import RAW, REASON, accepted, evidence, flag, flag_missing, is_rejected
 from landfall.plans.concurrency import Concurrently
 from landfall.session import materialize
 from landfall.sinks import destinations
-from landfall.sinks.folders import Folder
 from landfall.sinks.tables import Transform, Warehouse, table_name
 from landfall.sources.landing import RUN, read_landing
 from landfall.streaming.running import drain

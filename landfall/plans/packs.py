@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 
 from landfall.plans.concurrency import Concurrently
 from landfall.plans.loads import SyncJob
-from landfall.sinks.folders import Folder
 from landfall.sinks.tables import Warehouse
-from landfall.sources.landing import read_landing
+from landfall.sources.landing import is_landed, read_landing
 
 # Gives a landing table by its name.
 Landing = Callable[[str], DataFrame]
@@ -41,8 +40,7 @@ class Pack:
         def landing(name: str) -> DataFrame:
             return read_landing(warehouse.spark, landing_folder, name)
 
-        landed = Folder(warehouse.spark, landing_folder).find("*.parquet")
-        jobs = [job for job in self.jobs if f"{job.source}.parquet" in landed]
+        jobs = [job for job in self.jobs if is_landed(warehouse.spark, landing_folder, job.source)]
         run_jobs(_with_input(jobs, landing), landing_folder, warehouse)
         with Concurrently(warehouse.spark) as running:
             for refresh in self.refreshes:

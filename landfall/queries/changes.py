@@ -9,13 +9,7 @@ from landfall.functions.basics import or_default
 from landfall.functions.nested import length_or_zero
 from landfall.functions.times import utc
 from landfall.operators import deletes
-from landfall.operators.changes import (
-    DELETED,
-    change_feed,
-    compare_states,
-    latest_state,
-    states_as_of,
-)
+from landfall.operators.changes import DELETED, change_feed, compare_states, latest_state, states_as_of
 from landfall.operators.joins import union_sources
 from landfall.operators.snapshots import snapshot_numbers
 from landfall.packs import chat, crm, mail, polls

@@ -1,6 +1,6 @@
 """The results of `reports`, stated in DuckDB's SQL."""
 
-from landfall.queries.shared_sql import HITS, SESSION_HITS, SESSIONS
+from landfall.queries.shared_sql import HITS, SESSIONS, SESSION_HITS
 
 
 def _amount(value: str) -> str:

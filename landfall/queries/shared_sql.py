@@ -5,10 +5,13 @@ take the plainest route to each result, with no regard for scale.
 """
 
 
+def _cast_if(pattern: str, text: str, target: str) -> str:
+    return f"IF(regexp_full_match({text}, '{pattern}'), TRY_CAST({text} AS {target}), NULL)"
+
+
 def number(text: str, target: str = "DOUBLE") -> str:
     """Text that holds a decimal number, as `target`."""
-    pattern = r" *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *"
-    return f"(CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {target}) END)"
+    return _cast_if(r" *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *", text, target)
 
 
 def truncated(text: str) -> str:
@@ -18,7 +21,7 @@ def truncated(text: str) -> str:
 
 def integer(text: str) -> str:
     """Text that holds an integer."""
-    return f"(CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN TRY_CAST({text} AS BIGINT) END)"
+    return _cast_if(" *[+-]?[0-9]+ *", text, "BIGINT")
 
 
 def boolean(text: str) -> str:
@@ -30,12 +33,12 @@ def boolean(text: str) -> str:
 def instant(text: str) -> str:
     """Text that holds an ISO 8601 time."""
     pattern = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?)?"
-    return f"(CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS TIMESTAMPTZ) END)"
+    return _cast_if(pattern, text, "TIMESTAMPTZ")
 
 
 def compact_date(text: str) -> str:
     """Text that holds a date as yyyyMMdd."""
-    return f"(CASE WHEN regexp_full_match({text}, '[0-9]{{8}}') THEN try_strptime({text}, '%Y%m%d')::DATE END)"
+    return f"IF(regexp_full_match({text}, '[0-9]{{8}}'), try_strptime({text}, '%Y%m%d')::DATE, NULL)"
 
 
 def text(path: str, of: str = "r") -> str:

@@ -238,7 +238,7 @@ WHERE question_id IS NOT NULL {greatest("parent_key, question_id", "page_pos", "
 
 
 def _app(name: str, nested: str) -> str:
-    return f"CASE WHEN json_exists(r, '$.attributes') THEN {text(nested)} ELSE {text(name)} END AS {name}"
+    return f"IF(json_exists(r, '$.attributes'), {text(nested)}, {text(name)}) AS {name}"
 
 
 _APP_LIST = """json_extract(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from landfall.sinks.folders import Folder
+from landfall.folders import Folder
 
 
 def write_blobs(frame: DataFrame, folder: str, path: str, content: str) -> DataFrame:

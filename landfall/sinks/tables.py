@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
+from landfall.folders import Folder
 from landfall.functions.basics import all_of, column
 from landfall.operators.changes import live
 from landfall.operators.joins import stack, with_keys_in
 from landfall.session import scratch_path
-from landfall.sinks.folders import Folder
 
 # What a folder holds: the whole table, rows to add to it, or all rows of the keys a load touched.
 WHOLE, ADDED, PATCH = "whole", "added", "patch"

@@ -6,6 +6,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.folders import Folder
+from landfall.sources.files import read_export_folder, read_lines_folder
+
 RUN = "sync_run"
 
 SCHEMAS = {
@@ -58,10 +61,19 @@ SCHEMAS = {
         audience_name string, item_id string, item_name string, promotion_name string,
         quantity int, revenue decimal(12,2), ad_cost decimal(12,2)""",
 }
+# Tables that may be landed as a folder `NAME/` of the raw files instead.
+_RAW_FOLDERS = {"export_files": read_export_folder, "event_lines": read_lines_folder}
+
+
+def is_landed(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a landing folder has a table, in either form."""
+    return bool(Folder(spark, folder).find(f"{{{name},{name}.parquet}}"))
 
 
 def read_landing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A landing table in its declared schema. It may be one file, or a folder of them."""
+    if name in _RAW_FOLDERS and Folder(spark, folder).find(name):
+        return _RAW_FOLDERS[name](spark, f"{folder}/{name}")
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 

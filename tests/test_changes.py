@@ -20,7 +20,10 @@ from tests.compare import assert_rows, rows_of
 SCHEMA = "key int, seq int, _deleted boolean, value string, tie int"
 ORDER = ChangeOrder(["key"], "seq", ["tie"])
 CHANGE = st.tuples(
-    st.integers(0, 6), st.integers(0, 20), st.sampled_from([False, False, True]), st.sampled_from(["a", "b", None])
+    st.integers(0, 6),
+    st.integers(0, 20),
+    st.sampled_from([False, False, True]),
+    st.sampled_from(["a", "b", None]),
 )
 FEEDS = st.lists(CHANGE, min_size=80, max_size=120).map(
     lambda rows: [(*row, tie) for tie, row in enumerate(rows)]
@@ -48,7 +51,9 @@ def spans(history):
 @FEW
 @given(FEEDS, st.sets(st.integers(0, 21)))
 def test_history_and_state_do_not_depend_on_repeats_or_blocks(spark, feed, bounds):
-    changes = spark.createDataFrame(feed + feed[::-3] + [(None, 1, False, "x", 0), (1, None, True, None, 0)], SCHEMA)
+    changes = spark.createDataFrame(
+        feed + feed[::-3] + [(None, 1, False, "x", 0), (1, None, True, None, 0)], SCHEMA
+    )
     versions = replay(feed)
     assert_rows(spans(version_history(changes, ORDER, bounds=sorted(bounds))), versions)
     still_open = [(key, value) for key, value, _, end in versions if end is None]
@@ -119,7 +124,9 @@ def test_key_order_in_maps_and_variants_opens_no_version(spark):
 def test_ties_without_a_tie_column_are_settled_the_same_way_each_time(spark):
     rows = [(1, 1, text) for text in "abcdef"]
     first, second = (
-        rows_of(latest_state(spark.createDataFrame(feed, "k int, s int, v string"), ChangeOrder(["k"], "s")))
+        rows_of(
+            latest_state(spark.createDataFrame(feed, "k int, s int, v string"), ChangeOrder(["k"], "s"))
+        )
         for feed in (rows, rows[::-1])
     )
     assert first == second
@@ -141,7 +148,9 @@ def _snapshots(spark):
 @pytest.mark.parametrize("offers", [[[1, 3, 4, 7]], [[], [1], [3], [1, 3], [4], [7]]])
 def test_snapshot_history_at_once_or_step_by_step(spark, warehouse, offers):
     for numbers in offers:
-        destinations.record_snapshots(warehouse.table("t"), _snapshots(spark), ["key"], "number", numbers)
+        destinations.record_snapshots(
+            warehouse.table("t"), _snapshots(spark), ["key"], "number", numbers
+        )
     assert_rows(
         spans(warehouse.read("t")),
         [

@@ -144,7 +144,8 @@ def _numbered_responses(folder):
 
 
 def test_zipped_responses(spark, folder):
-    tokens = dict.fromkeys("true t yes y 1".split(), True) | dict.fromkeys("false f no n 0".split(), False)
+    tokens = dict.fromkeys("true t yes y 1".split(), True)
+    tokens |= dict.fromkeys("false f no n 0".split(), False)
     expected = [
         (
             *origin,
@@ -161,7 +162,9 @@ def test_zipped_responses(spark, folder):
 
 def test_unreadable_archives_are_reported(spark, folder):
     broken = [(f["file_id"], None, True) for f in _files(folder, "survey_zip") if _responses(f) is None]
-    found = reshaping.read_zip_json(spark, folder).select("file_id", "position", F.isnotnull("reject_reason"))
+    found = reshaping.read_zip_json(spark, folder).select(
+        "file_id", "position", F.isnotnull("reject_reason")
+    )
     assert_rows(found, broken + [(*row[:2], False) for row in _numbered_responses(folder)])
 
 
@@ -177,7 +180,9 @@ def test_answers_become_uniform_rows(spark, folder):
 
 def test_cursors_per_questionnaire(spark, folder):
     def times(exports):
-        read = [_attempt(utc, _field(r, "recordedDate")) for responses in exports for r in responses or []]
+        read = [
+            _attempt(utc, _field(r, "recordedDate")) for responses in exports for r in responses or []
+        ]
         return list(filter(None, read))
 
     archives, expected = _files(folder, "survey_zip"), []
@@ -236,10 +241,12 @@ def _save(path: Path, text: str):
 def test_events_load_from_line_delimited_files(spark, warehouse, tmp_path):
     for run in (1, 2):
         event = json.dumps({"event": f"run {run}", "properties": {"$insert_id": "i", "time": 5}})
-        _save(tmp_path / "lines" / f"sync_run={run}" / "export.jsonl", f"{event}\n\n{event[:9]}\n")
-    product.EVENTS.run(files.read_lines_folder(spark, str(tmp_path / "lines")), warehouse)
+        _save(tmp_path / "event_lines" / f"sync_run={run}" / "export.jsonl", f"{event}\n\n{event[:9]}\n")
+    product.PACK.run(str(tmp_path), warehouse)
     assert_rows(warehouse.read("product.events").select("event"), [("run 2",)])
-    evidence = warehouse.read("product.events_rejects").select(F.get_json_object("record", "$.raw_record"))
+    evidence = warehouse.read("product.events_rejects").select(
+        F.get_json_object("record", "$.raw_record")
+    )
     assert_rows(evidence, [('{"event":',)] * 2)
 
 

@@ -10,14 +10,27 @@ SCHEMA = "id string, up string, name string"
 
 def test_a_deep_chain_is_flattened_and_unrooted_nodes_are_left_out(spark):
     chain = [(str(n), str(n - 1) if n else None, "x" if n % 2 else None) for n in range(130)]
-    strays = [("a", "b", ""), ("b", "a", ""), ("c", "a", ""), ("s", "s", ""), ("o", "?", ""), ("p", "o", "")]
-    flat = flatten_hierarchy(spark.createDataFrame(chain + strays, SCHEMA), "id", F.col("up"), "name", "/")
+    strays = [
+        ("a", "b", ""),
+        ("b", "a", ""),
+        ("c", "a", ""),
+        ("s", "s", ""),
+        ("o", "?", ""),
+        ("p", "o", ""),
+    ]
+    flat = flatten_hierarchy(
+        spark.createDataFrame(chain + strays, SCHEMA), "id", F.col("up"), "name", "/"
+    )
     names = [name or "" for _, _, name in chain]
-    assert_rows(flat, [(node, up, "0", n, "/".join(names[: n + 1])) for n, (node, up, _) in enumerate(chain)])
+    assert_rows(
+        flat, [(node, up, "0", n, "/".join(names[: n + 1])) for n, (node, up, _) in enumerate(chain)]
+    )
 
 
 def test_facts_are_rolled_up_to_every_ancestor(spark):
-    nodes = spark.createDataFrame([("r", None, ""), ("a", "r", ""), ("b", "a", ""), ("c", "r", "")], SCHEMA)
+    nodes = spark.createDataFrame(
+        [("r", None, ""), ("a", "r", ""), ("b", "a", ""), ("c", "r", "")], SCHEMA
+    )
     facts = spark.createDataFrame([("b", 1), ("c", 10), ("unknown", 100)], "id string, n int")
     totals = roll_up(nodes, "id", F.col("up"), facts, {"size": F.count("*"), "n": F.sum("n")})
     assert_rows(totals, [("r", 4, 11), ("a", 2, 1), ("b", 1, 1), ("c", 1, 10)])
@@ -27,7 +40,9 @@ def test_catalogs_list_what_assets_and_frames_mention(spark):
     pump = {"webid": "E", "asset_kind": "element", "asset_name": "Pump 1", "template_name": "Pump"}
     point = {"webid": "P", "asset_kind": "point", "asset_name": "p1.Speed.PV", "parent_webid": "E"}
     extras = {"category_names": ["Hot", "Hot", None], "links_json": '{"Self":"https://plant.example/x"}'}
-    assets = landed(spark, "plant_assets", [pump | extras, point | extras | {"engineering_units": " rpm"}])
+    assets = landed(
+        spark, "plant_assets", [pump | extras, point | extras | {"engineering_units": " rpm"}]
+    )
     frame = {"frame_webid": "F", "template_name": "Stop", "primary_webid": "E", "delivery_id": 1}
     deliveries = [
         frame | {"sync_run": run, "attributes_json": f'{{"Reason":"{reason}"}}'}

@@ -18,9 +18,13 @@ def test_rows_on_either_bound(spark):
 
 
 def test_a_cursor_is_capped_and_never_moves_back(spark):
-    cursors = spark.createDataFrame([("idle", 5), ("late", 5), ("ahead", 12), ("null", 5)], ["p", "cursor"])
+    cursors = spark.createDataFrame(
+        [("idle", 5), ("late", 5), ("ahead", 12), ("null", 5)], ["p", "cursor"]
+    )
     seen = [("late", 3), ("ahead", 20), ("null", None), ("new", 7), ("new", 99)]
-    moves = incremental.next_cursors(cursors, spark.createDataFrame(seen, ["p", "n"]), "n", ["p"], cap=10)
+    moves = incremental.next_cursors(
+        cursors, spark.createDataFrame(seen, ["p", "n"]), "n", ["p"], cap=10
+    )
     assert_rows(
         moves.select("p", "rows_seen", "new_cursor"),
         [("idle", 0, 5), ("late", 1, 5), ("ahead", 1, 12), ("null", 1, 5), ("new", 2, 10)],
@@ -70,7 +74,9 @@ def test_a_chunk_of_one_day_is_read(spark):
 
 
 def test_pending_windows_start_before_the_cursor_and_end_now(spark):
-    cursors = spark.createDataFrame([("old", at(0)), ("never", None), ("ahead", at(99))], ["p", "cursor"])
+    cursors = spark.createDataFrame(
+        [("old", at(0)), ("never", None), ("ahead", at(99))], ["p", "cursor"]
+    )
     rule = incremental.CursorRule(timedelta(seconds=5), timedelta(seconds=20))
     expected = [("old", 1, at(-5), at(15)), ("old", 2, at(15), at(30)), ("never", 1, None, at(30))]
     for stored in (cursors, cursors.withColumn("cursor", F.unix_seconds("cursor"))):

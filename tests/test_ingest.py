@@ -8,7 +8,12 @@ from landfall.plans.ingest import InvalidSpec, Mode, SourceTable, TableSpec, ing
 from tests.compare import assert_rows
 
 SCHEMA = "sync_run int, id string, owner string, version int, gone boolean"
-ROWS = [(1, "a", "x", 1, False), (1, "b", "x", 2, False), (2, "a", "y", 3, False), (2, "b", None, 4, True)]
+ROWS = [
+    (1, "a", "x", 1, False),
+    (1, "b", "x", 2, False),
+    (2, "a", "y", 3, False),
+    (2, "b", None, 4, True),
+]
 
 
 def _sources(spark, rows):
@@ -16,7 +21,12 @@ def _sources(spark, rows):
         return spark.createDataFrame(rows, SCHEMA)
 
     orders = SourceTable(
-        read, Mode.CDC_WITH_DELETES, ["id"], "version", deleted_when="gone", allowed={"owner": {"x", "y"}}
+        read,
+        Mode.CDC_WITH_DELETES,
+        ["id"],
+        "version",
+        deleted_when="gone",
+        allowed={"owner": {"x", "y"}},
     )
     newest = SourceTable(lambda: read().where(f"sync_run = {rows[-1][0]}"), Mode.SNAPSHOT, ["id"])
     return {"orders": orders, "listing": newest, "bare": SourceTable(read)}

@@ -7,13 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql.functions import sort_array
 
 from landfall.functions import json_paths
-from landfall.functions.json import (
-    Json,
-    keep_number_text,
-    nullify_empty_objects,
-    parse_json,
-    text_map,
-)
+from landfall.functions.json import Json, keep_number_text, nullify_empty_objects, parse_json, text_map
 from landfall.functions.text import snake_case, snake_case_name
 from tests.builders import check_json, check_text
 
@@ -26,7 +20,19 @@ VALUES = st.recursive(
 DOCUMENTS = st.lists(st.dictionaries(TEXTS, VALUES, max_size=4), min_size=10, max_size=20)
 FEW = settings(max_examples=5, deadline=None, derandomize=True, database=None)
 
-INVALID = [None, "", '{"a":', '{"a":1,"a":2}', "{} x", "{}{}", "{},{}", "[1]]", "[NaN]", "{1.0:2}", "[01]"]
+INVALID = [
+    None,
+    "",
+    '{"a":',
+    '{"a":1,"a":2}',
+    "{} x",
+    "{}{}",
+    "{},{}",
+    "[1]]",
+    "[NaN]",
+    "{1.0:2}",
+    "[01]",
+]
 
 
 def test_only_complete_and_strict_json_is_valid(spark):

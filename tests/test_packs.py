@@ -1,6 +1,5 @@
 """The source packs. The pages and messages built here are made up for the tests."""
 
-import json
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -99,7 +98,9 @@ def test_a_described_table_reads_a_record_of_its_own_schema(spark, resource):
         body = [body]
         for key in reversed(resource.listed.split(".") if resource.listed else []):
             body = {key: body}
-    records = resource.records(pages(spark, page(resource.endpoint, body, account="o/r", parent_key="p")))
+    records = resource.records(
+        pages(spark, page(resource.endpoint, body, account="o/r", parent_key="p"))
+    )
     required = [] if resource.mode == "append" else resource.keys
     (row,) = flag_missing(records, *required, *filter(None, [resource.cursor])).collect()
     assert [name for name, value in row.asDict().items() if value is None] == [REASON]
@@ -127,13 +128,19 @@ def test_an_empty_listing_clears_its_account_but_a_failed_one_does_not(spark, pa
 
 
 def test_a_comment_overrides_its_event_even_with_null(spark, warehouse):
-    children = [{"event_type": "Comment"}, {"event_type": "Comment", "id": 2, "ticket_id": None}, {"id": 3}]
+    children = [
+        {"event_type": "Comment"},
+        {"event_type": "Comment", "id": 2, "ticket_id": None},
+        {"id": 3},
+    ]
     event = {"id": 1, "ticket_id": 9, "updated_at": TIME, "child_events": children}
     endpoint = helpdesk.COMMENTS.endpoint
     rows = pages(spark, page(endpoint, {"ticket_events": [event]}), page(endpoint, '{"ticket'))
     helpdesk.COMMENTS.job.run(rows, warehouse)
     assert_rows(warehouse.read("helpdesk.comments").select("id", "ticket_id"), [(1, 9), (2, None)])
-    assert_rows(warehouse.read("helpdesk.comments_rejects").select(REASON), [("body is not valid JSON",)])
+    assert_rows(
+        warehouse.read("helpdesk.comments_rejects").select(REASON), [("body is not valid JSON",)]
+    )
     assert stored_cursor(warehouse.table("helpdesk.comments_cursors")) == at(0).timestamp()
 
 
@@ -191,7 +198,13 @@ def test_a_long_thread_is_spread_over_rows(spark):
 
 def test_a_tied_edit_can_move_a_chat_message_between_tables(spark, warehouse):
     usual = {"sync_run": 1, "message_id": 1, "modified_at": at(0), "team_id": "t", "channel_id": "c"}
-    marker = {"delivery_id": 4, "message_id": 2, "modified_at": None, "removed": True, "fetched_at": at(1)}
+    marker = {
+        "delivery_id": 4,
+        "message_id": 2,
+        "modified_at": None,
+        "removed": True,
+        "fetched_at": at(1),
+    }
     changes = [{"delivery_id": 1}, {"delivery_id": 2, "reply_to_id": 7}]
     changes += [{"delivery_id": 3, "message_id": 2, "reply_to_id": 7}, marker]
     chat.MESSAGES.run(landed(spark, "chat_messages", [usual | change for change in changes]), warehouse)
@@ -212,9 +225,13 @@ def test_an_instance_waits_for_its_ancestors_and_its_metadata(spark, patching_wa
         listed(3, "metadata", "1.2", {"00080018": "1.2.3"}),
     )
     placed = ("1.2", "1", at(0).date())
-    expected = [[], [(*placed, None)], [(*placed, json.dumps({"00080018": {"Value": ["1.2.3"]}}).replace(" ", ""))]]
-    for table, instances in zip(_one_run_at_a_time(imaging.INSTANCES, rows, patching_warehouse), expected):
-        assert_rows(table.select(imaging.SERIES, imaging.STUDY, "study_date", F.to_json("metadata")), instances)
+    expected = [[], [(*placed, None)], [(*placed, '{"00080018":{"Value":["1.2.3"]}}')]]
+    for table, instances in zip(
+        _one_run_at_a_time(imaging.INSTANCES, rows, patching_warehouse), expected
+    ):
+        assert_rows(
+            table.select(imaging.SERIES, imaging.STUDY, "study_date", F.to_json("metadata")), instances
+        )
 
 
 def test_a_failed_pull_request_recovers_in_a_later_run(spark, warehouse):
@@ -225,7 +242,9 @@ def test_a_failed_pull_request_recovers_in_a_later_run(spark, warehouse):
         page("code/reviews", {"message": "busy"}, parent_key="2"),
         page("code/reviews", [{"id": 5}], parent_key="2", sync_run=2),
     )
-    for _, expected in zip(_one_run_at_a_time(code.REVIEWS, rows, warehouse, (1, 2)), [(2, None, True), (2, 5, False)]):
+    for _, expected in zip(
+        _one_run_at_a_time(code.REVIEWS, rows, warehouse, (1, 2)), [(2, None, True), (2, 5, False)]
+    ):
         assert_rows(code.current_reviews(warehouse).select("pull_number", "id", "failed"), [expected])
 
 

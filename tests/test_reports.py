@@ -25,13 +25,17 @@ DAY = 86_400
 
 def _hits(spark, *seconds, **columns):
     usual = {"property_id": "p", "visitor_id": 1, "event_name": "scroll"} | columns
-    rows = [usual | {"hit_id": n, "hit_time": at(s), "page_path": f"/{n}"} for n, s in enumerate(seconds)]
+    rows = [
+        usual | {"hit_id": n, "hit_time": at(s), "page_path": f"/{n}"} for n, s in enumerate(seconds)
+    ]
     return landed(spark, "web_hits", rows + rows[:1])
 
 
 def test_a_gap_of_exactly_the_limit_continues_a_session_even_over_midnight(spark):
     hits = _hits(spark, -900, -900, 900, 2700.000001, 2710.000001)
-    report = Report((DATE, "landing_page", "visitor_type"), ("event_count", "average_duration", "bounce_rate"))
+    report = Report(
+        (DATE, "landing_page", "visitor_type"), ("event_count", "average_duration", "bounce_rate")
+    )
     assert_rows(
         run_report(hits, report),
         [
@@ -99,7 +103,9 @@ def test_the_median_is_exact_for_groups_of_any_size(spark):
     draw = random.Random(5)
     groups = {size: [draw.lognormvariate(0, 3) for _ in range(size)] for size in (1, 2, 3, 1000, 60_001)}
     groups[0] = [1.0] * 15_000 + [3.0] * 15_000
-    rows = spark.createDataFrame([(k, v) for k, values in groups.items() for v in [*values, None]], ["k", "v"])
+    rows = spark.createDataFrame(
+        [(k, v) for k, values in groups.items() for v in [*values, None]], ["k", "v"]
+    )
     summary = rollups.numeric_summary(rows, ["k"], "v").select("k", "value_count", "median_value")
     assert_rows(summary, [(key, len(values), median(values)) for key, values in groups.items()])
 

@@ -48,7 +48,9 @@ def test_a_salted_lookup_equals_a_plain_join(spark):
 
 
 def test_missing_rows_treat_null_as_a_value(spark):
-    source = spark.createDataFrame([("a", None), ("b", None), ("b", None), ("A", "1")], "k string, v string")
+    source = spark.createDataFrame(
+        [("a", None), ("b", None), ("b", None), ("A", "1")], "k string, v string"
+    )
     destination = spark.createDataFrame([("a", None), ("a", "1"), ("b", "")], "key string, value string")
     missing = quality.missing_rows(source, destination, {"k": "key", "v": "value"})
     assert_rows(missing, [("b", None, 2), ("A", "1", 1)])

@@ -102,7 +102,9 @@ def test_statistics_during_overlapping_open_and_empty_intervals(spark, readings,
     spans = [(choose(moments), choose(moments)) for _ in range(60)]
     spans += [(60, None), (-9999, None), (60, 60), (60, 61), (None, 60), (9999, None)]
     rows = [(n, tag, at(start), at(end)) for n, (start, end) in enumerate(spans) for tag in SIGNALS]
-    frames = spark.createDataFrame(rows, "n int, tag_webid string, start_time timestamp, end_time timestamp")
+    frames = spark.createDataFrame(
+        rows, "n int, tag_webid string, start_time timestamp, end_time timestamp"
+    )
     expected = []
     for n, tag, start, end in rows:
         held = [v for t, v in SIGNALS[tag].items() if start and start <= at(t) < (end or at(1e6))]
@@ -134,6 +136,10 @@ def test_resampled_tables_continue_where_they_stopped(spark, warehouse):
         for minute in (0, 300)
     ]
     for end in (3700, 3800, 7200):
-        historian.append_resampled(landed(spark, "sensor_readings", rows), warehouse, TimeRange(at(0), at(end)))
-    assert_rows(warehouse.read("historian.interpolated"), [("t", at(m * 60), float(m)) for m in range(120)])
+        historian.append_resampled(
+            landed(spark, "sensor_readings", rows), warehouse, TimeRange(at(0), at(end))
+        )
+    assert_rows(
+        warehouse.read("historian.interpolated"), [("t", at(m * 60), float(m)) for m in range(120)]
+    )
     assert_rows(warehouse.read("historian.hourly_summary").select("average"), [(30.0,), (90.0,)])
