@@ -22,9 +22,11 @@ def _as_position(sequence: Column, kind: T.DataType) -> Column:
             return F.unix_micros(sequence)
         case T.NumericType():
             return sequence
+        case T.StringType() | T.DateType() | T.TimestampNTZType():
+            return sequence.cast("string")
         case T.StructType():
             return _as_position(sequence[kind[0].name], kind[0].dataType)
-    return sequence.cast("string")
+    raise TypeError(f"Changes cannot be sequenced by {kind.simpleString()}")
 
 
 def version_history(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.folders import input_size
+from landfall.session import estimated_bytes
 
 MIN_ROWS_PER_BLOCK = 10_000
 BLOCKS_PER_PARTITION = 4
@@ -13,7 +13,7 @@ MAX_BLOCKS = 8192
 _SAMPLES_PER_BLOCK = 20
 
 # Less input than this is parsed faster than it is shuffled; more per core is split by the scan.
-_MIN_BYTES_TO_SPREAD = 1 << 19
+MIN_BYTES_TO_SPREAD = 1 << 19
 _ENOUGH_BYTES_PER_CORE = 1 << 23
 
 
@@ -47,13 +47,14 @@ def block_of(position: Column, bounds: Sequence) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """`frame` dealt out to all cores if its files are too few and small to occupy them.
+def spread(frame: DataFrame, min_bytes: int = MIN_BYTES_TO_SPREAD) -> DataFrame:
+    """`frame` dealt out to all cores if its files are too small for the scan to do that.
 
     This is for rows that are costly to parse: a few compressed megabytes can keep one core busy
     for a minute. Larger inputs and streams are left alone.
     """
+    if frame.isStreaming:
+        return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = None if frame.isStreaming else input_size(frame, max_files=cores - 1)
-    is_narrow = size is not None and _MIN_BYTES_TO_SPREAD <= size < cores * _ENOUGH_BYTES_PER_CORE
+    is_narrow = min_bytes <= estimated_bytes(frame) < cores * _ENOUGH_BYTES_PER_CORE
     return frame.repartition(cores) if is_narrow else frame

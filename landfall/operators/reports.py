@@ -63,6 +63,8 @@ SESSION_METRICS = {
     "views_per_session": "sum(page_views) / count(*)",
 }
 
+Condition = Column | str | None
+
 _VISITOR = (PROPERTY, "visitor_id")
 
 
@@ -94,8 +96,8 @@ class Report:
 
     dimensions: Sequence[str]
     metrics: Sequence[str]
-    where: Column | str = "true"
-    having: Column | str = "true"
+    where: Condition = None
+    having: Condition = None
 
     def __post_init__(self) -> None:
         known = {*HIT_DIMENSIONS, *VISIT_DIMENSIONS, *SESSION_DIMENSIONS}
@@ -148,8 +150,8 @@ def run_reports(
     return stack(results).where(any_of(kept))
 
 
-def _condition(written: Column | str) -> Column:
-    return F.expr(written) if isinstance(written, str) else written
+def _condition(written: Condition) -> Column:
+    return written if isinstance(written, Column) else F.expr(written or "true")
 
 
 def _dimensions(reports: Mapping[str, Report]) -> list[str]:
@@ -216,7 +218,7 @@ def _hit_facts(hits: DataFrame, reports: Mapping[str, Report], rules: Engagement
 
 def _slots(hits: DataFrame, reports: Mapping[str, Report], rules: Engagement) -> DataFrame:
     """Session slots with their sums and the `opening` hit's dimensions."""
-    is_filtered = any(str(report.where) != "true" for report in reports.values())
+    is_filtered = any(report.where is not None for report in reports.values())
     wanted = [name for name in VISIT_DIMENSIONS if is_filtered or name in _dimensions(reports)]
     opening = F.struct("hit_time", "hit_id", F.col("page_path").alias("landing_page"), *wanted)
     return session_slots(

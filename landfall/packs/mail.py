@@ -134,7 +134,7 @@ def _load_threads(load: Load) -> None:
     if (earlier := members.stored(before=load.number)) is not None:
         touched = stack([touched, with_keys_in(earlier, touched, ORDER.keys)])
     load.wait()
-    load.update(load.job, touched, THREAD, lambda only: threads_of(only(members.read())))
+    load.update(load.job, touched, THREAD, lambda only: threads_of(members.read(only)))
 
 
 def _load_settings(load: Load) -> None:

@@ -27,9 +27,9 @@ EVENT_ORDER = ChangeOrder(("$insert_id",), "properties.time", ("line_id",))
 PROFILE_ORDER = ChangeOrder(("account", "$distinct_id"), "last_seen", PAGE_ORDER)
 
 
-def events(lines: DataFrame) -> DataFrame:
+def events(lines: DataFrame, standard_schema: str = EVENT_PROPERTIES) -> DataFrame:
     """The exported events with typed standard `properties` and a map of `custom_properties`."""
-    standard, custom = split_properties(RECORD["properties"], EVENT_PROPERTIES)
+    standard, custom = split_properties(RECORD["properties"], standard_schema)
     typed = json_lines(lines).withColumns(
         {
             "$insert_id": RECORD["properties"]["$insert_id"].text,

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field, fields, replace
 from enum import StrEnum
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.changes import ChangeOrder
@@ -91,6 +91,7 @@ class Flow:
     destination: str
     table: SourceTable
     rows: DataFrame
+    wanted: Column
     history: bool
 
 
@@ -131,11 +132,11 @@ def _resolve(entry: TableSpec, sources: Mapping[str, SourceTable], warehouse: Wa
             keys=keys or own.keys,
             sequence=entry.sequence or own.sequence,
         )
-        rows = table.read().where(entry.options.condition(table.allowed))
-        _check(table, rows, entry.history)
+        rows, wanted = table.read(), entry.options.condition(table.allowed)
+        _check(table, rows.where(wanted), entry.history)
     except (ValueError, AnalysisException) as error:
         raise InvalidSpec(f"{destination}: {error}") from error
-    return Flow(destination, table, rows, entry.history)
+    return Flow(destination, table, rows, wanted, entry.history)
 
 
 def _check(table: SourceTable, rows: DataFrame, history: bool) -> None:
@@ -178,7 +179,7 @@ def _load_increments(flow: Flow, warehouse: Warehouse) -> None:
         else:
             load.upsert(flow.destination, changes, order)
 
-    SyncJob(flow.destination, step).run(flow.rows, warehouse)
+    SyncJob(flow.destination, step).run(flow.rows.where(flow.wanted), warehouse)
 
 
 def _load_snapshots(flow: Flow, warehouse: Warehouse) -> None:
@@ -192,7 +193,7 @@ def _load_snapshots(flow: Flow, warehouse: Warehouse) -> None:
         pending = [n for n in snapshot_numbers(rows, number) if last is None or n > last]
     if not pending and last is not None:
         return
-    wanted = pending if flow.history else pending[-1:]
+    numbers = pending if flow.history else pending[-1:]
 
     def step(load: Load) -> None:
         listed = load.accept(load.rows, *keys)
@@ -200,9 +201,11 @@ def _load_snapshots(flow: Flow, warehouse: Warehouse) -> None:
         load.report_rejects()
         load.wait()
         if flow.history:
-            destinations.record_snapshots(target, listed, keys, number, wanted)
+            tracked = listed.drop(*(name for name in flow.table.untracked if name != number))
+            destinations.record_snapshots(target, tracked, keys, number, numbers)
         else:
             destinations.apply_snapshot(target, load.number, listed.drop(number), keys)
 
-    chosen = rows.where(F.col(number).isin(wanted))
-    Load(flow.destination, max(wanted, default=-1), chosen, warehouse).perform(step)
+    # The options apply only now: a snapshot of which they leave nothing still deletes every key.
+    chosen = rows.where(F.col(number).isin(numbers) & flow.wanted)
+    Load(flow.destination, max(numbers, default=-1), chosen, warehouse).perform(step)

@@ -45,6 +45,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/landfall/{purpose}-{uuid.uuid4().hex}"
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size; for a scan, that of its files. Nothing is read."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Write `frame` to the shared folder and read it back.
 

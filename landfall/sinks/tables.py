@@ -27,6 +27,8 @@ WHOLE, ADDED, PATCH = "whole", "added", "patch"
 # Smaller tables are cheaper to write anew than to patch.
 PATCH_FROM_BYTES = 1 << 30
 MAX_PATCHES = 16
+# Their hashes make a broadcast of a few hundred megabytes.
+MAX_BROADCAST_KEYS = 5_000_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -42,6 +44,28 @@ class Part(NamedTuple):
     name: str
 
 
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def _only_keys(touched: DataFrame) -> Transform:
+    """The filter that keeps the rows with one of the `touched` keys.
+
+    If the keys are few enough, their hashes are broadcast and the other rows are dropped as they are
+    read. Hashes take the same room however long a key is. Otherwise all rows are shuffled.
+    """
+    fingerprint = F.xxhash64(*map(column, touched.columns))
+    hashes = touched.select(fingerprint.alias("_hash"))
+    are_few = touched.count() <= MAX_BROADCAST_KEYS
+
+    def only(rows: DataFrame) -> DataFrame:
+        if are_few:
+            rows = rows.join(F.broadcast(hashes), fingerprint == F.col("_hash"), "left_semi")
+        return with_keys_in(rows, touched, touched.columns)
+
+    return only
+
+
 class Table:
     """One destination table."""
 
@@ -80,14 +104,17 @@ class Table:
         last = self.last_load()
         return last is not None and last >= load
 
-    def stored(self, before: int | None = None) -> DataFrame | None:
-        """All rows with the tombstones, now or `before` a load; None if nothing was written."""
+    def stored(self, before: int | None = None, only: Transform = _all_rows) -> DataFrame | None:
+        """The rows with the tombstones, now or `before` a load; None if nothing was written.
+
+        `only` is a filter on keys. It is applied before the patches are, which saves most of the work.
+        """
         parts = self.parts(before)
         if not parts:
             return None
         patches = [part for part in parts if part.kind == PATCH]
         if not patches:
-            return self._scan([part.name for part in parts])
+            return only(self._scan([part.name for part in parts]))
         load = F.regexp_extract("_metadata.file_path", ".*_(-?[0-9]+)_[0-9a-f]+/", 1).cast("bigint")
         touched = self._scan([f"keys_{part.name}" for part in patches])
         keys = touched.columns
@@ -95,12 +122,12 @@ class Table:
             F.max(load).alias("_newest")
         )
         same_key = all_of(F.equal_null(column(key), F.col("_key")[key]) for key in keys)
-        rows = self._scan([part.name for part in parts]).withColumn("_load", load)
+        rows = only(self._scan([part.name for part in parts]).withColumn("_load", load))
         return rows.join(newest, same_key & F.expr("_load < _newest"), "left_anti").drop("_load")
 
-    def read(self) -> DataFrame:
+    def read(self, only: Transform = _all_rows) -> DataFrame:
         """The current rows."""
-        rows = self.stored()
+        rows = self.stored(only=only)
         if rows is None:
             raise FileNotFoundError(f"Nothing has been written to {self._folder.uri}")
         return live(rows)
@@ -136,29 +163,27 @@ class Table:
 
         `rebuild(only)` computes the table, applying `only` to each of its large inputs. For a large
         table `only` keeps the touched keys and the result is written as a patch, so the other rows
-        are not rewritten. The keys are stored first; Spark then knows their size, and broadcasts
-        them only if they are few. Small tables, tables with many patches and tables whose columns
-        changed are written whole. A table rebuilt from a `source` counts as large if that is.
+        are not rewritten. Small tables, tables with many patches and tables whose columns changed
+        are written whole. A table that is rebuilt from a `source` counts as large if that is.
         """
         if self.has(load):
             return
-        everything = rebuild(lambda rows: rows)
+        everything = rebuild(_all_rows)
         if not self._is_worth_patching(everything.schema, source or self):
             self._write(everything, _new_name(WHOLE, load))
             return
         name = _new_name(PATCH, load)
         self._write(touched.select(*map(column, keys)).distinct(), f"keys_{name}")
-        stored_keys = self._scan([f"keys_{name}"])
-        self._write(rebuild(lambda rows: with_keys_in(rows, stored_keys, keys)), name)
+        self._write(rebuild(_only_keys(self._scan([f"keys_{name}"]))), name)
 
     def merge(self, changes: DataFrame, keys: Sequence[str], fold: Transform, load: int) -> None:
         """Replace the rows of each changed key by `fold` of its stored rows and its changes."""
-        stored = self.stored()
-        if stored is None:
-            self.replace(fold(changes), load)
-        else:
-            stored = _retyped(stored, changes.schema)
-            self.update(changes, keys, lambda only: fold(stack([changes, only(stored)])), load)
+
+        def rebuild(only: Transform) -> DataFrame:
+            stored = self.stored(only=only)
+            return fold(changes if stored is None else stack([changes, _retyped(stored, changes)]))
+
+        self.update(changes, keys, rebuild, load)
 
     def _is_worth_patching(self, schema: StructType, source: Self) -> bool:
         parts = self.parts()
@@ -193,12 +218,12 @@ def _types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
-def _retyped(stored: DataFrame, schema: StructType) -> DataFrame:
+def _retyped(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """`stored` with the new type of any scalar column that its source has redeclared."""
-    old, new = _types(stored.schema), _types(schema)
+    old, new = _types(stored.schema), _types(changes.schema)
     casts = {
         field.name: column(field.name).try_cast(field.dataType)
-        for field in schema
+        for field in changes.schema
         if isinstance(field.dataType, AtomicType)
         and old.get(field.name) not in (None, new[field.name])
     }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landfall.functions.basics import evaluate_once
 from landfall.functions.convert import read_fields
 from landfall.functions.json import Json, parse_json
-from landfall.operators.partitions import spread
+from landfall.operators.partitions import MIN_BYTES_TO_SPREAD, spread
 from landfall.operators.rejects import RAW, REASON, is_rejected
 
 # The record that a row stands for.
@@ -33,7 +33,9 @@ def page_bodies(
     reason = f"""
         CASE WHEN http_status != 200 THEN concat('HTTP status ', http_status)
              WHEN {RAW} IS NULL THEN 'body is not valid JSON' END AS {REASON}"""
-    parsed = spread(pages).select(*origin, "http_status", evaluate_once(parse_json(body)).alias(RAW))
+    # The size is known only of all pages, of which one endpoint's are a small part.
+    pages = spread(pages, 16 * MIN_BYTES_TO_SPREAD)
+    parsed = pages.select(*origin, "http_status", evaluate_once(parse_json(body)).alias(RAW))
     return parsed.selectExpr(*origin, RAW, reason)
 
 

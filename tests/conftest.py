@@ -14,6 +14,7 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "6g",
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from landfall.__main__ import main
+from landfall.operators.filters import TableFilter
 from landfall.plans.ingest import InvalidSpec, Mode, SourceTable, TableSpec, ingest
 from tests.compare import assert_rows
 
@@ -41,6 +42,7 @@ def test_every_mode_and_override_over_two_runs(spark, warehouse):
         TableSpec("listing"),
         TableSpec("listing", "listing_history", history=True),
         TableSpec("bare", "numbered", "snapshot", ["id"], "sync_run"),
+        TableSpec("bare", "of_x", "snapshot", ["id"], "sync_run", options=TableFilter({"owner": "x"})),
     ]
     for rows in (ROWS[:2], ROWS):
         ingest(_sources(spark, rows), spec, warehouse)
@@ -55,6 +57,7 @@ def test_every_mode_and_override_over_two_runs(spark, warehouse):
     check("log", "version", [(1,), (3,)])
     check("listing", "version", [(3,), (4,)])
     check("numbered", "version", [(3,), (4,)])
+    check("of_x", "version", [])
     check("listing_history", "version valid_to", [(1, 2), (2, 2), (3, None), (4, None)])
 
 

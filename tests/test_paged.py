@@ -90,9 +90,8 @@ def test_a_replay_honours_its_end_and_equal_offsets_give_no_work(service):
     )
     assert reader.partitions({"sync_run": 2}, {"sync_run": 2}) == []
     shares = reader.partitions({"sync_run": 1}, {"sync_run": 2})
-    assert {run for share in shares for batch in reader.read(share) for run in batch["sync_run"].to_pylist()} == {
-        2,
-    }
+    batches = [batch for share in shares for batch in reader.read(share)]
+    assert {run for batch in batches for run in batch["sync_run"].to_pylist()} == {2}
 
 
 def test_one_failing_parent_does_not_stop_the_others(spark, service):

@@ -25,9 +25,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert_rows(Warehouse(spark, warehouse.root).read("numbers"), [(0,), (1,), (2,), (3,)])
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
 def test_patches_hold_only_touched_keys_and_are_folded_in_when_many(
-    spark, patching_warehouse, monkeypatch
+    spark, patching_warehouse, monkeypatch, broadcast_limit
 ):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", broadcast_limit)
     monkeypatch.setattr(tables, "MAX_PATCHES", 2)
     table = patching_warehouse.table("t")
     upsert(table, 0, spark.range(5).selectExpr("nullif(id, 0) AS key", "0 AS seq"), ORDER)
