@@ -1,11 +1,14 @@
 """The command line: `python -m landfall --help`, or this file given to `spark-submit`."""
 
-import argparse
 import json
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
+from landfall.folders import Folder
 from landfall.packs import PACKS
 from landfall.packs.extraction import CURSOR_RULES, next_requests
 from landfall.packs.tables import source_tables
@@ -13,24 +16,59 @@ from landfall.plans.ingest import InvalidSpec, ingest
 from landfall.session import build_session
 from landfall.sinks.tables import Warehouse
 
+_FOLDERS = {"landing": "the folder of landing tables", "warehouse": "the folder of loaded tables"}
+
+
+def _sync(spark: SparkSession, options: Namespace) -> None:
+    """Bring the tables of some source packs up to date."""
+    if not Folder(spark, options.landing).find("*"):
+        raise FileNotFoundError(f"Nothing is landed in {options.landing}")
+    for pack in options.packs:
+        for table in PACKS[pack].run(options.landing, Warehouse(spark, options.warehouse)):
+            print(table)
+
+
+def _ingest(spark: SparkSession, options: Namespace) -> None:
+    """Load source tables as a spec asks."""
+    spec = json.loads(options.spec.read_text())
+    for flow in ingest(source_tables(spark, options.landing), spec, Warehouse(spark, options.warehouse)):
+        print(flow.destination)
+
+
+def _sources(spark: SparkSession, options: Namespace) -> None:
+    """List the source tables that a spec can name, with mode, keys and sequence."""
+    for name, table in sorted(source_tables(spark, options.landing).items()):
+        print(name, table.mode, ",".join(table.keys) or "-", table.sequence or "-", sep="\t")
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("landfall", description="Load landed raw data into tables.")
+
+def _windows(spark: SparkSession, options: Namespace) -> None:
+    """Store the time windows that a job needs next in the table JOB_windows."""
+    warehouse = Warehouse(spark, options.warehouse)
+    requests = next_requests(warehouse, options.job, datetime.now(UTC))
+    warehouse.publish(f"{options.job}_windows", requests).show()
+
+
+def _show(spark: SparkSession, options: Namespace) -> None:
+    """Print the first rows of a table."""
+    Warehouse(spark, options.warehouse).read(options.table).show()
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("landfall", description="Load landed raw data into tables.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    sync = commands.add_parser("sync", help="bring the tables of some source packs up to date")
-    sync.add_argument("packs", nargs="+", choices=sorted(PACKS))
-    load = commands.add_parser("ingest", help="load typed landing tables as a JSON spec asks")
-    load.add_argument("spec", type=Path, help="a file with a list of table specs")
-    show = commands.add_parser("show", help="print the first rows of a table")
-    show.add_argument("table")
-    windows = commands.add_parser("windows", help="store the time windows that a job needs next")
-    windows.add_argument("job", choices=sorted(CURSOR_RULES))
-
-    for command in (sync, load):
-        command.add_argument("--landing", required=True, help="the folder of landing tables")
-    for command in (sync, load, show, windows):
-        command.add_argument("--warehouse", required=True, help="the folder of loaded tables")
+    def command(name: str, action: Callable, *folders: str) -> ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        for folder in folders:
+            added.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
+        return added
+
+    command("sync", _sync, *_FOLDERS).add_argument("packs", nargs="+", choices=sorted(PACKS))
+    command("ingest", _ingest, *_FOLDERS).add_argument("spec", type=Path, help="a JSON list of tables")
+    command("sources", _sources, "landing")
+    command("windows", _windows, "warehouse").add_argument("job", choices=sorted(CURSOR_RULES))
+    command("show", _show, "warehouse").add_argument("table")
     return parser
 
 
@@ -38,20 +76,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    warehouse = Warehouse(build_session(), options.warehouse)
     try:
-        if options.command == "sync":
-            for name in options.packs:
-                print(*PACKS[name].run(options.landing, warehouse), sep="\n")
-        elif options.command == "ingest":
-            spec = json.loads(options.spec.read_text())
-            for flow in ingest(source_tables(warehouse.spark, options.landing), spec, warehouse):
-                print(flow.destination)
-        elif options.command == "windows":
-            requests = next_requests(warehouse, options.job, datetime.now(UTC))
-            warehouse.publish(f"{options.job}_windows", requests).show()
-        else:
-            warehouse.read(options.table).show()
+        options.action(build_session(), options)
     except (InvalidSpec, FileNotFoundError, json.JSONDecodeError) as error:
         parser.error(str(error))
 

@@ -51,6 +51,10 @@ class TimeRange(NamedTuple):
         """Whether a column lies in the range, both bounds included."""
         return F.col(time).between(self.start, self.end)
 
+    def holds(self, time: str) -> Column:
+        """Whether a column lies in the range without its end."""
+        return (F.col(time) >= self.start) & (F.col(time) < self.end)
+
 
 def _resolve(written: str, anchor: datetime) -> datetime:
     if written == "*":

@@ -55,14 +55,14 @@ def association_ids(association: Json) -> Column:
     return F.coalesce(F.transform(listed, identifier), F.array())
 
 
-def header_places(headers: Column, names: Sequence[str]) -> Column:
+def header_places(headers: Column, names: Column | list[str]) -> Column:
     """The array of the positions of `names` among the headers; a repeated header's last counts.
 
     An absent name gets -1, at which `by_place` finds null. Compute this once per file or page.
     """
 
     def places(backward: Column) -> Column:
-        from_end = F.transform(F.lit(list(names)), lambda name: F.array_position(backward, name))
+        from_end = F.transform(F.lit(names), lambda name: F.array_position(backward, name))
         return F.transform(from_end, lambda n: F.when(n > 0, F.size(backward) - n).otherwise(-1))
 
     return bind(F.reverse(headers), places).cast("array<int>")

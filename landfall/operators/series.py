@@ -234,7 +234,7 @@ def thin_for_plot(readings: DataFrame, span: TimeRange, intervals: int = 300) ->
     last = _reading(F.max(TIME), F.max_by(VALUE, TIME))
     chosen = F.array_distinct(F.array(first, last, *_extremes()))
     return (
-        readings.where((F.col(TIME) >= span.start) & (F.col(TIME) < span.end))
+        readings.where(span.holds(TIME))
         .groupBy(TAG, number.cast("int").alias("interval_no"))
         .agg(chosen.alias("chosen"))
         .select(TAG, "interval_no", F.inline("chosen"))

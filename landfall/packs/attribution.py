@@ -42,14 +42,16 @@ APP_PATHS = {
 }
 
 
-def report_rows(files: DataFrame) -> DataFrame:
-    """The typed records of all CSV reports, with a rejected row per unreadable file."""
-    records = csv_records(files.where(REPORT_FILES), [*TEXT_COLUMNS, *TYPED_COLUMNS])
+def report_rows(files: DataFrame, kind: str | None = None) -> DataFrame:
+    """The typed records of one kind of report or of all, with a rejected row per unreadable file."""
+    reports = files.where(REPORT_FILES if kind is None else F.col("file_kind") == kind)
+    records = csv_records(reports, [*TEXT_COLUMNS, *TYPED_COLUMNS])
     typed = {name: convert(F.col(name)) for name, convert in TYPED_COLUMNS.items()}
     return records.withColumns(typed).withColumnsRenamed({"file_kind": "report", "owner_key": "app_id"})
 
 
-def _order(report: str) -> ChangeOrder:
+def report_order(report: str) -> ChangeOrder:
+    """The key of a report's rows; the last record of the last file stands for it."""
     named = ("event_name",) if report in EVENT_REPORTS else ()
     return ChangeOrder(("app_id", "device_id", "event_time", *named), "file_id", ("position",))
 
@@ -58,7 +60,7 @@ def _load_reports(load: Load) -> None:
     is_nameless = F.col("report").isin(*EVENT_REPORTS) & F.isnull("event_name")
     flagged = flag(report_rows(load.rows), F.when(is_nameless, "missing event_name"))
     rows = load.accept(flagged, "device_id", "event_time")
-    load.upsert_each(load.job, rows, "report", _order, REPORT_KINDS)
+    load.upsert_each(load.job, rows, "report", report_order, REPORT_KINDS)
     load.advance_cursors(rows, utc_date("event_time"), ["report", "app_id"], load.started_at.date())
 
 
@@ -87,4 +89,4 @@ APPS = Resource(
     reshape=_flat_apps,
 )
 
-PACK = Pack("attribution", [REPORTS, APPS.job])
+PACK = Pack("attribution", [REPORTS], [APPS])

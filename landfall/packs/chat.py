@@ -122,4 +122,4 @@ def most_recent(messages: DataFrame, count: int = 10) -> DataFrame:
 
 MESSAGES = SyncJob("chat.messages", _load_messages, "chat_messages")
 
-PACK = Pack("chat", [MESSAGES], [refresh_roster])
+PACK = Pack("chat", [MESSAGES], refreshes=[refresh_roster])

@@ -90,8 +90,8 @@ def current_reviews(warehouse: Warehouse) -> DataFrame:
     return stack([answered, unanswered]).withColumn("failed", F.isnull("page_id"))
 
 
-_changing = partial(Resource, mode="cdc", keys=("id",), cursor="updated_at", reshape=with_repository)
 _listing = partial(Resource, reshape=with_repository, keep_record=True)
+_changing = partial(_listing, mode="cdc", keys=("id",), cursor="updated_at")
 _PERSON = "id bigint, login string, type string, site_admin boolean"
 
 ISSUES = _changing("code.issues", "code/issues", ISSUE)
@@ -101,6 +101,7 @@ COMMITS = Resource(
     "code/commits",
     schema=None,
     mode="append",
+    keys=("sha",),
     cursor="commit_committer_date",
     reshape=_flat_commits,
 )
@@ -115,7 +116,6 @@ RESOURCES = (
         "code.comments",
         "code/comments",
         f"id bigint, issue_url string, body string, user {_USER}, {_TIMES}",
-        keep_record=True,
     ),
     _listing("code.repositories", "code/repositories", f"id bigint, full_name string, {_TIMES}"),
     _listing("code.users", "code/users", f"{_PERSON}, name string, email string", listed=None),
@@ -131,4 +131,4 @@ RESOURCES = (
     ),
 )
 
-PACK = Pack("code", [REVIEWS, *(resource.job for resource in RESOURCES)])
+PACK = Pack("code", [REVIEWS], RESOURCES)

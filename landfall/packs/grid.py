@@ -78,15 +78,21 @@ def refresh_summaries(landing: Landing, warehouse: Warehouse) -> None:
     warehouse.publish("grid.monthly_energy", monthly_energy(landing("grid_load")))
 
 
-def _load_hours(load: Load) -> None:
+def hours(rows: DataFrame) -> DataFrame:
+    """`grid_load` typed. Rows without a zone or a valid time are rejected."""
     amounts = {name: to_decimal(F.col(name), 18, 3) for name in ("load_mw", "forecast_mw")}
-    typed = load.keep(localized(load.rows).withColumns(amounts))
-    rows = load.accept(typed, "bidding_zone", "load_time")
-    load.append(load.job, rows.drop("local_time"))
+    return flag_missing(localized(rows).withColumns(amounts), "bidding_zone", "load_time")
+
+
+def _load_hours(load: Load) -> None:
+    rows = load.accept(load.keep(hours(load.rows)))
+    load.append(load.job, rows)
     load.advance_cursors(rows, "local_date")
 
 
-def _published(name: str, labels: str, amounts: str, listed: str | None = None, **settings) -> Resource:
+def _published(
+    name: str, labels: str, amounts: str, listed: str | None = None, **settings: object
+) -> Resource:
     """A table that the operator publishes, with the given label and amount fields."""
     schema = ", ".join([labels, *(f"{amount} {MEGAWATTS}" for amount in amounts.split())])
     return Resource(f"grid.{name}", f"grid/{name}", schema, listed or name, "append", **settings)
@@ -134,4 +140,4 @@ RESOURCES = (
     _consumption("total_stat", "region province sector activity class", listed="total"),
 )
 
-PACK = Pack("grid", [LOAD, *(resource.job for resource in RESOURCES)], [refresh_summaries])
+PACK = Pack("grid", [LOAD], RESOURCES, [refresh_summaries])

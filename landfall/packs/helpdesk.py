@@ -11,7 +11,7 @@ from landfall.sources.pages import PAGE_ORDER, RECORD
 _COMMON = "id bigint, created_at timestamp, updated_at timestamp"
 
 
-def _export(name: str, fields: str, keep_record: bool = True) -> Resource:
+def _export(name: str, fields: str) -> Resource:
     """An incremental export, which takes its cursor in epoch seconds."""
     return Resource(
         f"helpdesk.{name}",
@@ -21,7 +21,7 @@ def _export(name: str, fields: str, keep_record: bool = True) -> Resource:
         mode="cdc",
         cursor="updated_at",
         cursor_unit=F.unix_seconds,
-        keep_record=keep_record,
+        keep_record=True,
     )
 
 
@@ -43,7 +43,6 @@ TICKETS = _export(
     subject string, description string, type string, status string, priority string,
     requester_id bigint, assignee_id bigint, via struct<channel string, source map<string, string>>,
     tags array<string>, custom_fields array<map<string, string>>""",
-    keep_record=False,
 )
 COMMENTS = Resource(
     "helpdesk.comments",
@@ -67,4 +66,4 @@ RESOURCES = (
     _export("topics", "name string, description string, follower_count bigint"),
 )
 
-PACK = Pack("helpdesk", [resource.job for resource in RESOURCES])
+PACK = Pack("helpdesk", resources=RESOURCES)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from landfall.functions.basics import or_default
 from landfall.functions.json import text_map
 from landfall.functions.scalars import to_double
-from landfall.functions.times import EPOCH
+from landfall.functions.times import EPOCH, micros
 from landfall.operators import series
 from landfall.operators.changes import ChangeOrder, last_changes
 from landfall.operators.filters import TimeRange, time_range
 from landfall.operators.joins import join_lookup
 from landfall.operators.partitions import spread
+from landfall.operators.ranking import first_per_group
 from landfall.operators.rejects import flag
 from landfall.operators.reshape import stamp_lineage
 from landfall.operators.series import TAG, TIME, VALUE
@@ -55,6 +56,17 @@ def signal(readings: DataFrame) -> DataFrame:
     return last_changes(usable(readings), CORRECTIONS).select(TAG, TIME, VALUE)
 
 
+def signal_around(readings: DataFrame, span: TimeRange) -> DataFrame:
+    """The `signal` within a span, with each tag's nearest reading on either side of it.
+
+    That is all that shapes the span. The rest of a long history is dropped before the shuffle.
+    """
+    time = F.unix_micros(TIME)
+    nearest_edge = F.least(F.greatest(time, F.lit(micros(span.start))), F.lit(micros(span.end)))
+    precedence = [F.abs(time - nearest_edge), F.desc("sync_run"), F.desc(VALUE)]
+    return first_per_group(usable(readings), [TAG, nearest_edge], precedence).select(TAG, TIME, VALUE)
+
+
 def frame_tags(frames: DataFrame, assets: DataFrame) -> DataFrame:
     """Each current frame with every tag of its primary element."""
     tags = plant.points(assets).selectExpr("parent_webid AS primary_webid", f"webid AS {TAG}")
@@ -84,23 +96,28 @@ def _load_frames(load: Load) -> None:
     load.append(load.job, stamp_lineage(rows, loaded_at=load.started_at))
 
 
+def interpolated(readings: DataFrame, span: TimeRange) -> DataFrame:
+    """Every tag's value at each minute of a span, its end included."""
+    return series.interpolate(signal_around(readings, span), span, _MINUTE)
+
+
+def hourly_summary(readings: DataFrame, span: TimeRange) -> DataFrame:
+    """Every tag's time-weighted total and average for each hour of a span."""
+    bounds = series.time_bounds(readings.where(span.holds(TIME)).select(TIME))
+    return series.time_weighted(signal_around(readings, span), span, _HOUR, bounds)
+
+
 def append_resampled(readings: DataFrame, warehouse: Warehouse, wanted: TimeRange) -> None:
     """Append the whole hours of a range to the interpolated, plot, calculated and summary tables.
 
     Each table goes on from the last hour it has, so the start of the range only matters the first
     time. An hour is written once; choose an end before which all readings have arrived.
     """
-    values = signal(readings)
-    bounds = series.time_bounds(readings.select(TIME))
-
-    def within(span: TimeRange) -> DataFrame:
-        return values.where((F.col(TIME) >= span.start) & (F.col(TIME) < span.end))
-
     views = {
-        "interpolated": lambda span: series.interpolate(values, span._replace(end=span.end - _MINUTE)),
-        "plot": lambda span: series.thin_for_plot(values, span),
-        "calculated": lambda span: series.per_period(within(span), _MINUTE),
-        "hourly_summary": lambda span: series.time_weighted(values, span, _HOUR, bounds),
+        "interpolated": lambda span: interpolated(readings, span._replace(end=span.end - _MINUTE)),
+        "plot": lambda span: series.thin_for_plot(signal(readings), span),
+        "calculated": lambda span: series.per_period(signal(readings).where(span.holds(TIME)), _MINUTE),
+        "hourly_summary": lambda span: hourly_summary(readings, span),
     }
     first, last = ((bound - EPOCH) // _HOUR for bound in wanted)
     with Concurrently(warehouse.spark) as writes:
@@ -155,6 +172,7 @@ RESOURCES = tuple(_catalog(name, key) for name, key in _KEYS.items())
 
 PACK = Pack(
     "historian",
-    [READINGS, CURRENT_VALUES, FRAMES, *(resource.job for resource in RESOURCES)],
+    [READINGS, CURRENT_VALUES, FRAMES],
+    RESOURCES,
     [refresh_series, plant.refresh_catalogs, plant.refresh_structure],
 )

@@ -21,6 +21,7 @@ from landfall.sinks.tables import Transform, Warehouse
 from landfall.sources.pages import PAGE_ORDER, RECORD, at_endpoint, page_records
 
 STUDY, SERIES, INSTANCE = "study_instance_uid", "series_instance_uid", "sop_instance_uid"
+STUDY_ORDER = ChangeOrder((STUDY,), "study_date", PAGE_ORDER)
 
 # The DICOM tags that become columns, each with the kind of value it holds.
 TAGS = {
@@ -128,10 +129,14 @@ def with_ancestors(instances: DataFrame, series: DataFrame, studies: DataFrame)
     return _dated(join_inherit(instances, lineage, ("parent_key", SERIES), inherited, PAGE_ORDER))
 
 
+def study_records(pages: DataFrame) -> DataFrame:
+    """Every listed study, typed."""
+    return _dated(tagged_records(pages, "studies"))
+
+
 def _load_studies(load: Load) -> None:
-    order = ChangeOrder((STUDY,), "study_date", PAGE_ORDER)
-    studies = load.accept(_dated(tagged_records(load.rows, "studies")), *order.required)
-    load.upsert(load.job, studies, order)
+    studies = load.accept(study_records(load.rows), *STUDY_ORDER.required)
+    load.upsert(load.job, studies, STUDY_ORDER)
     load.advance_cursors(studies, "study_date", ["account"], load.started_at.date())
 
 
@@ -214,4 +219,4 @@ def write_files(landing: Landing, warehouse: Warehouse) -> None:
 STUDIES = SyncJob("imaging.studies", _load_studies, "api_pages", "endpoint = 'imaging/studies'")
 INSTANCES = SyncJob("imaging.instances", _load_instances, "api_pages", "endpoint LIKE 'imaging/%'")
 
-PACK = Pack("imaging", [STUDIES, INSTANCES], [write_files])
+PACK = Pack("imaging", [STUDIES, INSTANCES], refreshes=[write_files])

@@ -65,13 +65,17 @@ def _changes(pages: DataFrame, endpoint: str, time: str) -> DataFrame:
     )
 
 
+def module_changes(pages: DataFrame, module: str) -> DataFrame:
+    """A module's upserts, each with its whole `record` as a variant, and its deletes."""
+    return change_feed(
+        _changes(pages, f"{module}/records", "Modified_Time").withColumn("record", F.col(RAW)),
+        _changes(pages, f"{module}/deleted", "deleted_time"),
+    )
+
+
 def _load_module(load: Load, module: str, standard_fields: str) -> None:
     """Merge whole records and type the winners, so a changed catalog also reaches older records."""
-    feed = change_feed(
-        _changes(load.rows, f"{module}/records", "Modified_Time").withColumn("record", F.col(RAW)),
-        _changes(load.rows, f"{module}/deleted", "deleted_time"),
-    )
-    changes = load.accept(feed, *ORDER.required)
+    changes = load.accept(module_changes(load.rows, module), *ORDER.required)
     load.advance_cursors(changes, ORDER.sequence, ["account"], load.started_at)
     declared = [*data_type(standard_fields), *_refresh_catalog(load, module)]
     typed = [
@@ -182,4 +186,4 @@ RESOURCES = (
     _listing("leads.attachments", "leads/attachments", "id string", "data", mode="append"),
 )
 
-PACK = Pack("leads", [LEADS, *(described.job for described in JUNCTIONS + RESOURCES)])
+PACK = Pack("leads", [LEADS, *(junction.job for junction in JUNCTIONS)], RESOURCES)

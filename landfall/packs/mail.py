@@ -1,6 +1,7 @@
 """Mailboxes: messages, the history log that announces their deletion, threads and settings."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from landfall.functions.basics import ceil_div
 from landfall.functions.convert import read_as
 from landfall.functions.scalars import to_long, to_whole_number
 from landfall.functions.times import from_epoch
-from landfall.operators.changes import DELETED, ChangeOrder
+from landfall.operators.changes import DELETED, ChangeOrder, change_feed
 from landfall.operators.deletes import deletes_from_log
 from landfall.operators.joins import join_lookup, stack, with_keys_in
 from landfall.operators.rejects import RAW, REASON, is_rejected
@@ -77,6 +78,13 @@ def history_mentions(pages: DataFrame, change: str) -> DataFrame:
     )
 
 
+def message_changes(pages: DataFrame) -> DataFrame:
+    """The fetched messages and the deletes in the history log, as one feed."""
+    mentions = history_mentions(pages, "messagesDeleted")
+    per_run = replace(ORDER, keys=(*ORDER.keys, "sync_run"))
+    return change_feed(message_versions(pages, CONTENT_FIELDS), deletes_from_log(mentions, per_run))
+
+
 def _settle(rows: DataFrame) -> DataFrame:
     """Per message its latest version and its first delete, and which of the two is in force.
 
@@ -180,4 +188,4 @@ RESOURCES = (
     ),
 )
 
-PACK = Pack("mail", [MESSAGES, THREADS, SETTINGS, *(resource.job for resource in RESOURCES)])
+PACK = Pack("mail", [MESSAGES, THREADS, SETTINGS], RESOURCES)

@@ -140,4 +140,4 @@ RESOURCES = (
     Resource("polls.users", "poll/users", "id string, username string", None, keep_record=True),
 )
 
-PACK = Pack("polls", [RESPONSES, QUESTIONS, *(r.job for r in RESOURCES)], [refresh_rollups])
+PACK = Pack("polls", [RESPONSES, QUESTIONS], RESOURCES, [refresh_rollups])

@@ -12,7 +12,7 @@ from landfall.plans.loads import Load, SyncJob
 from landfall.plans.packs import Pack
 from landfall.plans.resources import Resource
 from landfall.sources.files import json_lines
-from landfall.sources.pages import PAGE_ORDER, RECORD, page_records
+from landfall.sources.pages import PAGE_ORDER, RECORD, at_endpoint, page_records
 
 # The properties that the service sets itself. All others are the customer's own.
 EVENT_PROPERTIES = """
@@ -45,7 +45,8 @@ def profiles(pages: DataFrame) -> DataFrame:
     """The listed profiles, split like `events`, with the instant they were `last_seen`."""
     standard, custom = split_properties(RECORD["$properties"], PROFILE_PROPERTIES)
     layouts = rf"{DATE} {CLOCK}|{DATE}T{CLOCK}(?:\.[0-9]+)?Z?"
-    typed = page_records(pages, "results", "`$distinct_id` string").withColumns(
+    listed = page_records(at_endpoint(pages, "product/profiles"), "results", "`$distinct_id` string")
+    typed = listed.withColumns(
         {
             "properties": F.struct(*standard),
             "custom_properties": custom,
@@ -94,4 +95,4 @@ COHORTS = Resource(
     keep_record=True,
 )
 
-PACK = Pack("product", [EVENTS, PROFILES, COHORT_MEMBERS.job, COHORTS.job])
+PACK = Pack("product", [EVENTS, PROFILES], [COHORT_MEMBERS, COHORTS])

@@ -103,6 +103,11 @@ def responses(files: DataFrame) -> DataFrame:
     )
 
 
+def listed_responses(files: DataFrame) -> DataFrame:
+    """`responses` without the rows that stand for empty archives."""
+    return responses(files).dropna(how="all", subset=["position", REASON])
+
+
 def advance_survey_cursors(cursors: Table, load: int, fetched: DataFrame) -> None:
     """Move each survey's cursor past its `fetched` responses, unless one of its exports is broken.
 
@@ -171,4 +176,4 @@ RESOURCES = (
     _per_parent("directory_contacts", "contactId", _CONTACT),
 )
 
-PACK = Pack("surveys", [RESPONSES, *(resource.job for resource in RESOURCES)])
+PACK = Pack("surveys", [RESPONSES], RESOURCES)

@@ -1,47 +1,97 @@
-"""The typed landing tables as sources for `ingest`, each with its own mode, keys and sequence."""
+"""Every table that `ingest` can load, each with its own mode, keys and sequence."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from landfall.packs import chat, crm, polls
+from landfall.operators.changes import DELETED, ChangeOrder
+from landfall.packs import (
+    PACKS,
+    attribution,
+    chat,
+    crm,
+    grid,
+    historian,
+    imaging,
+    leads,
+    mail,
+    polls,
+    product,
+    surveys,
+    web,
+)
 from landfall.plans.ingest import Mode, SourceTable
 from landfall.sources.landing import read_landing
+from landfall.sources.pages import at_endpoint
+
+Reader = Callable[[], DataFrame]
+
+
+def _feed(
+    read: Reader, order: ChangeOrder, deleted_when: str | None = None, deleted_at: str | None = None
+) -> SourceTable:
+    mode = Mode.CDC_WITH_DELETES if deleted_when else Mode.CDC
+    return SourceTable(read, mode, order.keys, order.sequence, order.ties, deleted_when, deleted_at)
 
 
 def source_tables(spark: SparkSession, landing: str) -> dict[str, SourceTable]:
-    """The tables of a landing folder that need no parsing before they are loaded."""
-    settings = {
-        "crm_records": dict(
-            vars(crm.ORDER),
-            mode=Mode.CDC_WITH_DELETES,
-            deleted_when="archived",
-            deleted_at=crm.DELETED_AT,
-        ),
-        "chat_messages": dict(
-            vars(chat.ORDER),
-            mode=Mode.CDC_WITH_DELETES,
-            deleted_when=chat.DELETED_WHEN,
-            deleted_at=chat.DELETED_AT,
-            untracked=("sync_run", "fetched_at"),
-        ),
-        "poll_responses": dict(vars(polls.ORDER), mode=Mode.CDC),
-        "roster_snapshots": dict(
-            mode=Mode.SNAPSHOT,
-            keys=chat.ROSTER_KEYS,
-            sequence="snapshot_no",
+    """The typed landing tables under their own names, and the packs' records as `PACK.TABLE`."""
+
+    def landed(name: str, parse: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Reader:
+        return lambda: parse(read_landing(spark, landing, name))
+
+    pages, exports = partial(landed, "api_pages"), partial(landed, "export_files")
+    typed = {
+        "crm_records": _feed(landed("crm_records"), crm.ORDER, "archived", crm.DELETED_AT),
+        "chat_messages": _feed(landed("chat_messages"), chat.ORDER, chat.DELETED_WHEN, chat.DELETED_AT),
+        "poll_responses": _feed(landed("poll_responses"), polls.ORDER),
+        "roster_snapshots": SourceTable(
+            landed("roster_snapshots"),
+            Mode.SNAPSHOT,
+            chat.ROSTER_KEYS,
+            "snapshot_no",
             allowed={"entity": chat.ROSTER_TABLES},
         ),
-        "event_frames": dict(
-            mode=Mode.APPEND,
+        "event_frames": SourceTable(
+            landed("event_frames"),
+            Mode.APPEND,
             keys=("frame_webid", "start_time"),
             sequence="start_time",
             ties=("delivery_id",),
         ),
-        "sensor_readings": dict(mode=Mode.APPEND, keys=("tag_webid", "reading_time")),
-        "grid_load": dict(mode=Mode.APPEND),
     }
-    return {
-        name: SourceTable(partial(read_landing, spark, landing, name), **known)
-        for name, known in settings.items()
+    parsed = {
+        "grid.load": SourceTable(landed("grid_load", grid.hours), Mode.APPEND),
+        "historian.readings": SourceTable(
+            landed("sensor_readings", historian.timed), Mode.APPEND, **vars(historian.CORRECTIONS)
+        ),
+        "imaging.studies": _feed(pages(imaging.study_records), imaging.STUDY_ORDER),
+        "leads.leads": _feed(pages(partial(leads.module_changes, module="leads")), leads.ORDER, DELETED),
+        "mail.messages": _feed(pages(mail.message_changes), mail.ORDER, DELETED),
+        "product.events": _feed(landed("event_lines", product.events), product.EVENT_ORDER),
+        "product.profiles": _feed(pages(product.profiles), product.PROFILE_ORDER),
+        "surveys.responses": SourceTable(
+            exports(surveys.listed_responses),
+            Mode.APPEND,
+            keys=("response_id",),
+            sequence="recorded_date",
+            ties=("file_id", "position"),
+        ),
+        web.TRAFFIC.table: _feed(
+            pages(lambda rows: web.TRAFFIC.rows(at_endpoint(rows, web.TRAFFIC.endpoint))),
+            web.TRAFFIC.order,
+        ),
+    }
+    reports = {
+        f"attribution.{kind}": _feed(
+            exports(partial(attribution.report_rows, kind=kind)), attribution.report_order(kind)
+        )
+        for kind in attribution.REPORT_KINDS
+    }
+    described = {
+        resource.table: resource.as_source(pages())
+        for pack in PACKS.values()
+        for resource in pack.resources
     }
+    return typed | parsed | reports | described

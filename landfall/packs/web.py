@@ -144,6 +144,11 @@ class ReportPages:
         """The columns that identify a row."""
         return [PROPERTY, *(DATE if n == "date" else snake_case_name(n) for n in self.dimensions)]
 
+    @property
+    def order(self) -> ChangeOrder:
+        """The figures that were read last stand."""
+        return ChangeOrder(self.keys, RUN, PAGE_ORDER)
+
     @property
     def columns(self) -> list[str]:
         """The keys and then the metrics."""
@@ -174,14 +179,13 @@ class ReportPages:
         return compact_date(text) if name == "date" else text
 
     def _load(self, load: Load) -> None:
-        order = ChangeOrder(self.keys, RUN, PAGE_ORDER)
         rows = load.accept(self.rows(load.rows), *self.keys)
         if DATE in self.keys:
-            load.upsert(self.table, rows, order)
+            load.upsert(self.table, rows, self.order)
             load.advance_cursors(rows, DATE, [PROPERTY], load.started_at.date())
         else:
             listings = usable_bodies(load.rows).selectExpr(f"account AS {PROPERTY}", RUN)
-            load.relist(self.table, rows, order, load.keep(listings))
+            load.relist(self.table, rows, self.order, load.keep(listings))
 
 
 TRAFFIC = ReportPages(
@@ -196,4 +200,4 @@ TRAFFIC = ReportPages(
     },
 )
 
-PACK = Pack("web", [TRAFFIC.job], [write_all_presets])
+PACK = Pack("web", [TRAFFIC.job], refreshes=[write_all_presets])

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from landfall.operators.changes import ChangeOrder
 from landfall.operators.deletes import deletes_from_markers
 from landfall.operators.filters import TableFilter
+from landfall.operators.rejects import REASON, is_rejected
 from landfall.operators.snapshots import snapshot_numbers
 from landfall.plans.concurrency import Concurrently
 from landfall.plans.loads import Load, SyncJob
 from landfall.sinks import destinations
 from landfall.sinks.tables import Warehouse
-from landfall.sources.landing import RUN
+from landfall.sources.landing import DELIVERY_COLUMNS, RUN
 
 
 class Mode(StrEnum):
@@ -54,7 +55,7 @@ class SourceTable:
     ties: Sequence[str] = ()
     deleted_when: str | None = None
     deleted_at: str | None = None
-    untracked: Sequence[str] = (RUN,)
+    untracked: Sequence[str] = DELIVERY_COLUMNS
     allowed: Mapping[str, Collection[object]] = field(default_factory=dict)
 
 
@@ -120,7 +121,7 @@ def ingest(
 
 def _resolve(entry: TableSpec, sources: Mapping[str, SourceTable], warehouse: Warehouse) -> Flow:
     if entry.source not in sources:
-        raise InvalidSpec(f"Unknown source table {entry.source!r}; choose from {sorted(sources)}")
+        raise InvalidSpec(f"Unknown source table {entry.source!r}")
     own = sources[entry.source]
     destination = entry.destination or entry.source
     try:
@@ -166,7 +167,8 @@ def _load_increments(flow: Flow, warehouse: Warehouse) -> None:
 
     def step(load: Load) -> None:
         if table.mode is Mode.APPEND:
-            load.append(flow.destination, load.rows)
+            is_parsed = REASON in load.rows.columns
+            load.append(flow.destination, load.accept(load.rows) if is_parsed else load.rows)
             return
         changes = load.rows
         if table.mode is Mode.CDC_WITH_DELETES:
@@ -179,7 +181,8 @@ def _load_increments(flow: Flow, warehouse: Warehouse) -> None:
         else:
             load.upsert(flow.destination, changes, order)
 
-    SyncJob(flow.destination, step).run(flow.rows.where(flow.wanted), warehouse)
+    offered = flow.rows.where(flow.wanted | is_rejected(flow.rows))
+    SyncJob(flow.destination, step).run(offered, warehouse)
 
 
 def _load_snapshots(flow: Flow, warehouse: Warehouse) -> None:

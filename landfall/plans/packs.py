@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from landfall.plans.concurrency import Concurrently
 from landfall.plans.loads import SyncJob
+from landfall.plans.resources import Resource
 from landfall.sinks.tables import Warehouse
 from landfall.sources.landing import is_landed, read_landing
 
@@ -25,22 +26,28 @@ def run_jobs(jobs: Iterable[SyncJob], landing_folder: str, warehouse: Warehouse)
 
 @dataclass(frozen=True)
 class Pack:
-    """Incremental `jobs`, and `refreshes` that then recompute tables from what is landed or loaded.
+    """Incremental `jobs` and described `resources`, and `refreshes` that run after them.
 
-    All tables of a pack are named `NAME.TABLE`.
+    A refresh recomputes tables from what is landed or loaded. All tables are named `NAME.TABLE`.
     """
 
     name: str
-    jobs: Sequence[SyncJob]
+    jobs: Sequence[SyncJob] = ()
+    resources: Sequence[Resource] = ()
     refreshes: Sequence[Callable[[Landing, Warehouse], object]] = ()
 
+    @property
+    def all_jobs(self) -> list[SyncJob]:
+        """The pack's own jobs and those of its resources."""
+        return [*self.jobs, *(resource.job for resource in self.resources)]
+
     def run(self, landing_folder: str, warehouse: Warehouse) -> list[str]:
         """Bring the pack's tables up to date and list them. Jobs without any input are left out."""
 
         def landing(name: str) -> DataFrame:
             return read_landing(warehouse.spark, landing_folder, name)
 
-        jobs = [job for job in self.jobs if is_landed(warehouse.spark, landing_folder, job.source)]
+        jobs = [job for job in self.all_jobs if is_landed(warehouse.spark, landing_folder, job.source)]
         run_jobs(_with_input(jobs, landing), landing_folder, warehouse)
         with Concurrently(warehouse.spark) as running:
             for refresh in self.refreshes:

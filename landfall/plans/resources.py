@@ -7,12 +7,16 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.changes import ChangeOrder
-from landfall.operators.rejects import RAW
+from landfall.functions.json import Json
+from landfall.functions.text import snake_case, snake_case_name
+from landfall.operators.changes import ChangeOrder, change_feed, live
+from landfall.operators.rejects import RAW, accepted, flag_missing
 from landfall.operators.reshape import stamp_lineage
+from landfall.operators.snapshots import newest_listings
+from landfall.plans.ingest import Mode, SourceTable
 from landfall.plans.loads import Load, SyncJob
 from landfall.sources.landing import RUN
-from landfall.sources.pages import PAGE_ORDER, Listed, page_records, usable_bodies
+from landfall.sources.pages import PAGE_ORDER, Listed, at_endpoint, page_records, usable_bodies
 
 
 @dataclass(frozen=True)
@@ -63,6 +67,30 @@ class Resource:
             records = records.withColumn("record", F.col(RAW))
         return self.reshape(records) if self.reshape else records
 
+    def as_source(self, read_pages: Callable[[], DataFrame]) -> SourceTable:
+        """The table as a source for `ingest`, whose spec may give it other keys or another mode."""
+
+        def read() -> DataFrame:
+            pages = at_endpoint(read_pages(), self.endpoint)
+            if self.mode != Mode.SNAPSHOT:
+                return self._without_cursor_in_record(self.records(pages))
+            rows = accepted(flag_missing(self.records(pages), *self.keys))
+            listed = change_feed(rows, self._listings(pages))
+            return live(newest_listings(listed, self.scope, ChangeOrder(self.keys, RUN, self.ties)))
+
+        return SourceTable(read, Mode(self.mode), self.keys, self.cursor, self.ties)
+
+    def _without_cursor_in_record(self, records: DataFrame) -> DataFrame:
+        """Leave the cursor to its own column, or a history would take every change for a new version."""
+        if not (self.keep_record and self.cursor):
+            return records
+        cursor = snake_case_name(self.cursor)
+        rest = F.map_filter(Json("record").entries, lambda key, _: snake_case(key) != cursor)
+        return records.withColumn("record", F.to_variant_object(rest))
+
+    def _listings(self, pages: DataFrame) -> DataFrame:
+        return usable_bodies(pages).select(*self.scope, RUN)
+
     def _load(self, load: Load) -> None:
         records = stamp_lineage(self.records(load.rows), loaded_at=load.started_at)
         match self.mode:
@@ -74,7 +102,7 @@ class Resource:
                 load.upsert(self.table, rows, ChangeOrder(self.keys, self.cursor, self.ties))
             case "snapshot":
                 rows = load.accept(records, *self.keys)
-                listings = load.keep(usable_bodies(load.rows).select(*self.scope, RUN))
+                listings = load.keep(self._listings(load.rows))
                 load.relist(self.table, rows, ChangeOrder(self.keys, RUN, self.ties), listings)
         if self.cursor:
             position, cap = map(self.cursor_unit, (F.col(self.cursor), F.lit(load.started_at)))

@@ -55,6 +55,13 @@ def ingest_history(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
+def ingest_ticket_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Every version of each helpdesk ticket, from a spec that asks for a pack's table as a history."""
+    warehouse = Warehouse.scratch(spark)
+    ingest(source_tables(spark, landing), [TableSpec("helpdesk.tickets", history=True)], warehouse)
+    return warehouse.read("helpdesk.tickets").select("account", "id", "valid_from", "valid_to", "status")
+
+
 def cdc_latest(spark: SparkSession, landing: str) -> DataFrame:
     """The latest version of each questionnaire response, from a feed without deletes."""
     responses = read_landing(spark, landing, "poll_responses")

@@ -11,8 +11,12 @@ from landfall.queries.shared_sql import (
     crm_property,
     greatest,
     history,
+    long_at,
     mail_mentions,
     number,
+    records,
+    text,
+    time_at,
 )
 
 INGEST_TABLES = f"""
@@ -31,6 +35,14 @@ INGEST_HISTORY = f"""
 SELECT response_id, valid_from, valid_to, delivery_id, response_status
 FROM {history(_RESPONSES, "response_id", _ANSWERED)}"""
 
+_TICKETS = f"""(
+    SELECT account, {long_at("id")} AS id, {time_at("updated_at")} AS seq, false AS is_delete,
+           [page_id, position] AS delivery_id, {text("status")} AS status,
+           json_normalize(json_merge_patch('{{}}', r, '{{"updated_at": null}}')) AS content
+    FROM {records("helpdesk/tickets", "tickets")} WHERE id IS NOT NULL AND seq IS NOT NULL)"""
+INGEST_TICKET_HISTORY = f"""
+SELECT account, id, valid_from, valid_to, status FROM {history(_TICKETS, "account, id", "content")}"""
+
 CDC_LATEST = f"""
 SELECT response_id, delivery_id, survey_id, response_status, date_modified FROM {CURRENT_RESPONSES}"""
 

@@ -50,7 +50,8 @@ def read_jsonl(spark: SparkSession, landing: str) -> DataFrame:
 
 def read_csv_report(spark: SparkSession, landing: str) -> DataFrame:
     """Every record of every attribution report, each file read by its own header."""
-    return accepted(attribution.report_rows(read_landing(spark, landing, "export_files")))
+    rows = attribution.report_rows(read_landing(spark, landing, "export_files"))
+    return accepted(rows).drop("other_fields")
 
 
 def read_zip_json(spark: SparkSession, landing: str) -> DataFrame:

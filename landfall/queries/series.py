@@ -47,7 +47,7 @@ def series_recorded(spark: SparkSession, landing: str) -> DataFrame:
 
 def series_interpolate(spark: SparkSession, landing: str) -> DataFrame:
     """Every tag resampled to each minute of two days."""
-    return series.interpolate(_signal(spark, landing), TWO_DAYS, timedelta(minutes=1))
+    return historian.interpolated(read_landing(spark, landing, "sensor_readings"), TWO_DAYS)
 
 
 def series_value_at(spark: SparkSession, landing: str) -> DataFrame:
@@ -77,8 +77,7 @@ def series_summary(spark: SparkSession, landing: str) -> DataFrame:
 
 def series_time_weighted(spark: SparkSession, landing: str) -> DataFrame:
     """Each tag's time-weighted total and average for every hour of two days."""
-    bounds = _bounds(spark, landing)
-    return series.time_weighted(_signal(spark, landing), TWO_DAYS, timedelta(hours=1), bounds)
+    return historian.hourly_summary(read_landing(spark, landing, "sensor_readings"), TWO_DAYS)
 
 
 def series_calculated(spark: SparkSession, landing: str) -> DataFrame:

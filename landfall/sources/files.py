@@ -41,26 +41,30 @@ def csv_records(files: DataFrame, names: Sequence[str], content: str = "file_byt
     """One row per CSV record, with its `position` from 0 and the text columns `names`.
 
     Each file is read by its own header, lower-cased and with underscores for spaces; Spark's CSV
-    source would apply one file's column order to all. Empty and absent fields are null. A file
-    that cannot be read stays as one rejected row.
+    source would apply one file's column order to all. Empty and absent fields are null. Further
+    columns are kept in the map `other_fields`. A file that cannot be read stays as one rejected row.
     """
     origin = [name for name in files.columns if name != content]
     lines = F.regexp_extract_all(utf8_text(content), F.lit(_CSV_RECORD), 0)
     header = F.transform(
         _csv_fields(F.get("_lines", 0)), lambda name: F.translate(F.lower(_unquoted(name)), " ", "_")
     )
+    others = F.array_except("_header", F.lit(list(names)))
     records = (
         spread(files)
         .select(*origin, evaluate_once(lines).alias("_lines"))
         .withColumn(REASON, F.when(F.isnull("_lines"), "file is missing or not UTF-8"))
-        .withColumn("_places", header_places(header, names))
+        .withColumn("_header", header)
+        .withColumn("_places", header_places(F.col("_header"), list(names)))
+        .withColumn("_other_places", F.map_from_arrays(others, header_places(F.col("_header"), others)))
         .select("*", F.expr("posexplode_outer(slice(_lines, 2, size(_lines))) AS (position, _line)"))
         .where(f"position IS NOT NULL OR {REASON} IS NOT NULL")
     )
     fields = by_place("_fields", "_places", names)
     values = [non_empty(_unquoted(field)).alias(name) for name, field in fields.items()]
+    rest = F.transform_values("_other_places", lambda _, at: non_empty(_unquoted(F.get("_fields", at))))
     return records.withColumn("_fields", evaluate_once(_csv_fields(F.col("_line")))).select(
-        *origin, "position", *values, F.col("_line").alias(RAW), REASON
+        *origin, "position", *values, rest.alias("other_fields"), F.col("_line").alias(RAW), REASON
     )
 
 

@@ -10,6 +10,8 @@ from landfall.folders import Folder
 from landfall.sources.files import read_export_folder, read_lines_folder
 
 RUN = "sync_run"
+# Columns that tell how a record was delivered rather than what it says.
+DELIVERY_COLUMNS = (RUN, "fetched_at", "page_id", "page_no", "position")
 
 SCHEMAS = {
     "api_pages": """

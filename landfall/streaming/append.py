@@ -3,7 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from landfall.operators.joins import without_keys_in
+from landfall.plans.loads import Load, SyncJob
+from landfall.sinks.tables import Warehouse
 from landfall.streaming.running import drain
 
 
@@ -16,10 +20,33 @@ def append_stream(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
+def append_once(
+    stream: DataFrame, keys: Sequence[str], time: str, warehouse: Warehouse, table: str
+) -> DataFrame:
+    """Append the rows whose key the table does not have yet, and read the table back.
+
+    The table itself is the memory, so no row is lost or repeated however late it or its copy comes.
+    Copies must agree in the timestamp `time`: only the stretch of it that a batch covers is searched.
+    """
+
+    def step(load: Load) -> None:
+        fresh = load.rows.dropDuplicates(list(keys))
+        if (stored := warehouse.table(table).stored(before=load.number)) is not None:
+            extent = load.rows.agg(*(F.unix_micros(edge(time)) for edge in (F.min, F.max))).first()
+            is_near = F.col(time).between(
+                *(F.timestamp_micros(F.lit(edge).cast("bigint")) for edge in extent)
+            )
+            fresh = without_keys_in(fresh, stored.where(is_near | F.isnull(time)), keys)
+        load.append(table, fresh)
+
+    SyncJob(table, step).run(stream, warehouse)
+    return warehouse.read(table)
+
+
 def drop_redeliveries(
     stream: DataFrame, keys: Sequence[str], arrived_at: str, horizon: str | None = "1 day"
 ) -> DataFrame:
-    """The stream without the rows whose key it has delivered before.
+    """The stream without the rows whose key it has delivered before, for use with any sink.
 
     Keys are remembered for `horizon` of arrival time, which bounds the state. The watermark follows
     `arrived_at` rather than the time of the event, so an event may be any age; but the source must

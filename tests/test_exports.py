@@ -110,6 +110,12 @@ def test_csv_reports(spark, folder):
     assert_rows(reshaping.read_csv_report(spark, folder).select(loaded.columns), _csv_rows(folder))
 
 
+def test_undeclared_csv_columns_are_kept(spark):
+    exports = spark.createDataFrame([(b'A,New One,b,New One,c\n1,2,,"3,"\n',)], "file_bytes binary")
+    records = files.csv_records(exports, ["a"]).select("a", "other_fields")
+    assert_rows(records, [("1", [("new_one", "3,"), ("b", None), ("c", None)])])
+
+
 def _responses(file):
     """The responses of an archive with numbers as written; None if it is broken."""
     with suppress(Exception):

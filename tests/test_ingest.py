@@ -5,8 +5,9 @@ import pytest
 
 from landfall.__main__ import main
 from landfall.operators.filters import TableFilter
+from landfall.packs.tables import source_tables
 from landfall.plans.ingest import InvalidSpec, Mode, SourceTable, TableSpec, ingest
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 SCHEMA = "sync_run int, id string, owner string, version int, gone boolean"
 ROWS = [
@@ -94,14 +95,34 @@ def test_an_invalid_spec_is_refused_before_any_write(spark, warehouse, entry, co
     assert not Path(warehouse.root).exists()
 
 
+def test_every_landed_source_can_be_kept_as_a_history(spark, small_landing, warehouse):
+    sources = source_tables(spark, small_landing)
+    names = """
+        attribution.apps attribution.installs_report code.commits historian.readings imaging.studies
+        leads.leads mail.messages product.events product.profiles surveys.responses web.traffic
+    """.split()
+    keyed = {name: "cdc" if sources[name].mode is Mode.APPEND else None for name in names}
+    spec = [TableSpec(name, mode=mode) for name, mode in keyed.items()]
+    spec += [TableSpec(name, f"history.{name}", mode, history=True) for name, mode in keyed.items()]
+    ingest(sources, spec, warehouse)
+    for name in names:
+        latest = rows_of(warehouse.read(name).select(*sources[name].keys))
+        still_open = warehouse.read(f"history.{name}").where("valid_to IS NULL")
+        assert latest
+        assert_rows(still_open.select(*sources[name].keys), latest)
+
+
 def test_the_command_line(small_landing, warehouse, tmp_path, capsys):
     spec = tmp_path / "spec.json"
-    spec.write_text(json.dumps([{"source": "grid_load", "destination": "raw.load"}]))
+    spec.write_text(json.dumps([{"source": "grid.load", "destination": "raw.load"}]))
     folders = ["--landing", small_landing, "--warehouse", warehouse.root]
     main(["ingest", str(spec), *folders])
     main(["sync", "helpdesk", *folders])
     main(["show", "raw.load", "--warehouse", warehouse.root])
+    main(["windows", "helpdesk.tickets", "--warehouse", warehouse.root])
+    main(["sources", "--landing", small_landing])
     printed = capsys.readouterr().out
-    assert all(word in printed for word in ("raw.load", "helpdesk.tickets", "bidding_zone"))
+    for word in ("helpdesk.tickets_cursors", "bidding_zone", "window_end", "mail.labels"):
+        assert word in printed
     with pytest.raises(SystemExit):
         main(["show", "unknown", "--warehouse", warehouse.root])

@@ -8,21 +8,7 @@ from pyspark.sql import types as T
 
 from landfall.functions.convert import data_type
 from landfall.operators.rejects import REASON, flag_missing
-from landfall.packs import (
-    PACKS,
-    chat,
-    code,
-    grid,
-    helpdesk,
-    historian,
-    imaging,
-    leads,
-    mail,
-    polls,
-    product,
-    surveys,
-    web,
-)
+from landfall.packs import PACKS, chat, code, helpdesk, imaging, leads, mail, web
 from landfall.queries import whole_packs
 from landfall.sinks.destinations import stored_cursor
 from landfall.sources.landing import read_landing
@@ -53,7 +39,7 @@ def test_late_runs_in_a_second_load_give_the_same_tables(
         return table.select(F.to_json(F.struct(*sorted(set(table.columns) - {"loaded_at"}))))
 
     with ThreadPoolExecutor(4) as pool:
-        list(pool.map(load_both_ways, pack.jobs))
+        list(pool.map(load_both_ways, pack.all_jobs))
     # These tables are records of each load rather than of the source.
     per_load = ("_rejects", "code.reviews", "surveys.responses_cursors")
     names = [name for name in warehouse.names(pack.name) if not name.endswith(per_load)]
@@ -83,10 +69,10 @@ def _example(kind):
 
 DESCRIBED = [
     resource
-    for pack in (code, grid, helpdesk, historian, leads, mail, polls, surveys)
-    for resource in pack.RESOURCES
+    for pack in PACKS.values()
+    for resource in pack.resources
     if resource.schema and not callable(resource.listed)
-] + [product.COHORTS]
+]
 
 
 @pytest.mark.parametrize("resource", DESCRIBED, ids=lambda resource: resource.table)

@@ -34,7 +34,7 @@ def test_values_are_paired_with_their_headers(spark):
     frame = spark.createDataFrame(
         [(["b", "a", "a"], ["1", "2", "3"]), (["a", "b"], ["4"]), (None, ["5"]), (["c"], ["6"])],
         "headers array<string>, cells array<string>",
-    ).withColumn("places", reshape.header_places(F.col("headers"), "ab"))
+    ).withColumn("places", reshape.header_places(F.col("headers"), ["a", "b"]))
     found = frame.select(*reshape.by_place("cells", "places", "ab").values())
     assert_rows(found, [("3", "1"), ("4", None), (None, None), (None, None)])
 

@@ -3,7 +3,7 @@ from datetime import timedelta
 import pytest
 
 from landfall.operators.changes import ChangeOrder
-from landfall.streaming.append import append_stream, drop_redeliveries
+from landfall.streaming.append import append_once, append_stream, drop_redeliveries
 from landfall.streaming.changes import maintain_history, maintain_latest
 from landfall.streaming.summaries import closed_periods, maintain_summaries
 from tests.builders import at
@@ -47,6 +47,13 @@ def test_copies_are_recognised_after_a_restart(arrive, append, horizon):
     assert_rows(table.select("id"), [(1,), (2,), (3,)])
 
 
+def test_a_table_recognises_copies_in_any_order_of_arrival(arrive, warehouse):
+    first = [(1, at(0)), (1, at(0)), (2, at(9999 * HOUR)), (3, None)]
+    for rows in (first, [(3, None)], [(1, at(0)), (4, at(0)), (4, at(0))]):
+        table = append_once(arrive(rows, "id int, seen timestamp"), ["id"], "seen", warehouse, "t")
+    assert_rows(table.select("id"), [(1,), (2,), (3,), (4,)])
+
+
 def test_state_and_history_from_two_streams(arrive, patching_warehouse):
     order = ChangeOrder(["key"], "seq")
     batches = [
