@@ -12,6 +12,7 @@ from landfall.folders import Folder
 from landfall.packs import PACKS
 from landfall.packs.extraction import CURSOR_RULES, next_requests
 from landfall.packs.tables import source_tables
+from landfall.plans.checkpoints import CheckpointMismatch
 from landfall.plans.ingest import InvalidSpec, ingest
 from landfall.session import build_session
 from landfall.sinks.tables import Warehouse
@@ -78,7 +79,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.action(build_session(), options)
-    except (InvalidSpec, FileNotFoundError, json.JSONDecodeError) as error:
+    except (InvalidSpec, CheckpointMismatch, FileNotFoundError, json.JSONDecodeError) as error:
         parser.error(str(error))
 
 

@@ -1,7 +1,8 @@
 """The entry point for loading typed source tables into destinations, as a spec asks."""
 
+import json
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field, fields, replace
+from dataclasses import asdict, dataclass, field, fields, replace
 from enum import StrEnum
 
 from pyspark.errors import AnalysisException
@@ -13,6 +14,7 @@ from landfall.operators.deletes import deletes_from_markers
 from landfall.operators.filters import TableFilter
 from landfall.operators.rejects import REASON, is_rejected
 from landfall.operators.snapshots import snapshot_numbers
+from landfall.plans.checkpoints import Checkpoint
 from landfall.plans.concurrency import Concurrently
 from landfall.plans.loads import Load, SyncJob
 from landfall.sinks import destinations
@@ -94,6 +96,7 @@ class Flow:
     rows: DataFrame
     wanted: Column
     history: bool
+    settings: str
 
 
 def ingest(
@@ -135,9 +138,18 @@ def _resolve(entry: TableSpec, sources: Mapping[str, SourceTable], warehouse: Wa
         )
         rows, wanted = table.read(), entry.options.condition(table.allowed)
         _check(table, rows.where(wanted), entry.history)
+        settings = _settings(table, entry)
+        Checkpoint(warehouse, destination, settings, rows.isStreaming).check()
     except (ValueError, AnalysisException) as error:
         raise InvalidSpec(f"{destination}: {error}") from error
-    return Flow(destination, table, rows, wanted, entry.history)
+    return Flow(destination, table, rows, wanted, entry.history, settings)
+
+
+def _settings(table: SourceTable, entry: TableSpec) -> str:
+    """What a destination cannot change once it has rows, because those would not follow."""
+    resolved = replace(entry, mode=table.mode, keys=table.keys, sequence=table.sequence)
+    chosen = {name: value for name, value in asdict(resolved).items() if name != "destination"}
+    return json.dumps(chosen, sort_keys=True, default=str)
 
 
 def _check(table: SourceTable, rows: DataFrame, history: bool) -> None:
@@ -182,10 +194,11 @@ def _load_increments(flow: Flow, warehouse: Warehouse) -> None:
             load.upsert(flow.destination, changes, order)
 
     offered = flow.rows.where(flow.wanted | is_rejected(flow.rows))
-    SyncJob(flow.destination, step).run(offered, warehouse)
+    SyncJob(flow.destination, step, settings=flow.settings).run(offered, warehouse)
 
 
 def _load_snapshots(flow: Flow, warehouse: Warehouse) -> None:
+    owner = Checkpoint(warehouse, flow.destination, flow.settings, is_streaming=False).claim()
     target = warehouse.table(flow.destination)
     rows, keys, number = flow.rows, flow.table.keys, flow.table.sequence
     last = target.last_load()
@@ -211,4 +224,4 @@ def _load_snapshots(flow: Flow, warehouse: Warehouse) -> None:
 
     # The options apply only now: a snapshot of which they leave nothing still deletes every key.
     chosen = rows.where(F.col(number).isin(numbers) & flow.wanted)
-    Load(flow.destination, max(numbers, default=-1), chosen, warehouse).perform(step)
+    Load(flow.destination, max(numbers, default=-1), chosen, warehouse, owner).perform(step)

@@ -5,8 +5,7 @@ load that was interrupted is repeated with the same input and number; the tables
 that number skip it.
 """
 
-import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -14,14 +13,14 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.folders import Folder
 from landfall.operators.changes import ChangeOrder
 from landfall.operators.joins import stack
 from landfall.operators.rejects import RAW, REASON, accepted, evidence, flag, flag_missing, is_rejected
+from landfall.plans.checkpoints import Checkpoint, CheckpointMismatch
 from landfall.plans.concurrency import Concurrently
 from landfall.session import materialize
 from landfall.sinks import destinations
-from landfall.sinks.tables import Transform, Warehouse, table_name
+from landfall.sinks.tables import Table, Transform, Warehouse, table_name
 from landfall.sources.landing import RUN, read_landing
 from landfall.streaming.running import drain
 
@@ -32,14 +31,16 @@ class Load:
     """One batch of input `rows`, and the writes that follow from it.
 
     Writes start at once and run side by side. Call `wait` before reading what one of them wrote.
+    `owner` is the id of the checkpoint that gave the load its number.
     """
 
-    def __init__(self, job: str, number: int, rows: DataFrame, warehouse: Warehouse) -> None:
+    def __init__(self, job: str, number: int, rows: DataFrame, warehouse: Warehouse, owner: str) -> None:
         self.job = job
         self.number = number
         self.rows = rows
         self.warehouse = warehouse
         self.started_at = datetime.now(UTC)
+        self._owner = owner
         self._writes = Concurrently(warehouse.spark)
         self._cleanup = ExitStack()
         self._rejects: list[DataFrame] = []
@@ -85,15 +86,15 @@ class Load:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an append-only table."""
-        self._writes.start(self.warehouse.table(table).append, rows, self.number)
+        self._writes.start(self._target(table).append, rows, self.number)
 
     def update(self, table: str, touched: DataFrame, keys: Sequence[str], rebuild: Callable) -> None:
         """Rebuild the touched keys of a derived table; see `Table.update`."""
-        self._writes.start(self.warehouse.table(table).update, touched, keys, rebuild, self.number)
+        self._writes.start(self._target(table).update, touched, keys, rebuild, self.number)
 
     def merge(self, table: str, changes: DataFrame, keys: Sequence[str], fold: Transform) -> None:
         """Fold changes into a table by a rule of the job's own; see `Table.merge`."""
-        self._writes.start(self.warehouse.table(table).merge, changes, keys, fold, self.number)
+        self._writes.start(self._target(table).merge, changes, keys, fold, self.number)
 
     def upsert(self, table: str, changes: DataFrame, order: ChangeOrder) -> None:
         """Merge upserts and deletes into a latest-state table."""
@@ -124,7 +125,7 @@ class Load:
         tracked: Sequence[Column | str] | None = None,
     ) -> None:
         """Add upserts and deletes to a history table, and to its log `TABLE_changes`."""
-        log = self.warehouse.table(f"{table}_changes")
+        log = self._target(f"{table}_changes")
         self._apply(table, destinations.record_history, changes, order, log, tracked)
 
     def relist(self, table: str, rows: DataFrame, order: ChangeOrder, listings: DataFrame) -> None:
@@ -145,8 +146,18 @@ class Load:
         """Wait for the writes started so far."""
         self._writes.wait()
 
+    def _target(self, name: str) -> Table:
+        """The table to write to. One that counts by another checkpoint could skip the load unnoticed."""
+        table = self.warehouse.table(name)
+        if not table.claim(self._owner):
+            raise CheckpointMismatch(
+                f"{name} was not loaded from the checkpoint of {self.job}: "
+                "that was lost, or another job writes to the table"
+            )
+        return table
+
     def _apply(self, table: str, write: Callable[..., object], *arguments: object) -> None:
-        self._writes.start(write, self.warehouse.table(table), self.number, *arguments)
+        self._writes.start(write, self._target(table), self.number, *arguments)
 
 
 @dataclass(frozen=True)
@@ -154,13 +165,14 @@ class SyncJob:
     """A named `step` that turns each load into writes.
 
     `source` names the landing table that the job is meant for, and `where` is a SQL condition for
-    the rows that concern it.
+    the rows that concern it. `settings` describes whatever must not change once it has loaded.
     """
 
     name: str
     step: Callable[[Load], None]
     source: str | None = None
     where: str = "true"
+    settings: str = ""
 
     def run(self, landed: DataFrame, warehouse: Warehouse) -> None:
         """Load whatever `landed` holds that this job has not loaded into `warehouse` before.
@@ -169,19 +181,18 @@ class SyncJob:
         may be offered in any order and more than once, but each must be complete when it is.
         """
         landed = landed.where(self.where)
-        progress = Folder(warehouse.spark, warehouse.checkpoint(self.name))
-        if progress.find("*.planned" if landed.isStreaming else "offsets"):
-            raise ValueError(f"{self.name} cannot change between batch and stream in one warehouse")
+        checkpoint = Checkpoint(warehouse, self.name, self.settings, landed.isStreaming)
+        owner = checkpoint.claim()
 
         def perform(rows: DataFrame, number: int) -> None:
-            Load(self.name, number, rows, warehouse).perform(self.step)
+            Load(self.name, number, rows, warehouse, owner).perform(self.step)
 
         if landed.isStreaming:
-            drain(landed.writeStream.foreachBatch(perform), progress.uri)
+            drain(landed.writeStream.foreachBatch(perform), checkpoint.uri)
         else:
-            for number, runs in _pending_loads(landed, progress):
+            for number, runs in checkpoint.pending_loads(landed):
                 perform(landed.where(F.col(RUN).isin(runs)), number)
-                progress.write_text(f"{number}.done", "")
+                checkpoint.finish(number)
 
     def run_live(self, fetched: DataFrame, warehouse: Warehouse) -> None:
         """Like `run` for a batch from a live service, which is landed first so it is fetched once."""
@@ -192,22 +203,3 @@ class SyncJob:
         warehouse = Warehouse.scratch(spark)
         self.run(read_landing(spark, landing_folder, self.source), warehouse)
         return warehouse
-
-
-def _pending_loads(landed: DataFrame, progress: Folder) -> Iterator[tuple[int, list[int]]]:
-    """The interrupted load, if there is one, and then one load of all new runs.
-
-    The very first load happens even without input, so that the job's tables exist.
-    """
-    last = max((int(name.partition(".")[0]) for name in progress.find("*.planned")), default=0)
-    taken = []
-    if last:
-        plan = json.loads(progress.read_text(f"{last}.planned"))
-        taken = plan["earlier_runs"] + plan["runs"]
-        if not progress.find(f"{last}.done"):
-            yield last, plan["runs"]
-    new = landed.where(~F.col(RUN).isin(taken)).select(RUN).distinct()
-    runs = sorted(row[RUN] for row in new.collect())
-    if runs or not last:
-        progress.write_text(f"{last + 1}.planned", json.dumps({"runs": runs, "earlier_runs": taken}))
-        yield last + 1, runs

@@ -32,18 +32,23 @@ MAX_BROADCAST_KEYS = 5_000_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_FINISHED = re.compile(rf"(({WHOLE}|{ADDED}|{PATCH})_(-?[0-9]+)_[0-9a-f]+)/_SUCCESS")
+_PART_NAME = re.compile(rf"(?P<kind>{WHOLE}|{ADDED}|{PATCH})_(?P<load>-?[0-9]+)_[0-9a-f]+")
 _TABLE_NAME = re.compile(r"[A-Za-z0-9][\w-]*(\.[A-Za-z0-9][\w-]*)*", re.ASCII)
 
 
 class Part(NamedTuple):
-    """A finished folder of a table."""
+    """A folder of a table."""
 
     load: int
     kind: str
     name: str
 
 
+def _part_named(name: str) -> Part | None:
+    match = _PART_NAME.fullmatch(name)
+    return match and Part(int(match["load"]), match["kind"], name)
+
+
 def _all_rows(rows: DataFrame) -> DataFrame:
     return rows
 
@@ -66,6 +71,17 @@ def _only_keys(touched: DataFrame) -> Transform:
     return only
 
 
+def _patched(rows: DataFrame, touched: DataFrame, only: Transform) -> DataFrame:
+    """The rows of a table's folders, without those whose key a later folder has `touched`."""
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    load = F.split_part(folder, F.lit("_"), F.lit(-2)).cast("bigint")
+    key = F.struct(*map(column, touched.columns)).alias("_key")
+    newest = touched.groupBy(key).agg(F.max(load).alias("_newest"))
+    same_key = all_of(F.equal_null(column(name), F.col("_key")[name]) for name in touched.columns)
+    is_replaced = same_key & F.expr("_load < _newest")
+    return only(rows.withColumn("_load", load)).join(newest, is_replaced, "left_anti").drop("_load")
+
+
 class Table:
     """One destination table."""
 
@@ -76,8 +92,8 @@ class Table:
         self._schemas: dict[str, StructType] = {}
 
     def _all_parts(self) -> list[Part]:
-        matches = filter(None, map(_FINISHED.fullmatch, self._folder.find("*/_SUCCESS")))
-        found = sorted(Part(int(match[3]), match[2], match[1]) for match in matches)
+        finished = (path.partition("/")[0] for path in self._folder.find("*/_SUCCESS"))
+        found = sorted(filter(None, map(_part_named, finished)))
         # Of two folders for one load, the whole table sorts last and stands for both.
         return list({part.load: part for part in found}.values())
 
@@ -87,9 +103,21 @@ class Table:
         return parts[max((n for n, part in enumerate(parts) if part.kind == WHOLE), default=0) :]
 
     def superseded(self) -> list[str]:
-        """The folders that no reader needs any more, for whoever expires old data."""
+        """The replaced and the abandoned folders, for whoever expires old data."""
         current = self.parts()
-        return [self._path(part.name) for part in self._all_parts() if part not in current]
+        owners = {name: _part_named(name.removeprefix("keys_")) for name in self._folder.find("*")}
+        return [
+            self._path(name)
+            for name, part in owners.items()
+            if part and current and part not in current and part.load <= current[-1].load
+        ]
+
+    def claim(self, owner: str) -> bool:
+        """Whether the table's loads are numbered by `owner`; the first to ask becomes the owner."""
+        markers = self._folder.find("_owner-*")
+        if not markers:
+            self._folder.write_text(f"_owner-{owner}", "")
+        return markers in ([], [f"_owner-{owner}"])
 
     def size(self) -> int:
         """The number of bytes in the current folders."""
@@ -112,18 +140,9 @@ class Table:
         parts = self.parts(before)
         if not parts:
             return None
-        patches = [part for part in parts if part.kind == PATCH]
-        if not patches:
-            return only(self._scan([part.name for part in parts]))
-        load = F.regexp_extract("_metadata.file_path", ".*_(-?[0-9]+)_[0-9a-f]+/", 1).cast("bigint")
-        touched = self._scan([f"keys_{part.name}" for part in patches])
-        keys = touched.columns
-        newest = touched.groupBy(F.struct(*map(column, keys)).alias("_key")).agg(
-            F.max(load).alias("_newest")
-        )
-        same_key = all_of(F.equal_null(column(key), F.col("_key")[key]) for key in keys)
-        rows = only(self._scan([part.name for part in parts]).withColumn("_load", load))
-        return rows.join(newest, same_key & F.expr("_load < _newest"), "left_anti").drop("_load")
+        rows = self._scan([part.name for part in parts])
+        key_folders = [f"keys_{part.name}" for part in parts if part.kind == PATCH]
+        return _patched(rows, self._scan(key_folders), only) if key_folders else only(rows)
 
     def read(self, only: Transform = _all_rows) -> DataFrame:
         """The current rows."""

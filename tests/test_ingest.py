@@ -70,6 +70,13 @@ def test_a_rerun_writes_nothing(spark, warehouse):
     assert sorted(Path(warehouse.root).rglob("*")) == files
 
 
+def test_a_loaded_destination_cannot_change_its_settings(spark, warehouse):
+    ingest(_sources(spark, ROWS), [TableSpec("orders")], warehouse)
+    ingest(_sources(spark, ROWS), [TableSpec("orders", "orders", keys=("id",))], warehouse)
+    with pytest.raises(InvalidSpec, match="other settings"):
+        ingest(_sources(spark, ROWS), [TableSpec("orders", history=True)], warehouse)
+
+
 @pytest.mark.parametrize(
     ("entry", "complaint"),
     [

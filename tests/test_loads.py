@@ -2,6 +2,7 @@ import json
 
 import pytest
 
+from landfall.plans.checkpoints import CheckpointMismatch
 from landfall.plans.loads import SyncJob
 from landfall.sinks.destinations import stored_cursor
 from landfall.sinks.tables import Warehouse
@@ -47,6 +48,13 @@ def test_runs_may_come_late_and_again(spark, warehouse):
     assert warehouse.table("first").last_load() == 3
 
 
+def test_a_job_without_the_checkpoint_of_its_tables_is_refused(spark, warehouse):
+    SyncJob("job", _copy).run(spark.createDataFrame(ROWS[:1], SCHEMA), warehouse)
+    for _ in ("first attempt", "second attempt"):
+        with pytest.raises(CheckpointMismatch, match="another job"):
+            SyncJob("other", _copy).run(spark.createDataFrame(ROWS, SCHEMA), warehouse)
+
+
 def test_a_failing_background_write_fails_the_job(spark, warehouse):
     def step(load):
         load.append("broken", load.rows.selectExpr("string(raise_error('disk full')) AS x"))
