@@ -35,6 +35,18 @@ def _child(parent: Column, step: Column, value: Column) -> Column:
     return _node(F.concat_ws(".", parent["path"], step), value)
 
 
+def _depth(text: Column) -> Column:
+    """The greatest number of objects and lists that are open at once."""
+
+    def count(levels: Column, bracket: Column) -> Column:
+        now = levels["now"] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
+        return F.struct(now.alias("now"), F.greatest(now, levels["most"]).alias("most"))
+
+    brackets = F.regexp_replace(text, rf'(?:"{STRING_CONTENT}"|[^"\[\]{{}}]++)++', "")
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+    return F.aggregate(F.split(brackets, ""), start, count)["most"]
+
+
 def _descendants(
     text: Column,
     of_object: Callable[[Column, Column], Column],
@@ -61,8 +73,7 @@ def _descendants(
         return F.when(F.size(deepest) == 0, levels).otherwise(F.concat(levels, below))
 
     root = _node(F.lit(None), _mark_scalars(F.ltrim(text, F.lit(" \t\r\n"))))
-    # A document cannot be deeper than it has opening brackets.
-    steps = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]")))
+    steps = F.array_repeat(F.lit(0), _depth(text))
     levels = F.aggregate(steps, F.array(F.array(root)).cast(f"array<{_NODES}>"), descend)
     return F.filter(F.flatten(levels), lambda node: node["path"].isNotNull())
 

@@ -22,15 +22,30 @@ def total(numbers: Column) -> Column:
     return exact.try_cast("bigint")
 
 
+def has_repeats(items: Column) -> Column:
+    """Whether an array holds any value twice."""
+    return F.size(F.array_distinct(items)) < F.size(items)
+
+
+def sorting_order(items: Column) -> Column:
+    """The positions, from 0, of an array's elements in ascending order; equal ones keep theirs."""
+    numbered = F.transform(items, lambda item, n: F.struct(item.alias("item"), n.alias("position")))
+    return F.sort_array(numbered)["position"]
+
+
 def last_of_each_key(entries: Column) -> Column:
     """An array of structs without those whose `key` comes again later."""
 
     def without_earlier_repeats(known: Column) -> Column:
-        keys = known["key"]
-        last_ones = F.filter(
-            known, lambda entry, n: ~F.array_contains(F.slice(keys, n + 2, F.size(keys)), entry["key"])
-        )
-        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), known).otherwise(last_ones)
+        def ends_of_runs(order: Column) -> Column:
+            def key(rank: Column) -> Column:
+                return F.get(known, F.get(order, rank))["key"]
+
+            return F.filter(order, lambda _, rank: ~key(rank).eqNullSafe(key(rank + 1)))
+
+        kept = F.sort_array(bind(sorting_order(known["key"]), ends_of_runs))
+        last_ones = F.transform(kept, lambda position: F.get(known, position))
+        return F.when(has_repeats(known["key"]), last_ones).otherwise(known)
 
     return bind(entries, without_earlier_repeats)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landfall.functions.basics import bind
 from landfall.functions.convert import from_text
 from landfall.functions.json import Json
-from landfall.functions.nested import last_of_each_key
+from landfall.functions.nested import has_repeats, last_of_each_key, sorting_order
 from landfall.functions.text import non_empty, snake_case, snake_case_name
 from landfall.operators.incremental import CURSOR, next_cursors_per_parent
 from landfall.operators.rejects import RAW, REASON, accepted, is_rejected
@@ -73,20 +73,28 @@ def _uniform(entry: Json) -> Column:
     )
 
 
+def _in_text_order(answers: Column) -> Column:
+    """Answers `(written, key, value)` in the order of the response's text, which a variant forgets."""
+    keys = F.json_object_keys(F.get_json_object("response_text", "$.values"))
+    positions = sorting_order(F.array_except(keys, F.lit(list(NOT_ANSWERS))))
+    placed = F.arrays_zip(positions.alias("position"), F.sort_array(answers).alias("answer"))
+    return F.sort_array(placed)["answer"]
+
+
 def _answers() -> Column:
     """The answers as uniform entries under snake-case keys. Of two alike, the later wins."""
-    # The order of the keys is only known from the text, since a variant sorts them.
-    keys = F.json_object_keys(F.get_json_object("response_text", "$.values"))
-    questions = F.filter(keys, lambda key: ~key.isin(*NOT_ANSWERS))
 
-    def entries(values: Column) -> Column:
-        def entry(key: Column) -> Column:
-            answer = bind(values[key], lambda value: _uniform(Json(value)))
-            return F.struct(snake_case(key).alias("key"), answer)
+    def answer(entry: Column) -> Column:
+        written, value = entry["key"], _uniform(Json(entry["value"]))
+        return F.struct(written.alias("written"), snake_case(written).alias("key"), value.alias("value"))
 
-        return F.when(values.isNotNull(), F.transform(questions, entry))
+    def distinct(answers: Column) -> Column:
+        settled = last_of_each_key(_in_text_order(answers))
+        return F.when(has_repeats(answers["key"]), settled).otherwise(answers)
 
-    return F.map_from_entries(last_of_each_key(bind(RECORD["values"].entries, entries)))
+    given = F.map_filter(RECORD["values"].entries, lambda key, _: ~key.isin(*NOT_ANSWERS))
+    answers = bind(F.transform(F.map_entries(given), answer), distinct)
+    return F.map_from_entries(F.transform(answers, lambda entry: entry.dropFields("written")))
 
 
 def responses(files: DataFrame) -> DataFrame:

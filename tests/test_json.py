@@ -4,7 +4,7 @@ import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql.functions import sort_array
+from pyspark.sql.functions import size, sort_array
 
 from landfall.functions import json_paths
 from landfall.functions.json import Json, keep_number_text, nullify_empty_objects, parse_json, text_map
@@ -86,6 +86,12 @@ def _paths(value, path=()):
 DEEP = {"aB": 1, "a_b": {"X": "{}"}, "AB": [[{"k": 2}]], "z": json.loads('{"d":' * 60 + "1" + "}" * 60)}
 
 
+def test_a_wide_document_with_a_collision_is_walked_whole(spark):
+    wide = json.dumps({f"Key{n}": [{"v": n}] for n in range(20_000)} | {"key7": None})
+    leaf_count = {wide: 19_999}
+    check_text(spark, lambda text: size(json_paths.leaves(text, lambda _, k: snake_case(k))), leaf_count)
+
+
 @FEW
 @given(DOCUMENTS)
 def test_walks_agree_with_plain_recursion(spark, documents):
