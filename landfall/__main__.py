@@ -1,6 +1,7 @@
 """The command line: `python -m landfall --help`, or this file given to `spark-submit`."""
 
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -56,6 +57,7 @@ def _show(spark: SparkSession, options: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("landfall", description="Load landed raw data into tables.")
+    parser.add_argument("--verbose", action="store_true", help="log every load and write")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, action: Callable, *folders: str) -> ArgumentParser:
@@ -77,6 +79,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    if options.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("landfall").setLevel(logging.INFO)
     try:
         options.action(build_session(), options)
     except (InvalidSpec, CheckpointMismatch, FileNotFoundError, json.JSONDecodeError) as error:

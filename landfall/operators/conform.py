@@ -12,7 +12,7 @@ from landfall.functions.basics import all_of, column, evaluate_once
 from landfall.functions.convert import coerce, data_type, misfits, read_as
 from landfall.functions.json import Json, parse_json
 from landfall.functions.text import non_empty
-from landfall.operators.joins import join_lookup
+from landfall.operators.joins import join_small
 from landfall.operators.partitions import spread
 from landfall.operators.rejects import RAW
 
@@ -118,7 +118,7 @@ def conform_properties(
         "bool_value": F.when(F.col("value_kind") == "bool", scalars.to_boolean(text)),
     }
     return (
-        join_lookup(bags, entries, [scope], record_keys, "inner")
+        join_small(bags, entries, [scope], record_keys)
         .withColumn("_text", non_empty(F.try_element_at("_bag", "property")))
         .withColumns(values)
         .withColumn("is_bad", text.isNotNull() & all_of(F.isnull(column(name)) for name in values))

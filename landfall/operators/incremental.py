@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.basics import ceil_div, floor_div, integers, is_true, or_default
 from landfall.functions.times import bucket_start, micros, utc
-from landfall.operators.joins import join_lookup, stack
+from landfall.operators.joins import join_lookup, join_small, stack
 from landfall.operators.ranking import top_per_group
 
 CURSOR = "cursor"
@@ -118,7 +118,7 @@ def safe_resume_points(rows: DataFrame, per: Sequence[str], series: str, time: s
         slowest[series].alias("slowest"),
     )
     return (
-        join_lookup(timed, points, per, [series, time], "inner")
+        join_small(timed, points, per, [series, time])
         .groupBy(*points.columns)
         .agg(F.count_if(F.col(time) > F.col("resume_after")).alias("rows_reread"))
     )
@@ -141,7 +141,7 @@ def limit_batch(candidates: DataFrame, position: str, cap: int, per: Sequence[st
         .groupBy(*per)
         .agg(F.max(position).alias("next_cursor"))
     )
-    limited = join_lookup(candidates, cuts, per, [position], "inner")
+    limited = join_small(candidates, cuts, per, [position])
     return limited.where(F.col(position) <= F.col("next_cursor"))
 
 

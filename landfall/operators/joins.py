@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from landfall.functions.basics import all_of, column
 from landfall.functions.text import non_empty
+from landfall.session import estimated_bytes, materialize_measured
 
 SALTS = 16
+MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def stack(frames: Iterable[DataFrame | None]) -> DataFrame:
@@ -38,6 +41,20 @@ def join_lookup(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_small(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str]
+) -> DataFrame:
+    """An inner join to a lookup that is usually small, although it is derived from something large.
+
+    Spark would shuffle `rows` before it learnt that. The lookup is therefore stored and measured
+    first, and then broadcast if it is within bounds; otherwise it is joined by `join_lookup`.
+    """
+    lookup, measured = materialize_measured(lookup, "lookup", rows=F.count("*"))
+    if measured["rows"] <= MAX_BROADCAST_ROWS and estimated_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return join_lookup(rows, F.broadcast(lookup), keys, spread_by, "inner", salts=1)
+    return join_lookup(rows, lookup, keys, spread_by, "inner")
+
+
 def _filter_by_keys(rows: DataFrame, named: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     theirs = named.select(*(column(key).alias(f"_key_{n}") for n, key in enumerate(keys)))
     same = all_of(F.equal_null(column(key), f"_key_{n}") for n, key in enumerate(keys))

@@ -157,7 +157,8 @@ def _load_instances(load: Load) -> None:
     load.wait()
 
     studies, series, instances, metadata = (
-        load.warehouse.read(f"imaging.listed.{level}") for level in COLUMNS
+        load.warehouse.read(f"imaging.listed.{level}")
+        for level in ("studies", "series", "instances", "metadata")
     )
 
     def below(children: DataFrame, parents: DataFrame, uid: str) -> DataFrame:

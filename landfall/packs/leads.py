@@ -1,24 +1,36 @@
 """A sales suite: modules whose fields a catalog declares, and many-to-many lists between them."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from landfall.functions.convert import data_type, read_as
 from landfall.functions.json import Json
 from landfall.operators.changes import ChangeOrder, change_feed, last_changes
 from landfall.operators.conform import catalog_schema
 from landfall.operators.joins import join_junction
-from landfall.operators.rejects import RAW
+from landfall.operators.rejects import RAW, accepted
 from landfall.operators.reshape import flatten_fields, stamp_lineage
+from landfall.operators.snapshots import newest_listings
+from landfall.plans.concurrency import Concurrently
 from landfall.plans.loads import Load, SyncJob
-from landfall.plans.packs import Pack
+from landfall.plans.packs import Landing, Pack
 from landfall.plans.resources import Resource
+from landfall.sinks.tables import Warehouse, table_name
 from landfall.sources.landing import RUN
-from landfall.sources.pages import PAGE_ORDER, RECORD, at_endpoint, page_records, usable_bodies
+from landfall.sources.pages import (
+    PAGE_ORDER,
+    RECORD,
+    at_endpoint,
+    page_bodies,
+    page_records,
+    unwrap,
+    usable_bodies,
+)
 
 ORDER = ChangeOrder(("account", "record_id"), "changed_at", PAGE_ORDER)
 
@@ -73,29 +85,68 @@ def module_changes(pages: DataFrame, module: str) -> DataFrame:
     )
 
 
-def _load_module(load: Load, module: str, standard_fields: str) -> None:
-    """Merge whole records and type the winners, so a changed catalog also reaches older records."""
-    changes = load.accept(module_changes(load.rows, module), *ORDER.required)
-    load.advance_cursors(changes, ORDER.sequence, ["account"], load.started_at)
-    declared = [*data_type(standard_fields), *_refresh_catalog(load, module)]
-    typed = [
+def _typed(rows: DataFrame, own: Sequence[str], fields: Iterable[StructField]) -> DataFrame:
+    """The `own` columns, and one for each field read from the whole `record`.
+
+    Only the rows that win a merge are typed, which lets a changed catalog reach older records too.
+    """
+    columns = [
         read_as(Json("record")[field.name], field.dataType).alias(
-            f"{field.name}_field" if folded in changes.columns else field.name
+            f"{field.name}_field" if folded in own else field.name
         )
-        for folded, field in {field.name.lower(): field for field in declared}.items()
+        for folded, field in {field.name.lower(): field for field in fields}.items()
     ]
+    return rows.select(*own, *columns)
+
+
+def _load_changes(load: Load, module: str, standard_fields: str) -> None:
+    changes = load.accept(module_changes(load.rows, module), *ORDER.required)
+    load.advance_cursors(changes, ORDER.sequence, ["account"], load.started_at)
+    fields = [*data_type(standard_fields), *_refresh_catalog(load, module)]
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return _typed(last_changes(rows, ORDER), changes.columns, fields)
+
+    load.merge(load.job, changes, ORDER.keys, fold)
+
 
-    def typed_winners(rows: DataFrame) -> DataFrame:
-        return last_changes(rows, ORDER).select(*changes.columns, *typed)
+def _load_listing(load: Load, module: str, standard_fields: str) -> None:
+    pages = at_endpoint(load.rows, f"{module}/records")
+    listings = load.keep(usable_bodies(pages).select("account", RUN))
+    listed = change_feed(load.accept(module_changes(pages, module), *ORDER.keys), listings)
+    fields = [*data_type(standard_fields), *_refresh_catalog(load, module)]
 
-    load.merge(load.job, changes, ORDER.keys, typed_winners)
+    def fold(rows: DataFrame) -> DataFrame:
+        newest = newest_listings(rows, ["account"], replace(ORDER, sequence=RUN))
+        return _typed(newest, listed.columns, fields)
 
+    load.merge(load.job, listed, ["account"], fold)
 
-def module_job(module: str, standard_fields: str = "id string") -> SyncJob:
-    """The job for a module with the endpoints `MODULE/fields`, `/records` and `/deleted`."""
-    step = partial(_load_module, module=module, standard_fields=standard_fields)
+
+def module_job(module: str, standard_fields: str = "id string", has_changes: bool = True) -> SyncJob:
+    """The job for a module with the endpoints `MODULE/fields`, `/records` and `/deleted`.
+
+    A module that has no times of change is listed whole in every run.
+    """
+    load = _load_changes if has_changes else _load_listing
+    step = partial(load, module=module, standard_fields=standard_fields)
     endpoints = ", ".join(f"'{module}/{part}'" for part in ("fields", "records", "deleted"))
-    return SyncJob(f"leads.{module}", step, "api_pages", f"endpoint IN ({endpoints})")
+    return SyncJob(f"leads.{table_name(module)}", step, "api_pages", f"endpoint IN ({endpoints})")
+
+
+def load_other_modules(landing: Landing, warehouse: Warehouse) -> None:
+    """Load every further module whose catalog has been landed, such as a customer's own."""
+    pages = landing("api_pages")
+    catalogs = pages.where("endpoint LIKE '%/fields' AND endpoint != 'leads/fields'")
+    modules = (
+        accepted(unwrap(page_bodies(catalogs, origin=["endpoint"]), "fields"))
+        .groupBy(F.regexp_extract("endpoint", r"\A(\w+)/fields", 1).alias("module"))
+        .agg(F.bool_or(RECORD["api_name"].text == "Modified_Time"))
+        .where("module != ''")
+    )
+    with Concurrently(warehouse.spark) as running:
+        for module, has_changes in modules.collect():
+            running.start(module_job(module, has_changes=bool(has_changes)).run, pages, warehouse)
 
 
 @dataclass(frozen=True)
@@ -186,4 +237,4 @@ RESOURCES = (
     _listing("leads.attachments", "leads/attachments", "id string", "data", mode="append"),
 )
 
-PACK = Pack("leads", [LEADS, *(junction.job for junction in JUNCTIONS)], RESOURCES)
+PACK = Pack("leads", [LEADS, *(junction.job for junction in JUNCTIONS)], RESOURCES, [load_other_modules])

@@ -121,18 +121,23 @@ def threads_of(messages: DataFrame, messages_per_row: int = MESSAGES_PER_ROW) ->
     message is always in part 0, so filtering on that gives one row per thread.
     """
     messages = messages.dropna(subset=["thread_id"])
-    summaries = messages.groupBy(*THREAD).agg(
-        F.count("*").alias("message_count"),
-        F.max(F.struct("history_id", "message_id", "snippet")).alias("newest"),
-    )
-    dealt = F.pmod(F.xxhash64("message_id"), ceil_div(F.col("message_count"), messages_per_row))
-    part = F.when(F.expr("message_id = newest.message_id"), 0).otherwise(dealt)
+    latest = F.max(F.struct("history_id", "message_id", "snippet"))
+    summaries = messages.groupBy(*THREAD).agg(F.count("*").alias("size"), latest.alias("newest"))
+    long_threads = summaries.where(F.col("size") > messages_per_row)
+    dealt = F.pmod(F.xxhash64("message_id"), ceil_div(F.col("size"), messages_per_row))
+    part = F.when(F.expr("message_id != newest.message_id"), dealt).otherwise(0)
     member = F.struct("history_id", "message_id", "internal_date", "label_ids", "snippet")
+    # Only long threads are looked up. Any other is whole in its one row and is summarised there.
+    newest = F.coalesce(F.max("newest"), latest)
     return (
-        join_lookup(messages, summaries, THREAD, ["message_id"], "inner", salts=4)
-        .groupBy(*THREAD, "message_count", "newest", part.alias("part"))
-        .agg(F.sort_array(F.collect_list(member)).alias("messages"))
-        .select(*THREAD, "part", "message_count", "newest.history_id", "newest.snippet", "messages")
+        join_lookup(messages, long_threads, THREAD, ["message_id"])
+        .groupBy(*THREAD, part.alias("part"))
+        .agg(
+            F.coalesce(F.max("size"), F.count("*")).alias("message_count"),
+            newest["history_id"].alias("history_id"),
+            newest["snippet"].alias("snippet"),
+            F.sort_array(F.collect_list(member)).alias("messages"),
+        )
     )
 
 

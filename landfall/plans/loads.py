@@ -5,6 +5,7 @@ load that was interrupted is repeated with the same input and number; the tables
 that number skip it.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ from landfall.streaming.running import drain
 
 MAX_TABLES_PER_GROUP = 1000
 
+_log = logging.getLogger(__name__)
+
 
 class Load:
     """One batch of input `rows`, and the writes that follow from it.
@@ -47,6 +50,7 @@ class Load:
 
     def perform(self, step: Callable[["Load"], None]) -> None:
         """Run a job's step, report what it rejected, and wait for all writes."""
+        _log.info("Starting load %d of %s", self.number, self.job)
         with self._cleanup, self._writes:
             step(self)
             self.report_rejects()

@@ -1,7 +1,9 @@
 """A pack: all jobs for one kind of source."""
 
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from functools import cache
 from itertools import compress
 
 from pyspark.sql import DataFrame
@@ -14,6 +16,11 @@ from landfall.sources.landing import is_landed, read_landing
 
 # Gives a landing table by its name.
 Landing = Callable[[str], DataFrame]
+Refresh = Callable[[Landing, Warehouse], object]
+
+
+class NotLanded(FileNotFoundError):
+    """The landing folder does not have a table."""
 
 
 def run_jobs(jobs: Iterable[SyncJob], landing_folder: str, warehouse: Warehouse) -> Warehouse:
@@ -34,7 +41,7 @@ class Pack:
     name: str
     jobs: Sequence[SyncJob] = ()
     resources: Sequence[Resource] = ()
-    refreshes: Sequence[Callable[[Landing, Warehouse], object]] = ()
+    refreshes: Sequence[Refresh] = ()
 
     @property
     def all_jobs(self) -> list[SyncJob]:
@@ -42,16 +49,22 @@ class Pack:
         return [*self.jobs, *(resource.job for resource in self.resources)]
 
     def run(self, landing_folder: str, warehouse: Warehouse) -> list[str]:
-        """Bring the pack's tables up to date and list them. Jobs without any input are left out."""
+        """Bring the pack's tables up to date and list them. What has no input is left as it is."""
 
+        @cache
         def landing(name: str) -> DataFrame:
+            if not is_landed(warehouse.spark, landing_folder, name):
+                raise NotLanded(name)
             return read_landing(warehouse.spark, landing_folder, name)
 
-        jobs = [job for job in self.all_jobs if is_landed(warehouse.spark, landing_folder, job.source)]
-        run_jobs(_with_input(jobs, landing), landing_folder, warehouse)
+        def attempt(refresh: Refresh) -> None:
+            with suppress(NotLanded):
+                refresh(landing, warehouse)
+
+        run_jobs(_with_input(self.all_jobs, landing), landing_folder, warehouse)
         with Concurrently(warehouse.spark) as running:
             for refresh in self.refreshes:
-                running.start(refresh, landing, warehouse)
+                running.start(attempt, refresh)
         return warehouse.names(self.name)
 
 
@@ -59,5 +72,6 @@ def _with_input(jobs: Sequence[SyncJob], landing: Landing) -> Iterable[SyncJob]:
     """The jobs that any landed row concerns, from one scan of each landing table."""
     for source in dict.fromkeys(job.source for job in jobs):
         readers = [job for job in jobs if job.source == source]
-        has_input = landing(source).selectExpr([f"bool_or({job.where})" for job in readers]).first()
-        yield from compress(readers, has_input)
+        with suppress(NotLanded):
+            has_input = landing(source).selectExpr([f"bool_or({job.where})" for job in readers]).first()
+            yield from compress(readers, has_input)

@@ -11,7 +11,7 @@ from landfall.operators import series
 from landfall.operators.changes import last_changes
 from landfall.operators.filters import TimeRange
 from landfall.operators.intervals import statistics_during
-from landfall.operators.joins import join_lookup
+from landfall.operators.joins import join_small
 from landfall.operators.series import TAG, TIME, VALUE
 from landfall.packs import historian, plant
 from landfall.sources.landing import read_landing
@@ -40,7 +40,7 @@ def series_recorded(spark: SparkSession, landing: str) -> DataFrame:
     tags = plant.points(read_landing(spark, landing, "plant_assets")).where(named)
     span = TimeRange(utc("2024-11-03T06:00"), utc("2024-11-04T18:00"))
     readings = read_landing(spark, landing, "sensor_readings").where(span.includes(TIME))
-    chosen = join_lookup(readings, tags.withColumnRenamed("webid", TAG), [TAG], [TIME], "inner")
+    chosen = join_small(readings, tags.selectExpr(f"webid AS {TAG}", "asset_name"), [TAG], [TIME])
     recorded = last_changes(historian.timed(chosen), historian.CORRECTIONS)
     return recorded.select(TAG, TIME, "asset_name", VALUE, "good")
 

@@ -6,6 +6,7 @@ ignored, and no folder is ever overwritten. One job writes to a table at a time.
 """
 
 import hashlib
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -32,6 +33,7 @@ MAX_BROADCAST_KEYS = 5_000_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_log = logging.getLogger(__name__)
 _PART_NAME = re.compile(rf"(?P<kind>{WHOLE}|{ADDED}|{PATCH})_(?P<load>-?[0-9]+)_[0-9a-f]+")
 _TABLE_NAME = re.compile(r"[A-Za-z0-9][\w-]*(\.[A-Za-z0-9][\w-]*)*", re.ASCII)
 
@@ -187,13 +189,15 @@ class Table:
         """
         if self.has(load):
             return
-        everything = rebuild(_all_rows)
-        if not self._is_worth_patching(everything.schema, source or self):
-            self._write(everything, _new_name(WHOLE, load))
-            return
-        name = _new_name(PATCH, load)
-        self._write(touched.select(*map(column, keys)).distinct(), f"keys_{name}")
-        self._write(rebuild(_only_keys(self._scan([f"keys_{name}"]))), name)
+        parts = self.parts()
+        if 0 < len(parts) <= MAX_PATCHES and (source or self).size() >= self._patch_from_bytes:
+            name = _new_name(PATCH, load)
+            self._write(touched.select(*map(column, keys)).distinct(), f"keys_{name}")
+            patch = rebuild(_only_keys(self._scan([f"keys_{name}"])))
+            if _types(patch.schema) == _types(self._schema(parts[-1].name)):
+                self._write(patch, name)
+                return
+        self._write(rebuild(_all_rows), _new_name(WHOLE, load))
 
     def merge(self, changes: DataFrame, keys: Sequence[str], fold: Transform, load: int) -> None:
         """Replace the rows of each changed key by `fold` of its stored rows and its changes."""
@@ -204,14 +208,6 @@ class Table:
 
         self.update(changes, keys, rebuild, load)
 
-    def _is_worth_patching(self, schema: StructType, source: Self) -> bool:
-        parts = self.parts()
-        return (
-            0 < len(parts) <= MAX_PATCHES
-            and source.size() >= self._patch_from_bytes
-            and _types(schema) == _types(self._schema(parts[-1].name))
-        )
-
     def _path(self, name: str) -> str:
         return f"{self._folder.uri}/{name}"
 
@@ -227,6 +223,7 @@ class Table:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._path(name))
         self._schemas[name] = rows.schema
+        _log.info("Wrote %s", self._path(name))
 
 
 def _new_name(kind: str, load: int) -> str:

@@ -3,6 +3,7 @@
 import json
 from datetime import timedelta
 
+from hypothesis import HealthCheck, settings
 from pyspark.sql import functions as F
 
 from landfall.functions.json import Json, parse_json
@@ -12,6 +13,15 @@ from tests.compare import rows_of
 
 T0 = utc("2024-03-10")
 
+# Every example costs several Spark jobs, so property tests draw few but large ones.
+FEW = settings(
+    max_examples=6,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=[HealthCheck.too_slow],
+)
+
 
 def at(seconds):
     """An instant on a day on which the test session's zone changes its clocks."""

@@ -3,7 +3,7 @@
 from itertools import groupby
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from landfall.operators.history import version_history
 from landfall.operators.partitions import block_bounds, block_of
 from landfall.operators.snapshots import one_row_per_key
 from landfall.sinks import destinations
-from tests.builders import at
+from tests.builders import FEW, at
 from tests.compare import assert_rows, rows_of
 
 SCHEMA = "key int, seq int, _deleted boolean, value string, tie int"
@@ -28,7 +28,6 @@ CHANGE = st.tuples(
 FEEDS = st.lists(CHANGE, min_size=80, max_size=120).map(
     lambda rows: [(*row, tie) for tie, row in enumerate(rows)]
 )
-FEW = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
 
 def replay(feed):

@@ -2,14 +2,14 @@
 
 import json
 
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql.functions import size, sort_array
 
 from landfall.functions import json_paths
 from landfall.functions.json import Json, keep_number_text, nullify_empty_objects, parse_json, text_map
 from landfall.functions.text import snake_case, snake_case_name
-from tests.builders import check_json, check_text
+from tests.builders import FEW, check_json, check_text
 
 TEXTS = st.text('aB_.="\\{}[]1é', max_size=4)
 VALUES = st.recursive(
@@ -18,7 +18,6 @@ VALUES = st.recursive(
     max_leaves=12,
 )
 DOCUMENTS = st.lists(st.dictionaries(TEXTS, VALUES, max_size=4), min_size=10, max_size=20)
-FEW = settings(max_examples=5, deadline=None, derandomize=True, database=None)
 
 INVALID = [
     None,

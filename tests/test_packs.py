@@ -56,6 +56,10 @@ def test_a_whole_pack_reports_the_tables_it_wrote(spark, small_landing):
     assert sizes["historian.hierarchy"] > 0 and sizes["historian.catalogs"] > 0
 
 
+def test_a_pack_leaves_alone_what_is_not_landed(warehouse, tmp_path):
+    assert PACKS["historian"].run(str(tmp_path), warehouse) == []
+
+
 def _example(kind):
     match kind:
         case T.StructType():
@@ -148,6 +152,24 @@ def test_lead_columns_follow_a_growing_catalog(spark, patching_warehouse):
     )
 
 
+def test_further_modules_are_discovered_and_loaded_by_their_kind(spark, warehouse):
+    def catalog(module, *names):
+        return page(f"{module}/fields", {"fields": [{"api_name": name} for name in names]})
+
+    def records(module, run):
+        return page(f"{module}/records", {"data": [{"id": run, "Modified_Time": TIME}]}, sync_run=run)
+
+    rows = pages(
+        spark,
+        catalog("visits", "Modified_Time"),
+        catalog("regions", "Name"),
+        *(records(module, run) for module in ("visits", "regions") for run in (1, 2)),
+    )
+    leads.load_other_modules(lambda _: rows, warehouse)
+    assert_rows(warehouse.read("leads.visits").select("id"), [("1",), ("2",)])
+    assert_rows(warehouse.read("leads.regions").select("id", "Name"), [("2", None)])
+
+
 def _mail(run, key, thread, history):
     return page("mail/message", {"id": key, "threadId": thread, "historyId": history}, sync_run=run)
 

@@ -47,6 +47,18 @@ def test_a_salted_lookup_equals_a_plain_join(spark):
         assert_rows(joins.join_lookup(rows, lookup, ["key"], ["id"], how), expected)
 
 
+def test_a_derived_lookup_is_broadcast_only_within_bounds(spark, monkeypatch, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(30).selectExpr("id % 3 AS key", "id")
+    for bound, is_broadcast in ((3, True), (2, False)):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", bound)
+        joined = joins.join_small(rows, rows.groupBy("key").count(), ["key"], ["id"])
+        joined.explain()
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+        assert_rows(joined, [(n % 3, n, 10) for n in range(30)])
+
+
 def test_missing_rows_treat_null_as_a_value(spark):
     source = spark.createDataFrame(
         [("a", None), ("b", None), ("b", None), ("A", "1")], "k string, v string"
