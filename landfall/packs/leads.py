@@ -13,7 +13,7 @@ from landfall.functions.json import Json
 from landfall.operators.changes import ChangeOrder, change_feed, last_changes
 from landfall.operators.conform import catalog_schema
 from landfall.operators.joins import join_junction
-from landfall.operators.rejects import RAW, accepted
+from landfall.operators.rejects import RAW, REASON
 from landfall.operators.reshape import flatten_fields, stamp_lineage
 from landfall.operators.snapshots import newest_listings
 from landfall.plans.concurrency import Concurrently
@@ -139,7 +139,7 @@ def load_other_modules(landing: Landing, warehouse: Warehouse) -> None:
     pages = landing("api_pages")
     catalogs = pages.where("endpoint LIKE '%/fields' AND endpoint != 'leads/fields'")
     modules = (
-        accepted(unwrap(page_bodies(catalogs, origin=["endpoint"]), "fields"))
+        unwrap(page_bodies(catalogs, origin=["endpoint"]).where(F.isnull(REASON)), "fields")
         .groupBy(F.regexp_extract("endpoint", r"\A(\w+)/fields", 1).alias("module"))
         .agg(F.bool_or(RECORD["api_name"].text == "Modified_Time"))
         .where("module != ''")
