@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from landfall.functions.basics import is_true
 from landfall.operators.changes import DELETED, ChangeOrder, live, state_of
-from landfall.operators.partitions import block_bounds, block_of
+from landfall.operators.partitions import block_bounds, with_block
 from landfall.operators.ranking import first_per_group
 
 VALID_FROM = "valid_from"
@@ -55,9 +55,9 @@ def version_history(
     if bounds is None:
         bounds = block_bounds(placed, position)
     winners = first_per_group(placed, order.required, order.tie_breaks(changes)).withColumns(
-        {VALID_FROM: sequence, "_state": state, "_block": block_of(position, bounds)}
+        {VALID_FROM: sequence, "_state": state}
     )
-    versions = _changes_within_blocks(winners, order.keys)
+    versions = _changes_within_blocks(with_block(winners, "_block", position, bounds), order.keys)
     if bounds:
         versions = _link_blocks(versions, order.keys)
     return live(versions).drop("_state", "_block", "_first", "_repeats")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landfall.functions.basics import ceil_div, floor_div, integers, is_true, or_default
 from landfall.functions.times import time_bucket
 from landfall.operators.joins import join_lookup, stack
-from landfall.operators.partitions import block_of
+from landfall.operators.partitions import with_block
 from landfall.operators.series import TAG, TIME, VALUE, Bounds, time_bounds
 from landfall.session import materialize_measured
 
@@ -127,9 +127,8 @@ def _pieces(spans: DataFrame, readings: DataFrame, bounds: Sequence[int]) -> Dat
     Pieces without readings are kept only as proof that some edge is no whole second.
     """
     cuts = spans.select(TAG, F.explode(F.array_compact(F.array("start", "end"))).alias("at"))
-    rows = stack(
-        [readings.select(TAG, F.unix_micros(TIME).alias("at"), VALUE), cuts.distinct()]
-    ).withColumn("block", block_of(F.col("at"), bounds))
+    points = readings.select(TAG, F.unix_micros(TIME).alias("at"), VALUE)
+    rows = with_block(stack([points, cuts.distinct()]), "block", F.col("at"), bounds)
     last_cut = F.max(F.when(F.isnull(VALUE), F.col("at"))).over(
         Window.partitionBy(TAG, "block").orderBy("at")
     )

@@ -1,10 +1,12 @@
 """Even shares of work where keys or files would give uneven ones."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.basics import evaluate_once
 from landfall.session import estimated_bytes
 
 MIN_ROWS_PER_BLOCK = 10_000
@@ -34,17 +36,21 @@ def block_bounds(frame: DataFrame, position: Column) -> list:
     return sorted({value for (value,) in sorted(sample)[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]})
 
 
-def block_of(position: Column, bounds: Sequence) -> Column:
-    """The number of the sorted `bounds` at or before `position`, found by binary search."""
-    if not bounds:
-        return F.lit(0)
-    listed = F.lit(list(bounds))
-    steps = F.lit([1 << power for power in reversed(range(len(bounds).bit_length()))])
+def with_block(frame: DataFrame, name: str, position: Column, bounds: Sequence) -> DataFrame:
+    """Add the column `name`: the number of the sorted `bounds` at or before `position`.
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(listed, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    It is a binary search with one projection per step, which unlike a lambda is compiled.
+    """
+    # One text that folds into an array is planned far faster than thousands of literals.
+    kind = frame.select(position).dtypes[0][1]
+    as_text = F.lit(json.dumps([str(bound) for bound in bounds]))
+    listed = F.variant_get(F.parse_json(as_text), "$", f"array<{kind}>")
+    frame, passed = frame.withColumn(name, F.lit(0)), F.col(name)
+    for power in reversed(range(len(bounds).bit_length())):
+        further = passed + (1 << power)
+        found = F.when(F.get(listed, further - 1) <= position, further).otherwise(passed)
+        frame = frame.withColumn(name, found if power else evaluate_once(found))
+    return frame
 
 
 def spread(frame: DataFrame, min_bytes: int = MIN_BYTES_TO_SPREAD) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import join_lookup
-from landfall.operators.partitions import block_bounds, block_of
+from landfall.operators.partitions import block_bounds, with_block
 from landfall.session import materialize
 
 
@@ -27,7 +27,7 @@ def numeric_summary(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     then ranked within blocks of value, each of which adds the size of the blocks below it.
     """
     counts = materialize(rows.dropna(subset=[value]).groupBy(*keys, value).count(), "value-counts")
-    counts = counts.withColumn("_block", block_of(F.col(value), block_bounds(counts, F.col(value))))
+    counts = with_block(counts, "_block", F.col(value), block_bounds(counts, F.col(value)))
     group = Window.partitionBy(*keys)
     blocks = (
         counts.groupBy(*keys, "_block")

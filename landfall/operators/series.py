@@ -17,7 +17,7 @@ from landfall.functions.basics import ceil_div, floor_div, integers, or_default
 from landfall.functions.times import bucket_start, floor_time, micros, time_bucket
 from landfall.operators.filters import TimeRange
 from landfall.operators.joins import stack
-from landfall.operators.partitions import block_bounds, block_of
+from landfall.operators.partitions import block_bounds, with_block
 
 TAG = "tag_webid"
 TIME = "reading_time"
@@ -65,9 +65,8 @@ def _with_neighbours(probes: DataFrame, readings: DataFrame, time: str, bounds:
     asked = probes.select(TAG, F.unix_micros(time).alias("at"), F.struct("*").alias("probe"))
     if bounds is None:
         bounds = time_bounds(probes.select(time), readings.select(TIME))
-    in_block = block_of(F.col("at"), bounds)
-    asked = asked.withColumn("block", in_block)
-    points = _points(readings).withColumn("block", in_block)
+    asked = with_block(asked, "block", F.col("at"), bounds)
+    points = with_block(_points(readings), "block", F.col("at"), bounds)
 
     blocks = (
         stack([points, asked.select(TAG, "block")])
@@ -179,9 +178,8 @@ def time_weighted(
     if bounds is None:
         bounds = time_bounds(readings.select(TIME))
     # No block reaches across the edge of a period or across the end of the span.
-    points = _points(readings).withColumns(
-        {"period": floor_div(at - start, width), "block": block_of(at, sorted({*bounds, end}))}
-    )
+    points = _points(readings).withColumn("period", floor_div(at - start, width))
+    points = with_block(points, "block", at, sorted({*bounds, end}))
     in_block = Window.partitionBy(TAG, "period", "block").orderBy("at")
     height = (F.col(VALUE) + F.lead(VALUE).over(in_block)) / 2
     blocks = (

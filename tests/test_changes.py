@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from landfall.operators.changes import ChangeOrder, latest_state, states_as_of
 from landfall.operators.deletes import deletes_from_markers
 from landfall.operators.history import version_history
-from landfall.operators.partitions import block_bounds, block_of
+from landfall.operators.partitions import block_bounds, with_block
 from landfall.operators.snapshots import one_row_per_key
 from landfall.sinks import destinations
 from tests.builders import FEW, at
@@ -101,7 +101,8 @@ def test_a_key_with_most_of_the_rows_is_split_evenly(spark):
         "1 AS key", "timestamp_micros(id) AS seq", "string(id div 7000) AS value", "id AS tie"
     )
     position = F.unix_micros("seq")
-    sizes = changes.groupBy(block_of(position, block_bounds(changes, position))).count().collect()
+    blocks = with_block(changes, "block", position, block_bounds(changes, position))
+    sizes = blocks.groupBy("block").count().collect()
     assert max(size for _, size in sizes) < 20_000
     history = version_history(changes, ORDER).select("value", "tie", F.unix_micros("valid_to"))
     assert_rows(history, [(str(n), n * 7000, (n + 1) * 7000 if n < 8 else None) for n in range(9)])
