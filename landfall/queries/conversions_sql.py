@@ -77,7 +77,7 @@ CONFORM_DATETIMES = rf"""
 WITH parsed AS (
     SELECT line_id, v, {instant("v")} AS iso,
            CASE WHEN kind IN {_NUMERIC} THEN make_timestamp(
-                    (v::DECIMAL(24, 6) * IF(v::DOUBLE < 1e11, 1000000, 1000))::BIGINT)
+                    (TRY_CAST(v AS DECIMAL(24, 6)) * IF(v::DOUBLE < 1e11, 1000000, 1000))::BIGINT)
                 WHEN regexp_full_match(v, '\d\d/\d\d/\d{{4}}') THEN try_strptime(v, '%m/%d/%Y')
                 WHEN regexp_full_match(v, '\d\d-\d\d-\d{{4}}') THEN try_strptime(v, '%d-%m-%Y')
                 WHEN regexp_full_match(v, '\d{{8}}') THEN try_strptime(v, '%Y%m%d')
