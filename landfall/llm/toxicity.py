@@ -20,8 +20,11 @@ from landfall.llm.grouped import labelled_sample
 from landfall.operators.partitions import spread
 from landfall.session import materialize_measured
 
-# A word is a cue only if it is this many times as common in toxic documents as in the others.
+STEM_LETTERS = 5
+# A term is a cue only if it is this many times as common in toxic documents as in the others.
 MIN_LIFT = 1.5
+# The share of sentences hidden in each training step, so that one offence cannot explain away another.
+DROPOUT = 0.3
 
 _SENTENCE = re.compile(r"\w[^.!?\n。！？]*[.!?。！？]*")
 _WORD = re.compile(r"\w+")
@@ -30,14 +33,16 @@ _STEP = 0.2
 _CHUNK_BYTES = 1 << 21
 
 
-def _words(text: str) -> set[str]:
-    return set(_WORD.findall(text.casefold()))
+def _terms(text: str) -> set[str]:
+    """The words of a text and their stems, through which inflected forms share their evidence."""
+    words = set(_WORD.findall(text.casefold()))
+    return words | {word[:STEM_LETTERS] + "-" for word in words if len(word) >= STEM_LETTERS}
 
 
 def _sentences(text: str | None, cues: Mapping[str, int]) -> Iterator[tuple[tuple[int, int], list[int]]]:
     """The span of each sentence and the numbers of the cues in it."""
     for found in _SENTENCE.finditer(text or ""):
-        yield found.span(), sorted(cues[word] for word in cues.keys() & _words(found[0]))
+        yield found.span(), sorted(cues[term] for term in cues.keys() & _terms(found[0]))
 
 
 @dataclass(frozen=True)
@@ -69,7 +74,7 @@ def _sigmoid(logits: np.ndarray | float) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log odds are `bias` plus the `weights` of the distinct cue words in it."""
+    """A sentence's log odds are `bias` plus the `weights` of the distinct cues in it."""
 
     cues: dict[str, int]
     weights: np.ndarray
@@ -97,22 +102,22 @@ class ToxicityModel:
 
 
 def _select_cues(examples: DataFrame, toxic: int, clean: int, max_cues: int) -> dict[str, int]:
-    """Number the words that go most clearly with the toxic label, by their chi-squared statistic."""
+    """Number the terms that go most clearly with the toxic label, by their chi-squared statistic."""
 
     @F.arrow_udf("array<string>")
-    def distinct_words(texts: pa.Array) -> pa.Array:
-        return pa.array((list(_words(text.as_py() or "")) for text in texts), pa.list_(pa.string()))
+    def distinct_terms(texts: pa.Array) -> pa.Array:
+        return pa.array((list(_terms(text.as_py() or "")) for text in texts), pa.list_(pa.string()))
 
     counts = (
-        examples.select("toxic", F.explode(distinct_words("text")).alias("word"))
-        .groupBy("word")
+        examples.select("toxic", F.explode(distinct_terms("text")).alias("term"))
+        .groupBy("term")
         .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     )
     toxic_rate, clean_rate = F.col("toxic") / max(toxic, 1), F.col("clean") / max(clean, 1)
     rate = (F.col("toxic") + F.col("clean")) / (toxic + clean + 1)
     strength = (toxic_rate - clean_rate) ** 2 / (rate * (1 - rate))
-    chosen = counts.where(toxic_rate > MIN_LIFT * clean_rate).orderBy(strength.desc(), "word").limit(max_cues)
-    return {row.word: number for number, row in enumerate(chosen.collect())}
+    chosen = counts.where(toxic_rate > MIN_LIFT * clean_rate).orderBy(strength.desc(), "term").limit(max_cues)
+    return {row.term: number for number, row in enumerate(chosen.collect())}
 
 
 def _collect_bags(examples: DataFrame, cues: dict[str, int]) -> pa.Table:
@@ -135,9 +140,10 @@ def _maximise_likelihood(table: pa.Table, cues: int, penalty: float, steps: int)
     toxic, plain = table["toxic"].to_numpy(), table["plain"].to_numpy()
     values = np.append(np.zeros(cues), _START_BIAS)
     mean, square = np.zeros((2, cues + 1))
+    draw = np.random.default_rng(0)
     for step in range(1, steps + 1):
         bias = values[-1]
-        logits = bags.logits(values, bias)
+        logits = np.where(draw.random(len(bags.document)) < DROPOUT, -np.inf, bags.logits(values, bias))
         hazards = np.clip(bags.hazards(logits) + plain * np.logaddexp(0, bias), 1e-12, 50)
         by_hazard = np.where(toxic, -1 / np.expm1(hazards), 1.0)
         by_logit = by_hazard[bags.document] * _sigmoid(logits)
@@ -160,7 +166,7 @@ def fit_toxicity(
     """Train on the `text` of the documents for which `labels` has a `toxic` of 0 or 1.
 
     At most `max_examples` labels are used, picked by a hash of `doc_id`; copies of a text count
-    once. The executors find the `max_cues` most telling words and reduce each example to them, and
+    once. The executors find the `max_cues` most telling terms and reduce each example to them, and
     only that is collected. Without toxic examples, the model finds nothing toxic.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", (F.col("toxic") == 1).alias("toxic"))
@@ -172,9 +178,9 @@ def fit_toxicity(
     if not cues:
         return ToxicityModel({}, np.zeros(0), -np.inf)
     values = _maximise_likelihood(_collect_bags(spread(examples), cues), len(cues), penalty, steps)
-    used = [word for word, number in cues.items() if values[number] > 0]
-    weights = np.array([values[cues[word]] for word in used])
-    return ToxicityModel({word: number for number, word in enumerate(used)}, weights, float(values[-1]))
+    used = [term for term, number in cues.items() if values[number] > 0]
+    weights = np.array([values[cues[term]] for term in used])
+    return ToxicityModel({term: number for number, term in enumerate(used)}, weights, float(values[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: float = 0.5) -> DataFrame:
