@@ -11,6 +11,7 @@
 
 Only the texts of candidates are shuffled. Exact copies cost linear time. Counting the links among
 m different near copies takes about (m / `block_nodes`)² / 2 tiles, which spread over the cluster.
+Removal needs no counts, so it connects such a crowd with a linear number of tiles.
 """
 
 from dataclasses import dataclass
@@ -20,16 +21,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.basics import ceil_div, integers, or_default
+from landfall.functions.basics import ceil_div, floor_div, integers, or_default
 from landfall.llm.batches import in_chunks
 from landfall.llm.columns import document_key
 from landfall.llm.components import connected_components
 from landfall.llm.grouped import as_lookup, shuffle_partitions, with_group_totals
 from landfall.llm.minhash import Banding, least_connected, ngram_sets, similarities, sketch
-from landfall.operators.joins import join_lookup
+from landfall.operators.joins import join_lookup, stack
 from landfall.operators.partitions import spread
 from landfall.session import materialize
 
+# Up to this many blocks, comparing all with all takes hardly more tiles than connecting them.
+_FEW_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -78,7 +82,7 @@ def _nodes(sketches: DataFrame) -> DataFrame:
 
 
 def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that share `buckets`, each in the block `share` of the `shares` of its `home`.
+    """The nodes that share `buckets`, each with its `home` and the `room` that it takes in a block.
 
     A node's home is the least random rank among all that share a bucket with it. Near copies then
     have one home, and the members of a large bucket have few.
@@ -92,36 +96,56 @@ def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .join(nodes.drop("buckets"), "node")
     )
     room = F.greatest("size", F.lit(similarity.block_ngrams // similarity.block_nodes))
-    shares = ceil_div(F.col("room"), similarity.block_ngrams)
-    placed = with_group_totals(materialize(homed, "candidates"), "home", "node", {"room": (F.sum, room)})
-    return placed.withColumns({"shares": shares, "share": F.pmod(F.hash("digest"), shares)})
+    return materialize(homed.withColumns({"room": room, "is_settled": F.lit(False)}), "candidates")
+
+
+def _in_blocks(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Put each candidate in the block `share` of the `shares` that its home needs."""
+    sized = with_group_totals(candidates, "home", "node", {"home_room": (F.sum, "room")})
+    shares = ceil_div(F.col("home_room"), similarity.block_ngrams)
+    return materialize(sized.withColumns({"shares": shares, "share": F.pmod(F.hash("digest"), shares)}), "blocks")
+
 
+def _block(home: Column, share: Column) -> Column:
+    return F.struct(home.alias("home"), share.alias("share"))
 
-def _tiles(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each candidate with its text, once for every tile in which it has a partner."""
+
+def _with_all_partners(placed: DataFrame) -> DataFrame:
+    """Add the `partners` of each node: the blocks of every home that it shares a bucket with.
+
+    The nodes of a settled home need not meet each other.
+    """
     home = F.struct("home", "shares")
-    entries = candidates.select("node", "home", F.explode("buckets").alias("bucket"))
-    present = candidates.select(home.alias("other"), F.explode("buckets").alias("bucket")).distinct()
+    entries = placed.select("node", "home", F.explode("buckets").alias("bucket"))
+    present = placed.select(home.alias("other"), F.explode("buckets").alias("bucket")).distinct()
     mixed = with_group_totals(present, "bucket", "other", {"homes": (F.sum, F.lit(1))}, F.col("homes") > 1)
     visits = (
         join_lookup(entries, mixed, ["bucket"], ["node"], "inner")
         .where(F.col("other.home") != F.col("home"))
         .groupBy("node")
-        .agg(F.sort_array(F.collect_set("other")).alias("visited"))
-    )
-    routes = candidates.join(visits, "node", "left").select(
-        "key",
-        "node",
-        "copies",
-        F.struct("home", "share").alias("block"),
-        F.array_append(F.coalesce("visited", F.array()), home).alias("homes"),
+        .agg(F.collect_set("other").alias("visited"))
     )
-    # A row may be repeated, but its node must enter each tile only once.
-    texts = docs.select(_key().alias("key"), "text").join(as_lookup(routes), "key").drop("key").distinct()
-    own, other = F.col("block"), F.struct("home", "share")
+
+    def blocks_of(other: Column) -> Column:
+        return F.transform(integers(F.lit(0), other["shares"]), lambda share: _block(other["home"], share))
+
+    homes = F.array_append(F.coalesce("visited", F.array()), F.when(~F.col("is_settled"), home))
+    return placed.join(visits, "node", "left").withColumn("partners", F.flatten(F.transform(homes, blocks_of)))
+
+
+def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The `key` and the `text` of some nodes, once each even if their row is repeated."""
+    keyed = docs.select(_key().alias("key"), "text")
+    return keyed.join(as_lookup(nodes.select("key")), "key").dropDuplicates(["key"])
+
+
+def _tiles(texts: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each node with its text, once for the tile of its own block and each of its `partners`."""
+    routes = placed.select("key", "node", "copies", _block(F.col("home"), F.col("share")).alias("own"), "partners")
+    own, other = F.col("own"), F.col("other")
     return (
-        texts.select("*", F.inline("homes"))
-        .withColumn("share", F.explode(integers(F.lit(0), F.col("shares"))))
+        texts.join(routes, "key")
+        .withColumn("other", F.explode("partners"))
         .select(
             F.struct(F.least(own, other), F.greatest(own, other)).cast("string").alias("tile"),
             (own <= other).alias("is_left"),
@@ -154,11 +178,37 @@ def _verified(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(dealt.applyInArrow(verify, "node bigint, least bigint, links bigint"), "links")
 
 
-def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _settle_crowds(docs: DataFrame, placed: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame | None]:
+    """Connect the nodes of large homes without comparing all with all; give new blocks and the links found.
+
+    The blocks of such a home meet only their neighbours in a binary tree. Each class that then fills
+    more than a block becomes a settled home of its own. All other nodes still meet all of their
+    candidates, so the classes come out the same.
+    """
+    crowded, share = placed.where(F.col("shares") > _FEW_BLOCKS), F.col("share")
+    if crowded.isEmpty():
+        return placed, None
+    in_tree = F.array(floor_div(share - 1, 2), share, 2 * share + 1, 2 * share + 2)
+    neighbours = F.filter(in_tree, lambda other: (other >= 0) & (other < F.col("shares")))
+    partners = F.transform(neighbours, lambda other: _block(F.col("home"), other))
+    links = _verified(_tiles(_texts(docs, crowded), crowded.withColumn("partners", partners)), similarity)
+
+    classes = crowded.select("node", "room").join(connected_components(links.select("node", "least")), "node")
+    is_large = F.col("class_room") > similarity.block_ngrams
+    large = with_group_totals(classes, "root", "node", {"class_room": (F.sum, "room")}, is_large)
+    moved = {"home": F.nvl2("root", F.xxhash64("root"), "home"), "is_settled": F.isnotnull("root")}
+    rehomed = placed.join(large.select("node", "root"), "node", "left").withColumns(moved)
+    return _in_blocks(materialize(rehomed.drop("root", "home_room"), "candidates"), similarity), links
+
+
+def _classified(docs: DataFrame, similarity: Similarity, counts_links: bool) -> DataFrame:
     """Per row its `key`. Those with any link have their `original`, `leader`, `class_size` and `links`."""
     sketches = _sketches(docs, similarity)
     nodes = _nodes(sketches)
-    verified = _verified(_tiles(docs, _candidates(nodes, similarity)), similarity)
+    placed, known = _in_blocks(_candidates(nodes, similarity), similarity), None
+    if not counts_links:
+        placed, known = _settle_crowds(docs, placed, similarity)
+    verified = stack([_verified(_tiles(_texts(docs, placed), _with_all_partners(placed)), similarity), known])
 
     roots = connected_components(verified.select("node", "least"))
     found = (
@@ -193,7 +243,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     has no links and is its own class. A repeated row is a copy like any other, and a null id comes
     after all others.
     """
-    return _classified(docs, similarity).select(
+    return _classified(docs, similarity, counts_links=True).select(
         "key.doc_id",
         F.coalesce("leader", "key")["doc_id"].alias("class_id"),
         or_default("links", 0).alias("n_links"),
@@ -204,7 +254,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class of `jaccard_join`, that with the least id, with all its columns."""
-    members = _classified(docs, similarity).dropna(subset="leader").groupBy("key", "leader").count()
+    classified = _classified(docs, similarity, counts_links=False)
+    members = classified.dropna(subset="leader").groupBy("key", "leader").count()
     leads = F.col("key") == F.col("leader")
     surplus = as_lookup(members.where(~leads | (F.col("count") > 1)).select("key", leads.alias("leads")))
     rows = docs.select(F.struct("*").alias("row"), _key().alias("key"))

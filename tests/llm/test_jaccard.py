@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from landfall.llm import jaccard
 from landfall.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
 from landfall.llm.minhash import Banding, sketch
 from tests.compare import assert_rows
@@ -48,6 +49,14 @@ def test_one_document_of_each_class_stays(spark):
     assert_rows(kept, {(class_id,) for _, class_id, *_ in _brute_force(texts)})
 
 
+def test_removing_a_crowd_of_near_copies_sends_each_text_to_few_tiles(spark, monkeypatch):
+    verified, sent = jaccard._verified, []
+    monkeypatch.setattr(jaccard, "_verified", lambda tiles, own: sent.append(tiles.count()) or verified(tiles, own))
+    docs = documents(spark, [f"{prose('crowd')} copy{n}" for n in range(400)])
+    assert_rows(drop_near_duplicates(docs, Similarity(block_nodes=10)).select("doc_id"), [(0,)])
+    assert sum(sent) < 6 * 400
+
+
 def _counting(first, last):
     return " ".join(map(str, range(first, last)))
 
