@@ -26,14 +26,15 @@ def _sync(spark: SparkSession, options: Namespace) -> None:
     if not Folder(spark, options.landing).find("*"):
         raise FileNotFoundError(f"Nothing is landed in {options.landing}")
     for pack in options.packs:
-        for table in PACKS[pack].run(options.landing, Warehouse(spark, options.warehouse)):
+        for table in PACKS[pack].run(options.landing, Warehouse(spark, options.warehouse, options.buckets)):
             print(table)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Load source tables as a spec asks."""
     spec = json.loads(options.spec.read_text())
-    for flow in ingest(source_tables(spark, options.landing), spec, Warehouse(spark, options.warehouse)):
+    warehouse = Warehouse(spark, options.warehouse, options.buckets)
+    for flow in ingest(source_tables(spark, options.landing), spec, warehouse, options.max_batches):
         print(flow.destination)
 
 
@@ -52,7 +53,7 @@ def _windows(spark: SparkSession, options: Namespace) -> None:
 
 def _show(spark: SparkSession, options: Namespace) -> None:
     """Print the first rows of a table."""
-    Warehouse(spark, options.warehouse).read(options.table).show()
+    Warehouse(spark, options.warehouse).read(options.table, options.kind).show()
 
 
 def _parser() -> ArgumentParser:
@@ -67,11 +68,17 @@ def _parser() -> ArgumentParser:
             added.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         return added
 
-    command("sync", _sync, *_FOLDERS).add_argument("packs", nargs="+", choices=sorted(PACKS))
-    command("ingest", _ingest, *_FOLDERS).add_argument("spec", type=Path, help="a JSON list of tables")
+    syncing, ingesting = command("sync", _sync, *_FOLDERS), command("ingest", _ingest, *_FOLDERS)
+    syncing.add_argument("packs", nargs="+", choices=sorted(PACKS))
+    ingesting.add_argument("spec", type=Path, help="a JSON list of tables")
+    ingesting.add_argument("--max-batches", type=int, help="stop each backfill after so many batches")
+    for loading in (syncing, ingesting):
+        loading.add_argument("--buckets", type=int, help="partitions per keyed table of a new warehouse")
     command("sources", _sources, "landing")
     command("windows", _windows, "warehouse").add_argument("job", choices=sorted(CURSOR_RULES))
-    command("show", _show, "warehouse").add_argument("table")
+    showing = command("show", _show, "warehouse")
+    showing.add_argument("table")
+    showing.add_argument("--kind", help="one object type or report of the table")
     return parser
 
 

@@ -131,10 +131,10 @@ def read_as(node: Json, target: T.DataType | str, lenient: bool = False) -> Colu
             return F.when(node.is_object, F.struct(*read_fields(node, target, lenient)))
         case T.ArrayType(elementType=element):
             items = _elements(node) if lenient else node.items
-            return F.transform(items, lambda item: read_as(Json(item), element, lenient))
+            return F.transform(items, lambda item: read_as(type(node)(item), element, lenient))
         case T.MapType(keyType=key, valueType=value):
             return F.transform_values(
-                _typed_entries(node, key), lambda _, item: read_as(Json(item), value, lenient)
+                _typed_entries(node, key), lambda _, item: read_as(type(node)(item), value, lenient)
             )
         case T.VariantType():
             embedded = F.when(node.is_string, F.try_parse_json(node.text))

@@ -17,6 +17,8 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 # Numbers that a variant prints back exactly as they were written.
 _STABLE_NUMBER = r"(?!-0[^.])-?(?:0|[1-9][0-9]{0,17})(?:\.[0-9]{0,17}[1-9])?(?![0-9.eE])"
 _END_MARK = "end of the JSON text"
+# A code point that Unicode reserves for the internal use of programs.
+_NUMBER_MARK = "\ufdd0"
 
 
 def parse_json(text: Column | str) -> Column:
@@ -30,9 +32,12 @@ def parse_json(text: Column | str) -> Column:
 
 
 def keep_number_text(text: Column | str) -> Column:
-    """JSON text with quotes around numbers that parsing would respell, such as `1.50` or `1e3`."""
+    """JSON text in which numbers that parsing would respell, such as `1.50`, are marked strings.
+
+    Read the parsed result through `WrittenJson`.
+    """
     skipped = rf'(?:{_STRING}|[^"0-9-]++|{_STABLE_NUMBER})*+'
-    return F.regexp_replace(text, rf"\G({skipped})({_NUMBER})(?!\s*:)", '$1"$2"')
+    return F.regexp_replace(text, rf"\G({skipped})({_NUMBER})(?!\s*:)", f'$1"{_NUMBER_MARK}$2"')
 
 
 def nullify_empty_objects(text: Column | str) -> Column:
@@ -43,12 +48,12 @@ def nullify_empty_objects(text: Column | str) -> Column:
 
 def text_map(text: Column | str) -> Column:
     """The entries of a JSON object with their values as written; null for any other text."""
-    return Json(parse_json(keep_number_text(text))).text_entries
+    return WrittenJson(parse_json(keep_number_text(text))).text_entries
 
 
 def as_written(node: Json, source: Column | str) -> Column:
     """The text of a place in the parsed `source`. Only for a number is that parsed again."""
-    exact = Json(F.try_parse_json(keep_number_text(source)), node.path)
+    exact = WrittenJson(F.try_parse_json(keep_number_text(source)), node.path)
     return F.when(node.is_number, exact.text).otherwise(node.text)
 
 
@@ -65,11 +70,11 @@ class Json:
 
     def __getitem__(self, step: str | int) -> Json:
         if isinstance(step, int):
-            return Json(self.root, f"{self.path}[{step}]")
+            return type(self)(self.root, f"{self.path}[{step}]")
         for quote in "\"'":
             if quote not in step:
-                return Json(self.root, f"{self.path}[{quote}{step}{quote}]")
-        return Json(F.try_element_at(self.entries, F.lit(step)))
+                return type(self)(self.root, f"{self.path}[{quote}{step}{quote}]")
+        return type(self)(F.try_element_at(self.entries, F.lit(step)))
 
     def at(self, dotted: str) -> Json:
         """The place that a dotted path of keys leads to; the empty path stays here."""
@@ -137,3 +142,27 @@ class Json:
     def is_number(self) -> Column:
         """Whether the value is a JSON number, as opposed to text that holds one."""
         return ~self.is_string & is_true(F.rlike(self.text, F.lit(r"\A-?[0-9]")))
+
+
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, rf'\A{_NUMBER_MARK}|"{_NUMBER_MARK}({_NUMBER})"', "$1")
+
+
+class WrittenJson(Json):
+    """A place in JSON that was parsed after `keep_number_text`. Its texts have numbers as written."""
+
+    @property
+    def text(self) -> Column:
+        return _unmarked(super().text)
+
+    @property
+    def json_text(self) -> Column:
+        return _unmarked(super().json_text)
+
+    @property
+    def text_items(self) -> Column:
+        return F.transform(super().text_items, _unmarked)
+
+    @property
+    def text_entries(self) -> Column:
+        return F.transform_values(super().text_entries, lambda _, text: _unmarked(text))

@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from landfall.functions.basics import bind
+
 # The spellings of booleans that sources use, matched in any case.
 TRUE_TOKENS = ("true", "t", "yes", "y", "1")
 FALSE_TOKENS = ("false", "f", "no", "n", "0")
@@ -42,10 +44,20 @@ def to_decimal(text: Column, precision: int, scale: int) -> Column:
     return F.coalesce(F.when(vanishes, "0"), number).try_cast(DecimalType(precision, scale))
 
 
+def _whole_part_of_scientific(number: Column) -> Column:
+    """The digits that come before the point once the exponent has moved it."""
+    pattern = r"([+-]?)([0-9]+)\.?([0-9]*)[eE](\S+)"
+    sign, whole, fraction, exponent = (F.regexp_extract(number, pattern, group) for group in (1, 2, 3, 4))
+    digits = F.rpad(F.concat(whole, fraction), F.length(whole) + exponent.try_cast("int"), "0")
+    size = F.abs(number.try_cast("double"))
+    return F.when(size < 0.5, "0").when(size < 1e19, F.concat(sign, F.lit("0"), digits))
+
+
 def to_long(text: Column) -> Column:
-    """A decimal number truncated toward zero, keeping every digit of large integers."""
-    whole_part = F.substring_index(if_matches(text, f" *{_FIXED_POINT} *"), ".", 1)
-    return F.coalesce(whole_part.try_cast("bigint"), to_decimal(text, 38, 19).try_cast("bigint"))
+    """A decimal number truncated toward zero. Nothing is rounded on the way."""
+    plain = F.substring_index(if_matches(text, f" *{_FIXED_POINT} *"), ".", 1)
+    scientific = bind(if_matches(text, f" *{_DECIMAL_NUMBER} *"), _whole_part_of_scientific)
+    return F.coalesce(plain, scientific).try_cast("bigint")
 
 
 def to_whole_number(text: Column) -> Column:

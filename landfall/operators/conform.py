@@ -5,11 +5,10 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from landfall.functions import scalars
 from landfall.functions.basics import all_of, column, evaluate_once
-from landfall.functions.convert import coerce, data_type, misfits, read_as
+from landfall.functions.convert import data_type, from_text, misfits, read_as
 from landfall.functions.json import Json, parse_json
 from landfall.functions.text import non_empty
 from landfall.operators.joins import join_small
@@ -17,8 +16,7 @@ from landfall.operators.partitions import spread
 from landfall.operators.rejects import RAW
 
 ERRORS = "_errors"
-# A catalog with more fields than this describes data that belongs in a map, not in columns.
-MAX_CATALOG_FIELDS = 2000
+BAD_TEXT = "bad_text"
 
 OnError = Literal["fail", "null", "quarantine"]
 
@@ -44,7 +42,7 @@ def check_records(frame: DataFrame, record: Json, schema: StructType | str) -> D
     failed = [F.when(misfits(record[f.name], f.dataType, f.nullable), f.name) for f in fields]
     typed = {
         field.name: F.when(
-            ~F.array_contains(ERRORS, field.name), read_as(record[field.name], field.dataType, coerce)
+            ~F.array_contains(ERRORS, field.name), read_as(record[field.name], field.dataType, True)
         )
         for field in fields
     }
@@ -79,48 +77,34 @@ def conform_records(
     return handle_errors(check_records(frame, record, schema), on_error)
 
 
-def catalog_schema(entries: DataFrame, types: Mapping[str, str]) -> StructType:
-    """The schema that catalog entries `(name, type)` describe, sorted by name.
-
-    `types` maps the catalog's lower-case type names to Spark types. A field is text if its type is
-    unknown or if entries disagree. Of names that differ only in case, the first in order stays.
-    """
-    pairs = entries.dropna(subset=["name"]).select("name", "type").distinct()
-    found = pairs.limit(MAX_CATALOG_FIELDS + 1).collect()
-    if len(found) > MAX_CATALOG_FIELDS:
-        raise ValueError(f"The catalog declares more than {MAX_CATALOG_FIELDS} fields")
-    fields: dict[str, tuple[str, str]] = {}
-    for name, declared in sorted(found, key=lambda entry: entry["name"]):
-        kind = types.get((declared or "").lower(), "string")
-        first_name, first_kind = fields.get(name.lower(), (name, kind))
-        fields[name.lower()] = first_name, kind if kind == first_kind else "string"
-    return StructType([StructField(name, data_type(kind)) for name, kind in fields.values()])
-
-
 def conform_properties(
-    records: DataFrame, bag: Column, catalog: DataFrame, scope: str, record_keys: Sequence[str]
+    records: DataFrame,
+    bag: Column,
+    catalog: DataFrame,
+    scope: str,
+    record_keys: Sequence[str],
+    types: Mapping[str, str],
 ) -> DataFrame:
     """One typed row per record and entry `(scope, name, type)` of its scope's catalog.
 
     `bag` is the record's map of text properties. The catalog stays a table, so it may be of any
-    size. Types other than `number` and `bool` are text.
+    size. `types` maps lower-case type names to Spark types, and any other name is `text`. That
+    `value_kind` picks the one column `KIND_value` to fill. Empty text is null, and text that does not
+    convert is kept in `bad_text`.
     """
-    kind = F.coalesce(
-        *(F.when(scalars.matches("type", f"(?i){name}"), name) for name in ("number", "bool")),
-        F.lit("text"),
-    )
+    declared = F.lower("type")
+    kind = F.when(declared.isin(list(types)), declared).otherwise("text")
     entries = catalog.select(scope, F.col("name").alias("property"), kind.alias("value_kind"))
     bags = spread(records).select(scope, *record_keys, evaluate_once(bag).alias("_bag"))
     text = F.col("_text")
     values = {
-        "text_value": F.when(F.col("value_kind") == "text", text),
-        "number_value": F.when(F.col("value_kind") == "number", scalars.to_decimal(text, 18, 3)),
-        "bool_value": F.when(F.col("value_kind") == "bool", scalars.to_boolean(text)),
+        f"{name}_value": F.when(F.col("value_kind") == name, from_text(text, target))
+        for name, target in {"text": "string", **types}.items()
     }
     return (
         join_small(bags, entries, [scope], record_keys)
         .withColumn("_text", non_empty(F.try_element_at("_bag", "property")))
         .withColumns(values)
-        .withColumn("is_bad", text.isNotNull() & all_of(F.isnull(column(name)) for name in values))
+        .withColumn(BAD_TEXT, F.when(all_of(F.isnull(column(name)) for name in values), text))
         .drop("_bag", "_text")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.basics import or_default
+from landfall.operators.joins import join_parents
 from landfall.session import materialize_measured
 
 
@@ -16,14 +17,14 @@ def lineages(nodes: DataFrame, node_id: str, parent: Column, label: Column) -> D
 
     In every pass a node takes over the lineage of its highest known ancestor, which doubles the
     known length: 12 levels take 4 passes and 1,000 take 10. Each pass is written to shared storage,
-    so both sides of its join are plain scans and adaptive execution can split a popular ancestor.
+    and the nodes below a popular ancestor are dealt out over many tasks.
     """
     own = F.array(F.struct(F.col(node_id).alias("id"), label.alias("label")))
     known = nodes.select(node_id, parent.alias("above"), own.alias("lineage"))
     rooted = None
     while True:
         ancestors = known.toDF("above", "higher", "upper_lineage")
-        climbed = known.join(ancestors, "above").select(
+        climbed = join_parents(known, ancestors, ["above"], [node_id]).select(
             node_id, F.col("higher").alias("above"), F.concat("upper_lineage", "lineage")
         )
         known, counts = materialize_measured(

@@ -4,31 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from landfall.functions.basics import is_true
 from landfall.operators.changes import DELETED, ChangeOrder, live, state_of
+from landfall.operators.incremental import as_position
 from landfall.operators.partitions import block_bounds, with_block
-from landfall.operators.ranking import first_per_group
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
 
 
-def _as_position(sequence: Column, kind: T.DataType) -> Column:
-    """A number or text that never decreases as the sequence grows."""
-    match kind:
-        case T.TimestampType():
-            return F.unix_micros(sequence)
-        case T.NumericType():
-            return sequence
-        case T.StringType() | T.DateType() | T.TimestampNTZType():
-            return sequence.cast("string")
-        case T.StructType():
-            return _as_position(sequence[kind[0].name], kind[0].dataType)
-    raise TypeError(f"Changes cannot be sequenced by {kind.simpleString()}")
-
-
 def version_history(
     changes: DataFrame,
     order: ChangeOrder,
@@ -41,26 +26,30 @@ def version_history(
     has the same `tracked` values; by default these are all columns that `order` does not name. The
     next version or a delete closes it, and `valid_to` is null while it is open.
 
-    No task sees all changes of a key. They are compared within blocks of the sequence first, and
-    only the first and last change of each block are then compared across blocks. The `bounds`
-    of the blocks are sampled unless given; for timestamps they are in microseconds.
+    No task sees all changes of a key. They are shuffled once, into blocks of the sequence, where
+    ties are settled and neighbours compared. Only the first and last change of each block move
+    again. The `bounds` of the blocks are sampled unless given, in the terms of `as_position`.
     """
     state = state_of(changes, order.payload(changes) if tracked is None else tracked)
     if DELETED in changes.columns:
         state = F.when(~is_true(DELETED), state)
 
     placed = changes.dropna(subset=order.required)
-    sequence = F.col(order.sequence)
-    position = _as_position(sequence, placed.select(sequence).schema[0].dataType)
+    position = as_position(placed, order.sequence)
     if bounds is None:
         bounds = block_bounds(placed, position)
-    winners = first_per_group(placed, order.required, order.tie_breaks(changes)).withColumns(
-        {VALID_FROM: sequence, "_state": state}
+    blocked = with_block(placed, "_block", position, bounds).withColumn(VALID_FROM, F.col(order.sequence))
+    winner_first = Window.partitionBy(*order.keys, "_block").orderBy(VALID_FROM, *order.tie_breaks(changes))
+    winners = (
+        blocked.withColumn("_tied", F.equal_null(F.lag(VALID_FROM).over(winner_first), VALID_FROM))
+        .where("NOT _tied")
+        .withColumn("_state", state)
     )
-    versions = _changes_within_blocks(with_block(winners, "_block", position, bounds), order.keys)
+    versions = _changes_within_blocks(winners, order.keys)
     if bounds:
-        versions = _link_blocks(versions, order.keys)
-    return live(versions).drop("_state", "_block", "_first", "_repeats")
+        is_edge = F.col("_first") | F.isnull(VALID_TO)
+        versions = versions.where(~is_edge).unionByName(_link_blocks(versions.where(is_edge), order.keys))
+    return live(versions).drop("_state", "_block", "_tied", "_first", "_repeats")
 
 
 def _changes_within_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,10 +67,8 @@ def _changes_within_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _link_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop first rows that continue the block before, and close each block's last version."""
-    # Rows inside a block are settled and stay apart; the edges of all blocks meet under null.
-    rows = rows.withColumn("_block", F.expr(f"IF(_first OR {VALID_TO} IS NULL, NULL, _block)"))
-    across = Window.partitionBy(*keys, "_block").orderBy(VALID_FROM)
+    """Of the edges of blocks, drop first rows that continue the block before, and close last ones."""
+    across = Window.partitionBy(*keys).orderBy(VALID_FROM)
     repeats = F.col("_first") & F.equal_null(F.lag("_state").over(across), "_state")
     changes_at = F.expr(f"IF(_repeats, {VALID_TO}, {VALID_FROM})")
     return (

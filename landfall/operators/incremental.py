@@ -1,20 +1,50 @@
 """Cursors: which rows a run extracts, and where the next run starts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from landfall.functions.basics import ceil_div, floor_div, integers, is_true, or_default
 from landfall.functions.times import bucket_start, micros, utc
 from landfall.operators.joins import join_lookup, join_small, stack
+from landfall.operators.partitions import block_bounds, with_block
 from landfall.operators.ranking import top_per_group
 
 CURSOR = "cursor"
 
 
+def as_position(rows: DataFrame, sequence: str) -> Column:
+    """A number or text that never decreases as a column grows. Instants become microseconds."""
+    value = F.col(sequence)
+    match kind := rows.select(value).schema[0].dataType:
+        case T.TimestampType():
+            return F.unix_micros(value)
+        case T.DecimalType():
+            return value.cast("double")
+        case T.NumericType():
+            return value
+        case T.StringType() | T.DateType() | T.TimestampNTZType():
+            return value.cast("string")
+        case T.StructType():
+            return as_position(rows, f"{sequence}.`{kind[0].name}`")
+    raise TypeError(f"Changes cannot be sequenced by {kind.simpleString()}")
+
+
+def as_spans(spans: Iterable[Sequence[int]]) -> list[list[int]]:
+    """Stretches of integers, each its first and last, with those that touch or overlap joined."""
+    joined: list[list[int]] = []
+    for first, last in sorted(map(tuple, spans)):
+        if joined and first <= joined[-1][1] + 1:
+            joined[-1][1] = max(joined[-1][1], last)
+        else:
+            joined.append([first, last])
+    return joined
+
+
 def since(
     position: str,
     cursor: object | None,
@@ -77,6 +107,30 @@ def next_cursors(
     return both.select(*per, "old_cursor", "rows_seen", "max_seen", new_cursor)
 
 
+def run_outcomes(
+    increment: DataFrame, gaps: DataFrame, position: Column | str, per: Sequence[str], cap: object | None
+) -> DataFrame:
+    """Per group: the greatest position `reached`, but not past `cap`, and whether it `has_gap`."""
+    seen = increment.select(*per, position).toDF(*per, "reached")
+    reached = F.when(F.count("reached") > 0, F.least(F.max("reached"), F.lit(cap)))
+    return (
+        stack([seen, gaps.select(*per, F.lit(True).alias("has_gap"))])
+        .groupBy(*per)
+        .agg(reached.alias("reached"), is_true(F.max("has_gap")).alias("has_gap"))
+    )
+
+
+def cursors_before_gaps(outcomes: DataFrame, per: Sequence[str], run: str) -> DataFrame:
+    """Each scope's `cursor` from its runs before the first with a gap, and that `held_by_run`."""
+    first_gap = F.min(F.when(F.col("has_gap"), F.col(run))).over(Window.partitionBy(*per))
+    counts = ~is_true(F.col(run) >= F.col("held_by_run"))
+    return (
+        outcomes.withColumn("held_by_run", first_gap)
+        .groupBy(*per)
+        .agg(F.max(F.when(counts, F.col("reached"))).alias(CURSOR), F.max("held_by_run").alias("held_by_run"))
+    )
+
+
 def next_cursors_per_parent(
     cursors: DataFrame, fetched: DataFrame, parent: Sequence[str], position: str, failed: Column
 ) -> DataFrame:
@@ -145,6 +199,26 @@ def limit_batch(candidates: DataFrame, position: str, cap: int, per: Sequence[st
     return limited.where(F.col(position) <= F.col("next_cursor"))
 
 
+def batch_end(rows: DataFrame, cursor: str, cap: int) -> object | None:
+    """`as_position` of the row that fills a batch of the `cap` oldest; None if no row comes later.
+
+    Rows are counted per block of positions, and only the block in which the batch ends is sorted, so
+    the cap may be of any size.
+    """
+    at = F.col("at")
+    positions = rows.select(as_position(rows, cursor).alias("at")).dropna()
+    blocked = with_block(positions, "block", at, block_bounds(positions, at))
+    blocks = sorted(blocked.groupBy("block").agg(F.count("*"), F.max(at)).collect())
+    for block, size, _ in blocks:
+        if cap <= size:
+            counted = blocked.where(F.col("block") == block).groupBy("block", at).count()
+            so_far = F.sum("count").over(Window.partitionBy("block").orderBy(at))
+            (end,) = counted.withColumn("so_far", so_far).where(F.col("so_far") >= cap).agg(F.min(at)).first()
+            return None if end == blocks[-1][2] else end
+        cap -= size
+    return None
+
+
 class CursorRule(NamedTuple):
     """How far before its cursor a source is read again, and the longest window it serves."""
 

@@ -41,6 +41,21 @@ def join_lookup(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_parents(
+    rows: DataFrame, parents: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str]
+) -> DataFrame:
+    """An inner join like `join_lookup`, for a lookup that is too large to repeat.
+
+    The rows of a key are dealt out over as many shares as there are shuffle partitions. A parent is
+    copied only to the shares that its rows are in, so most are not copied at all. The keys of `rows`
+    are read twice.
+    """
+    shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(shares)))
+    copies = parents.join(dealt.select(*keys, "_salt").distinct(), list(keys))
+    return dealt.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
 def join_small(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str]
 ) -> DataFrame:
@@ -87,7 +102,7 @@ def join_inherit(
         column(parent_id).alias(pointer), F.struct(*map(column, inherited)).alias("_parent")
     )
     filled = {name: F.coalesce(column(name), F.col("_parent")[name]) for name in inherited}
-    joined = join_lookup(children, offered, [pointer], spread_by, "inner", salts=4)
+    joined = join_parents(children, offered, [pointer], spread_by)
     return joined.withColumns(filled).drop("_parent")
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.basics import any_of, bind, evaluate_once
+from landfall.functions.basics import any_of, evaluate_once
 from landfall.functions.convert import data_type
+from landfall.functions.json import STRING_CONTENT
 from landfall.functions.json_paths import key_paths
 from landfall.operators.conform import json_objects
 from landfall.operators.joins import union_sources, without_keys_in
-from landfall.operators.rejects import RAW
 
 
 def _declared_paths(kind: T.DataType, prefix: str = "") -> Iterator[tuple[str, T.DataType]]:
@@ -24,12 +24,9 @@ def _declared_paths(kind: T.DataType, prefix: str = "") -> Iterator[tuple[str, T
 
 
 def _by_shape(records: DataFrame, text: str) -> DataFrame:
-    """One `text` for all JSON objects that have the same keys, with their number of `records`."""
-    # The schema of a list of mixed values is just VARIANT and hides its keys.
-    shape = bind(
-        F.schema_of_variant(RAW),
-        lambda schema: F.when(schema.contains("VARIANT"), F.col(text)).otherwise(schema),
-    )
+    """One `text` for all JSON objects that differ only in scalars, with their number of `records`."""
+    string = f'"{STRING_CONTENT}"'
+    shape = F.regexp_replace(text, rf"({string}\s*+:)|{string}|[\w.+-]++", "$1")
     shaped = json_objects(records.select(text), text).withColumn("_shape", evaluate_once(shape))
     return shaped.groupBy(F.xxhash64("_shape"), "_shape").agg(
         F.first(text).alias(text), F.count("*").alias("records")

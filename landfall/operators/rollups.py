@@ -85,14 +85,18 @@ def peaks_and_valleys(
     )
 
 
-def period_totals(rows: DataFrame, keys: Sequence[str], day: str, amount: str) -> DataFrame:
-    """Per group and `month_start`: `row_count`, `month_total`, `year_total` and `monthly_index`.
+def month_totals(rows: DataFrame, keys: Sequence[str], day: str, amount: str) -> DataFrame:
+    """Per group and `month_start`: `row_count` and `month_total`."""
+    return rows.groupBy(*keys, F.trunc(day, "month").alias("month_start")).agg(
+        F.count("*").alias("row_count"), F.sum(amount).alias("month_total")
+    )
+
+
+def with_year_totals(months: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `year_total` and `monthly_index` to `month_totals`.
 
     The index is 100 at the mean month of the group's earliest year, and null if that mean is zero.
     """
-    months = rows.groupBy(*keys, F.trunc(day, "month").alias("month_start")).agg(
-        F.count("*").alias("row_count"), F.sum(amount).alias("month_total")
-    )
     by_year = Window.partitionBy(*keys).orderBy(F.year("month_start"))
     same_year = by_year.rangeBetween(Window.currentRow, Window.currentRow)
     mean_month = F.col("year_total").cast("double") / F.col("_months")

@@ -1,9 +1,10 @@
 """Time series in long format: `tag_webid`, `reading_time` and `value`.
 
-Every function expects at most one reading per tag and time, with neither time nor value null. None
-of them sorts a whole tag in one task. Readings are handled in blocks of time, and only the first
-and last reading of each block are compared across the tag. The `bounds` of the blocks are sampled
-from the input unless given; `time_bounds` of a raw table is cheaper than that of a derived one.
+Every function expects at most one reading per tag and time, unless it is told their `revision`, and
+neither time nor value may be null. None of them sorts a whole tag in one task. Readings are handled
+in blocks of time, and only the first and last reading of each block are compared across the tag. The
+`bounds` of the blocks are sampled from the input unless given; `time_bounds` of a raw table is cheaper
+than that of a derived one.
 """
 
 from collections.abc import Sequence
@@ -56,62 +57,65 @@ def _on_line(before: Column, after: Column, at: Column) -> Column:
     return F.when(share > 0, moved).otherwise(before[VALUE])
 
 
-def _with_neighbours(probes: DataFrame, readings: DataFrame, time: str, bounds: Bounds) -> DataFrame:
-    """Add to each probe the points `_before` (at or before its time) and `_after` (later).
+def _with_neighbours(
+    probes: DataFrame,
+    readings: DataFrame,
+    time: str,
+    bounds: Bounds,
+    revision: str | None,
+    sides: Sequence[str],
+) -> DataFrame:
+    """Add to each probe its nearest points on the `sides` `_before` (up to its time) or `_after`.
 
-    Probes and readings are sorted together within each tag and block. A block with probes is first
-    given copies of the nearest readings outside it, however far away they are.
+    Probes and readings are shuffled once, and sorted together within each tag and block. A block
+    with probes is first given copies of the nearest readings outside it, however far away they are.
+    Of the readings for one instant, the greatest `revision` and then the greatest value counts.
     """
     asked = probes.select(TAG, F.unix_micros(time).alias("at"), F.struct("*").alias("probe"))
     if bounds is None:
         bounds = time_bounds(probes.select(time), readings.select(TIME))
-    asked = with_block(asked, "block", F.col("at"), bounds)
-    points = with_block(_points(readings), "block", F.col("at"), bounds)
-
-    blocks = (
-        stack([points, asked.select(TAG, "block")])
-        .groupBy(TAG, "block")
-        .agg(*_edges(), F.bool_or(F.isnull("at")).alias("has_probes"))
+    revised = F.col(revision) if revision else F.lit(0)
+    points = readings.select(TAG, F.unix_micros(TIME).alias("at"), revised.alias("revision"), VALUE)
+    timeline = with_block(stack([points, asked]), "block", F.col("at"), bounds)
+
+    # In each direction, the nearest reading and its last correction is the greatest such struct.
+    nearness = {"_before": F.col("at"), "_after": F.negative("at")}
+    directions = {side: F.asc if side == "_before" else F.desc for side in sides}
+    ranked = {
+        side: F.when(F.isnotnull(VALUE), F.struct(nearness[side].alias("nearness"), "revision", VALUE, "at"))
+        for side in sides
+    }
+    blocks = timeline.groupBy(TAG, "block").agg(
+        *(F.max(rank).alias(name) for name, rank in ranked.items()), F.bool_or(F.isnull(VALUE)).alias("has_probes")
     )
 
-    def nearest_outside(edge: str, direction: Column) -> Column:
-        others = Window.partitionBy(TAG).orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(F.when(F.isnotnull(f"{edge}.at"), F.col(edge)), True).over(others)
+    def nearest(point: Column | str, group: Sequence[str], *order: Column) -> Column:
+        passed = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max(point).over(passed)
 
-    outside = F.array(nearest_outside("last", F.asc("block")), nearest_outside("first", F.desc("block")))
+    outside = F.array(*(nearest(name, [TAG], by("block")) for name, by in directions.items()))
     copies = (
         blocks.withColumn("outside", outside)
         .where("has_probes")
         .select(TAG, "block", F.inline(F.array_compact("outside")))
     )
-
-    def nearest(*direction: Column) -> Column:
-        so_far = Window.partitionBy(TAG, "block").orderBy(*direction)
-        return F.last("point", True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-
-    known = stack([points, copies]).select(
-        TAG, "block", "at", _point(F.col("at"), F.col(VALUE)).alias("point")
-    )
-    return (
-        stack([known, asked])
-        .withColumn("is_probe", F.isnotnull("probe"))
-        .withColumn("_before", nearest(F.asc("at"), F.asc("is_probe")))
-        .withColumn("_after", nearest(F.desc("at"), F.desc("is_probe")))
-        .where("is_probe")
-        .select("probe.*", "_before", "_after")
-    )
+    found = {
+        name: nearest(ranked[name], [TAG, "block"], by("at"), by(F.isnull(VALUE)))
+        for name, by in directions.items()
+    }
+    return stack([timeline, copies]).withColumns(found).where(F.isnull(VALUE)).select("probe.*", *found)
 
 
 def join_asof(
-    probes: DataFrame, readings: DataFrame, time: str, bounds: Bounds = None
+    probes: DataFrame, readings: DataFrame, time: str, bounds: Bounds = None, revision: str | None = None
 ) -> DataFrame:
     """Add to each probe its tag's latest reading at or before `time`; null if there is none."""
     found = {TIME: F.timestamp_micros("_before.at"), VALUE: F.col(f"_before.{VALUE}")}
-    return _with_neighbours(probes, readings, time, bounds).withColumns(found).drop("_before", "_after")
+    return _with_neighbours(probes, readings, time, bounds, revision, ["_before"]).withColumns(found).drop("_before")
 
 
 def values_at(
-    probes: DataFrame, readings: DataFrame, time: str, bounds: Bounds = None
+    probes: DataFrame, readings: DataFrame, time: str, bounds: Bounds = None, revision: str | None = None
 ) -> DataFrame:
     """Add to each probe its tag's `linear_value` and `step_value` at `time`.
 
@@ -121,7 +125,8 @@ def values_at(
         "linear_value": _on_line(F.col("_before"), F.col("_after"), F.unix_micros(time)),
         "step_value": F.col(f"_before.{VALUE}"),
     }
-    return _with_neighbours(probes, readings, time, bounds).withColumns(values).drop("_before", "_after")
+    sides = ["_before", "_after"]
+    return _with_neighbours(probes, readings, time, bounds, revision, sides).withColumns(values).drop(*sides)
 
 
 def interpolate(
@@ -239,16 +244,40 @@ def thin_for_plot(readings: DataFrame, span: TimeRange, intervals: int = 300) ->
     )
 
 
+def digest() -> list[Column]:
+    """The aggregates from which groups of readings can be joined up and summarised later."""
+    lowest, highest = _extremes()
+    return [
+        F.count("*").alias("reading_count"),
+        F.sum(VALUE).alias("total"),
+        lowest.alias("lowest"),
+        highest.alias("highest"),
+        F.min(F.struct(TIME, VALUE)).alias("first"),
+        F.max(F.struct(TIME, VALUE)).alias("last"),
+    ]
+
+
 def summarize(readings: DataFrame) -> DataFrame:
     """One row per tag and `summary_type`, with a `value_time` for the minimum and the maximum."""
+    return _summary_rows(readings, F.sum(VALUE), F.count("*"))
+
+
+def summarize_digests(digests: DataFrame) -> DataFrame:
+    """`summarize`, from rows of `digest`."""
+    extremes = digests.select("*", F.posexplode(F.array("lowest", "highest")).alias("which", "reading"))
+    once = (F.sum(F.when(F.col("which") == 0, F.col(name))) for name in ("total", "reading_count"))
+    return _summary_rows(extremes.select("*", "reading.*"), *once)
+
+
+def _summary_rows(readings: DataFrame, total: Column, count: Column) -> DataFrame:
     lowest, highest = _extremes()
     never = F.lit(None).cast("timestamp")
     statistics = {
-        "Total": (F.sum(VALUE), never),
-        "Average": (F.avg(VALUE), never),
+        "Total": (total, never),
+        "Average": (total / count, never),
         "Minimum": (lowest[VALUE], lowest[TIME]),
         "Maximum": (highest[VALUE], highest[TIME]),
-        "Count": (F.count("*").cast("double"), never),
+        "Count": (count.cast("double"), never),
     }
     rows = [
         F.struct(F.lit(name).alias("summary_type"), value.alias(VALUE), time.alias("value_time"))

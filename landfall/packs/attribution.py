@@ -7,10 +7,11 @@ from landfall.functions.json import Json
 from landfall.functions.scalars import if_matches, to_boolean, to_double
 from landfall.functions.times import utc_date, wall_clock
 from landfall.operators.changes import ChangeOrder
-from landfall.operators.rejects import flag
+from landfall.operators.rejects import accepted
 from landfall.plans.loads import Load, SyncJob
 from landfall.plans.packs import Pack
 from landfall.plans.resources import Resource
+from landfall.sinks.layouts import Layout
 from landfall.sources.files import csv_records
 from landfall.sources.pages import RECORD
 
@@ -22,6 +23,9 @@ REPORT_KINDS = tuple(
 # A device can have several in-app events in one second, so their name is part of the key.
 EVENT_REPORTS = tuple(kind for kind in REPORT_KINDS if "in_app_events" in kind)
 REPORT_FILES = "endswith(file_kind, '_report')"
+# The last record of the last file stands for its key. Each report can be read as a table by itself.
+ORDER = ChangeOrder(("report", "app_id", "device_id", "event_time", "event_key"), "file_id", ("position",))
+BY_REPORT = Layout(ORDER.keys, kind="report")
 
 TEXT_COLUMNS = ("device_id", "event_name", "media_source", "campaign", "event_value", "store_front")
 TYPED_COLUMNS = {
@@ -50,18 +54,18 @@ def report_rows(files: DataFrame, kind: str | None = None) -> DataFrame:
     return records.withColumns(typed).withColumnsRenamed({"file_kind": "report", "owner_key": "app_id"})
 
 
-def report_order(report: str) -> ChangeOrder:
-    """The key of a report's rows; the last record of the last file stands for it."""
-    named = ("event_name",) if report in EVENT_REPORTS else ()
-    return ChangeOrder(("app_id", "device_id", "event_time", *named), "file_id", ("position",))
+def keyed_rows(files: DataFrame, kind: str | None = None) -> DataFrame:
+    """`report_rows` with the `event_key` that tells events apart: their name, where that matters."""
+    named = F.when(F.col("report").isin(*EVENT_REPORTS), F.col("event_name")).otherwise("")
+    return report_rows(files, kind).withColumn("event_key", named)
 
 
 def _load_reports(load: Load) -> None:
-    is_nameless = F.col("report").isin(*EVENT_REPORTS) & F.isnull("event_name")
-    flagged = flag(report_rows(load.rows), F.when(is_nameless, "missing event_name"))
-    rows = load.accept(flagged, "device_id", "event_time")
-    load.upsert_each(load.job, rows, "report", report_order, REPORT_KINDS)
-    load.advance_cursors(rows, utc_date("event_time"), ["report", "app_id"], load.started_at.date())
+    screened = load.screen(keyed_rows(load.rows), *ORDER.keys)
+    load.upsert(load.job, accepted(screened), ORDER, BY_REPORT)
+    day, today = utc_date("event_time"), load.started_at.date()
+    unreadable = screened.where(F.isnull("position"))
+    load.advance_cursors(accepted(screened), day, ["report", "app_id"], today, unreadable)
 
 
 def _listed_apps(body: Json) -> Column:

@@ -9,15 +9,23 @@ from landfall.functions.convert import read_fields
 from landfall.functions.scalars import to_whole_number
 from landfall.operators.joins import stack
 from landfall.operators.ranking import first_per_group
-from landfall.operators.rejects import RAW, flag
-from landfall.operators.reshape import flatten_fields, stamp_lineage
+from landfall.operators.rejects import RAW
+from landfall.operators.reshape import flatten_fields, nullify_empty, stamp_lineage
 from landfall.plans.loads import Load, SyncJob
 from landfall.plans.packs import Pack
 from landfall.plans.resources import Resource
 from landfall.sinks.tables import Warehouse
 from landfall.sources.landing import RUN
 from landfall.sources.paged import PagedService, scan_children
-from landfall.sources.pages import RECORD, at_endpoint, page_bodies, page_records, unwrap
+from landfall.sources.pages import (
+    RECORD,
+    at_endpoint,
+    only_lists,
+    page_bodies,
+    page_records,
+    unwrap,
+    with_records_before,
+)
 
 _USER = "struct<login string, id bigint>"
 _TIMES = "created_at timestamp, updated_at timestamp"
@@ -33,10 +41,16 @@ COMMIT_FIELDS = {
         for role in ("author", "committer")
         for name, kind in (("name", "string"), ("email", "string"), ("date", "timestamp"))
     },
-    "author_login": ("string", "author.login"),
+    **{
+        f"{role}_{name}": (kind, f"{role}.{name}")
+        for role in ("author", "committer")
+        for name, kind in (("login", "string"), ("id", "bigint"))
+    },
+    **{name: ("string", name) for name in ("node_id", "url", "html_url")},
+    "parents": ("array<struct<sha string>>", "parents"),
 }
 
-_PULL = ["account", "parent_key"]
+_PARENT = ["account", "parent_key"]
 
 
 def with_repository(records: DataFrame) -> DataFrame:
@@ -61,37 +75,49 @@ def pull_numbers(pages: DataFrame) -> DataFrame:
 
 def fetch_reviews(pages: DataFrame, service: PagedService, tasks: int | None = None) -> DataFrame:
     """Ask a live service for the review pages of every pull request that `pages` mention."""
-    pulls = pull_numbers(pages).groupBy(*_PULL).agg(F.max(RUN).alias(RUN))
+    pulls = pull_numbers(pages).groupBy(*_PARENT).agg(F.max(RUN).alias(RUN))
     return scan_children(pulls, service, tasks)
 
 
 def _load_reviews(load: Load) -> None:
-    """Append the reviews of each newest answer, and note per pull request which page that is."""
-    bodies = page_bodies(at_endpoint(load.rows, "code/reviews"))
-    lists = flag(bodies, F.when(F.isnull(RECORD.items), "body is not a list"))
+    """Append the reviews of each newest answer, and note per pull request which page that is.
+
+    This is for services that answer in one page; `REVIEW_LISTS` is for those that take several.
+    """
+    lists = only_lists(page_bodies(at_endpoint(load.rows, "code/reviews")))
     usable = load.accept(lists.withColumn("answer", F.col(RAW)), "parent_key")
-    answers = first_per_group(usable, _PULL, [F.desc("page_id")]).withColumnRenamed("answer", RAW)
+    answers = first_per_group(usable, _PARENT, [F.desc("page_id")]).withColumnRenamed("answer", RAW)
     reviews = unwrap(answers).select("*", *read_fields(RECORD, REVIEW)).drop(RAW)
     number = to_whole_number(F.col("parent_key"))
     load.append(load.job, stamp_lineage(with_repository(reviews), pull_number=number))
 
     def newest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_PULL).agg(*(F.max(n).alias(n) for n in ("pull_number", "page_id")))
+        return rows.groupBy(*_PARENT).agg(*(F.max(n).alias(n) for n in ("pull_number", "page_id")))
 
-    known = stack([pull_numbers(load.rows).drop(RUN), usable.select(*_PULL, "page_id")])
-    load.merge(f"{load.job}_answers", known, _PULL, newest)
+    known = stack([pull_numbers(load.rows).drop(RUN), usable.select(*_PARENT, "page_id")])
+    load.merge(f"{load.job}_answers", known, _PARENT, newest)
 
 
 def current_reviews(warehouse: Warehouse) -> DataFrame:
     """The reviews in each pull request's newest answer, or one `failed` row if it has no answer."""
     pulls = warehouse.read(f"{REVIEWS.name}_answers").dropna(subset=["pull_number"])
-    answered = warehouse.read(REVIEWS.name).join(pulls, "page_id", "left_semi")
+    answered = warehouse.read(REVIEWS.name).join(pulls, [*_PARENT, "page_id"], "left_semi")
     unanswered = pulls.where(F.isnull("page_id")).withColumn("position", F.lit(-1))
     return stack([answered, unanswered]).withColumn("failed", F.isnull("page_id"))
 
 
-_listing = partial(Resource, reshape=with_repository, keep_record=True)
-_changing = partial(_listing, mode="cdc", keys=("id",), cursor="updated_at")
+def _numbered_reviews(reviews: DataFrame) -> DataFrame:
+    placed = {"position": F.expr("int(records_before + position)"), "pull_number": to_whole_number(F.col("parent_key"))}
+    return with_repository(reviews).withColumns(placed).drop("records_before")
+
+
+def _owner_pages(bodies: DataFrame) -> DataFrame:
+    return only_lists(bodies).fillna("", ["parent_key"])
+
+
+_listing = partial(Resource, reshape=with_repository, keep_record=True, landing="listing_pages")
+_changing = partial(_listing, mode="cdc", keys=("id",), cursor="updated_at", landing="api_pages")
+_per_parent = partial(Resource, scope=_PARENT, review=only_lists, complete_only=True)
 _PERSON = "id bigint, login string, type string, site_admin boolean"
 
 ISSUES = _changing("code.issues", "code/issues", ISSUE)
@@ -108,6 +134,37 @@ COMMITS = Resource(
 REVIEWS = SyncJob(
     "code.reviews", _load_reviews, "api_pages", "endpoint IN ('code/pulls', 'code/reviews')"
 )
+# All pages of each pull request's newest complete fetch.
+REVIEW_LISTS = _per_parent(
+    "code.review_lists",
+    "code/reviews",
+    REVIEW,
+    keys=(*_PARENT, "position"),
+    review=lambda bodies: with_records_before(only_lists(bodies)),
+    reshape=_numbered_reviews,
+)
+# For these two, the account is the owner alone.
+REPOSITORIES = _per_parent(
+    "code.repositories",
+    "code/repositories",
+    f"""
+    id bigint, name string, full_name string, owner {_USER}, description string, language string,
+    private boolean, fork boolean, archived boolean, default_branch string, topics array<string>,
+    stargazers_count bigint, forks_count bigint, open_issues_count bigint,
+    permissions struct<admin boolean, push boolean, pull boolean>, {_TIMES}, pushed_at timestamp""",
+    keys=(*_PARENT, "id"),
+    review=_owner_pages,
+    keep_record=True,
+    landing="listing_pages",
+)
+BRANCHES = _per_parent(
+    "code.branches",
+    "code/branches",
+    "name string, commit struct<sha string, url string>, protected boolean",
+    keys=(*_PARENT, "name"),
+    reshape=partial(nullify_empty, names=["name"]),
+    landing="listing_pages",
+)
 RESOURCES = (
     ISSUES,
     PULL_REQUESTS,
@@ -117,18 +174,13 @@ RESOURCES = (
         "code/comments",
         f"id bigint, issue_url string, body string, user {_USER}, {_TIMES}",
     ),
-    _listing("code.repositories", "code/repositories", f"id bigint, full_name string, {_TIMES}"),
+    REPOSITORIES,
+    BRANCHES,
     _listing("code.users", "code/users", f"{_PERSON}, name string, email string", listed=None),
     _listing("code.organizations", "code/organizations", "id bigint, login string"),
     _listing("code.teams", "code/teams", "id bigint, name string, slug string, privacy string"),
     _listing("code.assignees", "code/assignees", _PERSON),
     _listing("code.collaborators", "code/collaborators", f"{_PERSON}, permissions map<string, boolean>"),
-    _listing(
-        "code.branches",
-        "code/branches",
-        "name string, commit struct<sha string>, protected boolean",
-        keys=("account", "name"),
-    ),
 )
 
 PACK = Pack("code", [REVIEWS], RESOURCES)

@@ -6,20 +6,24 @@ from pyspark.sql import functions as F
 from landfall.functions.convert import from_text
 from landfall.functions.json import Json, parse_json
 from landfall.functions.text import non_empty
-from landfall.operators.changes import DELETED, ChangeOrder, change_feed
-from landfall.operators.conform import catalog_schema
+from landfall.operators.changes import DELETED, ChangeOrder, change_feed, last_changes
+from landfall.operators.conform import conform_properties
 from landfall.operators.deletes import deletes_from_archive, deletes_from_markers
 from landfall.operators.partitions import spread
 from landfall.operators.ranking import first_per_group
-from landfall.operators.rejects import accepted
+from landfall.operators.rejects import RAW, REASON, accepted
 from landfall.operators.reshape import association_ids, nullify_empty
+from landfall.plans.catalogs import TypedValues
 from landfall.plans.loads import Load, SyncJob
-from landfall.plans.packs import Pack
-from landfall.sources.pages import RECORD, at_endpoint, page_bodies, unwrap
+from landfall.plans.packs import Landing, Pack
+from landfall.sinks.layouts import Layout
+from landfall.sinks.tables import Warehouse
+from landfall.sources.pages import RECORD, at_endpoint, only_lists, page_bodies, unwrap
 
 ORDER = ChangeOrder(("object_type", "record_id"), "updated_at", ("delivery_id",))
 DELETED_AT = "coalesce(archived_at, updated_at)"
-OBJECT_TYPES = ("contacts", "companies", "deals", "tickets")
+# Each object type has partitions of its own, and so can be read as a table by itself.
+BY_TYPE = Layout(ORDER.keys, kind="object_type")
 
 # Properties that get a typed column in every object's table.
 COMMON_PROPERTIES = {
@@ -32,6 +36,8 @@ COMMON_PROPERTIES = {
 # The catalog's property types that are not text.
 PROPERTY_TYPES = {"number": "decimal(18,3)", "bool": "boolean"}
 
+_NEWEST_CATALOG = ChangeOrder(("parent_key",), "sync_run", ("page_id",))
+
 
 def upserts(records: DataFrame) -> DataFrame:
     """The rows of `crm_records` that create or change an object."""
@@ -75,12 +81,11 @@ def associations() -> Column:
 
 def property_catalog(pages: DataFrame) -> DataFrame:
     """The `name` and `type` of each `object_type`'s properties, from its newest usable catalog."""
-    catalogs = page_bodies(at_endpoint(pages, "crm/properties").where("http_status = 200"))
-    newest = first_per_group(
-        catalogs.where(F.isnotnull(RECORD.items)),
-        ["parent_key"],
-        [F.desc("sync_run"), F.desc("page_id")],
-    )
+    catalogs = only_lists(page_bodies(at_endpoint(pages, "crm/properties"))).where(F.isnull(REASON))
+    return _entries(last_changes(catalogs, _NEWEST_CATALOG))
+
+
+def _entries(newest: DataFrame) -> DataFrame:
     entries = unwrap(newest).withColumns(
         {"name": non_empty(RECORD["name"].text), "type": RECORD["type"].text}
     )
@@ -90,25 +95,44 @@ def property_catalog(pages: DataFrame) -> DataFrame:
     )
 
 
-def typed_by_catalog(objects: DataFrame, catalog: DataFrame, object_type: str) -> DataFrame:
-    """The objects of one type, with `properties` as the struct that its catalog declares."""
-    is_wanted = F.col("object_type") == object_type
-    fields = [
-        from_text(F.col("properties")[field.name], field.dataType).alias(field.name)
-        for field in catalog_schema(catalog.where(is_wanted), PROPERTY_TYPES)
-    ]
-    return objects.where(is_wanted).withColumn("properties", F.struct(*fields))
+def typed_changes(records: DataFrame) -> DataFrame:
+    """Upserts with their properties and associations as maps, and deletes, as one feed."""
+    typed = with_properties(upserts(records)).withColumn("associations", associations())
+    tombstones = changes(records.where("archived")).select(*ORDER.required, *ORDER.ties, "sync_run")
+    return change_feed(typed.drop("props_json", "associations_json"), tombstones)
 
 
 def _load_objects(load: Load) -> None:
-    typed = with_properties(upserts(load.rows)).withColumn("associations", associations())
-    feed = change_feed(typed.drop("props_json", "associations_json"), deletes(load.rows))
-    placed = load.accept(load.keep(feed), *ORDER.required)
-    load.upsert_each(load.job, placed, "object_type", lambda _: ORDER, OBJECT_TYPES)
+    placed = load.accept(load.keep(typed_changes(load.rows)), *ORDER.required)
+    load.upsert(load.job, placed, ORDER, BY_TYPE)
     by_feed = placed.withColumn("feed", F.expr(f"IF({DELETED}, 'deletes', 'upserts')"))
     load.advance_cursors(by_feed, ORDER.sequence, ["object_type", "feed"], load.started_at)
 
 
+def _load_catalogs(load: Load) -> None:
+    """Keep each object type's newest usable catalog page."""
+    pages = load.accept(only_lists(page_bodies(load.rows)).withColumn("entries", F.col(RAW)))
+    load.upsert(load.job, pages, _NEWEST_CATALOG)
+
+
+def _stored_entries(catalogs: DataFrame) -> DataFrame:
+    return _entries(catalogs.withColumnRenamed("entries", RAW))
+
+
+def _typed_properties(objects: DataFrame, entries: DataFrame) -> DataFrame:
+    own = ["record_id", "updated_at"]
+    return conform_properties(objects, F.col("properties"), entries, "object_type", own, PROPERTY_TYPES)
+
+
+def refresh_properties(_: Landing, warehouse: Warehouse) -> None:
+    """Type every catalog property of the objects that were loaded, or whose catalog has changed."""
+    PROPERTIES.refresh(warehouse)
+
+
 OBJECTS = SyncJob("crm.objects", _load_objects, "crm_records")
+CATALOGS = SyncJob("crm.catalogs", _load_catalogs, "api_pages", "endpoint = 'crm/properties'")
+PROPERTIES = TypedValues(
+    "crm.properties", OBJECTS.name, BY_TYPE, CATALOGS.name, _stored_entries, _typed_properties
+)
 
-PACK = Pack("crm", [OBJECTS])
+PACK = Pack("crm", [OBJECTS, CATALOGS], refreshes=[refresh_properties])

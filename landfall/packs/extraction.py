@@ -5,6 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from landfall.operators.incremental import CursorRule, pending_windows
+from landfall.packs import PACKS
+from landfall.sinks.destinations import request_from_cursors
 from landfall.sinks.tables import Warehouse
 
 _OVERLAP = CursorRule(lookback=timedelta(minutes=5))
@@ -12,6 +14,7 @@ _WEEK = timedelta(days=7)
 
 # How late each source's changes may show up, and how long a range it serves in one request.
 CURSOR_RULES = {
+    **{own.table: CursorRule() for pack in PACKS.values() for own in pack.resources if own.cursor},
     "attribution.reports": CursorRule(timedelta(hours=6), _WEEK),
     "chat.messages": _OVERLAP,
     "code.comments": _OVERLAP,
@@ -20,8 +23,6 @@ CURSOR_RULES = {
     "code.pull_requests": _OVERLAP,
     "crm.objects": CursorRule(),
     "grid.load": CursorRule(window=timedelta(days=60)),
-    "helpdesk.comments": CursorRule(),
-    "helpdesk.tickets": CursorRule(),
     "imaging.studies": CursorRule(timedelta(days=1)),
     "leads.leads": _OVERLAP,
     "polls.responses": CursorRule(),
@@ -32,6 +33,10 @@ CURSOR_RULES = {
 
 
 def next_requests(warehouse: Warehouse, job: str, now: datetime) -> DataFrame:
-    """The time windows to extract next, for each account or other scope of a job."""
-    cursors = warehouse.read(f"{job}_cursors")
-    return pending_windows(cursors, CURSOR_RULES[job], now)
+    """The time windows to extract next, for each account or other scope of a job.
+
+    A cursor that is held at a gap gives windows that cover the gap. The runs loaded after this call
+    are taken to answer these windows, so the first complete one lets that cursor move again.
+    """
+    tables = (warehouse.table(f"{job}_{part}") for part in ("cursors", "runs", "requested"))
+    return pending_windows(request_from_cursors(*tables), CURSOR_RULES[job], now)

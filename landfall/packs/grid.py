@@ -1,23 +1,31 @@
 """An electric grid operator: hourly load in local time, prices and yearly statistics, all as text."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.basics import evaluate_once, or_default
-from landfall.functions.scalars import to_decimal, to_double
+from landfall.functions.json import keep_number_text
+from landfall.functions.scalars import if_matches, to_decimal, to_double
 from landfall.functions.times import wall_clock
 from landfall.operators import rollups
+from landfall.operators.changes import ChangeOrder, last_changes
 from landfall.operators.partitions import spread
-from landfall.operators.ranking import first_per_group
 from landfall.operators.rejects import flag_missing
 from landfall.plans.loads import Load, SyncJob
-from landfall.plans.packs import Landing, Pack
+from landfall.plans.packs import Pack
 from landfall.plans.resources import Resource
-from landfall.sinks.tables import Warehouse
+from landfall.sinks.layouts import Layout
+from landfall.sources.pages import WRITTEN_RECORD
 
 MEGAWATTS = "decimal(18,3)"
+# Of several rows for one zone, supply type and hour, the last revision and then the largest counts.
+REVISIONS = ChangeOrder(("bidding_zone", "supply_type", "local_time", "date_offset"), "sync_run", ("load",))
+
+_SERIES = ["bidding_zone", "supply_type"]
+_BY_MONTH = Layout(time="local_date", unit="month")
 
 
 def localized(rows: DataFrame, local_time: str = "local_time") -> DataFrame:
@@ -30,21 +38,23 @@ def localized(rows: DataFrame, local_time: str = "local_time") -> DataFrame:
     return spread(rows).withColumn("load_time", evaluate_once(instant)).withColumn("local_date", day)
 
 
-def settled_loads(rows: DataFrame) -> DataFrame:
-    """One usable row per zone, supply type and hour: the last revision, then the largest load."""
-    hour = ["bidding_zone", "supply_type", "local_time", "date_offset"]
-    usable = (
+def _usable_loads(rows: DataFrame) -> DataFrame:
+    return (
         localized(rows)
         .withColumn("supply_type", or_default("supply_type", "Unknown"))
         .withColumn("load", to_double(F.col("load_mw")))
         .dropna(subset=["bidding_zone", "load_time", "load"])
     )
-    return first_per_group(usable, hour, [F.desc("sync_run"), F.desc("load")])
 
 
-def daily_extremes(rows: DataFrame) -> DataFrame:
+def settled_loads(rows: DataFrame) -> DataFrame:
+    """One usable row of `grid_load` per zone, supply type and hour."""
+    return last_changes(_usable_loads(rows), REVISIONS)
+
+
+def daily_extremes(settled: DataFrame) -> DataFrame:
     """Each zone's highest and lowest load of a local day, and each supply type's part in them."""
-    loads = settled_loads(rows).withColumn("load", to_decimal(F.col("load_mw"), 18, 3))
+    loads = settled.withColumn("load", to_decimal(F.col("load_mw"), 18, 3))
     day = ["bidding_zone", "local_date"]
     return rollups.peaks_and_valleys(loads, day, "supply_type", "load_time", "load").selectExpr(
         *day,
@@ -58,12 +68,16 @@ def daily_extremes(rows: DataFrame) -> DataFrame:
     )
 
 
-def monthly_energy(rows: DataFrame) -> DataFrame:
-    """Energy per zone, supply type and month, with the year's total and a monthly index."""
-    loads = settled_loads(rows).withColumn("load", to_decimal(F.col("load_mw"), 28, 9))
-    keys = ["bidding_zone", "supply_type"]
-    return rollups.period_totals(loads, keys, "local_date", "load").selectExpr(
-        *keys,
+def month_totals(settled: DataFrame) -> DataFrame:
+    """The hours and the summed load per zone, supply type and month."""
+    loads = settled.withColumn("load", to_decimal(F.col("load_mw"), 28, 9))
+    return rollups.month_totals(loads, _SERIES, "local_date", "load")
+
+
+def monthly_energy(months: DataFrame) -> DataFrame:
+    """`month_totals` as energy, with the year's total and a monthly index."""
+    return rollups.with_year_totals(months, _SERIES).selectExpr(
+        *_SERIES,
         "month_start",
         "row_count AS hours",
         "double(month_total) / 1000 AS energy_gwh",
@@ -72,10 +86,16 @@ def monthly_energy(rows: DataFrame) -> DataFrame:
     )
 
 
-def refresh_summaries(landing: Landing, warehouse: Warehouse) -> None:
-    """Recompute the daily extremes and the monthly energy."""
-    warehouse.publish("grid.daily_extremes", daily_extremes(landing("grid_load")))
-    warehouse.publish("grid.monthly_energy", monthly_energy(landing("grid_load")))
+def _load_summaries(load: Load) -> None:
+    """Settle the new rows, and summarise the months that they fall in again."""
+    load.upsert(load.job, _usable_loads(load.rows), REVISIONS, _BY_MONTH)
+    load.wait()
+    settled = load.warehouse.table(load.job)
+    months = settled.changed_after(load.number - 1)
+    load.replace("grid.daily_extremes", daily_extremes(settled.read(months)), _BY_MONTH, months)
+    load.replace("grid.month_totals", month_totals(settled.read(months)), Layout(time="month_start"), months)
+    load.wait()
+    load.replace("grid.monthly_energy", monthly_energy(load.warehouse.read("grid.month_totals")))
 
 
 def hours(rows: DataFrame) -> DataFrame:
@@ -90,12 +110,11 @@ def _load_hours(load: Load) -> None:
     load.advance_cursors(rows, "local_date")
 
 
-def _published(
-    name: str, labels: str, amounts: str, listed: str | None = None, **settings: object
-) -> Resource:
-    """A table that the operator publishes, with the given label and amount fields."""
+def _published(name: str, labels: str, amounts: str, keys: Sequence[str], **settings: object) -> Resource:
+    """An append-only table that the operator publishes, with the given label and amount fields."""
     schema = ", ".join([labels, *(f"{amount} {MEGAWATTS}" for amount in amounts.split())])
-    return Resource(f"grid.{name}", f"grid/{name}", schema, listed or name, "append", **settings)
+    own = {"keys": ("account", *keys), "landing": "listing_pages"}
+    return Resource(f"grid.{name}", f"grid/{name}", schema, name, "append", **own, **settings)
 
 
 def _with_instant(records: DataFrame) -> DataFrame:
@@ -104,40 +123,72 @@ def _with_instant(records: DataFrame) -> DataFrame:
 
 def _timed(name: str, label: str, amounts: str) -> Resource:
     labels = f"date string, date_offset string, {label} string"
-    return _published(name, labels, amounts, cursor="load_time", reshape=_with_instant)
+    return _published(name, labels, amounts, ["load_time", label], cursor="load_time", reshape=_with_instant)
 
 
-def _yearly(name: str, labels: str, amount: str, listed: str | None = None) -> Resource:
-    fields = ", ".join(["year int", *(f"{label} string" for label in labels.split())])
-    return _published(name, fields, amount, listed)
+def _with_period(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the checked `period` and its start, the key as one text, and a map of all `figures`.
 
+    The map also keeps the figures that the table does not declare.
+    """
+    texts = [WRITTEN_RECORD[key].text for key in keys]
+    if keys[0] == "year":
+        period = if_matches(texts[0], "[0-9]{4}")
+        start = wall_clock(F.concat(period, F.lit("-01-01 00:00:00")))
+    else:
+        start = wall_clock(texts[0])
+        period = F.when(start.isNotNull(), texts[0])
+    figures = F.map_filter(WRITTEN_RECORD.text_entries, lambda name, _: name.rlike(r"_(GWh|EURxMWh)\z"))
+    added = {
+        "period": period,
+        "period_start": start,
+        "record_key": F.array_join(F.array(*texts), "|", ""),
+        "figures": F.transform_values(figures, lambda _, text: to_decimal(text, 18, 3)),
+    }
+    return flag_missing(records.withColumns(added), "period")
+
+
+def _periodic(name: str, labels: str, amounts: str, keys: Sequence[str]) -> Resource:
+    reshape = partial(_with_period, keys=keys)
+    return _published(name, labels, amounts, keys, cursor="period_start", reshape=reshape, rewrite=keep_number_text)
+
+
+def _yearly(name: str, labels: str, amount: str = "consumption_GWh") -> Resource:
+    fields = ", ".join(["year int", *(f"{label} string" for label in labels.split())])
+    return _periodic(name, fields, amount, ["year", *labels.split()])
 
-_consumption = partial(_yearly, amount="consumption_GWh")
 
 LOAD = SyncJob("grid.load", _load_hours, "grid_load")
+SUMMARIES = SyncJob("grid.settled_load", _load_summaries, "grid_load")
+STATISTICS = (
+    _periodic(
+        "daily_prices",
+        "reference_date timestamp, macrozone string, publication_date timestamp, data_type string, date_tz string",
+        "base_price_EURxMWh incentive_component_EURxMWh unbalance_price_EURxMWh",
+        ["reference_date", "macrozone"],
+    ),
+    _yearly("national_demand", "month", "demand_GWh"),
+    _yearly("coverage_by_source", "region source", "coverage_GWh"),
+    _yearly("demand_by_type", "region type", "demand_GWh"),
+    _yearly("consumption_by_sector", "region province sector"),
+    _yearly("market_stat", "region province market"),
+    _yearly("industry_sector", "region province activity class"),
+    _yearly("services_sector", "region province activity class"),
+    _yearly("total_stat", "region province sector activity class"),
+)
 RESOURCES = (
+    *STATISTICS,
     _timed("total_load", "bidding_zone", "total_load_MW forecast_total_load_MW"),
     _timed("market_load", "bidding_zone", "market_load_MW forecast_market_load_MW"),
     _timed("peak_valley_load", "date_tz", "peak_load_GW valley_load_GW"),
     _timed("peak_valley_load_details", "type", "peak_load_GW valley_load_GW primary_source_GW"),
-    _published(
-        "daily_prices",
-        "reference_date date, publication_date date, macrozone string, data_type string",
-        "base_price_EURxMWh incentive_component_EURxMWh unbalance_price_EURxMWh",
-    ),
     _published(
         "monthly_index_industrial_electrical_consumption",
-        "date date, region string, sector string, tension_type string",
+        "date timestamp, region string, sector string, tension_type string",
         "monthly_imcei consumption_Gwh",
+        ["date", "region", "sector", "tension_type"],
+        cursor="date",
     ),
-    _yearly("demand_coverage_by_source", "region source", "coverage_GWh"),
-    _yearly("electrical_energy_in_italy", "month", "demand_GWh"),
-    _yearly("electrical_energy_by_type", "region type", "demand_GWh"),
-    _consumption("electrical_energy_by_sector", "region province sector"),
-    _consumption("industry_sector", "region province activity class"),
-    _consumption("services_sector", "region province activity class"),
-    _consumption("market_stat", "region province market", listed="market"),
-    _consumption("total_stat", "region province sector activity class", listed="total"),
 )
 
-PACK = Pack("grid", [LOAD], RESOURCES, [refresh_summaries])
+PACK = Pack("grid", [LOAD, SUMMARIES], RESOURCES)

@@ -1,8 +1,11 @@
 """A helpdesk: tickets, their comments, and the people and articles around them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.json import keep_number_text
 from landfall.operators.reshape import explode_typed_children
 from landfall.plans.packs import Pack
 from landfall.plans.resources import Resource
@@ -25,6 +28,12 @@ def _export(name: str, fields: str) -> Resource:
     )
 
 
+def _directory(name: str, fields: str) -> Resource:
+    """An export whose cursor is the exact time of its last change, and whose custom fields stay as written."""
+    own = {"landing": "listing_pages", "rewrite": keep_number_text}
+    return replace(_export(name, fields), cursor_unit=F.lit, caps_cursor=False, **own)
+
+
 def comments_of(events: DataFrame) -> DataFrame:
     """The comments among the children of ticket audit events."""
     return explode_typed_children(
@@ -55,15 +64,34 @@ COMMENTS = Resource(
     cursor_unit=F.unix_seconds,
     reshape=comments_of,
 )
+USERS = _directory(
+    "users",
+    """
+    name string, email string, phone string, locale string, time_zone string, external_id string,
+    role string, active boolean, suspended boolean, verified boolean, organization_id bigint,
+    last_login_at timestamp, user_fields map<string, string>, tags array<string>""",
+)
+ORGANIZATIONS = _directory(
+    "organizations",
+    """
+    name string, domain_names array<string>, external_id string, details string, notes string,
+    group_id bigint, shared_tickets boolean, shared_comments boolean,
+    organization_fields map<string, string>, tags array<string>""",
+)
 RESOURCES = (
     TICKETS,
     COMMENTS,
-    _export("organizations", "name string, domain_names array<string>, tags array<string>"),
-    _export("users", "name string, email string, role string, organization_id bigint"),
-    _export("articles", "title string, body string, author_id bigint, draft boolean"),
-    _export("brands", "name string, subdomain string, active boolean"),
-    _export("groups", "name string, description string, deleted boolean"),
-    _export("topics", "name string, description string, follower_count bigint"),
+    USERS,
+    ORGANIZATIONS,
+    _directory(
+        "articles",
+        """
+        title string, body string, locale string, author_id bigint, section_id bigint, html_url string,
+        draft boolean, promoted boolean, vote_sum bigint, vote_count bigint, label_names array<string>""",
+    ),
+    _directory("brands", "name string, subdomain string, brand_url string, active boolean"),
+    _directory("groups", "name string, description string, is_public boolean, deleted boolean"),
+    _directory("topics", "name string, description string, html_url string, follower_count bigint"),
 )
 
 PACK = Pack("helpdesk", resources=RESOURCES)

@@ -8,21 +8,19 @@ from pyspark.sql import functions as F
 from landfall.functions.basics import or_default
 from landfall.functions.json import text_map
 from landfall.functions.scalars import to_double
-from landfall.functions.times import EPOCH, micros
+from landfall.functions.times import micros
 from landfall.operators import series
 from landfall.operators.changes import ChangeOrder, last_changes
-from landfall.operators.filters import TimeRange, time_range
+from landfall.operators.filters import TimeRange
 from landfall.operators.joins import join_lookup
 from landfall.operators.partitions import spread
 from landfall.operators.ranking import first_per_group
-from landfall.operators.rejects import flag
+from landfall.operators.rejects import flag, flag_missing
 from landfall.operators.reshape import stamp_lineage
 from landfall.operators.series import TAG, TIME, VALUE
-from landfall.packs import plant
-from landfall.plans.concurrency import Concurrently
+from landfall.packs import plant, plant_catalogs, resampled
 from landfall.plans.loads import Load, SyncJob
 from landfall.plans.packs import Landing, Pack
-from landfall.plans.resources import Resource
 from landfall.sinks.tables import Warehouse
 
 # Of several rows for one tag and time, the later run corrects the earlier.
@@ -41,6 +39,11 @@ def normalized(readings: DataFrame) -> DataFrame:
     return readings.withColumns(filled | {VALUE: to_double(F.col("raw_value"))}).drop("raw_value")
 
 
+def checked(readings: DataFrame) -> DataFrame:
+    """The normalized readings, with those that have no time rejected."""
+    return flag_missing(normalized(readings), TIME)
+
+
 def timed(readings: DataFrame) -> DataFrame:
     """The normalized readings that have a time, whatever their quality."""
     return normalized(readings.where(F.isnotnull(TIME)))
@@ -81,7 +84,7 @@ def _attributes() -> Column:
 
 
 def _load_readings(load: Load) -> None:
-    rows = load.accept(normalized(load.rows), TIME)
+    rows = load.accept(checked(load.rows))
     load.append(load.job, stamp_lineage(rows, loaded_at=load.started_at))
 
 
@@ -107,72 +110,24 @@ def hourly_summary(readings: DataFrame, span: TimeRange) -> DataFrame:
     return series.time_weighted(signal_around(readings, span), span, _HOUR, bounds)
 
 
-def append_resampled(readings: DataFrame, warehouse: Warehouse, wanted: TimeRange) -> None:
-    """Append the whole hours of a range to the interpolated, plot, calculated and summary tables.
+def _load_signal(load: Load) -> None:
+    resampled.store_signal(load, usable(load.rows))
 
-    Each table goes on from the last hour it has, so the start of the range only matters the first
-    time. An hour is written once; choose an end before which all readings have arrived.
-    """
-    views = {
-        "interpolated": lambda span: interpolated(readings, span._replace(end=span.end - _MINUTE)),
-        "plot": lambda span: series.thin_for_plot(signal(readings), span),
-        "calculated": lambda span: series.per_period(signal(readings).where(span.holds(TIME)), _MINUTE),
-        "hourly_summary": lambda span: hourly_summary(readings, span),
-    }
-    first, last = ((bound - EPOCH) // _HOUR for bound in wanted)
-    with Concurrently(warehouse.spark) as writes:
-        for name, view in views.items():
-            table = warehouse.table(f"historian.{name}")
-            if (start := table.last_load() or first) < last:
-                span = TimeRange(EPOCH + start * _HOUR, EPOCH + last * _HOUR)
-                writes.start(table.append, view(span), last)
-
-
-def refresh_series(landing: Landing, warehouse: Warehouse) -> None:
-    """Resample up to the newest reading, from an hour before it at first, and summarise each tag."""
-    readings = landing("sensor_readings")
-    newest = readings.agg(F.max(F.unix_seconds(TIME))).first()[0]
-    if newest is not None:
-        now = min(EPOCH + timedelta(seconds=newest), datetime.now(UTC))
-        append_resampled(readings, warehouse, time_range(now))
-    warehouse.publish("historian.summary", series.summarize(signal(readings)))
+
+def refresh_series(_: Landing, warehouse: Warehouse) -> None:
+    """Resample all stored readings, computing only the days that are new or have changed."""
+    if warehouse.table(resampled.DIGESTS).parts():
+        resampled.extend(warehouse, resampled.covered_range(warehouse, datetime.now(UTC)))
 
 
 READINGS = SyncJob("historian.readings", _load_readings, "sensor_readings")
+SIGNAL = SyncJob(resampled.SIGNAL, _load_signal, "sensor_readings")
 CURRENT_VALUES = SyncJob("historian.current_values", _load_current_values, "sensor_readings")
 FRAMES = SyncJob("historian.frames", _load_frames, "event_frames")
 
-# The catalogs that the historian lists under a server, database, template or other parent. Their
-# entries all have a `WebId`, except those that only have a name or id within their parent.
-_IDENTIFIED = """
-    data_servers asset_servers asset_databases points element_attributes element_templates
-    attribute_templates categories analyses analysis_templates lookup_tables units
-    frame_attributes frame_templates frame_template_attributes""".split()
-_KEYS = dict.fromkeys(_IDENTIFIED, "WebId") | {
-    "point_attributes": "Name",
-    "frame_acknowledgements": "Id",
-    "frame_annotations": "Id",
-}
-
-
-def _catalog(name: str, key: str) -> Resource:
-    scope = ("account",) if name.endswith("_servers") else ("account", "parent_key")
-    return Resource(
-        f"historian.listed.{name}",
-        f"historian/{name}",
-        ", ".join(f"{field} string" for field in dict.fromkeys([key, "Name", "Description", "Path"])),
-        listed="Items",
-        keys=(*scope, key),
-        scope=scope,
-        keep_record=True,
-    )
-
-
-RESOURCES = tuple(_catalog(name, key) for name, key in _KEYS.items())
-
 PACK = Pack(
     "historian",
-    [READINGS, CURRENT_VALUES, FRAMES],
-    RESOURCES,
-    [refresh_series, plant.refresh_catalogs, plant.refresh_structure],
+    [SIGNAL, READINGS, CURRENT_VALUES, FRAMES],
+    plant_catalogs.RESOURCES,
+    [refresh_series, plant.refresh_annotations, plant.refresh_structure],
 )

@@ -17,8 +17,9 @@ from landfall.operators.reshape import stamp_lineage
 from landfall.plans.loads import Load, SyncJob
 from landfall.plans.packs import Landing, Pack
 from landfall.sinks.blobs import write_blobs
-from landfall.sinks.tables import Transform, Warehouse
-from landfall.sources.pages import PAGE_ORDER, RECORD, at_endpoint, page_records
+from landfall.sinks.layouts import Layout
+from landfall.sinks.tables import Table, Touched, Warehouse
+from landfall.sources.pages import PAGE_ORDER, RECORD, at_endpoint, gaps, page_records
 
 STUDY, SERIES, INSTANCE = "study_instance_uid", "series_instance_uid", "sop_instance_uid"
 STUDY_ORDER = ChangeOrder((STUDY,), "study_date", PAGE_ORDER)
@@ -118,13 +119,18 @@ def under_study(series: DataFrame, studies: DataFrame) -> DataFrame:
     return join_inherit(series, studies, ("parent_key", STUDY), [STUDY, "study_date"], [SERIES])
 
 
-def with_ancestors(instances: DataFrame, series: DataFrame, studies: DataFrame) -> DataFrame:
-    """Instances with missing UIDs and dates filled in from the series and study they are under.
+def ancestry(series: DataFrame, studies: DataFrame) -> DataFrame:
+    """Each series of a known study, with that study's UID and date."""
+    nothing = F.lit(None).cast("string")
+    bare = series.select(SERIES, "parent_key", nothing.alias(STUDY), nothing.alias("study_date"))
+    return under_study(bare, studies)
+
+
+def with_ancestors(instances: DataFrame, lineage: DataFrame) -> DataFrame:
+    """Instances with missing UIDs and dates filled in from the `ancestry` of their series.
 
     Those under an unknown series or study are left out.
     """
-    nothing = F.lit(None).cast("string")
-    lineage = under_study(series.withColumns({STUDY: nothing, "study_date": nothing}), studies)
     inherited = [SERIES, STUDY, "study_date"]
     return _dated(join_inherit(instances, lineage, ("parent_key", SERIES), inherited, PAGE_ORDER))
 
@@ -137,13 +143,14 @@ def study_records(pages: DataFrame) -> DataFrame:
 def _load_studies(load: Load) -> None:
     studies = load.accept(study_records(load.rows), *STUDY_ORDER.required)
     load.upsert(load.job, studies, STUDY_ORDER)
-    load.advance_cursors(studies, "study_date", ["account"], load.started_at.date())
+    load.advance_cursors(studies, "study_date", ["account"], load.started_at.date(), gaps(load.rows))
 
 
 def _load_instances(load: Load) -> None:
     """Store what was listed at each level, then derive the series and the instances from that.
 
     An instance may arrive before its series or its metadata, so the listings are kept as they came.
+    Only what the load touches is derived again; of the other instances, just the two ids are read.
     """
     new_studies = load.accept(tagged_records(load.rows, "studies", [STUDY, "study_date"]), STUDY)
     new_series = load.accept(tagged_records(load.rows, "series"), SERIES)
@@ -153,34 +160,33 @@ def _load_instances(load: Load) -> None:
     load.upsert("imaging.listed.studies", new_studies, last_listed(STUDY))
     load.upsert("imaging.listed.series", new_series, last_listed(SERIES))
     load.upsert("imaging.listed.metadata", new_metadata, last_listed(INSTANCE))
-    load.append("imaging.listed.instances", new_instances)
+    load.append("imaging.listed.instances", new_instances, Layout([INSTANCE]))
     load.wait()
 
     studies, series, instances, metadata = (
-        load.warehouse.read(f"imaging.listed.{level}")
+        load.warehouse.table(f"imaging.listed.{level}")
         for level in ("studies", "series", "instances", "metadata")
     )
+    lineage = load.keep(ancestry(series.read(), studies.read()))
+
+    def below(children: Table, parents: DataFrame, uid: str) -> DataFrame:
+        return with_keys_in(children.read(), parents.selectExpr(f"{uid} AS parent_key"), ["parent_key"])
 
-    def below(children: DataFrame, parents: DataFrame, uid: str) -> DataFrame:
-        return with_keys_in(children, parents.selectExpr(f"{uid} AS parent_key"), ["parent_key"])
+    def current_series(only: Touched) -> DataFrame:
+        return _dated(under_study(only.of(series), studies.read()))
 
-    def current_instances(only: Transform) -> DataFrame:
-        dated = with_ancestors(only(instances), series, studies).dropna(subset=["study_date"])
+    def current_instances(only: Touched) -> DataFrame:
+        dated = with_ancestors(only.of(instances), lineage).dropna(subset=["study_date"])
         latest = last_changes(dated, ChangeOrder((INSTANCE,), "study_date", PAGE_ORDER))
-        return latest.join(only(metadata).select(INSTANCE, "metadata"), INSTANCE, "left")
+        return latest.join(only.of(metadata).select(INSTANCE, "metadata"), INSTANCE, "left")
 
     touched_series = stack([new_series, below(series, new_studies, STUDY)])
     touched = stack([new_instances, new_metadata, below(instances, touched_series, SERIES)])
     load.update(load.job, touched, [INSTANCE], current_instances)
-    load.update(
-        "imaging.series",
-        touched_series,
-        [SERIES],
-        lambda only: _dated(under_study(only(series), studies)),
-    )
-    placed = with_ancestors(new_instances, series, studies).dropna(subset=["study_date"])
+    load.update("imaging.series", touched_series, [SERIES], current_series)
+    placed = with_ancestors(new_instances, lineage).dropna(subset=["study_date"])
     load.reject(
-        new_instances.join(placed, list(PAGE_ORDER), "left_anti"),
+        new_instances.join(placed, ["account", "parent_key", *PAGE_ORDER], "left_anti"),
         "unknown series or study, or no valid study date",
     )
 

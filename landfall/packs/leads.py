@@ -1,31 +1,32 @@
 """A sales suite: modules whose fields a catalog declares, and many-to-many lists between them."""
 
-from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from landfall.functions.convert import data_type, read_as
+from landfall.functions.basics import is_true
+from landfall.functions.convert import read_fields
 from landfall.functions.json import Json
-from landfall.operators.changes import ChangeOrder, change_feed, last_changes
-from landfall.operators.conform import catalog_schema
+from landfall.operators.changes import ChangeOrder, change_feed
+from landfall.operators.conform import conform_properties
 from landfall.operators.joins import join_junction
 from landfall.operators.rejects import RAW, REASON
 from landfall.operators.reshape import flatten_fields, stamp_lineage
-from landfall.operators.snapshots import newest_listings
+from landfall.plans.catalogs import TypedValues
 from landfall.plans.concurrency import Concurrently
 from landfall.plans.loads import Load, SyncJob
 from landfall.plans.packs import Landing, Pack
 from landfall.plans.resources import Resource
+from landfall.sinks.layouts import Layout
 from landfall.sinks.tables import Warehouse, table_name
 from landfall.sources.landing import RUN
 from landfall.sources.pages import (
     PAGE_ORDER,
     RECORD,
     at_endpoint,
+    gaps,
     page_bodies,
     page_records,
     unwrap,
@@ -34,42 +35,24 @@ from landfall.sources.pages import (
 
 ORDER = ChangeOrder(("account", "record_id"), "changed_at", PAGE_ORDER)
 
-# The catalog's field types that are not text.
-FIELD_TYPES = {
-    "bigint": "bigint",
-    "integer": "bigint",
-    "double": "double",
-    "currency": "double",
-    "percent": "double",
-    "boolean": "boolean",
+# The catalog's field types that are not text, by the kind of value that holds them.
+FIELD_KINDS = {
+    "bigint": "integer",
+    "integer": "integer",
+    "double": "number",
+    "currency": "number",
+    "percent": "number",
+    "boolean": "bool",
     "date": "date",
-    "datetime": "timestamp",
+    "datetime": "time",
 }
-# Fields that every lead has, loaded even while no catalog has been read.
+VALUE_TYPES = {"integer": "bigint", "number": "double", "bool": "boolean", "date": "date", "time": "timestamp"}
+# Fields that every lead has. These are columns; each account's own fields are typed in long form.
 STANDARD_LEAD_FIELDS = """
     Last_Name string, Email string, Lead_Status string, Annual_Revenue double,
     No_of_Employees bigint, Converted boolean, Owner string"""
 
 
-def _refresh_catalog(load: Load, module: str) -> StructType:
-    """Store the module's new field descriptions, and return the schema that all of them give."""
-    described = page_records(
-        at_endpoint(load.rows, f"{module}/fields"),
-        "fields",
-        "api_name string, data_type string, json_type string, required boolean",
-    )
-    table = f"{load.job}_fields"
-    order = ChangeOrder(("account", "api_name"), RUN, PAGE_ORDER)
-    load.upsert(table, load.accept(described, "api_name"), order)
-    load.wait()
-    # Objects and lists are stored as JSON text, whatever their data type.
-    entries = load.warehouse.read(table).selectExpr(
-        "nullif(api_name, '') AS name",
-        "IF(json_type IN ('jsonobject', 'jsonarray'), 'json', data_type) AS type",
-    )
-    return catalog_schema(entries, FIELD_TYPES)
-
-
 def _changes(pages: DataFrame, endpoint: str, time: str) -> DataFrame:
     placed = {"record_id": ("string", "id"), "changed_at": ("timestamp", time)}
     return page_records(at_endpoint(pages, endpoint), "data").select(
@@ -77,50 +60,58 @@ def _changes(pages: DataFrame, endpoint: str, time: str) -> DataFrame:
     )
 
 
-def module_changes(pages: DataFrame, module: str) -> DataFrame:
-    """A module's upserts, each with its whole `record` as a variant, and its deletes."""
+def module_changes(pages: DataFrame, module: str, standard_fields: str) -> DataFrame:
+    """A module's deletes, and its upserts with their standard fields and their whole `record`."""
+    upserts = _changes(pages, f"{module}/records", "Modified_Time")
     return change_feed(
-        _changes(pages, f"{module}/records", "Modified_Time").withColumn("record", F.col(RAW)),
+        upserts.select("*", *read_fields(RECORD, standard_fields), F.col(RAW).alias("record")),
         _changes(pages, f"{module}/deleted", "deleted_time"),
     )
 
 
-def _typed(rows: DataFrame, own: Sequence[str], fields: Iterable[StructField]) -> DataFrame:
-    """The `own` columns, and one for each field read from the whole `record`.
+def lead_changes(pages: DataFrame) -> DataFrame:
+    """The `module_changes` of the leads."""
+    return module_changes(pages, "leads", STANDARD_LEAD_FIELDS)
 
-    Only the rows that win a merge are typed, which lets a changed catalog reach older records too.
-    """
-    columns = [
-        read_as(Json("record")[field.name], field.dataType).alias(
-            f"{field.name}_field" if folded in own else field.name
-        )
-        for folded, field in {field.name.lower(): field for field in fields}.items()
-    ]
-    return rows.select(*own, *columns)
 
+def _declared(fields: DataFrame) -> DataFrame:
+    """Each account's fields. Objects and lists are stored as JSON text, whatever their data type."""
+    kind = F.create_map(*(F.lit(name) for pair in FIELD_KINDS.items() for name in pair))
+    is_nested = is_true(F.col("json_type").isin("jsonobject", "jsonarray"))
+    declared = F.when(~is_nested, F.try_element_at(kind, F.lower("data_type")))
+    return fields.where("api_name != ''").select("account", F.col("api_name").alias("name"), declared.alias("type"))
 
-def _load_changes(load: Load, module: str, standard_fields: str) -> None:
-    changes = load.accept(module_changes(load.rows, module), *ORDER.required)
-    load.advance_cursors(changes, ORDER.sequence, ["account"], load.started_at)
-    fields = [*data_type(standard_fields), *_refresh_catalog(load, module)]
 
-    def fold(rows: DataFrame) -> DataFrame:
-        return _typed(last_changes(rows, ORDER), changes.columns, fields)
+def _typed_values(records: DataFrame, fields: DataFrame) -> DataFrame:
+    return conform_properties(records, Json("record").text_entries, fields, "account", ["record_id"], VALUE_TYPES)
 
-    load.merge(load.job, changes, ORDER.keys, fold)
 
-
-def _load_listing(load: Load, module: str, standard_fields: str) -> None:
-    pages = at_endpoint(load.rows, f"{module}/records")
-    listings = load.keep(usable_bodies(pages).select("account", RUN))
-    listed = change_feed(load.accept(module_changes(pages, module), *ORDER.keys), listings)
-    fields = [*data_type(standard_fields), *_refresh_catalog(load, module)]
-
-    def fold(rows: DataFrame) -> DataFrame:
-        newest = newest_listings(rows, ["account"], replace(ORDER, sequence=RUN))
-        return _typed(newest, listed.columns, fields)
-
-    load.merge(load.job, listed, ["account"], fold)
+def _load_module(load: Load, module: str, standard_fields: str, has_changes: bool) -> None:
+    """Keep the module's records, its catalog `JOB_fields`, and `JOB_values`, which that types."""
+    described = page_records(
+        at_endpoint(load.rows, f"{module}/fields"),
+        "fields",
+        "api_name string, data_type string, json_type string, required boolean",
+    )
+    by_name = ChangeOrder(("account", "api_name"), RUN, PAGE_ORDER)
+    load.upsert(f"{load.job}_fields", load.accept(described, "api_name"), by_name)
+    if has_changes:
+        pages = at_endpoint(load.rows, f"{module}/records", f"{module}/deleted")
+        changes = load.accept(module_changes(pages, module, standard_fields), *ORDER.required)
+        load.upsert(load.job, changes, ORDER)
+        load.advance_cursors(changes, ORDER.sequence, ["account"], load.started_at, gaps(pages))
+    else:
+        pages = at_endpoint(load.rows, f"{module}/records")
+        listed = load.accept(module_changes(pages, module, standard_fields), *ORDER.keys)
+        listings = load.keep(usable_bodies(pages).select("account", RUN))
+        load.relist(load.job, listed, replace(ORDER, sequence=RUN), listings)
+    load.report_rejects()
+    load.wait()
+    values = TypedValues(
+        f"{load.job}_values", load.job, Layout(ORDER.keys if has_changes else ["account"]),
+        f"{load.job}_fields", _declared, _typed_values,
+    )
+    values.refresh(load.warehouse)
 
 
 def module_job(module: str, standard_fields: str = "id string", has_changes: bool = True) -> SyncJob:
@@ -128,8 +119,7 @@ def module_job(module: str, standard_fields: str = "id string", has_changes: boo
 
     A module that has no times of change is listed whole in every run.
     """
-    load = _load_changes if has_changes else _load_listing
-    step = partial(load, module=module, standard_fields=standard_fields)
+    step = partial(_load_module, module=module, standard_fields=standard_fields, has_changes=has_changes)
     endpoints = ", ".join(f"'{module}/{part}'" for part in ("fields", "records", "deleted"))
     return SyncJob(f"leads.{table_name(module)}", step, "api_pages", f"endpoint IN ({endpoints})")
 

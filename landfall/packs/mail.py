@@ -1,37 +1,51 @@
 """Mailboxes: messages, the history log that announces their deletion, threads and settings."""
 
 from collections.abc import Mapping
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.basics import ceil_div
-from landfall.functions.convert import read_as
+from landfall.functions.basics import ceil_div, or_default
+from landfall.functions.convert import read_as, read_fields
+from landfall.functions.json import Json
 from landfall.functions.scalars import to_long, to_whole_number
+from landfall.functions.text import non_empty
 from landfall.functions.times import from_epoch
 from landfall.operators.changes import DELETED, ChangeOrder, change_feed
 from landfall.operators.deletes import deletes_from_log
 from landfall.operators.joins import join_lookup, stack, with_keys_in
-from landfall.operators.rejects import RAW, REASON, is_rejected
-from landfall.operators.reshape import flatten_fields
+from landfall.operators.ranking import first_per_group
+from landfall.operators.rejects import RAW, REASON, flag_missing, is_rejected
+from landfall.operators.reshape import flatten_fields, snake_case_columns
 from landfall.plans.loads import Load, SyncJob
 from landfall.plans.packs import Pack
 from landfall.plans.resources import Resource
-from landfall.sources.pages import RECORD, at_endpoint, page_bodies, unwrap
+from landfall.sinks.tables import Transform
+from landfall.sources.landing import RUN
+from landfall.sources.pages import (
+    PAGE_ORDER,
+    RECORD,
+    at_endpoint,
+    complete_listings,
+    gaps,
+    page_bodies,
+    unwrap,
+)
 
 ORDER = ChangeOrder(("account", "message_id"), "history_id", ("page_id",))
 THREAD = ["account", "thread_id"]
-# A thread with more messages than this is stored in several rows.
-MESSAGES_PER_ROW = 1000
+MESSAGES_PER_CHUNK = 1000
 
+_MILLISECOND = timedelta(milliseconds=1)
 _PART = """
     partId string, mimeType string, filename string,
     headers array<struct<name string, value string>>, body struct<attachmentId string, data string>"""
+_PAYLOAD = f"struct<{_PART}, parts array<struct<{_PART}, parts string>>>"
 CONTENT_FIELDS = {
     "size_estimate": ("bigint", "sizeEstimate"),
-    "payload": (f"struct<{_PART}, parts array<struct<{_PART}, parts string>>>", "payload"),
+    "payload": (_PAYLOAD, "payload"),
 }
 # The separately fetched settings objects of a mailbox.
 SETTINGS_SECTIONS = {
@@ -45,7 +59,7 @@ SETTINGS_SECTIONS = {
 
 def message_versions(pages: DataFrame, extra_fields: Mapping | None = None) -> DataFrame:
     """One row per fetched message, with a rejected row per skipped page."""
-    sent_at = from_epoch(to_long(RECORD["internalDate"].text), timedelta(milliseconds=1))
+    sent_at = from_epoch(to_long(RECORD["internalDate"].text), _MILLISECOND)
     fields = {
         "message_id": ("string", "id"),
         "thread_id": ("string", "threadId"),
@@ -80,9 +94,10 @@ def history_mentions(pages: DataFrame, change: str) -> DataFrame:
 
 def message_changes(pages: DataFrame) -> DataFrame:
     """The fetched messages and the deletes in the history log, as one feed."""
-    mentions = history_mentions(pages, "messagesDeleted")
+    mentions = flag_missing(history_mentions(pages, "messagesDeleted"), *ORDER.required)
     per_run = replace(ORDER, keys=(*ORDER.keys, "sync_run"))
-    return change_feed(message_versions(pages, CONTENT_FIELDS), deletes_from_log(mentions, per_run))
+    deletes = stack([deletes_from_log(mentions, per_run), mentions.where(is_rejected(mentions))])
+    return change_feed(message_versions(pages, CONTENT_FIELDS), deletes)
 
 
 def _settle(rows: DataFrame) -> DataFrame:
@@ -106,7 +121,7 @@ def _merge_messages(load: Load, table: str, extra_fields: Mapping | None = None)
     deletes = deletes_from_log(mentions, ORDER).withColumnRenamed(ORDER.sequence, "deleted_in")
     changes = stack([versions, deletes])
     load.merge(table, changes, ORDER.keys, _settle)
-    load.advance_cursors(stack([versions, mentions]), ORDER.sequence, ["account"])
+    load.advance_cursors(stack([versions, mentions]), ORDER.sequence, ["account"], gaps=gaps(load.rows))
     return changes
 
 
@@ -114,40 +129,38 @@ def _load_messages(load: Load) -> None:
     _merge_messages(load, load.job, CONTENT_FIELDS)
 
 
-def threads_of(messages: DataFrame, messages_per_row: int = MESSAGES_PER_ROW) -> DataFrame:
-    """Threads with their size, their newest message's `history_id` and `snippet`, and `messages`.
+def threads_of(messages: DataFrame) -> DataFrame:
+    """One row per thread: its `message_count`, and its newest message's `history_id` and `snippet`."""
+    newest = F.max(F.struct("history_id", "message_id", "snippet"))
+    return (
+        messages.dropna(subset=["thread_id"])
+        .groupBy(*THREAD)
+        .agg(F.count("*").alias("message_count"), *(newest[name].alias(name) for name in ("history_id", "snippet")))
+    )
 
-    A long thread is dealt out over rows of about `messages_per_row`, numbered in `part`. The newest
-    message is always in part 0, so filtering on that gives one row per thread.
-    """
+
+def message_chunks(messages: DataFrame, chunk_size: int = MESSAGES_PER_CHUNK) -> DataFrame:
+    """The nested `messages` of every thread, dealt out to chunks of about `chunk_size`, numbered from 0."""
     messages = messages.dropna(subset=["thread_id"])
-    latest = F.max(F.struct("history_id", "message_id", "snippet"))
-    summaries = messages.groupBy(*THREAD).agg(F.count("*").alias("size"), latest.alias("newest"))
-    long_threads = summaries.where(F.col("size") > messages_per_row)
-    dealt = F.pmod(F.xxhash64("message_id"), ceil_div(F.col("size"), messages_per_row))
-    part = F.when(F.expr("message_id != newest.message_id"), dealt).otherwise(0)
+    counts = messages.groupBy(*THREAD).agg(ceil_div(F.count("*"), chunk_size).alias("chunks"))
+    chunk = F.pmod(F.xxhash64("message_id"), or_default("chunks", 1))
     member = F.struct("history_id", "message_id", "internal_date", "label_ids", "snippet")
-    # Only long threads are looked up. Any other is whole in its one row and is summarised there.
-    newest = F.coalesce(F.max("newest"), latest)
     return (
-        join_lookup(messages, long_threads, THREAD, ["message_id"])
-        .groupBy(*THREAD, part.alias("part"))
-        .agg(
-            F.coalesce(F.max("size"), F.count("*")).alias("message_count"),
-            newest["history_id"].alias("history_id"),
-            newest["snippet"].alias("snippet"),
-            F.sort_array(F.collect_list(member)).alias("messages"),
-        )
+        join_lookup(messages, counts.where("chunks > 1"), THREAD, ["message_id"])
+        .groupBy(*THREAD, chunk.alias("chunk"))
+        .agg(F.sort_array(F.collect_list(member)).alias("messages"))
     )
 
 
 def _load_threads(load: Load) -> None:
+    """Keep a summary of each thread in the job's table, and its messages nested in `JOB_messages`."""
     members = load.warehouse.table(f"{load.job}_members")
     touched = _merge_messages(load, f"{load.job}_members")
-    if (earlier := members.stored(before=load.number)) is not None:
-        touched = stack([touched, with_keys_in(earlier, touched, ORDER.keys)])
     load.wait()
-    load.update(load.job, touched, THREAD, lambda only: threads_of(members.read(only)))
+    if (earlier := members.stored(load.number, members.changed_after(load.number - 1))) is not None:
+        touched = stack([touched, with_keys_in(earlier, touched, ORDER.keys)])
+    load.update(load.job, touched, THREAD, lambda only: threads_of(only.among(members.read())))
+    load.update(f"{load.job}_messages", touched, THREAD, lambda only: message_chunks(only.among(members.read())))
 
 
 def _load_settings(load: Load) -> None:
@@ -174,23 +187,93 @@ THREADS = SyncJob("mail.threads", _load_threads, "api_pages", _MESSAGE_PAGES)
 SETTINGS = SyncJob("mail.settings", _load_settings, "api_pages", "endpoint = 'mail/settings'")
 
 
+@dataclass(frozen=True)
+class DetailedListing:
+    """A listing whose entries are each completed by a request of their own in the same run.
+
+    If that request failed, the entry stands as it was listed, unless it `needs_detail`. A listing with
+    an unanswered page leaves the mailbox's earlier one in force.
+    """
+
+    name: str
+    detail_endpoint: str
+    schema: str
+    needs_detail: bool = False
+    reshape: Transform = lambda entries: entries
+
+    @property
+    def table(self) -> str:
+        """The name of the table."""
+        return f"mail.{self.name}"
+
+    @property
+    def job(self) -> SyncJob:
+        """The job that keeps the table current."""
+        where = f"endpoint IN ('mail/{self.name}', '{self.detail_endpoint}')"
+        return SyncJob(self.table, self._load, "listing_pages", where)
+
+    def _load(self, load: Load) -> None:
+        listed, asked = (page_bodies(at_endpoint(load.rows, e)) for e in (f"mail/{self.name}", self.detail_endpoint))
+        entry = ["account", RUN, "id"]
+        listings = load.keep(complete_listings(listed, ["account"]))
+        named = {"id": non_empty(RECORD["id"].text), "listed": F.col(RAW)}
+        entries = load.accept(unwrap(listed, self.name).withColumns(named), "id")
+        answers = load.accept(asked.withColumns({"id": F.col("parent_key"), "detail": F.col(RAW)}))
+        details = first_per_group(answers, entry, [F.desc("page_id")]).select(*entry, "detail")
+
+        once = first_per_group(entries, entry, list(map(F.desc, PAGE_ORDER)))
+        current = join_lookup(once, listings, listings.columns, ["id"], "left_semi").join(details, entry, "left")
+        if self.needs_detail:
+            current = load.accept(current, "detail")
+        fields = read_fields(Json(F.coalesce("detail", "listed")), self.schema)
+        typed = current.select("*", F.isnotnull("detail").alias("has_detail"), *fields).drop("detail", "listed")
+        order = ChangeOrder(("account", "id"), RUN, PAGE_ORDER)
+        load.relist(self.table, self.reshape(snake_case_columns(typed)), order, listings)
+
+
+def _with_sent_time(drafts: DataFrame) -> DataFrame:
+    return drafts.withColumn("internal_date", from_epoch(F.col("message.internal_date"), _MILLISECOND))
+
+
+LABELS = DetailedListing(
+    "labels",
+    "mail/label",
+    """
+    name string, type string, labelListVisibility string, messageListVisibility string,
+    messagesTotal bigint, messagesUnread bigint, threadsTotal bigint, threadsUnread bigint,
+    color struct<textColor string, backgroundColor string>""",
+)
+DRAFTS = DetailedListing(
+    "drafts",
+    "mail/draft",
+    f"""
+    message struct<id string, threadId string, labelIds array<string>, snippet string,
+        internalDate bigint, sizeEstimate bigint, payload {_PAYLOAD}>""",
+    needs_detail=True,
+    reshape=_with_sent_time,
+)
+
+
 def _listing(name: str, listed: str | None, key: str, fields: str) -> Resource:
-    schema = f"{key} string, {fields}"
-    return Resource(
-        f"mail.{name}", f"mail/{name}", schema, listed, keys=("account", key), keep_record=True
-    )
+    settings = {"keys": ("account", key), "keep_record": True, "landing": "listing_pages"}
+    return Resource(f"mail.{name}", f"mail/{name}", f"{key} string, {fields}", listed, **settings)
 
 
 RESOURCES = (
-    _listing("labels", "labels", "id", "name string, type string, messagesTotal bigint"),
-    _listing("drafts", "drafts", "id", "message struct<id string, threadId string, snippet string>"),
     _listing("filters", "filter", "id", "criteria map<string, string>, action map<string, string>"),
-    _listing("profile", None, "emailAddress", "messagesTotal bigint, threadsTotal bigint"),
-    _listing("send_as", "sendAs", "sendAsEmail", "displayName string, isPrimary boolean"),
+    _listing("profile", None, "emailAddress", "messagesTotal bigint, threadsTotal bigint, historyId bigint"),
+    _listing(
+        "send_as",
+        "sendAs",
+        "sendAsEmail",
+        """
+        displayName string, replyToAddress string, signature string, isPrimary boolean,
+        isDefault boolean, verificationStatus string""",
+    ),
     _listing("delegates", "delegates", "delegateEmail", "verificationStatus string"),
     _listing(
         "forwarding_addresses", "forwardingAddresses", "forwardingEmail", "verificationStatus string"
     ),
 )
 
-PACK = Pack("mail", [MESSAGES, THREADS, SETTINGS], RESOURCES)
+PACK = Pack("mail", [MESSAGES, THREADS, SETTINGS, LABELS.job, DRAFTS.job], RESOURCES)

@@ -1,4 +1,7 @@
-"""The historian's model of a plant: its tree of elements and points, and catalogs of both."""
+"""The historian's model of a plant: its tree of elements and points, and its event frames."""
+
+from collections.abc import Mapping
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,16 +11,16 @@ from landfall.functions.json import text_map
 from landfall.functions.text import non_empty, strip
 from landfall.operators.changes import ChangeOrder, last_changes
 from landfall.operators.hierarchy import flatten_hierarchy, roll_up
-from landfall.operators.joins import stack, union_references
+from landfall.operators.joins import union_references
 from landfall.operators.ranking import RANK, number_rows
 from landfall.operators.reshape import explode_map
 from landfall.operators.series import TAG, TIME
+from landfall.plans.checkpoints import Progress
 from landfall.plans.concurrency import Concurrently
-from landfall.plans.packs import Landing
-from landfall.sinks.tables import Warehouse
+from landfall.plans.packs import Landing, NotLanded
+from landfall.sinks.tables import Transform, Warehouse
 
 FRAME_ORDER = ChangeOrder(("frame_webid",), "sync_run", ("delivery_id",))
-CATALOG_TABLE = "historian.catalogs"
 
 
 def points(assets: DataFrame) -> DataFrame:
@@ -98,83 +101,50 @@ def point_types(assets: DataFrame) -> DataFrame:
     return ranked.withColumn(RANK, F.col(RANK).cast("int"))
 
 
-def _mentions(rows: DataFrame, **catalogs: tuple[str, str, str]) -> DataFrame:
-    """Rows as mentions of catalog entries, each given by SQL for its owner, key and detail."""
-    entries = ", ".join(
-        f"'{catalog}', {owner}, {key}, string({detail})"
-        for catalog, (owner, key, detail) in catalogs.items()
-    )
-    return rows.selectExpr(f"stack({len(catalogs)}, {entries}) AS (catalog, owner, entry, detail)")
-
-
-def catalogs(assets: DataFrame, frames: DataFrame) -> DataFrame:
-    """Every catalog of the historian that its assets and frames give evidence of.
-
-    There is one row per `catalog`, `owner` (empty for top-level entries) and `entry`, with a `detail`
-    such as a name or unit, and the `usage_count` of the assets or frames that mention it. A server
-    is a host in an asset's own link and a database is a root element. An analysis is an element
-    that produces frames of a template, and a lookup table holds the values of a frame attribute.
-    """
-    unit = "trim(engineering_units)"
-    linked = assets.withColumn("host", F.try_parse_url(text_map("links_json")["Self"], F.lit("HOST")))
-    templates = elements(assets).selectExpr("webid AS parent_webid", "template_name AS template")
-    settings = points(assets).unpivot(
-        "webid", ["asset_name", "descriptor_text", "engineering_units"], "name", "value"
-    )
-    frames = current_frames(frames)
-    attributes = explode_map(frames, text_map("attributes_json"), "name", "value")
-    mentions = [
-        _mentions(linked, servers=("''", "host", "NULL")),
-        _mentions(
-            assets.select(F.explode(F.array_distinct("category_names")).alias("name")),
-            categories=("''", "name", "NULL"),
-        ),
-        _mentions(
-            elements(assets),
-            databases=("IF(parent_webid != '', NULL, '')", "webid", "asset_name"),
-            element_templates=("''", "template_name", "NULL"),
-        ),
-        _mentions(
-            points(assets).join(templates, "parent_webid", "left"),
-            points=("''", "webid", "asset_name"),
-            units=("''", unit, "NULL"),
-            element_attributes=("parent_webid", "webid", "asset_name"),
-            template_attributes=("template", "substring_index(asset_name, '.', -2)", unit),
-        ),
-        _mentions(settings.dropna(), point_attributes=("webid", "name", "value")),
-        _mentions(
-            frames,
-            frame_templates=("''", "template_name", "NULL"),
-            analysis_templates=("IF(primary_webid != '', '', NULL)", "template_name", "NULL"),
-            analyses=("primary_webid", "template_name", "NULL"),
-        ),
-        _mentions(
-            attributes,
-            frame_attributes=("frame_webid", "name", "value"),
-            frame_template_attributes=("template_name", "name", "NULL"),
-            lookup_tables=("''", "name", "NULL"),
-            lookup_table_rows=("name", "value", "NULL"),
-        ),
-    ]
-    return (
-        stack(mentions)
-        .where("owner IS NOT NULL AND entry != ''")
-        .groupBy("catalog", "owner", "entry")
-        .agg(F.max("detail").alias("detail"), F.count("*").alias("usage_count"))
-    )
+def asset_categories(assets: DataFrame) -> DataFrame:
+    """One row per asset and category that it belongs to."""
+    names = F.array_distinct(F.array_compact("category_names"))
+    return assets.select(F.col("webid").alias("asset_webid"), F.explode(names).alias("name"))
 
 
-def refresh_catalogs(landing: Landing, warehouse: Warehouse) -> DataFrame:
-    """Replace all catalogs in one step, so that they always agree with each other."""
-    entries = catalogs(landing("plant_assets"), landing("event_frames"))
-    return warehouse.publish(CATALOG_TABLE, entries.sortWithinPartitions("catalog"))
+def frame_values(frames: DataFrame) -> DataFrame:
+    """The value of each attribute of each current frame."""
+    values = explode_map(current_frames(frames), text_map("attributes_json"), "name", "value")
+    return values.select("frame_webid", "name", "value")
 
 
-def refresh_structure(landing: Landing, warehouse: Warehouse) -> None:
-    """Replace the hierarchy, the links, the point types and the elements of frames."""
-    assets, frames = landing("plant_assets"), landing("event_frames")
+# Tables that follow from one landing table, with that table and the way from it.
+ANNOTATIONS = {
+    "historian.asset_categories": ("plant_assets", asset_categories),
+    "historian.frame_values": ("event_frames", frame_values),
+}
+STRUCTURE = {
+    "historian.hierarchy": ("plant_assets", hierarchy),
+    "historian.links": ("plant_assets", links),
+    "historian.point_types": ("plant_assets", point_types),
+    "historian.frame_elements": ("event_frames", frame_elements),
+}
+
+
+def _refresh(tables: Mapping[str, tuple[str, Transform]], landing: Landing, warehouse: Warehouse) -> None:
+    """Replace the tables whose input has changed. Assets have no runs, so a checksum tells that."""
+
+    def refresh(name: str, rows: DataFrame, derive: Transform) -> None:
+        state = rows.agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("*")).alias("checksum")).first()
+        for number, _ in Progress(warehouse, name).pending(state.asDict()):
+            warehouse.table(name).replace(derive(rows), number)
+
     with Concurrently(warehouse.spark) as writes:
-        writes.start(warehouse.publish, "historian.links", links(assets))
-        writes.start(warehouse.publish, "historian.frame_elements", frame_elements(frames))
-        writes.start(warehouse.publish, "historian.point_types", point_types(assets))
-        writes.start(warehouse.publish, "historian.hierarchy", hierarchy(assets))
+        for name, (source, derive) in tables.items():
+            with suppress(NotLanded):
+                writes.start(refresh, name, landing(source), derive)
+
+
+def refresh_annotations(landing: Landing, warehouse: Warehouse) -> None:
+    """Keep the categories of assets and the attribute values of frames current."""
+    _refresh(ANNOTATIONS, landing, warehouse)
+
+
+def refresh_structure(landing: Landing, warehouse: Warehouse) -> None:
+    """Keep the hierarchy, the links, the point types and the elements of frames current."""
+    _refresh(STRUCTURE, landing, warehouse)

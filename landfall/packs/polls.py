@@ -1,11 +1,14 @@
 """A questionnaire service with a change feed of responses, nested by page and question."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.json import nullify_empty_objects
 from landfall.functions.scalars import to_double
 from landfall.operators.changes import ChangeOrder, latest_state
+from landfall.operators.joins import with_keys_in
 from landfall.operators.rejects import RAW
 from landfall.operators.reshape import Level, explode_children, flatten_fields, nullify_empty
 from landfall.operators.rollups import choice_shares, numeric_summary
@@ -68,17 +71,28 @@ def number_rollup(responses: DataFrame) -> DataFrame:
     return numeric_summary(numbers, QUESTION, "number").withColumnRenamed("value_count", "answer_count")
 
 
-def refresh_rollups(_: Landing, warehouse: Warehouse) -> None:
-    """Recompute both rollups from the loaded responses."""
+def _load_rollups(load: Load, feed: DataFrame) -> None:
+    """Roll up again the questionnaires that the changed responses belong, or once belonged, to."""
+    touched = with_keys_in(feed, load.rows, ORDER.keys)
+    responses = load.warehouse.read(RESPONSES.name)
+    load.update("polls.choice_rollups", touched, ["survey_id"], lambda only: choice_rollup(only.among(responses)))
+    load.update("polls.number_rollups", touched, ["survey_id"], lambda only: number_rollup(only.among(responses)))
+
+
+def refresh_rollups(landing: Landing, warehouse: Warehouse) -> None:
+    """Bring both rollups in line with the loaded responses."""
+    feed = landing(RESPONSES.source)
     if warehouse.table(RESPONSES.name).parts():
-        responses = warehouse.read(RESPONSES.name)
-        warehouse.publish("polls.choice_rollups", choice_rollup(responses))
-        warehouse.publish("polls.number_rollups", number_rollup(responses))
+        SyncJob("polls.rollups", partial(_load_rollups, feed=feed)).run(feed, warehouse)
+
+
+def cleaned(feed: DataFrame) -> DataFrame:
+    """`poll_responses` with null in place of empty objects."""
+    return nullify_empty(feed, ["contact", "answer_pages"], text=False)
 
 
 def _load_responses(load: Load) -> None:
-    cleaned = nullify_empty(load.rows, ["contact", "answer_pages"], text=False)
-    responses = load.accept(cleaned, *ORDER.required)
+    responses = load.accept(cleaned(load.rows), *ORDER.required)
     load.upsert(load.job, responses, ORDER)
     load.advance_cursors(responses, ORDER.sequence, cap=load.started_at)
 
@@ -116,28 +130,58 @@ RESPONSES = SyncJob("polls.responses", _load_responses, "poll_responses")
 QUESTIONS = SyncJob("polls.questions", _load_details, "api_pages", "endpoint = 'poll/details'")
 
 
-def _collection(name: str, fields: str, **settings: object) -> Resource:
-    schema = f"id string, {fields}"
-    return Resource(f"polls.{name}", f"poll/{name}", schema, "data", keep_record=True, **settings)
+def _collection(name: str, fields: str, listed: str | None = "data", **settings: object) -> Resource:
+    return Resource(
+        f"polls.{name}",
+        f"poll/{name}",
+        f"id string, {fields}",
+        listed,
+        reshape=partial(nullify_empty, names=["id"]),
+        keep_record=True,
+        landing="listing_pages",
+        rewrite=nullify_empty_objects,
+        **settings,
+    )
 
 
+_changing = partial(_collection, mode="cdc", cursor="date_modified")
 _CHANGING = "response_count bigint, date_created timestamp, date_modified timestamp"
-_NAMED = ("contact_lists", "groups", "workgroups", "categories", "templates", "languages")
+
+SURVEYS = _changing(
+    "surveys",
+    f"""
+    title string, nickname string, language string, folder_id string, page_count bigint,
+    question_count bigint, custom_variables map<string, string>, {_CHANGING}""",
+)
+COLLECTORS = _changing(
+    "collectors",
+    f"""
+    name string, type string, status string, url string, redirect_url string, close_date timestamp,
+    thank_you_page struct<is_enabled boolean, message string>, {_CHANGING}""",
+)
 RESOURCES = (
-    _collection("surveys", f"title string, {_CHANGING}", mode="cdc", cursor="date_modified"),
-    _collection("collectors", f"name string, {_CHANGING}", mode="cdc", cursor="date_modified"),
-    _collection("contacts", "email string, first_name string, last_name string"),
+    SURVEYS,
+    COLLECTORS,
+    _collection("contacts", "email string, first_name string, last_name string, custom_fields map<string, string>"),
+    _collection("contact_lists", "name string"),
     _collection("folders", "title string, num_surveys bigint"),
-    _collection("webhooks", "name string, event_type string, subscription_url string"),
-    _collection("benchmark_bundles", "title string, country_code string"),
+    _collection(
+        "webhooks",
+        "name string, event_type string, object_type string, object_ids array<string>, subscription_url string",
+    ),
+    _collection("benchmark_bundles", "title string, description string, country_code string"),
+    _collection("groups", "name string, member_count bigint, max_invites bigint, date_created timestamp"),
     _collection(
         "group_members",
-        "username string, email string",
+        "username string, email string, type string, status string, date_created timestamp",
         keys=("account", "parent_key", "id"),
         scope=("account", "parent_key"),
     ),
-    *(_collection(name, "name string") for name in _NAMED),
-    Resource("polls.users", "poll/users", "id string, username string", None, keep_record=True),
+    _collection("workgroups", "name string, description string, is_visible boolean, members_count bigint"),
+    _collection("categories", "name string"),
+    _collection("templates", "name string, title string, category string, num_questions bigint"),
+    _collection("languages", "name string, native_name string"),
+    _collection("users", "username string, email string, first_name string, last_name string", None),
 )
 
 PACK = Pack("polls", [RESPONSES, QUESTIONS], RESOURCES, [refresh_rollups])

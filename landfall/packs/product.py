@@ -12,7 +12,7 @@ from landfall.plans.loads import Load, SyncJob
 from landfall.plans.packs import Pack
 from landfall.plans.resources import Resource
 from landfall.sources.files import json_lines
-from landfall.sources.pages import PAGE_ORDER, RECORD, at_endpoint, page_records
+from landfall.sources.pages import PAGE_ORDER, RECORD, at_endpoint, gaps, page_records
 
 # The properties that the service sets itself. All others are the customer's own.
 EVENT_PROPERTIES = """
@@ -66,7 +66,7 @@ def _load_profiles(load: Load) -> None:
     # A profile that was never seen is kept; it merely loses to any version that was.
     rows = load.accept(profiles(load.rows), *PROFILE_ORDER.keys)
     load.upsert(load.job, rows, PROFILE_ORDER)
-    load.advance_cursors(rows, "last_seen", ["account"], load.started_at)
+    load.advance_cursors(rows, "last_seen", ["account"], load.started_at, gaps(load.rows))
 
 
 def _memberships(records: DataFrame) -> DataFrame:

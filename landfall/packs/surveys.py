@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from landfall.functions.basics import bind
 from landfall.functions.convert import from_text
-from landfall.functions.json import Json
+from landfall.functions.json import Json, WrittenJson
 from landfall.functions.nested import has_repeats, last_of_each_key, sorting_order
 from landfall.functions.text import non_empty, snake_case, snake_case_name
 from landfall.operators.incremental import CURSOR, next_cursors_per_parent
-from landfall.operators.rejects import RAW, REASON, accepted, is_rejected
-from landfall.operators.reshape import snake_case_columns
+from landfall.operators.rejects import REASON, accepted, is_rejected
+from landfall.operators.reshape import flatten_fields, snake_case_columns
 from landfall.plans.loads import Load, SyncJob
 from landfall.plans.packs import Pack
 from landfall.plans.resources import Resource
 from landfall.sinks.tables import Table
 from landfall.sources.files import zipped_json
-from landfall.sources.pages import RECORD
+from landfall.sources.pages import RECORD, WRITTEN_RECORD
 
 # What an export says about a response, at its top level or among its answers.
 METADATA = {
@@ -36,6 +36,13 @@ METADATA = {
     "locationLatitude": "double",
     "locationLongitude": "double",
 }
+# How the questionnaire appeared to the respondent, and what was attached to the invitation.
+PRESENTATION = {
+    "labels": ("map<string, string>", "labels"),
+    "displayed_fields": ("array<string>", "displayedFields"),
+    "displayed_values": ("map<string, string>", "displayedValues"),
+    "embedded_data": ("map<string, string>", "embeddedData", "values.embeddedData.textEntry"),
+}
 NOT_ANSWERS = (*METADATA, "_recordId", "surveyId")
 # The parts of a definition whose shape differs between questionnaires; they are kept as JSON text.
 IRREGULAR_SUBTREES = ("Questions", "Blocks", "SurveyFlow", "SurveyOptions", "ResponseSets", "Scoring")
@@ -47,22 +54,15 @@ def raw_responses(files: DataFrame) -> DataFrame:
 
     An archive without any has one row without a `position`, which is rejected if it is unreadable.
     """
-    archives = zipped_json(files.where(EXPORTS).drop("file_kind"))
-    texts = F.from_json("member_text", "responses array<string>")["responses"]
-    both = F.arrays_zip(RECORD["responses"].items.alias("parsed"), texts.alias("text"))
-    origin = ["file_id", "sync_run", F.col("owner_key").alias("survey_id"), REASON]
-    return (
-        archives.select(*origin, F.posexplode_outer(both).alias("position", "response"))
-        .withColumns({RAW: F.col("response.parsed"), "response_text": F.col("response.text")})
-        .drop("response")
-    )
+    archives = files.where(EXPORTS).drop("file_kind").withColumnRenamed("owner_key", "survey_id")
+    return zipped_json(archives, "responses")
 
 
 def _hoisted(name: str) -> Column:
     """The text of a top-level field, or else of the answer of that name."""
-    entry = RECORD["values"][name]
+    entry = WRITTEN_RECORD["values"][name]
     among_answers = F.when(entry.is_object, entry["textEntry"].text).otherwise(entry.text)
-    return F.coalesce(RECORD[name].text, among_answers)
+    return F.coalesce(WRITTEN_RECORD[name].text, among_answers)
 
 
 def _uniform(entry: Json) -> Column:
@@ -75,7 +75,7 @@ def _uniform(entry: Json) -> Column:
 
 def _in_text_order(answers: Column) -> Column:
     """Answers `(written, key, value)` in the order of the response's text, which a variant forgets."""
-    keys = F.json_object_keys(F.get_json_object("response_text", "$.values"))
+    keys = F.json_object_keys(F.get_json_object("record_text", "$.values"))
     positions = sorting_order(F.array_except(keys, F.lit(list(NOT_ANSWERS))))
     placed = F.arrays_zip(positions.alias("position"), F.sort_array(answers).alias("answer"))
     return F.sort_array(placed)["answer"]
@@ -85,7 +85,7 @@ def _answers() -> Column:
     """The answers as uniform entries under snake-case keys. Of two alike, the later wins."""
 
     def answer(entry: Column) -> Column:
-        written, value = entry["key"], _uniform(Json(entry["value"]))
+        written, value = entry["key"], _uniform(WrittenJson(entry["value"]))
         return F.struct(written.alias("written"), snake_case(written).alias("key"), value.alias("value"))
 
     def distinct(answers: Column) -> Column:
@@ -98,7 +98,7 @@ def _answers() -> Column:
 
 
 def responses(files: DataFrame) -> DataFrame:
-    """`raw_responses` with typed metadata and a map of `answers`."""
+    """`raw_responses` with typed metadata, their `PRESENTATION` and a map of `answers`."""
     texts = {name: _hoisted(name) for name in METADATA}
     texts["responseId"] = F.coalesce(non_empty(texts["responseId"]), _hoisted("_recordId"))
     names = {name: snake_case_name(name) for name in METADATA}
@@ -107,7 +107,8 @@ def responses(files: DataFrame) -> DataFrame:
         raw_responses(files)
         .withColumns({names[name]: text for name, text in texts.items()})
         .withColumns(typed | {"answers": _answers()})
-        .drop("response_text")
+        .select("*", *flatten_fields(WRITTEN_RECORD, PRESENTATION))
+        .drop("record_text")
     )
 
 
@@ -166,17 +167,42 @@ def _elements(name: str, key: str, fields: str, **settings: object) -> Resource:
         keys=(*settings.get("scope", ("account",)), snake_case_name(key)),
         reshape=snake_case_columns,
         keep_record=True,
+        landing="listing_pages",
         **settings,
     )
 
 
 _changing = partial(_elements, mode="cdc")
 _per_parent = partial(_elements, scope=("account", "parent_key"))
-_CONTACT = "firstName string, lastName string, email string, unsubscribed boolean"
+_CONTACT = "firstName string, lastName string, email string, phone string, unsubscribed boolean"
+_OUTCOMES = "sent failed bounced opened started finished skipped complaints blocked".split()
+
+DISTRIBUTIONS = Resource(
+    "surveys.distributions",
+    "survey/distributions",
+    f"""
+    id string, parentDistributionId string, ownerId string, organizationId string, requestType string,
+    requestStatus string, sendDate timestamp, createdDate timestamp, modifiedDate timestamp,
+    headers struct<fromEmail string, fromName string, replyToEmail string, subject string>,
+    recipients struct<mailingListId string, contactId string>, message struct<messageType string>,
+    surveyLink struct<surveyId string, expirationDate timestamp, linkType string>,
+    stats struct<{", ".join(f"{outcome} bigint" for outcome in _OUTCOMES)}>""",
+    listed="result.elements",
+    mode="cdc",
+    cursor="modified_date",
+    scope=("account", "survey_id"),
+    reshape=lambda mailings: snake_case_columns(mailings.withColumn("survey_id", F.col("parent_key"))),
+    landing="listing_pages",
+)
 RESOURCES = (
     DEFINITIONS,
-    _changing("surveys", "id", "name string, lastModified timestamp", cursor="last_modified"),
-    _changing("distributions", "id", "modifiedDate timestamp", cursor="modified_date"),
+    DISTRIBUTIONS,
+    _changing(
+        "surveys",
+        "id",
+        "name string, ownerId string, isActive boolean, creationDate timestamp, lastModified timestamp",
+        cursor="last_modified",
+    ),
     _elements("users", "id", "username string, email string, accountStatus string"),
     _elements("directories", "directoryId", "name string, contactCount bigint"),
     _per_parent("mailing_lists", "mailingListId", "name string, contactCount bigint"),

@@ -1,32 +1,57 @@
 """Every table that `ingest` can load, each with its own mode, keys and sequence."""
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators.changes import DELETED, ChangeOrder
+from landfall.operators.joins import stack
+from landfall.operators.rejects import RAW
+from landfall.operators.reports import run_report
+from landfall.operators.series import TAG
 from landfall.packs import (
     PACKS,
     attribution,
     chat,
+    code,
     crm,
     grid,
     historian,
     imaging,
     leads,
     mail,
+    plant,
     polls,
     product,
     surveys,
     web,
 )
 from landfall.plans.ingest import Mode, SourceTable
+from landfall.plans.loads import SyncJob
+from landfall.sinks.tables import Warehouse
 from landfall.sources.landing import read_landing
 from landfall.sources.pages import at_endpoint
 
 Reader = Callable[[], DataFrame]
 
+# The tables that a job derives from several endpoints or levels, with that job and their keys.
+_DERIVED: dict[str, tuple[SyncJob, Sequence[str]]] = {
+    **{f"chat.{name}": (chat.MESSAGES, chat.ORDER.keys) for name in chat.MESSAGE_TABLES},
+    "code.reviews": (code.REVIEWS, ("account", "parent_key", "position")),
+    "historian.current_values": (historian.CURRENT_VALUES, (TAG,)),
+    "imaging.instances": (imaging.INSTANCES, (imaging.INSTANCE,)),
+    "imaging.series": (imaging.INSTANCES, (imaging.SERIES,)),
+    **{junction.table: (junction.job, ("account", "parent_key", "id")) for junction in leads.JUNCTIONS},
+    **{listing.table: (listing.job, ("account", "id")) for listing in (mail.LABELS, mail.DRAFTS)},
+    "mail.settings": (mail.SETTINGS, ("account",)),
+    "mail.threads": (mail.THREADS, mail.THREAD),
+    "mail.threads_messages": (mail.THREADS, (*mail.THREAD, "chunk")),
+    "polls.pages": (polls.QUESTIONS, ("survey_id", "survey_page_id")),
+    "polls.questions": (polls.QUESTIONS, polls.QUESTION),
+}
+
 
 def _feed(
     read: Reader, order: ChangeOrder, deleted_when: str | None = None, deleted_at: str | None = None
@@ -35,6 +60,23 @@ def _feed(
     return SourceTable(read, mode, order.keys, order.sequence, order.ties, deleted_when, deleted_at)
 
 
+def _derived_tables(spark: SparkSession, landing: str) -> dict[str, SourceTable]:
+    """Each is offered as a snapshot, which its job builds from all that is landed."""
+
+    @cache
+    def staged(job: SyncJob) -> Warehouse:
+        return job.run_fresh(spark, landing)
+
+    def read(job: SyncJob, table: str) -> DataFrame:
+        rejects = staged(job).table(f"{job.name}_rejects").stored()
+        return stack([staged(job).read(table), rejects and rejects.withColumnRenamed("record", RAW)])
+
+    return {
+        table: SourceTable(partial(read, job, table), Mode.SNAPSHOT, keys)
+        for table, (job, keys) in _DERIVED.items()
+    }
+
+
 def source_tables(spark: SparkSession, landing: str) -> dict[str, SourceTable]:
     """The typed landing tables under their own names, and the packs' records as `PACK.TABLE`."""
 
@@ -62,15 +104,19 @@ def source_tables(spark: SparkSession, landing: str) -> dict[str, SourceTable]:
         ),
     }
     parsed = {
-        "grid.load": SourceTable(landed("grid_load", grid.hours), Mode.APPEND),
+        "crm.objects": _feed(landed("crm_records", crm.typed_changes), crm.ORDER, DELETED),
+        "grid.load": SourceTable(landed("grid_load", grid.hours), Mode.APPEND, sequence="load_time"),
         "historian.readings": SourceTable(
-            landed("sensor_readings", historian.timed), Mode.APPEND, **vars(historian.CORRECTIONS)
+            landed("sensor_readings", historian.checked), Mode.APPEND, **vars(historian.CORRECTIONS)
         ),
         "imaging.studies": _feed(pages(imaging.study_records), imaging.STUDY_ORDER),
-        "leads.leads": _feed(pages(partial(leads.module_changes, module="leads")), leads.ORDER, DELETED),
+        "leads.leads": _feed(pages(leads.lead_changes), leads.ORDER, DELETED),
         "mail.messages": _feed(pages(mail.message_changes), mail.ORDER, DELETED),
+        "polls.responses": _feed(landed("poll_responses", polls.cleaned), polls.ORDER),
         "product.events": _feed(landed("event_lines", product.events), product.EVENT_ORDER),
-        "product.profiles": _feed(pages(product.profiles), product.PROFILE_ORDER),
+        "product.profiles": replace(
+            _feed(pages(product.profiles), product.PROFILE_ORDER), sequence_optional=True
+        ),
         "surveys.responses": SourceTable(
             exports(surveys.listed_responses),
             Mode.APPEND,
@@ -84,14 +130,25 @@ def source_tables(spark: SparkSession, landing: str) -> dict[str, SourceTable]:
         ),
     }
     reports = {
-        f"attribution.{kind}": _feed(
-            exports(partial(attribution.report_rows, kind=kind)), attribution.report_order(kind)
-        )
+        f"attribution.{kind}": _feed(exports(partial(attribution.keyed_rows, kind=kind)), attribution.ORDER)
         for kind in attribution.REPORT_KINDS
     }
+    computed = {
+        "historian.hierarchy": ("plant_assets", plant.hierarchy, ["webid"]),
+        "historian.links": ("plant_assets", plant.links, ["webid", "rel"]),
+        "historian.point_types": ("plant_assets", plant.point_types, ["point_type", "engineering_units"]),
+        "historian.frame_elements": ("event_frames", plant.frame_elements, ["frame_webid", "element_webid"]),
+    } | {
+        f"web.{name}": ("web_hits", partial(run_report, report=report), report.keys)
+        for name, report in web.PRESETS.items()
+    }
+    snapshots = {
+        name: SourceTable(landed(source, compute), Mode.SNAPSHOT, keys)
+        for name, (source, compute, keys) in computed.items()
+    }
     described = {
-        resource.table: resource.as_source(pages())
+        resource.table: resource.as_source(landed(resource.landing))
         for pack in PACKS.values()
         for resource in pack.resources
     }
-    return typed | parsed | reports | described
+    return typed | parsed | reports | snapshots | described | _derived_tables(spark, landing)

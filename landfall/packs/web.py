@@ -2,18 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.basics import evaluate_once
+from landfall.functions.basics import any_of, evaluate_once
 from landfall.functions.json import Json
 from landfall.functions.scalars import to_double, to_whole_number
 from landfall.functions.text import snake_case_name
 from landfall.functions.times import compact_date, utc
 from landfall.operators.changes import ChangeOrder
 from landfall.operators.incremental import with_lookback
+from landfall.operators.joins import join_small, stack
 from landfall.operators.reports import (
     DATE,
     ITEM_EVENTS,
@@ -24,18 +25,21 @@ from landfall.operators.reports import (
     run_reports,
 )
 from landfall.operators.reshape import by_place, header_places
+from landfall.plans.checkpoints import Progress
 from landfall.plans.concurrency import Concurrently
 from landfall.plans.loads import Load, SyncJob
 from landfall.plans.packs import Landing, Pack
 from landfall.session import materialize
 from landfall.sinks.destinations import advance_cursors, stored_cursor, upsert
+from landfall.sinks.layouts import Layout
 from landfall.sinks.tables import Warehouse
 from landfall.sources.landing import RUN
-from landfall.sources.pages import PAGE_ORDER, RECORD, page_bodies, unwrap, usable_bodies
+from landfall.sources.pages import PAGE_ORDER, RECORD, gaps, page_bodies, unwrap, usable_bodies
 
 # Hits keep arriving after their day, so a refresh recomputes this much before its last date.
 LOOKBACK = timedelta(days=3)
 
+_BY_DATE = Layout(time=DATE)
 _EVENTS = ("event_count", "page_views", "key_events", "active_users", "new_users", "total_revenue")
 SESSION_BREAKDOWN = (
     "sessions", "engaged_sessions", "engagement_rate",
@@ -91,9 +95,45 @@ def write_presets(hits: DataFrame, names: Sequence[str], warehouse: Warehouse) -
             writes.start(warehouse.table(f"web.{name}").replace, rows)
 
 
-def write_all_presets(landing: Landing, warehouse: Warehouse) -> None:
-    """Write every preset."""
-    write_presets(landing("web_hits"), list(PRESETS), warehouse)
+def _hits_that_shape(hits: DataFrame, first_date: date) -> DataFrame:
+    """The hits from a date on, and the earlier ones of the same visitors, which decide their sessions."""
+    visitor, is_recent = [PROPERTY, "visitor_id"], F.col("hit_time") >= utc(str(first_date))
+    returning = hits.where(is_recent).select(*visitor).distinct()
+    return hits.where(is_recent).unionByName(join_small(hits.where(~is_recent), returning, visitor, ["hit_id"]))
+
+
+def refresh_presets(hits: DataFrame, warehouse: Warehouse, lookback: timedelta = LOOKBACK) -> None:
+    """Upsert every preset from `lookback` before its last date, into tables partitioned by date.
+
+    Earlier dates are neither computed nor written, and without new hits nothing is. Rows carry the
+    `load_no` that wrote them, and `web.presets_cursors` has each report's last date.
+    """
+    cursors = warehouse.table("web.presets_cursors")
+    state = hits.agg(F.count("*").alias("hits"), F.max(F.unix_micros("received_at")).alias("newest")).first()
+    for number, _ in Progress(warehouse, "web.presets").pending(state.asDict()):
+        stored = cursors.stored(before=number)
+        last_dates = dict.fromkeys(PRESETS) | dict([] if stored is None else stored.collect())
+        dated = list(filter(None, last_dates.values()))
+        # A report that has no rows yet takes all dates.
+        groups = [(hits, [name for name, last in last_dates.items() if not last])]
+        if dated:
+            recent = _hits_that_shape(hits, min(dated) - lookback)
+            groups.append((recent, [name for name, last in last_dates.items() if last]))
+        computed = stack(run_reports(own, {n: PRESETS[n] for n in names}) for own, names in groups if names)
+        wanted = any_of(
+            (F.col("report") == name) & with_lookback(DATE, last, lookback) for name, last in last_dates.items()
+        )
+        results = materialize(computed.where(wanted).withColumn("load_no", F.lit(number)), "reports")
+        with Concurrently(warehouse.spark) as writes:
+            for name, report in PRESETS.items():
+                rows = results.where(F.col("report") == name).select(*report.keys, *report.metrics, "load_no")
+                order = ChangeOrder(report.keys, "load_no", (DATE,))
+                writes.start(upsert, warehouse.table(f"web.{name}"), number, rows, order, _BY_DATE)
+        advance_cursors(cursors, number, results, DATE, ["report"])
+
+
+def _refresh_presets(landing: Landing, warehouse: Warehouse) -> None:
+    refresh_presets(landing("web_hits"), warehouse)
 
 
 def refresh_report(
@@ -117,7 +157,8 @@ def refresh_report(
         hits = hits.where(with_lookback("hit_time", utc(str(last_date)), lookback))
     recent = with_lookback(DATE, last_date, lookback)
     rows = run_report(hits, report).where(recent).withColumn("refresh_no", F.lit(refresh_no))
-    upsert(target, refresh_no, rows, ChangeOrder(report.keys, "refresh_no", (DATE,)))
+    order = ChangeOrder(report.keys, "refresh_no", (DATE,))
+    upsert(target, refresh_no, materialize(rows, "report"), order, _BY_DATE)
     advance_cursors(cursors, refresh_no, target.read().where(recent), DATE)
 
 
@@ -182,7 +223,8 @@ class ReportPages:
         rows = load.accept(self.rows(load.rows), *self.keys)
         if DATE in self.keys:
             load.upsert(self.table, rows, self.order)
-            load.advance_cursors(rows, DATE, [PROPERTY], load.started_at.date())
+            unread = gaps(load.rows).withColumnRenamed("account", PROPERTY)
+            load.advance_cursors(rows, DATE, [PROPERTY], load.started_at.date(), unread)
         else:
             listings = usable_bodies(load.rows).selectExpr(f"account AS {PROPERTY}", RUN)
             load.relist(self.table, rows, self.order, load.keep(listings))
@@ -200,4 +242,4 @@ TRAFFIC = ReportPages(
     },
 )
 
-PACK = Pack("web", [TRAFFIC.job], refreshes=[write_all_presets])
+PACK = Pack("web", [TRAFFIC.job], refreshes=[_refresh_presets])

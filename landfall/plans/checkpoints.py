@@ -2,20 +2,66 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.folders import Folder
+from landfall.functions.basics import any_of, or_default
+from landfall.operators.incremental import as_position, as_spans, batch_end
 from landfall.sinks.tables import Warehouse
 from landfall.sources.landing import RUN
 
+# Stretches of consecutive runs, each given by its first and last.
+Runs = Sequence[Sequence[int]]
+
 
 class CheckpointMismatch(ValueError):
     """A job's checkpoint does not go with the job or with its tables."""
 
 
+class Backfill(NamedTuple):
+    """Take only the rows whose `cursor` is at or after `start`, the oldest `batch_cap` at a time.
+
+    `start` is in the terms of `as_position`. Rows without a cursor go with the first batch.
+    """
+
+    cursor: str
+    start: object | None = None
+    batch_cap: int | None = None
+
+
+class _Plan(NamedTuple):
+    """A load: the rows of `runs` with a cursor past `after` and up to `through`, where these are given.
+
+    `taken` are the runs of this and all earlier loads, and `start` is that of the very first.
+    """
+
+    runs: Runs = ()
+    taken: Runs = ()
+    start: object | None = None
+    after: object | None = None
+    through: object | None = None
+
+
+def _in_runs(runs: Runs) -> Column:
+    return any_of(F.col(RUN).between(first, last) for first, last in runs)
+
+
+def _planned_rows(landed: DataFrame, plan: _Plan, backfill: Backfill | None) -> DataFrame:
+    rows = landed.where(_in_runs(plan.runs))
+    if (plan.start, plan.after, plan.through) == (None, None, None):
+        return rows
+    position = as_position(landed, backfill.cursor)
+    if plan.after is not None:
+        rows = rows.where(position > plan.after)
+    elif plan.start is not None:
+        rows = rows.where(or_default(position >= plan.start, True))
+    return rows if plan.through is None else rows.where(or_default(position <= plan.through, True))
+
+
 class Checkpoint:
     """A job's folder of progress: Spark's own for a stream, two small files per load for a batch."""
 
@@ -48,26 +94,70 @@ class Checkpoint:
             self._folder.write_text("job.json", json.dumps(identity))
         return self._identity()["id"]
 
-    def pending_loads(self, landed: DataFrame) -> Iterator[tuple[int, list[int]]]:
-        """The number and the runs of the interrupted load, if any, and of one load of all new runs.
+    def pending_loads(
+        self, landed: DataFrame, backfill: Backfill | None = None
+    ) -> Iterator[tuple[int, DataFrame]]:
+        """The number and the rows of the interrupted load, if any, and of the loads of all new runs.
 
-        The very first load happens even without input, so that the job's tables exist.
+        New runs make one load, or as many as a batch cap asks for. Each lot of new runs is cut from
+        the start again, so a late row is never lost behind the cursor. The very first load happens
+        even without input, so that the job's tables exist.
         """
         files = self._files()
         last = max((int(name.split(".")[0]) for name in files if name.endswith(".planned")), default=0)
-        taken = []
+        plan = _Plan(start=backfill and backfill.start)
         if last:
-            plan = json.loads(self._folder.read_text(f"{last}.planned"))
-            taken = plan["earlier_runs"] + plan["runs"]
+            plan = _Plan(**json.loads(self._folder.read_text(f"{last}.planned")))
             if f"{last}.done" not in files:
-                yield last, plan["runs"]
-        new = landed.where(~F.col(RUN).isin(taken)).select(RUN).distinct()
-        runs = sorted(row[RUN] for row in new.collect())
-        if runs or not last:
-            plan = {"runs": runs, "earlier_runs": taken}
-            self._folder.write_text(f"{last + 1}.planned", json.dumps(plan))
-            yield last + 1, runs
+                yield last, _planned_rows(landed, plan, backfill)
+
+        has_all_runs = False
+        while plan.through is not None or not has_all_runs:
+            if plan.through is None:
+                new = landed.where(~_in_runs(plan.taken)).select(RUN).distinct().collect()
+                if last and not new:
+                    return
+                runs, has_all_runs = as_spans((run, run) for (run,) in new), True
+                plan = plan._replace(runs=runs, taken=as_spans([*plan.taken, *runs]))
+            plan = plan._replace(after=plan.through, through=None)
+            if backfill and backfill.batch_cap:
+                rest = _planned_rows(landed, plan, backfill)
+                plan = plan._replace(through=batch_end(rest, backfill.cursor, backfill.batch_cap))
+            last += 1
+            self._folder.write_text(f"{last}.planned", json.dumps(plan._asdict()))
+            yield last, _planned_rows(landed, plan, backfill)
 
     def finish(self, number: int) -> None:
         """Record that every write of a load is done."""
         self._folder.write_text(f"{number}.done", "")
+
+
+class Progress:
+    """The state of its inputs from which each refresh of some derived tables was made."""
+
+    def __init__(self, warehouse: Warehouse, job: str) -> None:
+        self._folder = Folder(warehouse.spark, warehouse.checkpoint(job))
+
+    def _state(self, number: int) -> dict:
+        return json.loads(self._folder.read_text(f"{number}.planned")) if number else {}
+
+    def _last(self, ending: str) -> int:
+        return max((int(name.split(".")[0]) for name in self._folder.find(f"*.{ending}")), default=0)
+
+    def done(self) -> dict:
+        """The state of the last refresh that was finished; empty before the first."""
+        return self._state(self._last("done"))
+
+    def pending(self, state: dict) -> Iterator[tuple[int, dict]]:
+        """The number of the refresh that `state` calls for, if any, and the state last refreshed.
+
+        The refresh counts as done when the loop over this ends. An interrupted one keeps its number
+        unless the inputs have moved on; then the next refresh covers both.
+        """
+        number, done = self._last("planned"), self._last("done")
+        if self._state(number) != state:
+            number += 1
+            self._folder.write_text(f"{number}.planned", json.dumps(state))
+        if number > done:
+            yield number, self._state(done)
+            self._folder.write_text(f"{number}.done", "")

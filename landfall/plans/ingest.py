@@ -9,18 +9,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.times import micros, utc
 from landfall.operators.changes import ChangeOrder
 from landfall.operators.deletes import deletes_from_markers
 from landfall.operators.filters import TableFilter
 from landfall.operators.rejects import REASON, is_rejected
 from landfall.operators.snapshots import snapshot_numbers
-from landfall.plans.checkpoints import Checkpoint
+from landfall.plans.checkpoints import Backfill, Checkpoint
 from landfall.plans.concurrency import Concurrently
 from landfall.plans.loads import Load, SyncJob
 from landfall.sinks import destinations
-from landfall.sinks.tables import Warehouse
+from landfall.sinks.tables import Transform, Warehouse
 from landfall.sources.landing import DELIVERY_COLUMNS, RUN
 
+# The column that tells which batch of a capped backfill delivered a row.
+BATCH = "batch_no"
+
+_OWN_TABLES = ("", "_rejects", "_changes", "_cursors")
+
 
 class Mode(StrEnum):
     """How a source delivers a table, which decides how its destination is kept."""
@@ -48,6 +54,8 @@ class SourceTable:
         deleted_at: A SQL expression for their sequence, if it differs from that of upserts.
         untracked: Columns that describe the delivery, and so do not open a new version.
         allowed: The values that a spec's `one_of` option may list, per column.
+        sequence_optional: Whether a row without a sequence is kept, losing to any that has one.
+        as_version: Prepares the changes that go into a history.
     """
 
     read: Callable[[], DataFrame]
@@ -59,13 +67,18 @@ class SourceTable:
     deleted_at: str | None = None
     untracked: Sequence[str] = DELIVERY_COLUMNS
     allowed: Mapping[str, Collection[object]] = field(default_factory=dict)
+    sequence_optional: bool = False
+    as_version: Transform = lambda rows: rows
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """One destination. Whatever is not given is taken from the source table.
 
-    With `history` the destination keeps every version instead of the latest.
+    With `history` the destination keeps every version instead of the latest. With a `start`, given as
+    ISO 8601 for a time, only the rows from that sequence on are loaded; once the destination has
+    loaded, its stored progress counts instead. With a `batch_cap`, the oldest rows are loaded that
+    many at a time, ties included, and each is stamped with its `batch_no`.
     """
 
     source: str
@@ -75,6 +88,8 @@ class TableSpec:
     sequence: str | None = None
     history: bool = False
     options: TableFilter = field(default_factory=TableFilter)
+    start: object | None = None
+    batch_cap: int | None = None
 
     @classmethod
     def from_mapping(cls, entry: Mapping[str, object]) -> "TableSpec":
@@ -97,28 +112,33 @@ class Flow:
     wanted: Column
     history: bool
     settings: str
+    backfill: Backfill
 
 
 def ingest(
     sources: Mapping[str, SourceTable],
     spec: Sequence[TableSpec | Mapping[str, object]],
     warehouse: Warehouse,
+    max_batches: int | None = None,
 ) -> list[Flow]:
     """Check the whole spec, then bring each destination up to date, side by side.
 
     Every destination has its own checkpoint, so a rerun only does what is left to do.
+    `max_batches` stops each capped backfill early.
     """
     entries = [TableSpec.from_mapping(e) if isinstance(e, Mapping) else e for e in spec]
     if not entries:
         raise InvalidSpec("The spec names no table")
     flows = [_resolve(entry, sources, warehouse) for entry in entries]
-    names = [flow.destination + ending for flow in flows for ending in ("", "_rejects", "_changes")]
+    names = [flow.destination + ending for flow in flows for ending in _OWN_TABLES]
     if repeated := {name for name in names if names.count(name) > 1}:
         raise InvalidSpec(f"Several tables would be written to {sorted(repeated)}")
     with Concurrently(warehouse.spark) as tables:
         for flow in flows:
-            is_snapshot = flow.table.mode is Mode.SNAPSHOT
-            tables.start(_load_snapshots if is_snapshot else _load_increments, flow, warehouse)
+            if flow.table.mode is Mode.SNAPSHOT:
+                tables.start(_load_snapshots, flow, warehouse)
+            else:
+                tables.start(_load_increments, flow, warehouse, max_batches)
     return flows
 
 
@@ -138,17 +158,32 @@ def _resolve(entry: TableSpec, sources: Mapping[str, SourceTable], warehouse: Wa
         )
         rows, wanted = table.read(), entry.options.condition(table.allowed)
         _check(table, rows.where(wanted), entry.history)
-        settings = _settings(table, entry)
+        settings, backfill = _settings(table, entry), _backfill(table, rows, entry)
         Checkpoint(warehouse, destination, settings, rows.isStreaming).check()
     except (ValueError, AnalysisException) as error:
         raise InvalidSpec(f"{destination}: {error}") from error
-    return Flow(destination, table, rows, wanted, entry.history, settings)
+    return Flow(destination, table, rows, wanted, entry.history, settings, backfill)
+
+
+def _backfill(table: SourceTable, rows: DataFrame, entry: TableSpec) -> Backfill:
+    start, cap = entry.start, entry.batch_cap
+    if start is None and cap is None:
+        return Backfill(table.sequence)
+    if table.mode is Mode.SNAPSHOT or rows.isStreaming or table.sequence is None:
+        raise ValueError("a start or a batch cap needs a batch of increments with a sequence")
+    if cap is not None and not (isinstance(cap, int) and cap > 0):
+        raise ValueError("a batch must admit at least one row")
+    kind = rows.select(table.sequence).dtypes[0][1]
+    if start is not None and kind in ("timestamp", "date"):
+        start = micros(utc(str(start))) if kind == "timestamp" else str(utc(str(start)).date())
+    return Backfill(table.sequence, start, cap)
 
 
 def _settings(table: SourceTable, entry: TableSpec) -> str:
     """What a destination cannot change once it has rows, because those would not follow."""
     resolved = replace(entry, mode=table.mode, keys=table.keys, sequence=table.sequence)
-    chosen = {name: value for name, value in asdict(resolved).items() if name != "destination"}
+    free = ("destination", "start", "batch_cap")
+    chosen = {name: value for name, value in asdict(resolved).items() if name not in free}
     return json.dumps(chosen, sort_keys=True, default=str)
 
 
@@ -173,28 +208,34 @@ def _check(table: SourceTable, rows: DataFrame, history: bool) -> None:
         raise ValueError("snapshots must be numbered by an integer column")
 
 
-def _load_increments(flow: Flow, warehouse: Warehouse) -> None:
-    table = flow.table
+def _load_increments(flow: Flow, warehouse: Warehouse, max_batches: int | None) -> None:
+    table, backfill = flow.table, flow.backfill
     order = ChangeOrder(table.keys, table.sequence, table.ties)
+    has_cursor = backfill.start is not None or backfill.batch_cap is not None
+    required = [] if table.mode is Mode.APPEND else list(table.keys)
+    if flow.history or ((required or has_cursor) and not table.sequence_optional):
+        required.append(table.sequence)
 
     def step(load: Load) -> None:
+        rows = load.accept(load.rows, *required) if required or REASON in load.rows.columns else load.rows
+        tracked = order.payload(rows.drop(*table.untracked)) if flow.history else None
+        if backfill.batch_cap:
+            rows = rows.withColumn(BATCH, F.lit(load.number))
         if table.mode is Mode.APPEND:
-            is_parsed = REASON in load.rows.columns
-            load.append(flow.destination, load.accept(load.rows) if is_parsed else load.rows)
-            return
-        changes = load.rows
-        if table.mode is Mode.CDC_WITH_DELETES:
-            deleted_at = F.expr(table.deleted_at) if table.deleted_at else F.col(table.sequence)
-            changes = deletes_from_markers(changes, order, F.expr(table.deleted_when), deleted_at)
-        changes = load.accept(changes, *order.required)
-        if flow.history:
-            tracked = order.payload(changes.drop(*table.untracked))
-            load.record_history(flow.destination, changes, order, tracked)
+            load.append(flow.destination, rows)
+        elif flow.history:
+            load.record_history(flow.destination, table.as_version(rows), order, tracked)
         else:
-            load.upsert(flow.destination, changes, order)
+            load.upsert(flow.destination, rows, order)
+        if has_cursor:
+            load.advance_cursors(rows, table.sequence)
 
     offered = flow.rows.where(flow.wanted | is_rejected(flow.rows))
-    SyncJob(flow.destination, step, settings=flow.settings).run(offered, warehouse)
+    if table.mode is Mode.CDC_WITH_DELETES:
+        deleted_at = F.expr(table.deleted_at) if table.deleted_at else F.col(table.sequence)
+        offered = deletes_from_markers(offered, order, F.expr(table.deleted_when), deleted_at)
+    job = SyncJob(flow.destination, step, settings=flow.settings, backfill=backfill)
+    job.run(offered, warehouse, max_batches)
 
 
 def _load_snapshots(flow: Flow, warehouse: Warehouse) -> None:
@@ -206,7 +247,10 @@ def _load_snapshots(flow: Flow, warehouse: Warehouse) -> None:
         number, pending = "_snapshot_no", [(last or 0) + 1]
         rows = rows.withColumn(number, F.lit(pending[0]))
     else:
-        pending = [n for n in snapshot_numbers(rows, number) if last is None or n > last]
+        offered = snapshot_numbers(rows, number)
+        pending = [n for n in offered if last is None or n > last]
+        if flow.history:
+            destinations.refuse_late_snapshots(target, offered)
     if not pending and last is not None:
         return
     numbers = pending if flow.history else pending[-1:]
@@ -223,5 +267,5 @@ def _load_snapshots(flow: Flow, warehouse: Warehouse) -> None:
             destinations.apply_snapshot(target, load.number, listed.drop(number), keys)
 
     # The options apply only now: a snapshot of which they leave nothing still deletes every key.
-    chosen = rows.where(F.col(number).isin(numbers) & flow.wanted)
+    chosen = rows.where(F.col(number).isin(numbers) & (flow.wanted | is_rejected(rows)))
     Load(flow.destination, max(numbers, default=-1), chosen, warehouse, owner).perform(step)

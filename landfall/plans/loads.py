@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +18,15 @@ from pyspark.sql import functions as F
 from landfall.operators.changes import ChangeOrder
 from landfall.operators.joins import stack
 from landfall.operators.rejects import RAW, REASON, accepted, evidence, flag, flag_missing, is_rejected
-from landfall.plans.checkpoints import Checkpoint, CheckpointMismatch
+from landfall.plans.checkpoints import Backfill, Checkpoint, CheckpointMismatch
 from landfall.plans.concurrency import Concurrently
 from landfall.session import materialize
 from landfall.sinks import destinations
-from landfall.sinks.tables import Table, Transform, Warehouse, table_name
-from landfall.sources.landing import RUN, read_landing
+from landfall.sinks.layouts import Layout
+from landfall.sinks.tables import Partitions, Table, Touched, Transform, Warehouse
+from landfall.sources.landing import read_landing
 from landfall.streaming.running import drain
 
-MAX_TABLES_PER_GROUP = 1000
-
 _log = logging.getLogger(__name__)
 
 
@@ -88,38 +88,36 @@ class Load:
             self.append(f"{self.job}_rejects", stack(self._rejects))
             self._rejects = []
 
-    def append(self, table: str, rows: DataFrame) -> None:
+    def append(self, table: str, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add rows to an append-only table."""
-        self._writes.start(self._target(table).append, rows, self.number)
+        self._writes.start(self._target(table).append, rows, self.number, layout)
+
+    def replace(
+        self, table: str, rows: DataFrame, layout: Layout | None = None, partitions: Partitions = None
+    ) -> None:
+        """Replace a table, or some of its partitions."""
+        self._writes.start(self._target(table).replace, rows, self.number, layout, partitions)
 
-    def update(self, table: str, touched: DataFrame, keys: Sequence[str], rebuild: Callable) -> None:
+    def update(
+        self,
+        table: str,
+        touched: DataFrame,
+        keys: Sequence[str],
+        rebuild: Callable[[Touched], DataFrame],
+        layout: Layout | None = None,
+    ) -> None:
         """Rebuild the touched keys of a derived table; see `Table.update`."""
-        self._writes.start(self._target(table).update, touched, keys, rebuild, self.number)
+        self._writes.start(self._target(table).update, touched, keys, rebuild, self.number, layout)
 
     def merge(self, table: str, changes: DataFrame, keys: Sequence[str], fold: Transform) -> None:
         """Fold changes into a table by a rule of the job's own; see `Table.merge`."""
-        self._writes.start(self._target(table).merge, changes, keys, fold, self.number)
-
-    def upsert(self, table: str, changes: DataFrame, order: ChangeOrder) -> None:
-        """Merge upserts and deletes into a latest-state table."""
-        self._apply(table, destinations.upsert, changes, order)
+        self._writes.start(self._target(table).merge, changes, Layout(keys), fold, self.number)
 
-    def upsert_each(
-        self,
-        group: str,
-        changes: DataFrame,
-        kind: str,
-        order_of: Callable[[str], ChangeOrder],
-        expected: Sequence[str],
+    def upsert(
+        self, table: str, changes: DataFrame, order: ChangeOrder, layout: Layout | None = None
     ) -> None:
-        """Merge into one table `GROUP.KIND` per value of `kind`, found or `expected`."""
-        found = changes.select(kind).distinct().limit(MAX_TABLES_PER_GROUP + 1).collect()
-        if len(found) > MAX_TABLES_PER_GROUP:
-            raise ValueError(f"{kind} has too many values to give each one a table")
-        for value in sorted({row[kind] for row in found}.union(expected)):
-            self.upsert(
-                f"{group}.{table_name(value)}", changes.where(F.col(kind) == value), order_of(value)
-            )
+        """Merge upserts and deletes into a latest-state table."""
+        self._apply(table, destinations.upsert, changes, order, layout)
 
     def record_history(
         self,
@@ -142,9 +140,19 @@ class Load:
         position: Column | str,
         per: Sequence[str] = (),
         cap: object | None = None,
+        gaps: DataFrame | None = None,
     ) -> None:
-        """Move the cursors in the table `JOB_cursors`, which tell the extractor where to go on."""
-        self._apply(f"{self.job}_cursors", destinations.advance_cursors, increment, position, per, cap)
+        """Move the cursors in the table `JOB_cursors`, which tell the extractor where to go on.
+
+        `gaps` has the scope and the run of every request that was never answered. Such a scope
+        keeps its cursor until the gap has been asked for again.
+        """
+        arguments = increment, position, per, cap
+        if gaps is None:
+            self._apply(f"{self.job}_cursors", destinations.advance_cursors, *arguments)
+        else:
+            memory = self._target(f"{self.job}_runs"), self.warehouse.table(f"{self.job}_requested")
+            self._apply(f"{self.job}_cursors", destinations.advance_cursors_to_gaps, *arguments, gaps, *memory)
 
     def wait(self) -> None:
         """Wait for the writes started so far."""
@@ -177,12 +185,14 @@ class SyncJob:
     source: str | None = None
     where: str = "true"
     settings: str = ""
+    backfill: Backfill | None = None
 
-    def run(self, landed: DataFrame, warehouse: Warehouse) -> None:
+    def run(self, landed: DataFrame, warehouse: Warehouse, max_loads: int | None = None) -> None:
         """Load whatever `landed` holds that this job has not loaded into `warehouse` before.
 
         A stream is tracked by its checkpoint and drained. A batch is tracked by `sync_run`: runs
-        may be offered in any order and more than once, but each must be complete when it is.
+        may be offered in any order and more than once, but each must be complete when it is. A
+        backfill stops after `max_loads` batches, and goes on at the next call.
         """
         landed = landed.where(self.where)
         checkpoint = Checkpoint(warehouse, self.name, self.settings, landed.isStreaming)
@@ -194,8 +204,8 @@ class SyncJob:
         if landed.isStreaming:
             drain(landed.writeStream.foreachBatch(perform), checkpoint.uri)
         else:
-            for number, runs in checkpoint.pending_loads(landed):
-                perform(landed.where(F.col(RUN).isin(runs)), number)
+            for number, rows in islice(checkpoint.pending_loads(landed, self.backfill), max_loads):
+                perform(rows, number)
                 checkpoint.finish(number)
 
     def run_live(self, fetched: DataFrame, warehouse: Warehouse) -> None:

@@ -7,16 +7,29 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.json import Json
+from landfall.functions.convert import read_fields
+from landfall.functions.json import Json, keep_number_text
 from landfall.functions.text import snake_case, snake_case_name
 from landfall.operators.changes import ChangeOrder, change_feed, live
-from landfall.operators.rejects import RAW, accepted, flag_missing
+from landfall.operators.joins import join_lookup, stack
+from landfall.operators.rejects import RAW, accepted, flag_missing, is_rejected
 from landfall.operators.reshape import stamp_lineage
 from landfall.operators.snapshots import newest_listings
 from landfall.plans.ingest import Mode, SourceTable
 from landfall.plans.loads import Load, SyncJob
+from landfall.sinks.tables import Transform
 from landfall.sources.landing import RUN
-from landfall.sources.pages import PAGE_ORDER, Listed, at_endpoint, page_records, usable_bodies
+from landfall.sources.pages import (
+    PAGE_ORDER,
+    RECORD,
+    WRITTEN_RECORD,
+    Listed,
+    at_endpoint,
+    complete_listings,
+    page_bodies,
+    unanswered,
+    unwrap,
+)
 
 
 @dataclass(frozen=True)
@@ -28,12 +41,19 @@ class Resource:
         listed: Where a body lists its records; None if the body is the record.
         mode: `cdc` keeps the record with the greatest `cursor` per key, `snapshot` keeps the newest
             listing of each `scope`, and `append` keeps everything.
-        cursor: The timestamp field that orders the versions of a record and tells, per account,
-            where the next extraction starts.
+        cursor: The timestamp field that orders the versions of a record and tells, per scope,
+            where the next extraction starts. It is held while a page of the scope is unanswered.
+        scope: What is extracted on its own. A column that pages lack stands for their `parent_key`.
         cursor_unit: Turns that timestamp into what the service takes as a cursor.
+        caps_cursor: Whether the cursor stays before the start of the load that moves it.
         reshape: Adds or changes columns; it can read the whole record.
         keep_record: Whether to store the whole record as the variant `record`, so that fields
             outside the schema can be queried by path.
+        landing: The landing table that has the pages.
+        rewrite: Changes the text of a body before it is parsed. After `keep_number_text`, numbers
+            that are read as text stay as written, and `reshape` must read `WRITTEN_RECORD`.
+        review: Rejects, accepts or drops parsed pages by the service's own rules.
+        complete_only: Whether a listing with an unanswered page leaves the earlier one in force.
     """
 
     table: str
@@ -46,8 +66,13 @@ class Resource:
     ties: Sequence[str] = PAGE_ORDER
     scope: Sequence[str] = ("account",)
     cursor_unit: Callable[[Column], Column] = F.lit
-    reshape: Callable[[DataFrame], DataFrame] | None = None
+    caps_cursor: bool = True
+    reshape: Transform | None = None
     keep_record: bool = False
+    landing: str = "api_pages"
+    rewrite: Callable[[str], Column] = F.col
+    review: Transform | None = None
+    complete_only: bool = False
 
     def __post_init__(self) -> None:
         if self.mode == "cdc" and self.cursor is None:
@@ -58,14 +83,19 @@ class Resource:
     @property
     def job(self) -> SyncJob:
         """The job that keeps the table current."""
-        return SyncJob(self.table, self._load, "api_pages", f"endpoint = '{self.endpoint}'")
+        return SyncJob(self.table, self._load, self.landing, f"endpoint = '{self.endpoint}'")
 
     def records(self, pages: DataFrame) -> DataFrame:
         """The typed records of the endpoint's pages, with a rejected row per skipped page."""
-        records = page_records(pages, self.listed, self.schema)
-        if self.keep_record:
-            records = records.withColumn("record", F.col(RAW))
-        return self.reshape(records) if self.reshape else records
+        record = WRITTEN_RECORD if self.rewrite is keep_number_text else RECORD
+        records = unwrap(self._bodies(pages), self.listed)
+        if self.schema:
+            records = records.select("*", *read_fields(record, self.schema))
+        if self.reshape:
+            records = self.reshape(records)
+        if record is WRITTEN_RECORD:
+            records = records.withColumn(RAW, F.try_parse_json(record.json_text))
+        return records.withColumn("record", F.col(RAW)) if self.keep_record else records
 
     def as_source(self, read_pages: Callable[[], DataFrame]) -> SourceTable:
         """The table as a source for `ingest`, whose spec may give it other keys or another mode."""
@@ -73,14 +103,16 @@ class Resource:
         def read() -> DataFrame:
             pages = at_endpoint(read_pages(), self.endpoint)
             if self.mode != Mode.SNAPSHOT:
-                return self._without_cursor_in_record(self.records(pages))
-            rows = accepted(flag_missing(self.records(pages), *self.keys))
-            listed = change_feed(rows, self._listings(pages))
-            return live(newest_listings(listed, self.scope, ChangeOrder(self.keys, RUN, self.ties)))
+                return self.records(pages)
+            flagged, listings = flag_missing(self.records(pages), *self.keys), self._listings(pages)
+            listed = change_feed(self._within(accepted(flagged), listings), listings)
+            newest = live(newest_listings(listed, self.scope, ChangeOrder(self.keys, RUN, self.ties)))
+            return stack([newest, flagged.where(is_rejected(flagged))])
 
-        return SourceTable(read, Mode(self.mode), self.keys, self.cursor, self.ties)
+        sequence = None if self.mode == Mode.SNAPSHOT else self.cursor
+        return SourceTable(read, Mode(self.mode), self.keys, sequence, self.ties, as_version=self._as_version)
 
-    def _without_cursor_in_record(self, records: DataFrame) -> DataFrame:
+    def _as_version(self, records: DataFrame) -> DataFrame:
         """Leave the cursor to its own column, or a history would take every change for a new version."""
         if not (self.keep_record and self.cursor):
             return records
@@ -88,8 +120,24 @@ class Resource:
         rest = F.map_filter(Json("record").entries, lambda key, _: snake_case(key) != cursor)
         return records.withColumn("record", F.to_variant_object(rest))
 
+    def _bodies(self, pages: DataFrame) -> DataFrame:
+        bodies = page_bodies(pages, self.rewrite("body"))
+        return self.review(bodies) if self.review else bodies
+
+    def _scoped_bodies(self, pages: DataFrame) -> DataFrame:
+        named = {name: F.col("parent_key") for name in self.scope if name not in pages.columns}
+        return self._bodies(pages).withColumns(named) if named else self._bodies(pages)
+
     def _listings(self, pages: DataFrame) -> DataFrame:
-        return usable_bodies(pages).select(*self.scope, RUN)
+        bodies = self._scoped_bodies(pages)
+        if self.complete_only:
+            return complete_listings(bodies, self.scope)
+        return accepted(bodies).select(*self.scope, RUN)
+
+    def _within(self, rows: DataFrame, listings: DataFrame) -> DataFrame:
+        if not self.complete_only:
+            return rows
+        return join_lookup(rows, listings, listings.columns, self.keys, "left_semi", salts=4)
 
     def _load(self, load: Load) -> None:
         records = stamp_lineage(self.records(load.rows), loaded_at=load.started_at)
@@ -101,9 +149,10 @@ class Resource:
                 rows = load.accept(records, *self.keys, self.cursor)
                 load.upsert(self.table, rows, ChangeOrder(self.keys, self.cursor, self.ties))
             case "snapshot":
-                rows = load.accept(records, *self.keys)
                 listings = load.keep(self._listings(load.rows))
+                rows = self._within(load.accept(records, *self.keys), listings)
                 load.relist(self.table, rows, ChangeOrder(self.keys, RUN, self.ties), listings)
         if self.cursor:
             position, cap = map(self.cursor_unit, (F.col(self.cursor), F.lit(load.started_at)))
-            load.advance_cursors(rows, position, self.scope, cap)
+            gaps = unanswered(self._scoped_bodies(load.rows))
+            load.advance_cursors(rows, position, self.scope, cap if self.caps_cursor else None, gaps)

@@ -1,5 +1,7 @@
 """Latest state, history and snapshots of change feeds."""
 
+import math
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from landfall.operators.joins import union_sources
 from landfall.operators.snapshots import snapshot_numbers
 from landfall.packs import chat, crm, mail, polls
 from landfall.packs.tables import source_tables
-from landfall.plans.ingest import TableSpec, ingest
+from landfall.plans.ingest import BATCH, TableSpec, ingest
 from landfall.plans.loads import Load, SyncJob
 from landfall.sinks.destinations import apply_snapshot, record_snapshots
 from landfall.sinks.tables import Warehouse
@@ -46,6 +48,27 @@ def ingest_tables(spark: SparkSession, landing: str) -> DataFrame:
     return union_sources(summaries, "destination")
 
 
+def ingest_backfill(spark: SparkSession, landing: str, start: str = "2024-10-02T00:00:00Z") -> DataFrame:
+    """Two tables backfilled from a start time, a quarter at a time, with a stop after two batches."""
+    sources, warehouse = source_tables(spark, landing), Warehouse.scratch(spark)
+
+    def in_quarters(entry: TableSpec) -> TableSpec:
+        table = sources[entry.source]
+        candidates = table.read().where(F.col(table.sequence) >= utc(start)).count()
+        return replace(entry, start=start, batch_cap=max(1, math.ceil(candidates / 4)))
+
+    whole = [TableSpec("poll_responses", "poll_current"), TableSpec("chat_messages", "chat_log", "append")]
+    spec = list(map(in_quarters, whole))
+    ingest(sources, spec, warehouse, max_batches=2)
+    tables = {
+        flow.destination: warehouse.read(flow.destination).selectExpr(
+            "delivery_id", f"{flow.table.keys[0]} AS record_id", f"{flow.table.sequence} AS cursor_time", BATCH
+        )
+        for flow in ingest(sources, spec, warehouse)
+    }
+    return union_sources(tables, "destination")
+
+
 def ingest_history(spark: SparkSession, landing: str) -> DataFrame:
     """Every version of each questionnaire response, from a spec that asks for history."""
     warehouse = Warehouse.scratch(spark)

@@ -117,3 +117,24 @@ WHERE message_id IS NOT NULL AND history_id IS NOT NULL GROUP BY ALL"""
 
 DELETES_FROM_MARKERS = f"""
 SELECT delivery_id, message_id, seq AS sequence, is_delete FROM {CHAT_CHANGES}"""
+
+
+def _in_batches(table: str, key: str, cursor: str) -> str:
+    return f"""(
+        WITH RECURSIVE candidates AS (
+            SELECT delivery_id, {key} AS record_id, {cursor} AS cursor_time,
+                   count(*) OVER (ORDER BY {cursor}) AS so_far, (count(*) OVER () + 3) // 4 AS cap
+            FROM {table} WHERE {cursor} >= TIMESTAMPTZ '2024-10-02'),
+        batches (batch_no, loaded) AS (
+            SELECT 1, 0::BIGINT
+            UNION ALL SELECT batch_no + 1, (SELECT min(so_far) FROM candidates WHERE so_far >= loaded + cap)
+            FROM batches WHERE loaded IS NOT NULL)
+        SELECT delivery_id, record_id, cursor_time, max(batch_no) AS batch_no
+        FROM candidates JOIN batches ON so_far > loaded GROUP BY ALL)"""
+
+
+INGEST_BACKFILL = f"""
+(SELECT 'poll_current' AS destination, *
+ FROM {_in_batches("poll_responses", "response_id", "date_modified")}
+ {greatest("record_id", "cursor_time", "delivery_id")})
+UNION ALL SELECT 'chat_log', * FROM {_in_batches("chat_messages", "message_id", "modified_at")}"""

@@ -117,9 +117,9 @@ def conform_from_catalog(spark: SparkSession, landing: str) -> DataFrame:
     catalog = crm.property_catalog(read_landing(spark, landing, "api_pages"))
     records = read_landing(spark, landing, "crm_records")
     typed = conform.conform_properties(
-        records, crm.property_bag(), catalog, "object_type", ["delivery_id"]
+        records, crm.property_bag(), catalog, "object_type", ["delivery_id"], crm.PROPERTY_TYPES
     )
-    return typed.drop("object_type")
+    return typed.withColumn("is_bad", F.isnotnull(conform.BAD_TEXT)).drop("object_type", conform.BAD_TEXT)
 
 
 def variant_query(spark: SparkSession, landing: str) -> DataFrame:

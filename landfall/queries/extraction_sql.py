@@ -1,5 +1,6 @@
 """The results of `extraction`, stated in DuckDB's SQL. Those of ZIP files cannot be."""
 
+from landfall.queries.quality_sql import FAILED_REQUESTS
 from landfall.queries.shared_sql import (
     LOCATED_LOAD,
     MAIL_VERSIONS,
@@ -96,11 +97,15 @@ SEMI JOIN (FROM {mail_mentions("messagesAdded")} WHERE sync_run > 3) USING (acco
 {greatest("account, message_id", "history_id", "page_id")}"""
 
 EXTRACTION_WINDOWS = f"""
-WITH cursors AS (
-    SELECT account, max({time_at("commit.committer.date")}) AS cursor,
+WITH held AS (
+    SELECT account, min(sync_run) AS held_by_run FROM ({FAILED_REQUESTS})
+    WHERE endpoint = 'code/commits' GROUP BY account),
+cursors AS (
+    SELECT account, held_by_run,
+           max({time_at("commit.committer.date")}) FILTER ((sync_run >= held_by_run) IS NOT TRUE) AS cursor,
            coalesce(range(cursor, TIMESTAMPTZ '2024-11-05', INTERVAL 7 DAY), [NULL]) AS starts
-    FROM {records("code/commits")} GROUP BY account)
+    FROM {records("code/commits")} FULL JOIN held USING (account) GROUP BY account, held_by_run)
 SELECT *, least(window_start + INTERVAL 7 DAY, TIMESTAMPTZ '2024-11-05') AS window_end
-FROM (SELECT account, cursor, generate_subscripts(starts, 1) AS window_no,
+FROM (SELECT account, cursor, held_by_run, generate_subscripts(starts, 1) AS window_no,
              unnest(starts) AS window_start
       FROM cursors)"""

@@ -14,7 +14,7 @@ from landfall.operators.partitions import spread
 from landfall.operators.rejects import RAW, accepted
 from landfall.packs import chat, mail
 from landfall.sources.landing import read_landing
-from landfall.sources.pages import RECORD, at_endpoint, page_records, unanswered
+from landfall.sources.pages import RECORD, at_endpoint, gaps, page_records
 
 DECLARED_EVENT = """
     event string,
@@ -78,4 +78,4 @@ def table_row_counts(spark: SparkSession, landing: str) -> DataFrame:
 
 def failed_requests(spark: SparkSession, landing: str) -> DataFrame:
     """The page requests for which no attempt of the same run gave a usable answer."""
-    return unanswered(read_landing(spark, landing, "api_pages"))
+    return gaps(read_landing(spark, landing, "api_pages"))

@@ -1,6 +1,6 @@
 """Web-analytics reports from raw hits."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +24,8 @@ def _preset(spark: SparkSession, landing: str, name: str) -> DataFrame:
     return _written(spark, landing, [name])[name]
 
 
-def _family(spark: SparkSession, landing: str, metrics: Sequence[str]) -> DataFrame:
-    """The presets that have these metrics, stacked, with their dimensions in two columns."""
+def _aligned(tables: Mapping[str, DataFrame], metrics: Sequence[str]) -> DataFrame:
+    """The tables of some presets stacked, with their dimensions in two columns."""
 
     def aligned(name: str, table: DataFrame) -> DataFrame:
         first, second = [*web.PRESETS[name].dimensions[1:], "''"][:2]
@@ -33,11 +33,17 @@ def _family(spark: SparkSession, landing: str, metrics: Sequence[str]) -> DataFr
             PROPERTY, DATE, f"{first} AS dimension_1", f"{second} AS dimension_2", *metrics
         )
 
-    names = [name for name, report in web.PRESETS.items() if report.metrics == metrics]
-    tables = _written(spark, landing, names)
     return union_sources({name: aligned(name, table) for name, table in tables.items()}, "report")
 
 
+def _with_metrics(metrics: Sequence[str]) -> list[str]:
+    return [name for name, report in web.PRESETS.items() if report.metrics == metrics]
+
+
+def _family(spark: SparkSession, landing: str, metrics: Sequence[str]) -> DataFrame:
+    return _aligned(_written(spark, landing, _with_metrics(metrics)), metrics)
+
+
 def report_metrics(spark: SparkSession, landing: str) -> DataFrame:
     """Events, views, users, new users, key events and revenue by date and event name."""
     return _preset(spark, landing, "events_summary")
@@ -91,6 +97,23 @@ def report_refresh(spark: SparkSession, landing: str) -> DataFrame:
     return warehouse.read(table).selectExpr(*report.keys, *report.metrics, "refresh_no > 1 AS refreshed")
 
 
+def web_presets_sync(spark: SparkSession, landing: str) -> DataFrame:
+    """The session reports after three loads of all presets, each row with the load that last wrote it."""
+    hits, warehouse = read_landing(spark, landing, "web_hits"), Warehouse.scratch(spark)
+    arrived = [*(F.col("received_at") < utc(day) for day in ("2024-10-15", "2024-10-29")), F.lit(True)]
+    numbers = []
+    for has_arrived in arrived:
+        web.refresh_presets(hits.where(has_arrived), warehouse)
+        numbers.append(warehouse.table("web.presets_cursors").last_load())
+    names = [*_with_metrics(web.SESSION_BREAKDOWN), "landing_page_performance"]
+    rows = _aligned(
+        {name: warehouse.read(f"web.{name}") for name in names},
+        ["sessions", "active_users", "new_users", "load_no"],
+    )
+    # A load without new hits takes no number of its own.
+    return rows.withColumn("load_no", F.array_position(F.lit(numbers), F.col("load_no")).cast("int"))
+
+
 def report_users_approx(spark: SparkSession, landing: str) -> DataFrame:
     """Estimated users per day, per month and over all time."""
     return estimate_users(read_landing(spark, landing, "web_hits"))

@@ -1,6 +1,6 @@
 """The results of `reports`, stated in DuckDB's SQL."""
 
-from landfall.queries.shared_sql import HITS, SESSIONS, SESSION_HITS
+from landfall.queries.shared_sql import HITS, SESSION_HITS, SESSIONS, greatest
 
 
 def _amount(value: str) -> str:
@@ -110,3 +110,33 @@ FROM (SELECT *, unnest(['day', 'month', 'all']) AS grain,
              unnest([report_date::VARCHAR, strftime(report_date, '%Y-%m'), 'all']) AS period
       FROM {HITS} WHERE visitor_id IS NOT NULL)
 GROUP BY ALL"""
+
+_SESSION_REPORTS = " UNION ALL ".join(
+    f"""SELECT {_labels(*report)}, count(*) AS sessions, count(DISTINCT visitor_id) AS active_users,
+               count(*) FILTER (session_no = 1) AS new_users
+        FROM visits GROUP BY ALL"""
+    for report in (
+        ("traffic_by_country", "country"),
+        ("user_acquisition", "traffic_source", "traffic_medium"),
+        ("device_breakdown", "device_category", "browser"),
+        ("tech_details", "browser", "operating_system"),
+        ("demographic_details", "lang", "country"),
+        ("audience_performance", "audience_name"),
+        ("landing_page_performance", "page_path"),
+    )
+)
+
+
+def _load(number: int, received_before: str, stored: str) -> str:
+    return f"""(
+        WITH web_hits AS (FROM main.web_hits WHERE received_at < TIMESTAMPTZ '{received_before}'),
+        visits AS {SESSIONS}
+        SELECT *, {number} AS load_no FROM ({_SESSION_REPORTS})
+        WHERE (report_date < (SELECT max(report_date) - 3 FROM {stored})) IS NOT TRUE)"""
+
+
+WEB_PRESETS_SYNC = f"""
+WITH one AS {_load(1, "2024-10-15", "(SELECT NULL::DATE AS report_date)")},
+two AS (FROM one UNION ALL {_load(2, "2024-10-29", "one")})
+FROM (FROM two UNION ALL {_load(3, "infinity", "two")})
+{greatest("report, property_id, report_date, dimension_1, dimension_2", "load_no")}"""

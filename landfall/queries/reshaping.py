@@ -58,7 +58,7 @@ def read_zip_json(spark: SparkSession, landing: str) -> DataFrame:
     """Every response in the zipped exports as JSON text, and what is wrong with each broken archive."""
     responses = surveys.raw_responses(read_landing(spark, landing, "export_files"))
     return responses.dropna(how="all", subset=["position", REASON]).select(
-        "file_id", "position", "survey_id", RECORD.text.alias("response"), REASON
+        "file_id", "position", "survey_id", F.col("record_text").alias("response"), REASON
     )
 
 

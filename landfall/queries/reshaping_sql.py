@@ -35,8 +35,10 @@ WRITE_BLOBS = """
 SELECT file_id, octet_length(file_bytes) AS byte_count, sha256(file_bytes) AS sha256_hex
 FROM export_files"""
 
-_SNAKE_CASE = r"""lower(regexp_replace(regexp_replace(k, '(.)([A-Z][a-z]+)', '\1_\2', 'g'),
-                                       '([a-z0-9])([A-Z])', '\1_\2', 'g'))"""
+# Letter by letter: a later capital starts a word after a small letter or digit, or before a small letter.
+_SNAKE_CASE = """lower(array_to_string([
+    IF(i > 1 AND k[i] GLOB '[A-Z]' AND (k[i - 1] GLOB '[a-z0-9]' OR k[i + 1] GLOB '[a-z]'), '_', '') || k[i]
+    FOR i IN range(1, len(k) + 1)], ''))"""
 SNAKE_CASE_KEYS = f"""
 WITH RECURSIVE nodes (page_id, path, node) AS (
     SELECT page_id, NULL::VARCHAR, doc -> 'result' FROM {pages("survey/definition")}

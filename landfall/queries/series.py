@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.functions.basics import any_of
 from landfall.functions.text import matches_wildcard
@@ -11,14 +12,19 @@ from landfall.operators import series
 from landfall.operators.changes import last_changes
 from landfall.operators.filters import TimeRange
 from landfall.operators.intervals import statistics_during
-from landfall.operators.joins import join_small
+from landfall.operators.joins import join_small, union_sources
 from landfall.operators.series import TAG, TIME, VALUE
-from landfall.packs import historian, plant
-from landfall.sources.landing import read_landing
+from landfall.packs import historian, plant, resampled
+from landfall.sinks.tables import Warehouse
+from landfall.sources.landing import RUN, read_landing
 
 TWO_DAYS = TimeRange(utc("2024-11-03"), utc("2024-11-05"))
 
 
+def _usable(spark: SparkSession, landing: str) -> DataFrame:
+    return historian.usable(read_landing(spark, landing, "sensor_readings"))
+
+
 def _signal(spark: SparkSession, landing: str) -> DataFrame:
     return historian.signal(read_landing(spark, landing, "sensor_readings"))
 
@@ -54,14 +60,14 @@ def series_value_at(spark: SparkSession, landing: str) -> DataFrame:
     """The value of each tag of a frame's equipment when the frame started."""
     probes = _frame_tags(spark, landing).selectExpr("frame_webid", TAG, "start_time AS probe_time")
     bounds = _bounds(spark, landing, "start_time")
-    return series.values_at(probes.dropna(), _signal(spark, landing), "probe_time", bounds)
+    return series.values_at(probes.dropna(), _usable(spark, landing), "probe_time", bounds, RUN)
 
 
 def join_asof(spark: SparkSession, landing: str) -> DataFrame:
     """The reading in force for each tag of a frame's equipment when the frame ended."""
     probes = _frame_tags(spark, landing).selectExpr("frame_webid", TAG, "end_time AS query_time")
     bounds = _bounds(spark, landing, "end_time")
-    return series.join_asof(probes.dropna(), _signal(spark, landing), "query_time", bounds)
+    return series.join_asof(probes.dropna(), _usable(spark, landing), "query_time", bounds, RUN)
 
 
 def series_plot(spark: SparkSession, landing: str) -> DataFrame:
@@ -97,3 +103,19 @@ def frame_reading_stats(spark: SparkSession, landing: str) -> DataFrame:
     """What each sensor of a frame's equipment read during the frame."""
     frames, bounds = _frame_tags(spark, landing), _bounds(spark, landing, "start_time", "end_time")
     return statistics_during(frames, _signal(spark, landing), ["frame_webid"], bounds)
+
+
+def historian_resampled_sync(spark: SparkSession, landing: str, loads: int = 6) -> DataFrame:
+    """Minute values and hourly integrals, appended in ranges while one run after another arrives.
+
+    `value` reflects all readings, and `first_value` only those that its own range had seen.
+    """
+    readings, warehouse = read_landing(spark, landing, "sensor_readings"), Warehouse.scratch(spark)
+    names = {"interpolated": "interpolated", "summary": "hourly_summary"}
+    views = {name: resampled.VIEWS[name] for name in names.values()}
+    for load in range(1, loads + 1):
+        historian.SIGNAL.run(readings.where(F.col(RUN) <= load) if load < loads else readings, warehouse)
+        end = TWO_DAYS.start + (TWO_DAYS.end - TWO_DAYS.start) * load / loads
+        resampled.extend(warehouse, TWO_DAYS._replace(end=end), views)
+    tables = {label: warehouse.read(f"historian.{name}") for label, name in names.items()}
+    return union_sources(tables, "table_name").select("table_name", TAG, "period_start", VALUE, "first_value")

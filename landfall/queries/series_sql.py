@@ -89,3 +89,23 @@ SELECT frame_webid, tag_webid, count(*) AS reading_count, min(value) AS min_valu
        max(value) AS max_value, avg(value) AS mean_value
 FROM {_FRAME_TAGS} JOIN {SIGNAL} USING (tag_webid)
 WHERE reading_time >= start_time AND (end_time IS NULL OR reading_time < end_time) GROUP BY ALL"""
+
+
+def _resampled(seen: str, start: str, end: str) -> str:
+    """The minutes and hours from `start` to `end`, by the readings that are `seen`."""
+    return f"""(
+        WITH sensor_readings AS (FROM main.sensor_readings WHERE {seen})
+        FROM (SELECT 'interpolated' AS table_name, tag_webid, grid_time AS period_start, value
+              FROM ({SERIES_INTERPOLATE}) WHERE value IS NOT NULL
+              UNION ALL SELECT 'summary', tag_webid, period_start, total FROM ({SERIES_TIME_WEIGHTED}))
+        WHERE period_start >= {start} AND period_start < {end})"""
+
+
+_FIRST_VALUES = " UNION ALL ".join(
+    _resampled(f"sync_run <= {n} OR {n} = 6", *(f"{_FIRST} + INTERVAL {8 * k} HOUR" for k in (n - 1, n)))
+    for n in range(1, 7)
+)
+HISTORIAN_RESAMPLED_SYNC = f"""
+SELECT final.*, earlier.value AS first_value
+FROM {_resampled("true", _FIRST, _LAST)} final
+LEFT JOIN ({_FIRST_VALUES}) earlier USING (table_name, tag_webid, period_start)"""

@@ -9,12 +9,13 @@ from landfall.sources.landing import read_landing
 
 def peak_valley(spark: SparkSession, landing: str) -> DataFrame:
     """Each zone's daily highest and lowest load, broken down by supply type."""
-    return grid.daily_extremes(read_landing(spark, landing, "grid_load"))
+    return grid.daily_extremes(grid.settled_loads(read_landing(spark, landing, "grid_load")))
 
 
 def period_totals(spark: SparkSession, landing: str) -> DataFrame:
     """Monthly and yearly energy by zone and supply type, with a monthly index."""
-    return grid.monthly_energy(read_landing(spark, landing, "grid_load"))
+    settled = grid.settled_loads(read_landing(spark, landing, "grid_load"))
+    return grid.monthly_energy(grid.month_totals(settled))
 
 
 def survey_rollup(spark: SparkSession, landing: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.basics import or_default
-from landfall.functions.convert import from_text
 from landfall.functions.nested import length_or_zero
 from landfall.operators.joins import stack, union_sources
 from landfall.packs import (
@@ -18,12 +17,12 @@ from landfall.packs import (
     imaging,
     leads,
     mail,
-    plant,
     polls,
     product,
     surveys,
     web,
 )
+from landfall.plans.concurrency import Concurrently
 from landfall.plans.loads import SyncJob
 from landfall.plans.packs import run_jobs
 from landfall.session import scratch_path
@@ -37,8 +36,7 @@ def _synced(job: SyncJob, spark: SparkSession, landing: str) -> DataFrame:
 
 def crm_objects_sync(spark: SparkSession, landing: str) -> DataFrame:
     """The CRM objects that are not archived, with typed properties and related ids."""
-    objects = crm.OBJECTS.run_fresh(spark, landing).read_all(crm.OBJECTS.name)
-    return objects.selectExpr(
+    return _synced(crm.OBJECTS, spark, landing).selectExpr(
         "object_type", "record_id", "created_at", "updated_at",
         "name", "stage", "amount", "is_priority",
         "concat_ws(',', associations['companies']) AS company_ids",
@@ -46,23 +44,28 @@ def crm_objects_sync(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
+def crm_typed_sync(spark: SparkSession, landing: str, stop_after: int = 3) -> DataFrame:
+    """Every catalog property of the current CRM objects, typed, over two loads of a growing catalog."""
+    warehouse = Warehouse.scratch(spark)
+    for has_arrived in (F.col("sync_run") <= stop_after, F.lit(True)):
+        with Concurrently(spark) as running:
+            for job in (crm.OBJECTS, crm.CATALOGS):
+                running.start(job.run, read_landing(spark, landing, job.source).where(has_arrived), warehouse)
+        crm.PROPERTIES.refresh(warehouse)
+    return warehouse.read(crm.PROPERTIES.table).select(
+        "object_type", "record_id", "property", "updated_at", "text_value", "number_value", "bool_value"
+    )
+
+
 def leads_sync(spark: SparkSession, landing: str) -> DataFrame:
-    """The leads that are not deleted, from a table whose columns follow the field catalog."""
-    # The catalog decides the stored types, so they are converted to fixed ones here.
-    fields = {
-        "Last_Name": "string",
-        "Email": "string",
-        "Lead_Status": "string",
-        "Annual_Revenue": "double",
-        "No_of_Employees": "bigint",
-        "Converted": "boolean",
-    }
+    """The standard fields of the leads that are not deleted."""
+    fields = ("Last_Name", "Email", "Lead_Status", "Annual_Revenue", "No_of_Employees", "Converted")
     return _synced(leads.LEADS, spark, landing).select(
         "account",
         F.col("record_id").alias("lead_id"),
         F.col("changed_at").alias("modified_time"),
-        *(from_text(F.col(n).cast("string"), kind).alias(n.lower()) for n, kind in fields.items()),
-        F.get_json_object(F.col("Owner").cast("string"), "$.id").alias("owner_id"),
+        *(F.col(name).alias(name.lower()) for name in fields),
+        F.get_json_object("Owner", "$.id").alias("owner_id"),
     )
 
 
@@ -154,8 +157,7 @@ def mail_messages_sync(spark: SparkSession, landing: str) -> DataFrame:
 
 def mail_threads_sync(spark: SparkSession, landing: str) -> DataFrame:
     """The mail threads that still have a message."""
-    threads = _synced(mail.THREADS, spark, landing).where("part = 0")
-    return threads.select("account", "thread_id", "message_count", "history_id", "snippet")
+    return _synced(mail.THREADS, spark, landing)
 
 
 def mail_settings_sync(spark: SparkSession, landing: str) -> DataFrame:
@@ -231,8 +233,7 @@ def poll_questions_sync(spark: SparkSession, landing: str) -> DataFrame:
 
 def attribution_reports_sync(spark: SparkSession, landing: str) -> DataFrame:
     """The installs, events and uninstalls of all CSV reports, once each."""
-    job = attribution.REPORTS
-    return job.run_fresh(spark, landing).read_all(job.name).select(
+    return _synced(attribution.REPORTS, spark, landing).select(
         "report", "app_id", "device_id", "event_time", "event_name", "install_time",
         "media_source", "campaign", "event_value", "event_revenue", "is_receipt_validated",
     )
@@ -293,13 +294,6 @@ def historian_frames_sync(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
-def historian_catalog_sync(spark: SparkSession, landing: str) -> DataFrame:
-    """The entries of all the historian's catalogs, refreshed from its assets and frames."""
-    return plant.refresh_catalogs(
-        lambda name: read_landing(spark, landing, name), Warehouse.scratch(spark)
-    )
-
-
 def grid_load_sync(spark: SparkSession, landing: str) -> DataFrame:
     """Every hourly load row with a valid zone and time, typed."""
     return _synced(grid.LOAD, spark, landing).select(

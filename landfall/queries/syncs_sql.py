@@ -1,6 +1,7 @@
 """The results of `syncs`, stated in DuckDB's SQL. Those of CSV and ZIP files cannot be."""
 
 from landfall.queries.changes_sql import DELETES_FROM_LOG
+from landfall.queries.conversions_sql import CONFORM_FROM_CATALOG
 from landfall.queries.relations_sql import JOIN_INHERIT
 from landfall.queries.shared_sql import (
     CURRENT_ANSWERS,
@@ -44,6 +45,10 @@ SELECT object_type, record_id, created_at, updated_at, {crm_property("name")} AS
        {association_ids("(related -> 'contacts')")} AS contact_ids
 FROM (SELECT *, TRY_CAST(associations_json AS JSON) AS related FROM {LIVE_CRM_RECORDS})"""
 
+CRM_TYPED_SYNC = f"""
+SELECT object_type, record_id, property, updated_at, text_value, number_value, bool_value
+FROM {LIVE_CRM_RECORDS} JOIN ({CONFORM_FROM_CATALOG}) USING (delivery_id)"""
+
 LEADS_SYNC = f"""
 WITH changes AS (
     SELECT *, {time_at("Modified_Time")} AS seq, false AS is_delete

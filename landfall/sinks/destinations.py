@@ -10,14 +10,23 @@ from pyspark.sql.types import TimestampType
 from landfall.functions.times import EPOCH
 from landfall.operators.changes import ChangeOrder, change_feed, compare_states, last_changes
 from landfall.operators.history import version_history
-from landfall.operators.incremental import CURSOR, next_cursors
+from landfall.operators.incremental import CURSOR, as_spans, cursors_before_gaps, next_cursors, run_outcomes
+from landfall.operators.joins import stack
 from landfall.operators.snapshots import newest_listings, one_row_per_key, snapshot_history
-from landfall.sinks.tables import Table, Transform
+from landfall.sinks.layouts import Layout
+from landfall.sinks.tables import Table
+from landfall.sources.landing import RUN
 
 
-def upsert(table: Table, load: int, changes: DataFrame, order: ChangeOrder) -> None:
-    """Merge upserts and deletes into a latest-state table, which remembers the deletes."""
-    table.merge(changes, order.keys, lambda rows: last_changes(rows, order), load)
+def upsert(
+    table: Table, load: int, changes: DataFrame, order: ChangeOrder, layout: Layout | None = None
+) -> None:
+    """Merge upserts and deletes into a latest-state table, which remembers the deletes.
+
+    The layout, by default a hash of the keys, must depend on the keys alone.
+    """
+    layout = layout or Layout(order.keys)
+    table.merge(changes, layout, lambda rows: last_changes(rows, order), load, layout.keys == order.keys)
 
 
 def record_history(
@@ -33,12 +42,8 @@ def record_history(
     A late change can fall between two equal ones that the history has merged, so the changes are
     kept in `log` and the history of each touched key is rebuilt from there.
     """
-
-    def rebuild(only: Transform) -> DataFrame:
-        return version_history(only(log.stored()), order, tracked)
-
-    log.append(changes, load)
-    table.update(changes, order.keys, rebuild, load, source=log)
+    log.append(changes, load, Layout(order.keys))
+    table.update(changes, order.keys, lambda only: version_history(only.of(log), order, tracked), load)
 
 
 def apply_snapshot(table: Table, load: int, snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,14 +56,29 @@ def apply_snapshot(table: Table, load: int, snapshot: DataFrame, keys: Sequence[
 def record_snapshots(
     table: Table, snapshots: DataFrame, keys: Sequence[str], number: str, numbers: Sequence[int]
 ) -> None:
-    """Extend a history table by those of the snapshots `numbers` that it does not have yet."""
+    """Extend a history table by those of the snapshots `numbers` that it does not have yet.
+
+    A snapshot that comes after a later one was recorded is refused: its place is no longer known.
+    """
     last = table.last_load()
     pending = [value for value in numbers if last is None or value > last]
+    refuse_late_snapshots(table, numbers)
     if pending or last is None:
+        for first, final in as_spans((value, value) for value in pending):
+            table.mark("snapshots", f"{first}_{final}")
         history = snapshot_history(snapshots, keys, number, pending, table.stored())
         table.replace(history, max(pending, default=-1))
 
 
+def refuse_late_snapshots(table: Table, numbers: Sequence[int]) -> None:
+    """Raise `ValueError` if a history has gone past any of these snapshots without it."""
+    recorded = [tuple(map(int, span.split("_"))) for span in table.marks("snapshots")]
+    last = table.last_load()
+    passed = (value for value in numbers if last is not None and value <= last)
+    if late := [value for value in passed if not any(first <= value <= final for first, final in recorded)]:
+        raise ValueError(f"Snapshots {late} came after snapshot {last}; load the history into a new table")
+
+
 def relist(
     table: Table, load: int, rows: DataFrame, order: ChangeOrder, listings: DataFrame
 ) -> None:
@@ -69,7 +89,7 @@ def relist(
     """
     scope = [name for name in listings.columns if name != order.sequence]
     changes = change_feed(rows, listings)
-    table.merge(changes, scope, lambda both: newest_listings(both, scope, order), load)
+    table.merge(changes, Layout(scope), lambda both: newest_listings(both, scope, order), load)
 
 
 def advance_cursors(
@@ -86,6 +106,39 @@ def advance_cursors(
     return moves
 
 
+def advance_cursors_to_gaps(
+    table: Table,
+    load: int,
+    increment: DataFrame,
+    position: Column | str,
+    per: Sequence[str],
+    cap: object | None,
+    gaps: DataFrame,
+    runs: Table,
+    requested: Table,
+) -> None:
+    """Like `advance_cursors`, but no cursor moves into or past a run that left a gap in its scope.
+
+    `runs` keeps what each run reached, so the order in which runs arrive does not matter. The gaps
+    up to the last `request_from_cursors` no longer count, because they have been asked for again.
+    """
+    runs.append(run_outcomes(increment, gaps, position, [*per, RUN], cap), load)
+    outcomes, asked_after = runs.read(), requested.last_load()
+    if asked_after is not None:
+        restarts = requested.read().select(*per, F.lit(asked_after).alias(RUN), F.col(CURSOR).alias("reached"))
+        outcomes = stack([outcomes.where(F.col(RUN) > asked_after), restarts])
+    table.replace(cursors_before_gaps(outcomes, per, RUN), load)
+
+
+def request_from_cursors(cursors: Table, runs: Table, requested: Table) -> DataFrame:
+    """The stored cursors, noting that the runs after the last loaded one will start from them."""
+    current, outcomes = cursors.read(), runs.stored()
+    last_run = None if outcomes is None else outcomes.agg(F.max(RUN)).first()[0]
+    if last_run is not None:
+        requested.replace(current, last_run)
+    return current
+
+
 def stored_cursor(table: Table) -> object | None:
     """The value in a table of one cursor. An instant is returned in UTC."""
     cursors = table.stored()

@@ -1,40 +1,42 @@
-"""Tables of plain Parquet that can be written again after a crash without harm.
+"""Tables of plain, partitioned Parquet that can be written again after a crash without harm.
 
 Every write belongs to a numbered load and goes to a new folder, which counts once Spark has put
 its `_SUCCESS` file there. A load that a table already has is skipped, a half-written folder is
-ignored, and no folder is ever overwritten. One job writes to a table at a time.
+ignored, and no folder is ever overwritten. A load reads and rewrites only the partitions that it
+touches, and reading a table is a scan of `Table.paths`. One job writes to a table at a time.
 """
 
 import hashlib
+import json
 import logging
 import re
+import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
 from landfall.folders import Folder
 from landfall.functions.basics import all_of, column
 from landfall.operators.changes import live
-from landfall.operators.joins import stack, with_keys_in
-from landfall.session import scratch_path
+from landfall.operators.joins import stack
+from landfall.session import materialize_measured, scratch_path
+from landfall.sinks.layouts import Layout, is_of_kind
 
-# What a folder holds: the whole table, rows to add to it, or all rows of the keys a load touched.
-WHOLE, ADDED, PATCH = "whole", "added", "patch"
-
-# Smaller tables are cheaper to write anew than to patch.
-PATCH_FROM_BYTES = 1 << 30
-MAX_PATCHES = 16
-# Their hashes make a broadcast of a few hundred megabytes.
-MAX_BROADCAST_KEYS = 5_000_000
+# What a folder holds: the whole table, rows to add to it, or the whole of some partitions.
+WHOLE, ADDED, PARTIAL = "whole", "added", "partial"
 
 Transform = Callable[[DataFrame], DataFrame]
+# The names of some partitions; None stands for all.
+Partitions = Collection[str] | None
 
+_PARTITION = "_partition"
+_ABOUT = "_about.json"
 _log = logging.getLogger(__name__)
-_PART_NAME = re.compile(rf"(?P<kind>{WHOLE}|{ADDED}|{PATCH})_(?P<load>-?[0-9]+)_[0-9a-f]+")
+_PART_NAME = re.compile(rf"(?P<kind>{WHOLE}|{ADDED}|{PARTIAL})_(?P<load>-?[0-9]+)_[0-9a-f]+")
 _TABLE_NAME = re.compile(r"[A-Za-z0-9][\w-]*(\.[A-Za-z0-9][\w-]*)*", re.ASCII)
 
 
@@ -46,52 +48,47 @@ class Part(NamedTuple):
     name: str
 
 
-def _part_named(name: str) -> Part | None:
-    match = _PART_NAME.fullmatch(name)
-    return match and Part(int(match["load"]), match["kind"], name)
-
+class _Contents(NamedTuple):
+    """What a folder holds. A partition may be `replaced` by nothing, and is then not `filled`."""
 
-def _all_rows(rows: DataFrame) -> DataFrame:
-    return rows
+    schema: StructType
+    layout: str | None = None
+    filled: frozenset[str] = frozenset()
+    replaced: frozenset[str] = frozenset()
 
 
-def _only_keys(touched: DataFrame) -> Transform:
-    """The filter that keeps the rows with one of the `touched` keys.
+def _part_named(name: str) -> Part | None:
+    match = _PART_NAME.fullmatch(name)
+    return match and Part(int(match["load"]), match["kind"], name)
 
-    If the keys are few enough, their hashes are broadcast and the other rows are dropped as they are
-    read. Hashes take the same room however long a key is. Otherwise all rows are shuffled.
-    """
-    fingerprint = F.xxhash64(*map(column, touched.columns))
-    hashes = touched.select(fingerprint.alias("_hash"))
-    are_few = touched.count() <= MAX_BROADCAST_KEYS
 
-    def only(rows: DataFrame) -> DataFrame:
-        if are_few:
-            rows = rows.join(F.broadcast(hashes), fingerprint == F.col("_hash"), "left_semi")
-        return with_keys_in(rows, touched, touched.columns)
+class Touched(NamedTuple):
+    """The `values` of the `keys` that a load has touched, and the partitions that they lie in."""
 
-    return only
+    keys: Sequence[str]
+    values: DataFrame | None = None
+    partitions: Partitions = None
 
+    def among(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        """The rows with a touched key; all rows if the whole table is being built."""
+        if self.values is None:
+            return rows
+        same = all_of(F.equal_null(key, f"_key_{n}") for n, key in enumerate(self.keys))
+        return rows.join(self.values, same, how)
 
-def _patched(rows: DataFrame, touched: DataFrame, only: Transform) -> DataFrame:
-    """The rows of a table's folders, without those whose key a later folder has `touched`."""
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    load = F.split_part(folder, F.lit("_"), F.lit(-2)).cast("bigint")
-    key = F.struct(*map(column, touched.columns)).alias("_key")
-    newest = touched.groupBy(key).agg(F.max(load).alias("_newest"))
-    same_key = all_of(F.equal_null(column(name), F.col("_key")[name]) for name in touched.columns)
-    is_replaced = same_key & F.expr("_load < _newest")
-    return only(rows.withColumn("_load", load)).join(newest, is_replaced, "left_anti").drop("_load")
+    def of(self, table: "Table") -> DataFrame:
+        """`among` the stored rows of a table with the same layout, whose other partitions are not read."""
+        return self.among(table.stored(partitions=self.partitions))
 
 
 class Table:
     """One destination table."""
 
-    def __init__(self, spark: SparkSession, path: str, patch_from_bytes: int = PATCH_FROM_BYTES):
-        self.spark = spark
-        self._folder = Folder(spark, path)
-        self._patch_from_bytes = patch_from_bytes
-        self._schemas: dict[str, StructType] = {}
+    def __init__(self, warehouse: "Warehouse", path: str):
+        self.spark = warehouse.spark
+        self._warehouse = warehouse
+        self._folder = Folder(self.spark, path)
+        self._known: dict[str, _Contents] = {}
 
     def _all_parts(self) -> list[Part]:
         finished = (path.partition("/")[0] for path in self._folder.find("*/_SUCCESS"))
@@ -100,30 +97,49 @@ class Table:
         return list({part.load: part for part in found}.values())
 
     def parts(self, before: int | None = None) -> list[Part]:
-        """The folders that make up the table, now or `before` a load, oldest first."""
+        """The folders since the table was last written whole, now or `before` a load, oldest first."""
         parts = [part for part in self._all_parts() if before is None or part.load < before]
         return parts[max((n for n, part in enumerate(parts) if part.kind == WHOLE), default=0) :]
 
+    def paths(self, partitions: Partitions = None) -> list[str]:
+        """The folders of Parquet files that are the table, or some of its partitions."""
+        return self._paths(self.parts(), partitions)
+
+    def partitions(self) -> set[str]:
+        """The names of the partitions that have, or once had, rows."""
+        return {name for part in self.parts() for name in self._contents(part).filled}
+
+    def changed_after(self, load: int | None) -> Partitions:
+        """The partitions that later loads have written."""
+        later = [part for part in self.parts() if load is None or part.load > load]
+        contents = list(map(self._contents, later))
+        if load is None or any(part.kind == WHOLE or not own.layout for part, own in zip(later, contents)):
+            return None
+        return {name for own in contents for name in own.filled | own.replaced}
+
     def superseded(self) -> list[str]:
         """The replaced and the abandoned folders, for whoever expires old data."""
         current = self.parts()
-        owners = {name: _part_named(name.removeprefix("keys_")) for name in self._folder.find("*")}
-        return [
-            self._path(name)
-            for name, part in owners.items()
-            if part and current and part not in current and part.load <= current[-1].load
-        ]
+        written = filter(None, map(_part_named, self._folder.find("*")))
+        old = [part for part in written if current and part not in current and part.load <= current[-1].load]
+        ever = {path for part in current for path in self._paths([part], None)}
+        return sorted([*(self._path(part.name) for part in old), *ever.difference(self.paths())])
 
     def claim(self, owner: str) -> bool:
         """Whether the table's loads are numbered by `owner`; the first to ask becomes the owner."""
-        markers = self._folder.find("_owner-*")
-        if not markers:
-            self._folder.write_text(f"_owner-{owner}", "")
-        return markers in ([], [f"_owner-{owner}"])
+        owners = self.marks("owner")
+        if not owners:
+            self.mark("owner", owner)
+        return owners in ([], [owner])
+
+    def mark(self, topic: str, value: str) -> None:
+        """Leave a note beside the table's folders."""
+        if value not in self.marks(topic):
+            self._folder.write_text(f"_{topic}-{value}", "")
 
-    def size(self) -> int:
-        """The number of bytes in the current folders."""
-        return sum(self._folder.size(part.name) for part in self.parts())
+    def marks(self, topic: str) -> list[str]:
+        """The notes on a topic."""
+        return [name.removeprefix(f"_{topic}-") for name in self._folder.find(f"_{topic}-*")]
 
     def last_load(self) -> int | None:
         """The number of the last load that was written, if any."""
@@ -134,111 +150,179 @@ class Table:
         last = self.last_load()
         return last is not None and last >= load
 
-    def stored(self, before: int | None = None, only: Transform = _all_rows) -> DataFrame | None:
-        """The rows with the tombstones, now or `before` a load; None if nothing was written.
-
-        `only` is a filter on keys. It is applied before the patches are, which saves most of the work.
-        """
+    def stored(self, before: int | None = None, partitions: Partitions = None) -> DataFrame | None:
+        """The rows with the tombstones, now or `before` a load; None if nothing was written."""
         parts = self.parts(before)
         if not parts:
             return None
-        rows = self._scan([part.name for part in parts])
-        key_folders = [f"keys_{part.name}" for part in parts if part.kind == PATCH]
-        return _patched(rows, self._scan(key_folders), only) if key_folders else only(rows)
+        reader = self.spark.read.schema(self._contents(parts[-1]).schema)
+        return reader.parquet(*self._paths(parts, partitions))
 
-    def read(self, only: Transform = _all_rows) -> DataFrame:
+    def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows."""
-        rows = self.stored(only=only)
+        rows = self.stored(partitions=partitions)
         if rows is None:
             raise FileNotFoundError(f"Nothing has been written to {self._folder.uri}")
         return live(rows)
 
-    def append(self, rows: DataFrame, load: int) -> None:
+    def append(self, rows: DataFrame, load: int, layout: Layout | None = None) -> None:
         """Add rows."""
         if not self.has(load):
-            self._write(rows, _new_name(ADDED, load))
+            self._write(rows, ADDED, load, layout)
 
-    def replace(self, rows: DataFrame, load: int | None = None) -> Self:
-        """Make `rows` the whole content. Without a `load`, the next number is taken."""
+    def replace(
+        self,
+        rows: DataFrame,
+        load: int | None = None,
+        layout: Layout | None = None,
+        partitions: Partitions = None,
+    ) -> Self:
+        """Make `rows` the whole content, or that of some `partitions` of a `layout`.
+
+        Without a `load`, the next number is taken.
+        """
         if load is None:
             load = (self.last_load() or 0) + 1
         if not self.has(load):
-            self._write(rows, _new_name(WHOLE, load))
+            self._write(rows, WHOLE if partitions is None else PARTIAL, load, layout, partitions)
         return self
 
-    def compact(self) -> None:
-        """Gather the table's folders into one, which reads faster after many small loads."""
+    def compact(self, layout: Layout | None = None) -> None:
+        """Gather the table's folders into one, which reads faster after many small appends."""
         parts = self.parts()
         if len(parts) > 1:
-            self._write(self.stored().hint("rebalance"), _new_name(WHOLE, parts[-1].load))
+            self._write(self.stored().hint("rebalance"), WHOLE, parts[-1].load, layout)
+
+    def merge(
+        self, changes: DataFrame, layout: Layout, fold: Transform, load: int, is_gathered: bool = False
+    ) -> None:
+        """Replace each partition that `changes` touch by `fold` of its stored rows and its changes.
+
+        `is_gathered` says that `fold` ends with a shuffle on the layout's keys, which can save another.
+        """
+        if self.has(load):
+            return
+
+        def folded(partitions: Partitions) -> DataFrame:
+            stored = self.stored(partitions=partitions)
+            return fold(changes if stored is None else stack([changes, _retyped(stored, changes)]))
+
+        touched = None
+        if self._can_keep_partitions(layout, lambda: folded(())):
+            touched = [name for (name,) in changes.select(self._label(changes, layout)).distinct().collect()]
+        kind = WHOLE if touched is None else PARTIAL
+        self._write(folded(touched), kind, load, layout, touched, is_gathered)
 
     def update(
         self,
         touched: DataFrame,
         keys: Sequence[str],
-        rebuild: Callable[[Transform], DataFrame],
+        rebuild: Callable[[Touched], DataFrame],
         load: int,
-        source: Self | None = None,
+        layout: Layout | None = None,
     ) -> None:
-        """Replace all rows of the keys that occur in `touched`.
+        """Compute the rows of the keys in `touched` anew, and rewrite the partitions that they lie in.
 
-        `rebuild(only)` computes the table, applying `only` to each of its large inputs. For a large
-        table `only` keeps the touched keys and the result is written as a patch, so the other rows
-        are not rewritten. Small tables, tables with many patches and tables whose columns changed
-        are written whole. A table that is rebuilt from a `source` counts as large if that is.
+        `rebuild` derives those rows from other tables. The partitions' other rows are copied. The
+        layout, by default a hash of the keys, must depend on the keys alone.
         """
         if self.has(load):
             return
-        parts = self.parts()
-        if 0 < len(parts) <= MAX_PATCHES and (source or self).size() >= self._patch_from_bytes:
-            name = _new_name(PATCH, load)
-            self._write(touched.select(*map(column, keys)).distinct(), f"keys_{name}")
-            patch = rebuild(_only_keys(self._scan([f"keys_{name}"])))
-            if _types(patch.schema) == _types(self._schema(parts[-1].name)):
-                self._write(patch, name)
-                return
-        self._write(rebuild(_all_rows), _new_name(WHOLE, load))
-
-    def merge(self, changes: DataFrame, keys: Sequence[str], fold: Transform, load: int) -> None:
-        """Replace the rows of each changed key by `fold` of its stored rows and its changes."""
-
-        def rebuild(only: Transform) -> DataFrame:
-            stored = self.stored(only=only)
-            return fold(changes if stored is None else stack([changes, _retyped(stored, changes)]))
-
-        self.update(changes, keys, rebuild, load)
+        layout = layout or Layout(keys)
+        if not self._can_keep_partitions(layout):
+            self.replace(rebuild(Touched(keys)), load, layout)
+            return
+        named = (F.col(key).alias(f"_key_{n}") for n, key in enumerate(keys))
+        values, found = materialize_measured(
+            touched.select(*named, self._label(touched, layout)).distinct(),
+            "touched",
+            partitions=F.collect_set(_PARTITION),
+        )
+        only = Touched(keys, values.drop(_PARTITION), list(found["partitions"]))
+        fresh = rebuild(only)
+        if self._can_keep_partitions(layout, lambda: fresh):
+            others = only.among(self.stored(partitions=only.partitions), "left_anti")
+            self.replace(fresh.unionByName(others), load, layout, only.partitions)
+        else:
+            self.replace(rebuild(Touched(keys)), load, layout)
+
+    def _can_keep_partitions(self, layout: Layout, rows: Callable[[], DataFrame] | None = None) -> bool:
+        """Whether the table is stored in this layout, and with the columns of `rows()`."""
+        contents = list(map(self._contents, self.parts()))
+        if not contents or any(own.layout != str(layout) for own in contents):
+            return False
+        return rows is None or _types(rows().schema) == _types(contents[-1].schema)
+
+    def _label(self, rows: DataFrame, layout: Layout) -> Column:
+        return layout.partition(rows, self._warehouse.buckets).alias(_PARTITION)
 
     def _path(self, name: str) -> str:
         return f"{self._folder.uri}/{name}"
 
-    def _schema(self, name: str) -> StructType:
-        if name not in self._schemas:
-            self._schemas[name] = self.spark.read.parquet(self._path(name)).schema
-        return self._schemas[name]
-
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self._schema(names[-1])).parquet(*map(self._path, names))
-
-    def _write(self, rows: DataFrame, name: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._path(name))
-        self._schemas[name] = rows.schema
+    def _paths(self, parts: Sequence[Part], partitions: Partitions) -> list[str]:
+        paths, replaced = [], set()
+        for part in reversed(parts):
+            own, path = self._contents(part), self._path(part.name)
+            wanted = own.filled if partitions is None else own.filled.intersection(partitions)
+            paths += [f"{path}/{_PARTITION}={name}" for name in wanted - replaced] if own.layout else [path]
+            replaced |= own.replaced
+        return sorted(paths)
+
+    def _contents(self, part: Part) -> _Contents:
+        if part.name not in self._known:
+            entries = [entry.partition("/")[2] for entry in self._folder.find(f"{part.name}/_*")]
+            if _ABOUT in entries:
+                about = json.loads(self._folder.read_text(f"{part.name}/{_ABOUT}"))
+                filled = frozenset(entry.partition("=")[2] for entry in entries if "=" in entry)
+                schema, replaced = StructType.fromJson(about["schema"]), frozenset(about["replaced"])
+                self._known[part.name] = _Contents(schema, about["layout"], filled, replaced)
+            else:
+                self._known[part.name] = _Contents(self.spark.read.parquet(self._path(part.name)).schema)
+        return self._known[part.name]
+
+    def _write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        load: int,
+        layout: Layout | None,
+        replaced: Partitions = None,
+        is_gathered: bool = False,
+    ) -> None:
+        name = f"{kind}_{load:06d}_{uuid.uuid4().hex[:12]}"
+        if layout is None:
+            writer = rows.write
+            self._known[name] = _Contents(rows.schema)
+        else:
+            # A partition without rows leaves no file to tell its columns or that it was replaced.
+            about = {"schema": rows.schema.jsonValue(), "layout": str(layout), "replaced": sorted(replaced or ())}
+            Folder(self.spark, self._path(name)).write_text(_ABOUT, json.dumps(about))
+            labelled = rows.select("*", self._label(rows, layout))
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            if not (is_gathered and tasks % self._warehouse.buckets == 0):
+                labelled = labelled.hint("rebalance", _PARTITION)
+            writer = labelled.write.mode("append").partitionBy(_PARTITION)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._path(name))
         _log.info("Wrote %s", self._path(name))
 
 
-def _new_name(kind: str, load: int) -> str:
-    return f"{kind}_{load:06d}_{uuid.uuid4().hex[:12]}"
-
-
 def _types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
 def _retyped(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """`stored` with the new type of any scalar column that its source has redeclared."""
+    """`stored` with the new type of any scalar column that its source has redeclared.
+
+    A stored value that does not fit the new type fails the load, and so is not lost.
+    """
     old, new = _types(stored.schema), _types(changes.schema)
+
+    def converted(name: str) -> Column:
+        value, complaint = column(name), f"A stored value of {name} does not fit its new type {new[name]}"
+        return F.coalesce(value.try_cast(new[name]), F.when(value.isNotNull(), F.raise_error(complaint)))
+
     casts = {
-        field.name: column(field.name).try_cast(field.dataType)
+        field.name: converted(field.name)
         for field in changes.schema
         if isinstance(field.dataType, AtomicType)
         and old.get(field.name) not in (None, new[field.name])
@@ -257,13 +341,18 @@ def table_name(text: str) -> str:
 class Warehouse:
     """A folder of tables, and of the checkpoints of the jobs that fill them.
 
-    A dotted name such as `crm.deals` is a table in a subfolder.
+    A dotted name such as `crm.objects` is a table in a subfolder. Keyed tables are hashed into
+    `buckets` partitions, by default one per core. The number is fixed by the first write.
     """
 
-    def __init__(self, spark: SparkSession, root: str, patch_from_bytes: int = PATCH_FROM_BYTES):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+        if buckets is not None and buckets < 1:
+            raise ValueError("A warehouse needs at least one bucket")
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._patch_from_bytes = patch_from_bytes
+        self._wanted_buckets = buckets or spark.sparkContext.defaultParallelism
+        self._buckets: int | None = None
+        self._lock = threading.Lock()
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -271,18 +360,29 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
+    @property
+    def buckets(self) -> int:
+        """The number of partitions that keys are hashed into."""
+        with self._lock:
+            if self._buckets is None:
+                folder = Folder(self.spark, self.root)
+                if not folder.find("_buckets"):
+                    folder.write_text("_buckets", str(self._wanted_buckets))
+                self._buckets = int(folder.read_text("_buckets"))
+            return self._buckets
+
     def table(self, name: str) -> Table:
         """The table of this name, whether or not it has been written."""
         if not _TABLE_NAME.fullmatch(name):
             raise ValueError(f"{name!r} is not a valid table name")
         if name not in self._tables:
-            path = f"{self.root}/{name.replace('.', '/')}"
-            self._tables[name] = Table(self.spark, path, self._patch_from_bytes)
+            self._tables[name] = Table(self, f"{self.root}/{name.replace('.', '/')}")
         return self._tables[name]
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
-        return self.table(name).read()
+    def read(self, name: str, kind: str | None = None) -> DataFrame:
+        """The current rows of a table, or those of one `kind` of a table that is laid out by kind."""
+        table = self.table(name)
+        return table.read(None if kind is None else [p for p in table.partitions() if is_of_kind(p, kind)])
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of a table, and read it back."""
@@ -291,13 +391,10 @@ class Warehouse:
     def names(self, group: str) -> list[str]:
         """The names of the written tables in a subfolder and in those directly below it."""
         folder = Folder(self.spark, f"{self.root}/{group.replace('.', '/')}")
-        found = folder.find("*/*/_SUCCESS") + folder.find("*/*/*/_SUCCESS")
+        written = f"{{{WHOLE},{ADDED}}}_*/_SUCCESS"
+        found = folder.find(f"*/{written}") + folder.find(f"*/*/{written}")
         return sorted({".".join([group, *path.split("/")[:-2]]) for path in found})
 
-    def read_all(self, group: str) -> DataFrame:
-        """The current rows of all tables in a subfolder, stacked."""
-        return stack(map(self.read, self.names(group)))
-
     def checkpoint(self, job: str) -> str:
         """The folder in which a job records its progress."""
         return f"{self.root}/_checkpoints/{job}"

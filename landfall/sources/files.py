@@ -1,14 +1,12 @@
 """Records from exported files, and folders of such files in the shape of the landing tables."""
 
-import io
-import zipfile
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from landfall.functions.basics import evaluate_once
 from landfall.functions.json import Json, keep_number_text, parse_json
@@ -16,10 +14,10 @@ from landfall.functions.scalars import if_matches
 from landfall.functions.text import is_blank, non_empty
 from landfall.operators.partitions import spread
 from landfall.operators.rejects import RAW, REASON, flag
-from landfall.operators.reshape import by_place, header_places
+from landfall.sources.decoding import Decoder, csv_rows, decode_files, zipped_records
 
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
-_CSV_RECORD = rf"(?=[^\r\n]){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
+# Where a file of a folder lies. Files that have this column are streamed instead of loaded whole.
+FILE_URI = "file_uri"
 
 
 def utf8_text(content: Column | str) -> Column:
@@ -28,13 +26,14 @@ def utf8_text(content: Column | str) -> Column:
     return F.regexp_replace(F.try_validate_utf8(content.cast("string")), r"\A\x{FEFF}", "")
 
 
-def _csv_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CSV_FIELD})"), 1)
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _decoded(files: DataFrame, content: str, decode: Decoder, values: str, complaint: str) -> DataFrame:
+    """The records of each file, with the columns of `values`; see `decode_files`."""
+    origin = files.drop(content, FILE_URI)
+    added = StructType.fromDDL(f"position int, {values}, {REASON} string")
+    schema = StructType([*origin.schema, *added]).toNullable()
+    read = partial(decode_files, decode=decode, complaint=complaint, schema=to_arrow_schema(schema))
+    sources = files.select(*origin.columns, FILE_URI if FILE_URI in files.columns else content)
+    return spread(sources).mapInArrow(read, schema)
 
 
 def csv_records(files: DataFrame, names: Sequence[str], content: str = "file_bytes") -> DataFrame:
@@ -44,65 +43,23 @@ def csv_records(files: DataFrame, names: Sequence[str], content: str = "file_byt
     source would apply one file's column order to all. Empty and absent fields are null. Further
     columns are kept in the map `other_fields`. A file that cannot be read stays as one rejected row.
     """
-    origin = [name for name in files.columns if name != content]
-    lines = F.regexp_extract_all(utf8_text(content), F.lit(_CSV_RECORD), 0)
-    header = F.transform(
-        _csv_fields(F.get("_lines", 0)), lambda name: F.translate(F.lower(_unquoted(name)), " ", "_")
-    )
-    others = F.array_except("_header", F.lit(list(names)))
-    records = (
-        spread(files)
-        .select(*origin, evaluate_once(lines).alias("_lines"))
-        .withColumn(REASON, F.when(F.isnull("_lines"), "file is missing or not UTF-8"))
-        .withColumn("_header", header)
-        .withColumn("_places", header_places(F.col("_header"), list(names)))
-        .withColumn("_other_places", F.map_from_arrays(others, header_places(F.col("_header"), others)))
-        .select("*", F.expr("posexplode_outer(slice(_lines, 2, size(_lines))) AS (position, _line)"))
-        .where(f"position IS NOT NULL OR {REASON} IS NOT NULL")
-    )
-    fields = by_place("_fields", "_places", names)
-    values = [non_empty(_unquoted(field)).alias(name) for name, field in fields.items()]
-    rest = F.transform_values("_other_places", lambda _, at: non_empty(_unquoted(F.get("_fields", at))))
-    return records.withColumn("_fields", evaluate_once(_csv_fields(F.col("_line")))).select(
-        *origin, "position", *values, rest.alias("other_fields"), F.col("_line").alias(RAW), REASON
-    )
+    values = f"{RAW} array<string>, other_fields map<string, string>"
+    records = _decoded(files, content, partial(csv_rows, names=names), values, "file is not UTF-8")
+    fields = {name: non_empty(F.col(RAW)[n]) for n, name in enumerate(names)}
+    others = F.transform_values("other_fields", lambda _, text: non_empty(text))
+    return records.dropna("all", subset=["position", REASON]).withColumns(fields | {"other_fields": others})
 
 
-def zipped_json(files: DataFrame, content: str = "file_bytes") -> DataFrame:
-    """One row per archive with its first JSON member, or with a reason why it has none to read.
+def zipped_json(files: DataFrame, listed: str, content: str = "file_bytes") -> DataFrame:
+    """One row per element of the list `listed` in each archive's first JSON member.
 
-    The member is given as `member_text` and parsed in `raw_record`. Only unzipping is done in Python.
+    An element is given as `record_text`, and in `raw_record` for `WrittenJson` to read. An archive
+    without any has one row without a `position`, which is rejected if the archive is unreadable.
     """
-
-    def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def first_json_member(data: bytes | None) -> tuple[bytes | None, str | None]:
-            if data is None:
-                return None, "download failed"
-            try:
-                with zipfile.ZipFile(io.BytesIO(data)) as archive:
-                    for member in archive.infolist():
-                        if member.filename.endswith(".json"):
-                            return archive.read(member), None
-            except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError):
-                return None, "not a readable ZIP archive"
-            return None, "archive has no JSON member"
-
-        for batch in batches:
-            found = [first_json_member(data.as_py()) for data in batch[content]]
-            members = pa.array([member for member, _ in found], batch[content].type)
-            reasons = pa.array([reason for _, reason in found], pa.string())
-            unpacked = batch.set_column(batch.schema.get_field_index(content), content, members)
-            yield unpacked.append_column(REASON, reasons)
-
-    schema = StructType([*files.schema, StructField(REASON, StringType())]).toNullable()
-    parsed = (
-        spread(files)
-        .mapInArrow(unzip, schema)
-        .withColumn("member_text", utf8_text(content))
-        .withColumn(RAW, evaluate_once(parse_json(keep_number_text("member_text"))))
-        .drop(content)
-    )
-    return flag(parsed, F.when(F.isnull(RAW), "member is not valid JSON"))
+    decode = partial(zipped_records, key=listed)
+    records = _decoded(files, content, decode, "record_text string", "not a readable ZIP archive")
+    parsed = records.withColumn(RAW, evaluate_once(F.try_parse_json(keep_number_text("record_text"))))
+    return flag(parsed, F.when(F.isnull(RAW) & F.isnotnull("position"), "record is too large to parse"))
 
 
 def json_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
@@ -122,8 +79,9 @@ def _whole_files(spark: SparkSession, folder: str, *levels: str) -> DataFrame:
 
     own = "path string, modificationTime timestamp, length bigint, content binary, sync_run int"
     schema = ", ".join([own, *(f"{level} string" for level in levels)])
-    found = spark.read.load(folder, "binaryFile", schema).withColumn("number", _file_number())
-    return found.withColumns({level: decoded(level) for level in levels})
+    found = spark.read.load(folder, "binaryFile", schema)
+    known = {"number": _file_number(), FILE_URI: F.col("_metadata.file_path")}
+    return found.withColumns(known | {level: decoded(level) for level in levels})
 
 
 def _file_number() -> Column:
@@ -149,6 +107,7 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
         "file_kind",
         "owner_key",
         F.col("content").alias("file_bytes"),
+        FILE_URI,
     )
 
 

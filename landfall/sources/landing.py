@@ -11,12 +11,16 @@ from landfall.sources.files import read_export_folder, read_lines_folder
 
 RUN = "sync_run"
 # Columns that tell how a record was delivered rather than what it says.
-DELIVERY_COLUMNS = (RUN, "fetched_at", "page_id", "page_no", "position")
+DELIVERY_COLUMNS = (RUN, "fetched_at", "page_id", "page_no", "position", "loaded_at")
+
+_PAGES = """
+    page_id bigint, sync_run int, endpoint string, account string, parent_key string,
+    page_no int, fetched_at timestamp, http_status int, body string"""
 
 SCHEMAS = {
-    "api_pages": """
-        page_id bigint, sync_run int, endpoint string, account string, parent_key string,
-        page_no int, fetched_at timestamp, http_status int, body string""",
+    "api_pages": _PAGES,
+    "historian_pages": _PAGES,
+    "listing_pages": _PAGES,
     "chat_messages": """
         delivery_id bigint, sync_run int, fetched_at timestamp, team_id string, channel_id string,
         message_id bigint, reply_to_id bigint, removed boolean, created_at timestamp,

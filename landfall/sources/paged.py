@@ -13,7 +13,7 @@ from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -26,6 +26,7 @@ from pyspark.sql.datasource import (
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from landfall.session import materialize
 from landfall.sources.landing import SCHEMAS
 
 # Executors get this module with each job, so it need not be installed on them.
@@ -35,6 +36,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NO_RESPONSE = 0
 
 _PAGES_PER_BATCH = 256
+_USED_ONCE = "used_once"
 
 
 class Slice(NamedTuple):
@@ -161,21 +163,14 @@ class StreamReader(_ShareReader, DataSourceStreamReader):
         return self.shares(runs) if runs else []
 
 
-def register_service(
-    spark: SparkSession, name: str, service: PagedService, push_filters: bool = False
-) -> None:
+def register_service(spark: SparkSession, name: str, service: PagedService) -> None:
     """Offer a service as `spark.read.format(name)` and `spark.readStream.format(name)`.
 
     The option `tasks` bounds the number of requests in flight, and `accounts` lists the only
-    accounts to read, separated by commas.
-
-    With `push_filters`, a `where` on `account` skips the other accounts too. Call `load()` anew for
-    each use then: Spark 4.1 keeps the last pushed filter with the loaded frame and would apply it
-    to any other query over that frame. The `accounts` option has no such catch.
+    accounts to read, separated by commas. `fetch_pages` works that list out from a filter.
     """
     schema = StructType.fromDDL(SCHEMAS["api_pages"])
     defaults = {"tasks": str(spark.sparkContext.defaultParallelism)}
-    batch_reader = FilteredReader if push_filters else BatchReader
 
     class ServiceSource(DataSource):
         @classmethod
@@ -186,16 +181,27 @@ def register_service(
             return schema
 
         def reader(self, schema: StructType) -> BatchReader:
+            batch_reader = FilteredReader if _USED_ONCE in self.options else BatchReader
             return batch_reader(service, schema, defaults | dict(self.options))
 
         def streamReader(self, schema: StructType) -> StreamReader:
             return StreamReader(service, schema, defaults | dict(self.options))
 
-    if push_filters:
-        spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(ServiceSource)
 
 
+def fetch_pages(spark: SparkSession, name: str, where: Column | str = "true", **options: object) -> DataFrame:
+    """Fetch the pages of a registered service that meet a condition, and land them in the shared folder.
+
+    Accounts that the condition rules out are never asked for. Spark keeps a pushed filter with the
+    frame that was loaded, so each call loads its own and runs it once; the result is an ordinary
+    table that can be filtered and read any number of times.
+    """
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    fetched = spark.read.format(name).options(**options).option(_USED_ONCE, True).load()
+    return materialize(fetched.where(where), "fetched")
+
+
 def scan_children(parents: DataFrame, service: PagedService, tasks: int | None = None) -> DataFrame:
     """The pages below each parent `(account, sync_run, parent_key)`, from `tasks` parallel tasks.
 

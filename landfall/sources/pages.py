@@ -2,17 +2,19 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.basics import evaluate_once
+from landfall.functions.basics import evaluate_once, or_default
 from landfall.functions.convert import read_fields
-from landfall.functions.json import Json, parse_json
+from landfall.functions.json import Json, WrittenJson, parse_json
 from landfall.operators.partitions import MIN_BYTES_TO_SPREAD, spread
-from landfall.operators.rejects import RAW, REASON, is_rejected
+from landfall.operators.ranking import first_per_group
+from landfall.operators.rejects import RAW, REASON, flag, is_rejected
 
-# The record that a row stands for.
+# The record that a row stands for, and the same if it was parsed after `keep_number_text`.
 RECORD = Json(RAW)
+WRITTEN_RECORD = WrittenJson(RAW)
 # Of two records with the same key and sequence, the one delivered last wins.
 PAGE_ORDER = ("page_id", "position")
 # What every record keeps of the page it came from.
@@ -44,15 +46,40 @@ def usable_bodies(pages: DataFrame) -> DataFrame:
     return page_bodies(pages).where(F.isnull(REASON)).drop(REASON)
 
 
-def unanswered(pages: DataFrame) -> DataFrame:
+def only_lists(bodies: DataFrame) -> DataFrame:
+    """Reject the bodies that are not a JSON list."""
+    return flag(bodies, F.when(F.isnull(RECORD.items), "body is not a list"))
+
+
+def not_found_is_empty(bodies: DataFrame) -> DataFrame:
+    """Accept the answer 404 as a page without records."""
+    is_answer = ~F.equal_null(REASON, F.lit("HTTP status 404"))
+    return bodies.withColumns({name: F.when(is_answer, F.col(name)) for name in (RAW, REASON)})
+
+
+def with_records_before(bodies: DataFrame, listed: str = "") -> DataFrame:
+    """Keep each request's last usable page, and add the `records_before` it in its listing.
+
+    Skipped pages stay. Only the sizes of pages are sorted, not their bodies.
+    """
+    listing = ["account", "parent_key", "sync_run"]
+    size = or_default(F.array_size(RECORD.at(listed).items), 0).alias("size")
+    sizes = bodies.where(F.isnull(REASON)).select(*ORIGIN, size)
+    before = F.sum("size").over(Window.partitionBy(*listing).orderBy("page_no")) - F.col("size")
+    answers = first_per_group(sizes, [*listing, "page_no"], [F.desc("page_id")])
+    offsets = answers.select(F.struct(*ORIGIN).alias("_page"), before.alias("records_before"))
+    placed = bodies.join(offsets, F.struct(*ORIGIN) == F.col("_page"), "left").drop("_page")
+    return placed.dropna("all", subset=["records_before", REASON])
+
+
+def unanswered(bodies: DataFrame) -> DataFrame:
     """The requests whose `attempts` all had to be skipped, with the `last_reason` for that.
 
     A skipped page that was retried with success is harmless; these are the ones that left a gap.
     """
-    request = ["endpoint", "account", "parent_key", "sync_run", "page_no"]
+    request = [name for name in bodies.columns if name not in ("page_id", RAW, REASON)]
     return (
-        page_bodies(pages, origin=[*request, "page_id"])
-        .groupBy(*request)
+        bodies.groupBy(*request)
         .agg(
             F.count("*").alias("attempts"),
             F.max_by(REASON, "page_id").alias("last_reason"),
@@ -63,12 +90,27 @@ def unanswered(pages: DataFrame) -> DataFrame:
     )
 
 
-def unwrap(bodies: DataFrame, listed: Listed = "") -> DataFrame:
+def gaps(pages: DataFrame) -> DataFrame:
+    """The `unanswered` requests among landed pages of any endpoints."""
+    request = ["endpoint", "account", "parent_key", "sync_run", "page_no"]
+    return unanswered(page_bodies(pages, origin=[*request, "page_id"]))
+
+
+def complete_listings(bodies: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The scopes and runs in which every page that was asked for has a usable answer."""
+    requests = bodies.groupBy(*dict.fromkeys([*scope, "parent_key", "sync_run", "page_no"]))
+    listings = requests.agg(F.bool_or(F.isnull(REASON)).alias("answered")).groupBy(*scope, "sync_run")
+    return listings.agg(F.bool_and("answered").alias("complete")).where("complete").drop("complete")
+
+
+def unwrap(bodies: DataFrame, listed: Listed | None = "") -> DataFrame:
     """One row per element of each body's list of records, with its `position` from 0.
 
-    `listed` is the dotted path of that list, or a function that finds it. A body with a reason to
-    skip it stays as one row.
+    `listed` is the dotted path of that list, a function that finds it, or None if a body is one
+    record. A body with a reason to skip it stays as one row.
     """
+    if listed is None:
+        return bodies.withColumn("position", F.lit(0))
     items = RECORD.at(listed).items if isinstance(listed, str) else listed(RECORD)
     is_skipped = is_rejected(bodies)
     exploded = F.posexplode_outer(F.when(~is_skipped, items)).alias("position", RAW)
@@ -78,6 +120,5 @@ def unwrap(bodies: DataFrame, listed: Listed = "") -> DataFrame:
 
 def page_records(pages: DataFrame, listed: Listed | None = "", schema: str | None = None) -> DataFrame:
     """The records of `pages` with the columns of `schema`. If `listed` is None, a body is one."""
-    bodies = page_bodies(pages)
-    records = bodies.withColumn("position", F.lit(0)) if listed is None else unwrap(bodies, listed)
+    records = unwrap(page_bodies(pages), listed)
     return records.select("*", *read_fields(RECORD, schema)) if schema else records

@@ -2,17 +2,25 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.basics import is_true
 from landfall.functions.times import floor_time, micros
 from landfall.operators import series
 from landfall.operators.changes import ChangeOrder, last_changes
+from landfall.operators.joins import stack
 from landfall.operators.series import TAG, TIME
 from landfall.plans.loads import Load, SyncJob
-from landfall.sinks.tables import Transform, Warehouse
+from landfall.sinks.layouts import Layout
+from landfall.sinks.tables import Warehouse
 
 _PERIOD = [TAG, "period_start"]
+_BY_DAY = Layout(time="period_start")
+
+
+def _summaries(readings: DataFrame, corrections: ChangeOrder) -> DataFrame:
+    return last_changes(readings, corrections).groupBy(*_PERIOD).agg(*series.statistics())
 
 
 def maintain_summaries(
@@ -25,22 +33,63 @@ def maintain_summaries(
     """Keep exact summaries under late readings and corrections.
 
     A corrected minimum cannot be taken back out of a summary, so the readings are kept in the table
-    `TABLE_readings`, and the periods that a batch touches are summarised again from there.
+    `TABLE_readings`, and the periods that a batch touches are summarised again from there. Both
+    tables are partitioned by day, and a batch reads and writes only the days that it touches.
     """
     log = warehouse.table(f"{table}_readings")
 
-    def summarize(only: Transform) -> DataFrame:
-        current = last_changes(only(log.read()), corrections)
-        return current.groupBy(*_PERIOD).agg(*series.statistics())
+    def step(load: Load) -> None:
+        placed = load.rows.withColumn("period_start", floor_time(TIME, period))
+        load.append(f"{table}_readings", placed, _BY_DAY)
+        load.wait()
+        load.update(table, placed, _PERIOD, lambda only: _summaries(only.of(log), corrections), _BY_DAY)
+
+    SyncJob(table, step).run(readings, warehouse)
+
+
+def append_closed_periods(
+    readings: DataFrame,
+    corrections: ChangeOrder,
+    warehouse: Warehouse,
+    table: str,
+    period: timedelta = timedelta(hours=1),
+    lateness: timedelta = timedelta(hours=1),
+) -> None:
+    """Append each period's summary once, when the newest reading is `lateness` past its end.
+
+    Until then its readings wait in `TABLE_open`, where they can still be corrected. Readings of a
+    period that closed in an earlier batch go to `TABLE_late`. The newest reading is always among the
+    open ones, so that table also remembers the watermark.
+    """
+
+    def newest(rows: DataFrame | None) -> Column:
+        return F.lit(None if rows is None else rows.agg(F.max(F.unix_micros(TIME))).first()[0]).cast("bigint")
+
+    def is_closed(by: Column) -> Column:
+        return is_true(F.unix_micros("period_start") + micros(period + lateness) <= by)
 
     def step(load: Load) -> None:
         placed = load.rows.withColumn("period_start", floor_time(TIME, period))
-        log.append(placed, load.number)
-        warehouse.table(table).update(placed, _PERIOD, summarize, load.number, source=log)
+        waiting = warehouse.table(f"{table}_open").stored(before=load.number)
+        before = newest(waiting)
+        was_closed, closes = is_closed(before), is_closed(F.greatest(before, newest(placed)))
+        current = stack([placed.where(~was_closed), waiting])
+        load.append(f"{table}_late", placed.where(was_closed))
+        load.append(table, _summaries(current.where(closes), corrections))
+        load.replace(f"{table}_open", current.where(~closes))
 
     SyncJob(table, step).run(readings, warehouse)
 
 
+def closed_with_late_counts(warehouse: Warehouse, table: str) -> DataFrame:
+    """The summaries of `append_closed_periods`, each with the `late_count` of readings that missed it.
+
+    A period that has only late readings has a `reading_count` of 0.
+    """
+    late = warehouse.read(f"{table}_late").groupBy(*_PERIOD).agg(F.count("*").alias("late_count"))
+    return warehouse.read(table).join(late, _PERIOD, "full").fillna(0, ["reading_count", "late_count"])
+
+
 def closed_periods(readings: DataFrame, period: timedelta, lateness: timedelta) -> DataFrame:
     """A stream with one final summary per tag and period, once the period is `lateness` old.
 

@@ -35,10 +35,9 @@ def small_landing():
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "warehouse"), buckets=3)
 
 
 @pytest.fixture
-def patching_warehouse(spark, tmp_path):
-    """A warehouse that treats every table as large, and so writes patches."""
-    return Warehouse(spark, str(tmp_path / "patched"), patch_from_bytes=0)
+def other_warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "other"), buckets=2)

@@ -82,9 +82,8 @@ LATE_BATCHES = [
 ]
 
 
-@pytest.mark.parametrize("kind", ["warehouse", "patching_warehouse"])
-def test_stored_tables_are_repaired_by_late_changes(spark, request, kind):
-    latest, history, log = map(request.getfixturevalue(kind).table, ("latest", "history", "log"))
+def test_stored_tables_are_repaired_by_late_changes(spark, warehouse):
+    latest, history, log = map(warehouse.table, ("latest", "history", "log"))
     seen = []
     for load, batch in enumerate(LATE_BATCHES):
         changes = spark.createDataFrame(batch, SCHEMA)
@@ -176,3 +175,16 @@ def test_a_snapshot_with_differing_rows_for_a_key_fails(spark):
     snapshot = spark.sql("SELECT 1 AS key, map('a', id) AS m FROM range(2)")
     with pytest.raises(SparkRuntimeException, match="differing rows"):
         one_row_per_key(snapshot, ["key"]).select("key").collect()
+
+
+def test_a_history_within_one_block_takes_one_shuffle(spark, capsys):
+    version_history(spark.createDataFrame(LATE_BATCHES[0], SCHEMA), ORDER, bounds=[]).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_a_snapshot_that_comes_after_a_later_one_is_refused(spark, warehouse):
+    snapshots = spark.createDataFrame([("a", n) for n in (1, 2, 3)], "key string, number int")
+    for _ in ("first attempt", "replay"):
+        destinations.record_snapshots(warehouse.table("t"), snapshots, ["key"], "number", [1, 3])
+    with pytest.raises(ValueError, match=r"Snapshots \[2\] came after"):
+        destinations.record_snapshots(warehouse.table("t"), snapshots, ["key"], "number", [1, 2, 3])

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from landfall.functions import convert
 from landfall.functions.times import utc
 from landfall.operators import conform
+from landfall.operators.quality import schema_drift
 from landfall.packs import crm
 from landfall.sources.pages import RECORD
-from tests.builders import check_json, landed, page, pages
+from tests.builders import check_json, check_text, landed, page, pages
 from tests.compare import assert_rows
 
 SCHEMA = "id bigint NOT NULL, box struct<size int, tags array<string>>, counts map<int, double>"
@@ -93,20 +94,9 @@ def test_narrow_types_and_variants(spark):
         convert.from_text(F.lit("1"), "interval day")
 
 
-def test_catalog_schema_falls_back_to_text(spark):
-    entries = [("a", "Number"), ("b", "geo"), ("c", "number"), ("C", "bool"), (None, "bool")]
-    schema = conform.catalog_schema(spark.createDataFrame(entries, ["name", "type"]), crm.PROPERTY_TYPES)
-    assert schema.simpleString() == "struct<C:string,a:decimal(18,3),b:string>"
-
-
-def test_an_endless_catalog_is_refused(spark):
-    entries = spark.range(conform.MAX_CATALOG_FIELDS + 1).selectExpr("string(id) name", "'x' type")
-    with pytest.raises(ValueError, match="more than"):
-        conform.catalog_schema(entries, {})
-
-
 def test_objects_are_typed_by_the_newest_catalog(spark):
-    entries = [{"name": "size", "type": "bool"}, {"name": "size", "type": "number"}, {"type": "bool"}]
+    entries = [{"name": "size", "type": "bool"}, {"name": "size", "type": "Number"}, {"type": "bool"}]
+    entries.append({"name": "Size", "type": "geo"})
     catalogs = pages(
         spark,
         page("crm/properties", entries, parent_key="deals", sync_run=2),
@@ -114,5 +104,33 @@ def test_objects_are_typed_by_the_newest_catalog(spark):
         page("crm/properties", {"error": 1}, parent_key="deals", sync_run=3),
     )
     records = landed(spark, "crm_records", [{"object_type": "deals", "props_json": '{"size":"1.5"}'}])
-    typed = crm.typed_by_catalog(crm.with_properties(records), crm.property_catalog(catalogs), "deals")
-    assert_rows(typed.select("properties"), [({"size": Decimal("1.5")},)])
+    typed = conform.conform_properties(
+        records, crm.property_bag(), crm.property_catalog(catalogs), "object_type", ["record_id"], crm.PROPERTY_TYPES
+    )
+    assert_rows(
+        typed.select("property", "value_kind", "number_value"),
+        [("size", "number", Decimal("1.5")), ("Size", "text", None)],
+    )
+
+
+def test_an_exponent_never_rounds_an_integer_up(spark):
+    cases = {
+        "9.99999999999999999999e-1": 0,
+        "-1.99999999999999999999999E+0": -1,
+        "9.223372036854775807999e18": 2**63 - 1,
+        "9.223372036854775808e18": None,
+        " 0.0012e5 ": 120,
+        "12000e-3": 12,
+        "5e-999999999999": 0,
+        "0e999999999": 0,
+        "1e999999999": None,
+    }
+    check_text(spark, lambda text: convert.from_text(text, "bigint"), cases)
+
+
+def test_drift_tells_keys_apart_that_differ_only_in_case(spark):
+    lines = spark.createDataFrame([('{"x":[{"sku":1}]}',), ('{"x":[{"sku":1},{"SKU":"a\\":"}]}',)], "line string")
+    assert_rows(
+        schema_drift(lines, "line", "x array<struct<sku int>>"),
+        [("x", "matching", 2), ("x.sku", "matching", 2), ("x.SKU", "undeclared", 1)],
+    )

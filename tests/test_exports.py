@@ -5,6 +5,7 @@ import hashlib
 import io
 import json
 import re
+import tracemalloc
 import zipfile
 from contextlib import suppress
 from pathlib import Path
@@ -16,19 +17,19 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import snake_case_name
 from landfall.functions.times import utc
-from landfall.packs import imaging, product, surveys
+from landfall.packs import attribution, imaging, product, surveys
 from landfall.queries import extraction, reshaping, syncs
 from landfall.sinks.blobs import write_blobs
-from landfall.sources import files
+from landfall.sources import decoding, files
 from landfall.sources.landing import read_landing
 from landfall.sources.pages import page_records
 from tests.builders import landed
 from tests.compare import assert_rows, rows_of
 
 
-def _zipped(**members):
+def _zipped(method=zipfile.ZIP_DEFLATED, **members):
     buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(buffer, "w", method) as archive:
         for name, content in members.items():
             archive.writestr(name.replace("_", "."), content)
     return buffer.getvalue()
@@ -56,6 +57,11 @@ ODD_FILES = [
     ("survey_zip", _zipped(a_json='{"responses": [{}')),
     ("survey_zip", _zipped(a_json='{"responses": []}')),
     ("survey_zip", _zipped(a_json=ODD_RESPONSES)[:60] + bytes(20) + _zipped(a_json=ODD_RESPONSES)[80:]),
+    *(
+        ("survey_zip", whole[:45] + b"\xff" * 30 + whole[75:])
+        for method in (zipfile.ZIP_LZMA, zipfile.ZIP_BZIP2)
+        for whole in [_zipped(method, a_json=ODD_RESPONSES)]
+    ),
     ("survey_zip", b"PK"),
     ("survey_zip", None),
 ]
@@ -174,6 +180,39 @@ def test_unreadable_archives_are_reported(spark, folder):
     assert_rows(found, broken + [(*row[:2], False) for row in _numbered_responses(folder)])
 
 
+def test_a_response_comes_unchanged_and_keeps_how_it_was_shown(spark):
+    text = '{"n": 2.0, "labels": {"Q1": 1.50}, "displayedFields": ["Q1"], "embeddedData": {"k": "v"}}'
+    exports = landed(spark, "export_files", [(1, 1, "survey_zip", "s", _zipped(a_json=f'{{"responses": [{text}]}}'))])
+    assert_rows(surveys.raw_responses(exports).select("record_text"), [(text,)])
+    shown = surveys.responses(exports).select(*surveys.PRESENTATION)
+    assert_rows(shown, [([("Q1", "1.50")], ["Q1"], None, [("k", "v")])])
+
+
+def test_a_member_of_150_mib_loads_whole_in_little_memory(spark):
+    response = json.dumps({"values": {"Q1": "long answer " * 870}})
+    count = 150 * 2**20 // len(response) + 1
+    archive = _zipped(a_json=f'{{"responses": [{",".join([response] * count)}]}}')
+    tracemalloc.start()
+    assert sum(1 for _ in decoding.zipped_records(io.BytesIO(archive), "responses")) == count
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2**21
+    loaded = surveys.raw_responses(landed(spark, "export_files", [(1, 1, "survey_zip", "s", archive)]))
+    assert_rows(loaded.selectExpr("count(raw_record)", "count(reject_reason)"), [(count, 0)])
+
+
+@pytest.mark.parametrize("chunk", [1, 7, 1 << 16])
+def test_json_is_split_alike_and_strictly_wherever_a_read_ends(monkeypatch, chunk):
+    monkeypatch.setattr(decoding, "_CHUNK_CHARS", chunk)
+    items = ["-12.50e+10", '"a \\" \\u00e9 ] string that is long"', '{"r": [true, null]}', "[]"]
+    text = f' {{"other": {{"r": [0]}}, "r" : [ {" , ".join(items)} ], "n": 1}} '
+    assert list(decoding.listed_json(io.StringIO(text), "r")) == items
+    repeating = ['{"r": [], "r": []}', '{"r": [{"a": 1, "a": 1}]}']
+    for broken in ("", text[:-2], f"{text}x", '{"r": [1,]}', '{"r": [NaN]}', *repeating):
+        with pytest.raises(ValueError):
+            list(decoding.listed_json(io.StringIO(broken), "r"))
+
+
 def test_answers_become_uniform_rows(spark, folder):
     expected = {
         (file_id, position, snake_case_name(key), owner): _entry(value)
@@ -206,7 +245,10 @@ def test_files_written_to_a_folder_read_back_the_same(spark, folder, tmp_path):
     exports = read_landing(spark, folder, "export_files")
     write_blobs(exports.withColumn("path", files.export_path()), target, "path", "file_bytes").collect()
     read_back = files.read_export_folder(spark, target)
-    assert_rows(read_back, rows_of(exports.where("length(file_bytes) > 0")))
+    stored = exports.where("length(file_bytes) > 0")
+    assert_rows(read_back.drop(files.FILE_URI), rows_of(stored))
+    for records in (attribution.report_rows, surveys.raw_responses):
+        assert_rows(records(read_back).drop("raw_record"), rows_of(records(stored).drop("raw_record")))
 
 
 @pytest.mark.parametrize("path", ["../x", "/x", "a/../../x"])

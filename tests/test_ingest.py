@@ -2,11 +2,15 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from landfall.__main__ import main
 from landfall.operators.filters import TableFilter
+from landfall.packs import PACKS
 from landfall.packs.tables import source_tables
 from landfall.plans.ingest import InvalidSpec, Mode, SourceTable, TableSpec, ingest
+from landfall.plans.packs import run_jobs
+from landfall.sources.landing import read_landing
 from tests.compare import assert_rows, rows_of
 
 SCHEMA = "sync_run int, id string, owner string, version int, gone boolean"
@@ -93,6 +97,8 @@ def test_a_loaded_destination_cannot_change_its_settings(spark, warehouse):
         ({"source": "listing", "sequence": "owner"}, "integer column"),
         ({"source": "listing", "mode": "cdc_with_deletes", "sequence": "version"}, "report deletes"),
         ({"source": "listing", "destination": "../x"}, "valid table name"),
+        ({"source": "orders", "batch_cap": 0}, "at least one row"),
+        ({"source": "listing", "start": 1}, "increments with a sequence"),
         ({"source": "orders", "options": {"one_of": {"owner": ["z"]}}}, "owner cannot be"),
     ],
 )
@@ -113,12 +119,44 @@ def test_every_landed_source_can_be_kept_as_a_history(spark, small_landing, ware
     spec += [TableSpec(name, f"history.{name}", mode, history=True) for name, mode in keyed.items()]
     ingest(sources, spec, warehouse)
     for name in names:
-        latest = rows_of(warehouse.read(name).select(*sources[name].keys))
+        placed = warehouse.read(name).dropna(subset=[sources[name].sequence or sources[name].keys[0]])
+        latest = rows_of(placed.select(*sources[name].keys))
         still_open = warehouse.read(f"history.{name}").where("valid_to IS NULL")
         assert latest
         assert_rows(still_open.select(*sources[name].keys), latest)
 
 
+def test_capped_batches_from_a_start_add_up_to_the_whole(spark, warehouse):
+    rows = [(1, "a", "x", version, False) for version in (None, 1, 2, 3, 3, 3, 4, 5, 6)]
+    late = [(2, "a", "x", version, False) for version in (1, 2)]
+    spec = {"source": "orders", "mode": "append", "start": 2, "batch_cap": 2}
+    ingest(_sources(spark, rows), [spec], warehouse, max_batches=1)
+    assert_rows(warehouse.read("orders_cursors"), [(3,)])
+    for _ in ("resume", "rerun"):
+        ingest(_sources(spark, rows + late), [spec | {"start": 6}], warehouse)
+    assert_rows(
+        warehouse.read("orders").select("version", "batch_no"),
+        [(2, 1), (3, 1), (3, 1), (3, 1), (4, 2), (5, 2), (6, 3), (2, 4)],
+    )
+    assert warehouse.read("orders_rejects").count() == 1
+
+
+@pytest.mark.parametrize("pack", PACKS.values(), ids=PACKS)
+def test_a_spec_loads_the_same_rows_and_rejects_as_the_pack(spark, small_landing, warehouse, other_warehouse, pack):
+    sources = source_tables(spark, small_landing)
+    named = (job for job in pack.all_jobs if job.name in sources)
+    jobs = [job for job in named if not read_landing(spark, small_landing, job.source).where(job.where).isEmpty()]
+    run_jobs(jobs, small_landing, warehouse)
+    ingest(sources, [TableSpec(job.name) for job in jobs], other_warehouse)
+    for job in jobs:
+        synced, ingested = (own.read(job.name) for own in (warehouse, other_warehouse))
+        as_text = F.to_json(F.struct(*sorted(set(synced.columns) - {"loaded_at", "deleted_in"})))
+        assert_rows(ingested.select(as_text), rows_of(synced.select(as_text)))
+        rejects = warehouse.table(f"{job.name}_rejects").stored()
+        reasons = other_warehouse.read(f"{job.name}_rejects").select("reject_reason")
+        assert_rows(reasons, [] if rejects is None else rows_of(rejects.select("reject_reason")))
+
+
 def test_the_command_line(small_landing, warehouse, tmp_path, capsys):
     spec = tmp_path / "spec.json"
     spec.write_text(json.dumps([{"source": "grid.load", "destination": "raw.load"}]))

@@ -42,7 +42,7 @@ def test_only_complete_and_strict_json_is_valid(spark):
 
 
 def test_text_maps_keep_numbers_as_written(spark):
-    written = ["1.50", "1e3", "-0", "0.00000001", "100.0", "12", "1" * 50, "true"]
+    written = ["1.50", "1e3", "-0", "0.00000001", "100.0", "12", "1" * 50, "true", '{"v":1.50}', '[1e3,"1e3"]']
     cases = {f'{{"x": "1.0 \\" 2.0", "y": [7, 0], "n": {number}}}': number for number in written}
     check_text(spark, lambda text: text_map(text)["n"], cases)
     check_text(spark, lambda text: text_map(text)["x"], dict.fromkeys(cases, '1.0 " 2.0'))

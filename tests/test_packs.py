@@ -1,6 +1,7 @@
 """The source packs. The pages and messages built here are made up for the tests."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import types as T
 from landfall.functions.convert import data_type
 from landfall.operators.rejects import REASON, flag_missing
 from landfall.packs import PACKS, chat, code, helpdesk, imaging, leads, mail, web
-from landfall.queries import whole_packs
+from landfall.queries import series, whole_packs
 from landfall.sinks.destinations import stored_cursor
 from landfall.sources.landing import read_landing
 from tests.builders import at, landed, page, pages
@@ -26,14 +27,14 @@ def _one_run_at_a_time(job, rows, warehouse, runs=(1, 2, 3)):
 
 @pytest.mark.parametrize("pack", PACKS.values(), ids=PACKS)
 def test_late_runs_in_a_second_load_give_the_same_tables(
-    spark, small_landing, warehouse, patching_warehouse, pack
+    spark, small_landing, warehouse, other_warehouse, pack
 ):
     def load_both_ways(job):
         rows = read_landing(spark, small_landing, job.source).where(job.where)
         if not rows.isEmpty():
             job.run(rows, warehouse)
-            job.run(rows.where("sync_run IN (2, 3, 5)"), patching_warehouse)
-            job.run(rows, patching_warehouse)
+            job.run(rows.where("sync_run IN (2, 3, 5)"), other_warehouse)
+            job.run(rows, other_warehouse)
 
     def as_text(table):
         return table.select(F.to_json(F.struct(*sorted(set(table.columns) - {"loaded_at"}))))
@@ -41,19 +42,51 @@ def test_late_runs_in_a_second_load_give_the_same_tables(
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(load_both_ways, pack.all_jobs))
     # These tables are records of each load rather than of the source.
-    per_load = ("_rejects", "code.reviews", "surveys.responses_cursors")
+    per_load = ("_rejects", "code.reviews", "surveys.responses_cursors", "historian.signal_days")
     names = [name for name in warehouse.names(pack.name) if not name.endswith(per_load)]
     assert names
     for name in names:
-        assert_rows(as_text(patching_warehouse.read(name)), rows_of(as_text(warehouse.read(name))))
+        assert_rows(as_text(other_warehouse.read(name)), rows_of(as_text(warehouse.read(name))))
 
 
-def test_a_whole_pack_reports_the_tables_it_wrote(spark, small_landing):
+def _land(spark, source, target, condition):
+    """Add the rows of the sample's runs that meet a condition to a landing folder."""
+    for name in ("sensor_readings", "grid_load", "poll_responses", "crm_records"):
+        read_landing(spark, source, name).where(condition).write.mode("append").parquet(f"{target}/{name}.parquet")
+
+
+@pytest.mark.parametrize(
+    ("pack", "tables"),
+    [
+        ("historian", "interpolated hourly_summary calculated plot summary value_at_time recorded_at_time"),
+        ("grid", "daily_extremes monthly_energy"),
+        ("polls", "choice_rollups number_rollups"),
+    ],
+)
+def test_summaries_ignore_how_runs_were_split_and_rest_without_new_ones(
+    spark, small_landing, warehouse, other_warehouse, tmp_path, pack, tables
+):
+    landing = str(tmp_path / "landing")
+    for runs in ((2, 3, 5), (1, 4, 6)):
+        _land(spark, small_landing, landing, f"sync_run IN {runs}")
+        PACKS[pack].run(landing, other_warehouse)
+    PACKS[pack].run(landing, warehouse)
+    for name in tables.split():
+        whole = warehouse.read(f"{pack}.{name}").drop("first_value")
+        assert_rows(other_warehouse.read(f"{pack}.{name}").select(whole.columns), rows_of(whole))
+        assert not whole.isEmpty()
+    files = sorted(Path(warehouse.root).rglob("*"))
+    PACKS[pack].run(landing, warehouse)
+    assert sorted(Path(warehouse.root).rglob("*")) == files
+
+
+def test_the_historian_pack_covers_all_that_is_landed(spark, small_landing):
     sizes = dict(rows_of(whole_packs.load_historian(spark, small_landing)))
     readings = read_landing(spark, small_landing, "sensor_readings").count()
     assert sizes["historian.readings"] + sizes["historian.readings_rejects"] == readings
-    assert sizes["historian.interpolated"] == 60 * sizes["historian.summary"] // 5
-    assert sizes["historian.hierarchy"] > 0 and sizes["historian.catalogs"] > 0
+    assert sizes["historian.hourly_summary"] == series.series_time_weighted(spark, small_landing).count()
+    assert sizes["historian.calculated"] == series.series_calculated(spark, small_landing).count()
+    assert all(sizes[f"historian.{name}"] for name in ("hierarchy", "points", "lookup_rows", "value_at_time"))
 
 
 def test_a_pack_leaves_alone_what_is_not_landed(warehouse, tmp_path):
@@ -84,6 +117,8 @@ def test_a_described_table_reads_a_record_of_its_own_schema(spark, resource):
     body = _example(data_type(resource.schema))
     if "date_offset" in body:
         body |= {"date": "2024-03-10 00:00:00", "date_offset": "+01:00"}
+    periods = {"year": "2024", "reference_date": "2024-03-10 00:00:00"}
+    body |= {name: text for name, text in periods.items() if name in body}
     if resource.listed is not None:
         body = [body]
         for key in reversed(resource.listed.split(".") if resource.listed else []):
@@ -96,7 +131,7 @@ def test_a_described_table_reads_a_record_of_its_own_schema(spark, resource):
     assert [name for name, value in row.asDict().items() if value is None] == [REASON]
 
 
-def test_an_empty_listing_clears_its_account_but_a_failed_one_does_not(spark, patching_warehouse):
+def test_an_empty_listing_clears_its_account_but_a_failed_one_does_not(spark, warehouse):
     def listing(run, account, *ids, **columns):
         body = {"data": [{"id": key, "extra": 7} for key in ids]}
         return page("leads/campaigns", body, sync_run=run, account=account, **columns)
@@ -108,12 +143,12 @@ def test_an_empty_listing_clears_its_account_but_a_failed_one_does_not(spark, pa
         listing(2, "failed", "new", http_status=500),
         listing(2, "renewed", "new", "new", None),
     )
-    *_, table = _one_run_at_a_time(leads.CAMPAIGNS.job, rows, patching_warehouse, (2, 1))
+    *_, table = _one_run_at_a_time(leads.CAMPAIGNS.job, rows, warehouse, (2, 1))
     assert_rows(
         table.select("account", "id", F.variant_get("record", "$.extra", "int")),
         [("failed", "old", 7), ("renewed", "new", 7)],
     )
-    reasons = patching_warehouse.read("leads.campaigns_rejects").select(REASON)
+    reasons = warehouse.read("leads.campaigns_rejects").select(REASON)
     assert_rows(reasons, [("HTTP status 500",), ("missing or unreadable id",)])
 
 
@@ -134,9 +169,9 @@ def test_a_comment_overrides_its_event_even_with_null(spark, warehouse):
     assert stored_cursor(warehouse.table("helpdesk.comments_cursors")) == at(0).timestamp()
 
 
-def test_lead_columns_follow_a_growing_catalog(spark, patching_warehouse):
-    def lead(run, key):
-        record = {"id": key, "Modified_Time": TIME, "Score": "7", "Tags": ["x"], "Account": "mine"}
+def test_lead_values_follow_a_growing_catalog(spark, warehouse):
+    def lead(run, key, score):
+        record = {"id": key, "Modified_Time": TIME, "Score": score, "Tags": ["x"], "Account": "mine"}
         return page("leads/records", {"data": [record]}, sync_run=run)
 
     fields = [
@@ -144,12 +179,25 @@ def test_lead_columns_follow_a_growing_catalog(spark, patching_warehouse):
         {"api_name": "Tags", "data_type": "integer", "json_type": "jsonarray"},
         {"api_name": "Account", "data_type": "never seen"},
     ]
-    rows = pages(spark, lead(1, "1"), lead(2, "2"), page("leads/fields", {"fields": fields}, sync_run=2))
-    *_, table = _one_run_at_a_time(leads.LEADS, rows, patching_warehouse, (1, 2))
+    rows = pages(spark, lead(1, "1", "7"), lead(3, "2", "high"), page("leads/fields", {"fields": fields}, sync_run=2))
+    list(_one_run_at_a_time(leads.LEADS, rows, warehouse))
+    texts = [(key, name, text, None) for key in "12" for name, text in (("Tags", '["x"]'), ("Account", "mine"))]
     assert_rows(
-        table.select("record_id", "account", "Score", "Tags", "Account_field"),
-        [(key, "a", 7, '["x"]', "mine") for key in ("1", "2")],
+        warehouse.read("leads.leads_values").select("record_id", "property", "text_value", "integer_value"),
+        [*texts, ("1", "Score", None, 7), ("2", "Score", None, None)],
     )
+    assert_rows(warehouse.read("leads.leads_values_rejects").select("record_id"), [("2",)])
+
+
+def test_many_accounts_each_have_their_own_lead_fields(spark, warehouse):
+    def of_account(account):
+        own = {f"Field_{account}_{n}": n for n in range(21)}
+        fields = [{"api_name": name, "data_type": "integer"} for name in own]
+        yield page("leads/fields", {"fields": fields}, account=account)
+        yield page("leads/records", {"data": [own | {"id": "1", "Modified_Time": TIME}]}, account=account)
+
+    leads.LEADS.run(pages(spark, *(row for n in range(100) for row in of_account(str(n)))), warehouse)
+    assert_rows(warehouse.read("leads.leads_values").selectExpr("count(*)", "sum(integer_value)"), [(2100, 21_000)])
 
 
 def test_further_modules_are_discovered_and_loaded_by_their_kind(spark, warehouse):
@@ -167,7 +215,8 @@ def test_further_modules_are_discovered_and_loaded_by_their_kind(spark, warehous
     )
     leads.load_other_modules(lambda _: rows, warehouse)
     assert_rows(warehouse.read("leads.visits").select("id"), [("1",), ("2",)])
-    assert_rows(warehouse.read("leads.regions").select("id", "Name"), [("2", None)])
+    assert_rows(warehouse.read("leads.regions").select("id"), [("2",)])
+    assert_rows(warehouse.read("leads.regions_values").select("property", "text_value"), [("Name", None)])
 
 
 def _mail(run, key, thread, history):
@@ -179,7 +228,7 @@ def _mail_delete(run, key, history):
     return page("mail/history", body, sync_run=run)
 
 
-def test_a_thread_lasts_as_long_as_one_of_its_messages(spark, patching_warehouse):
+def test_a_thread_lasts_as_long_as_one_of_its_messages(spark, warehouse):
     rows = pages(
         spark,
         _mail(1, "a", "t", "9"), _mail(1, "b", "t", "10"), _mail(1, "c", "moved", "1"),
@@ -187,7 +236,7 @@ def test_a_thread_lasts_as_long_as_one_of_its_messages(spark, patching_warehouse
         _mail_delete(3, "a", "100"),
     )
     expected = [[("t", 2, 10), ("moved", 1, 1)], [("t", 1, 9), ("u", 1, 2)], [("u", 1, 2)]]
-    for table, threads in zip(_one_run_at_a_time(mail.THREADS, rows, patching_warehouse), expected):
+    for table, threads in zip(_one_run_at_a_time(mail.THREADS, rows, warehouse), expected):
         assert_rows(table.select("thread_id", "message_count", "history_id"), threads)
 
 
@@ -196,12 +245,41 @@ def test_only_the_first_delete_of_a_message_counts(spark, warehouse):
     assert [table.count() for table in _one_run_at_a_time(mail.MESSAGES, rows, warehouse)] == [1, 0, 1]
 
 
-def test_a_long_thread_is_spread_over_rows(spark):
-    messages = mail.message_versions(pages(spark, *(_mail(1, str(n), "t", n) for n in range(200))))
-    parts = mail.threads_of(messages, messages_per_row=20).collect()
-    assert sorted(message.history_id for part in parts for message in part.messages) == list(range(200))
-    assert max(len(part.messages) for part in parts) < 40
-    assert [(part.message_count, part.history_id) for part in parts if part.part == 0] == [(200, 199)]
+def test_a_long_thread_has_the_same_shape_as_a_short_one(spark, warehouse):
+    sizes = {"long": 5000, "short": 5}
+    rows = pages(spark, *(_mail(1, f"{name}{n}", name, n) for name, size in sizes.items() for n in range(size)))
+    mail.THREADS.run(rows, warehouse)
+    assert_rows(warehouse.read("mail.threads"), [("a", name, size, size - 1, None) for name, size in sizes.items()])
+    chunks = warehouse.read("mail.threads_messages")
+    nested = chunks.select("thread_id", F.explode("messages.history_id"))
+    assert_rows(nested, [(name, n) for name, size in sizes.items() for n in range(size)])
+    assert chunks.where("size(messages) > 1200").isEmpty()
+
+
+def test_every_page_of_the_newest_complete_fetch_of_a_parent_is_kept_once(spark, warehouse):
+    def reviews(run, pull, page_no, *ids, **columns):
+        own = {"sync_run": run, "parent_key": pull, "page_no": page_no, "page_id": 100 * run + page_no}
+        return page("code/reviews", [{"id": key} for key in ids], **own, **columns)
+
+    rows = pages(
+        spark,
+        page("code/pulls", [{"number": 7}, {"number": 8}]),
+        reviews(1, "7", 1, 70), reviews(1, "8", 1, 80), reviews(2, "7", 1, 1, 2),
+        reviews(3, "7", 1, 1, 2), reviews(3, "7", 2, 3), reviews(3, "7", 3, 4),
+        reviews(3, "8", 1, 81), reviews(3, "8", 2, http_status=500),
+    )
+    *_, table = _one_run_at_a_time(code.REVIEW_LISTS.job, rows, warehouse)
+    assert_rows(table.select("pull_number", "position", "id"), [(8, 0, 80), *((7, n, n + 1) for n in range(4))])
+    code.REVIEWS.run(rows.where("sync_run = 1"), warehouse)
+    code.REVIEWS.run(rows.where("sync_run = 2"), warehouse)
+    assert_rows(code.current_reviews(warehouse).select("id"), [(1,), (2,), (80,)])
+
+
+def test_a_commit_keeps_both_people_and_its_links(spark, warehouse):
+    commit = {"sha": "s", "author": {"id": 1}, "committer": {"login": "c", "id": 2}, "html_url": "h"}
+    code.COMMITS.job.run(pages(spark, page("code/commits", [commit])), warehouse)
+    found = warehouse.read("code.commits").select("author_id", "committer_login", "committer_id", "html_url")
+    assert_rows(found, [(1, "c", 2, "h")])
 
 
 def test_a_tied_edit_can_move_a_chat_message_between_tables(spark, warehouse):
@@ -220,7 +298,7 @@ def test_a_tied_edit_can_move_a_chat_message_between_tables(spark, warehouse):
     assert_rows(warehouse.read("chat.message_replies").select("delivery_id"), [(2,)])
 
 
-def test_an_instance_waits_for_its_ancestors_and_its_metadata(spark, patching_warehouse):
+def test_an_instance_waits_for_its_ancestors_and_its_metadata(spark, warehouse):
     def listed(run, level, parent, tags):
         body = [{tag: {"Value": [value]} for tag, value in tags.items()}]
         return page(f"imaging/{level}", body, sync_run=run, parent_key=parent)
@@ -235,7 +313,7 @@ def test_an_instance_waits_for_its_ancestors_and_its_metadata(spark, patching_wa
     placed = ("1.2", "1", at(0).date())
     expected = [[], [(*placed, None)], [(*placed, '{"00080018":{"Value":["1.2.3"]}}')]]
     for table, instances in zip(
-        _one_run_at_a_time(imaging.INSTANCES, rows, patching_warehouse), expected
+        _one_run_at_a_time(imaging.INSTANCES, rows, warehouse), expected
     ):
         assert_rows(
             table.select(imaging.SERIES, imaging.STUDY, "study_date", F.to_json("metadata")), instances

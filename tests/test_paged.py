@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from landfall.plans.resources import Resource
 from landfall.sources.landing import SCHEMAS
-from landfall.sources.paged import Page, Slice, StreamReader, register_service, scan_children
+from landfall.sources.paged import Page, Slice, StreamReader, fetch_pages, register_service, scan_children
 from tests.compare import assert_rows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -63,10 +63,11 @@ def test_slices_are_paged_once_and_failures_are_reported(spark, service, warehou
 
 
 def test_a_filter_on_account_avoids_other_slices(spark, service):
-    register_service(spark, "filtered_items", service, push_filters=True)
-    fetched = spark.read.format("filtered_items").load()
-    assert fetched.where("account IN ('a', 'z') AND page_no = 2").count() == 2
-    assert service.asked() == ["a"] * 4
+    fetched = fetch_pages(spark, "items_service", "account IN ('a', 'b', 'z') AND page_no = 2")
+    assert fetched.where("account = 'a'").count() == 2
+    assert fetched.count() == 4
+    assert service.asked() == ["a"] * 4 + ["b"] * 4
+    assert fetch_pages(spark, "items_service").count() == 12
 
 
 def test_the_accounts_option_avoids_other_slices_and_filters_do_not_stick(spark, service):

@@ -81,17 +81,30 @@ def test_presets_computed_together_equal_those_computed_alone(spark, small_landi
         web.write_presets(hits, ["funnel"], warehouse)
 
 
-def test_a_refresh_leaves_old_dates_alone_and_a_replay_changes_nothing(spark, patching_warehouse):
+def test_a_refresh_leaves_old_dates_alone_and_a_replay_changes_nothing(spark, warehouse):
     report = Report((DATE,), ("event_count",))
     known, late = [0, DAY, 4 * DAY], [1, DAY + 1, 9 * DAY]
     for number, seconds in ((1, known), (2, known + late), (2, known + late + late)):
-        web.refresh_report(_hits(spark, *seconds), report, patching_warehouse, "daily", number)
+        web.refresh_report(_hits(spark, *seconds), report, warehouse, "daily", number)
     assert_rows(
-        patching_warehouse.read("daily").selectExpr(f"day({DATE})", "event_count", "refresh_no"),
+        warehouse.read("daily").selectExpr(f"day({DATE})", "event_count", "refresh_no"),
         [(10, 1, 1), (11, 2, 2), (14, 1, 2), (19, 1, 2)],
     )
 
 
+def test_presets_rewrite_only_the_look_back_and_nothing_without_new_hits(spark, warehouse):
+    # The third hit continues a session that began before the look-back.
+    known, late = [0, 2 * DAY - 60, 2 * DAY + 60, 5 * DAY], [1, 6 * DAY]
+    for seconds in (known, known, known + late):
+        web.refresh_presets(_hits(spark, *seconds), warehouse)
+    table = warehouse.table("web.traffic_by_country")
+    assert table.last_load() == 2 and table.changed_after(1) == {"2024-03-15", "2024-03-16"}
+    assert_rows(
+        table.read().selectExpr(f"day({DATE})", "sessions", "new_users", "load_no"),
+        [(10, 1, 1, 1), (11, 1, 0, 1), (15, 1, 0, 2), (16, 1, 0, 2)],
+    )
+
+
 def test_large_estimates_are_close_and_ignore_order_and_repeats(spark):
     hits = spark.range(200_000).selectExpr("'p' property_id", "id visitor_id", "timestamp(0) hit_time")
     estimates = rows_of(estimate_users(hits.coalesce(1)))
@@ -123,7 +136,9 @@ def test_the_monthly_index_is_based_on_the_earliest_year(spark):
     months = [date(2023, 1, 1), date(2023, 5, 1), date(2024, 1, 1)]
     amounts = [("a", *row) for row in zip(months, (1, 3, 5))] + [("zero", months[0], 0)]
     assert_rows(
-        rollups.period_totals(spark.createDataFrame(amounts, list("kdn")), ["k"], "d", "n"),
+        rollups.with_year_totals(
+            rollups.month_totals(spark.createDataFrame(amounts, list("kdn")), ["k"], "d", "n"), ["k"]
+        ),
         [
             ("a", months[0], 1, 1, 4, 50.0),
             ("a", months[1], 1, 3, 4, 150.0),

@@ -10,7 +10,7 @@ import pytest
 from landfall.functions.times import micros
 from landfall.operators import intervals, series
 from landfall.operators.filters import TimeRange
-from landfall.packs import historian
+from landfall.packs import historian, resampled
 from tests.builders import at, landed
 from tests.compare import assert_rows
 
@@ -130,16 +130,35 @@ def test_intervals_meet_each_range_once(spark):
     assert_rows(intervals.join_intervals(frames, searched, timedelta(seconds=7)), expected)
 
 
-def test_resampled_tables_continue_where_they_stopped(spark, warehouse):
+def test_resampled_tables_continue_where_they_stopped_and_repair_only_what_changes(spark, warehouse):
+    day = 24 * 60
+    readings = [(0, 0, 1), (day, day, 1), (3 * day, 3 * day, 1), (4 * day, 4 * day, 1), (3 * day, day, 2)]
     rows = [
-        {"tag_webid": "t", "reading_time": at(minute * 60), "raw_value": str(minute), "sync_run": 1}
-        for minute in (0, 300)
+        {"tag_webid": "t", "reading_time": at(minute * 60), "raw_value": str(value), "sync_run": run}
+        for minute, value, run in readings
     ]
-    for end in (3700, 3800, 7200):
-        historian.append_resampled(
-            landed(spark, "sensor_readings", rows), warehouse, TimeRange(at(0), at(end))
-        )
+    table, views = warehouse.table("historian.interpolated"), {"interpolated": resampled.VIEWS["interpolated"]}
+    for run, end in ((1, 61), (1, 63), (1, 4 * day), (2, 4 * day)):
+        historian.SIGNAL.run(landed(spark, "sensor_readings", rows).where(f"sync_run <= {run}"), warehouse)
+        resampled.extend(warehouse, TimeRange(at(0), at(60 * end)), views)
+    assert table.last_load() == 3 and table.changed_after(2) == {"2024-03-11", "2024-03-12", "2024-03-13"}
     assert_rows(
-        warehouse.read("historian.interpolated"), [("t", at(m * 60), float(m)) for m in range(120)]
+        table.read().select("period_start", "value", "first_value"),
+        [(at(m * 60), float(min(m, day) + 3 * max(0, m - 3 * day)), float(m)) for m in range(4 * day)],
     )
-    assert_rows(warehouse.read("historian.hourly_summary").select("average"), [(30.0,), (90.0,)])
+    assert_rows(warehouse.read("historian.recorded_at_time"), [("t", *[at(240 * day)] * 2, 4.0 * day)])
+
+
+def test_an_as_of_join_settles_corrections_in_its_one_shuffle_of_the_readings(spark, capsys):
+    readings = [("t", at(0), 9.0, 1), ("t", at(0), 1.0, 2), ("t", at(8), 5.0, 2), ("t", at(8), 7.0, 1)]
+    arguments = (
+        spark.createDataFrame([("t", at(time)) for time in (0, 4, 8)], "tag_webid string, asked timestamp"),
+        spark.createDataFrame(readings, "tag_webid string, reading_time timestamp, value double, run int"),
+        "asked",
+    )
+    for bounds in ([], [micros(at(2)), micros(at(6))]):
+        found = series.values_at(*arguments, bounds, "run").drop("tag_webid", "asked")
+        assert_rows(found, [(1.0, 1.0), (3.0, 1.0), (5.0, 5.0)])
+    series.join_asof(*arguments, bounds, "run").explain()
+    # The other two carry one row per tag and block.
+    assert capsys.readouterr().out.count("Exchange") == 3

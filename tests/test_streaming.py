@@ -5,7 +5,12 @@ import pytest
 from landfall.operators.changes import ChangeOrder
 from landfall.streaming.append import append_once, append_stream, drop_redeliveries
 from landfall.streaming.changes import maintain_history, maintain_latest
-from landfall.streaming.summaries import closed_periods, maintain_summaries
+from landfall.streaming.summaries import (
+    append_closed_periods,
+    closed_periods,
+    closed_with_late_counts,
+    maintain_summaries,
+)
 from tests.builders import at
 from tests.compare import assert_rows
 
@@ -54,7 +59,7 @@ def test_a_table_recognises_copies_in_any_order_of_arrival(arrive, warehouse):
     assert_rows(table.select("id"), [(1,), (2,), (3,), (4,)])
 
 
-def test_state_and_history_from_two_streams(arrive, patching_warehouse):
+def test_state_and_history_from_two_streams(arrive, warehouse):
     order = ChangeOrder(["key"], "seq")
     batches = [
         ([("a", 1, "x"), ("a", 5, "x"), (None, 1, "x")], [("b", 9)]),
@@ -63,27 +68,45 @@ def test_state_and_history_from_two_streams(arrive, patching_warehouse):
     for upserted, deleted in batches:
         upserts = arrive(upserted, "key string, seq int, value string", "upserts")
         deletes = arrive(deleted, "key string, seq int", "deletes")
-        maintain_latest(upserts, deletes, order, patching_warehouse, "latest")
-        maintain_history(upserts, deletes, order, patching_warehouse, "history")
-    assert_rows(patching_warehouse.read("latest"), [("a", 5, "x")])
+        maintain_latest(upserts, deletes, order, warehouse, "latest")
+        maintain_history(upserts, deletes, order, warehouse, "history")
+    assert_rows(warehouse.read("latest"), [("a", 5, "x")])
     assert_rows(
-        patching_warehouse.read("history").drop("seq"),
+        warehouse.read("history").drop("seq"),
         [("a", "x", 1, 3), ("a", "y", 3, 4), ("a", "x", 5, None), ("b", "x", 8, 9)],
     )
-    assert patching_warehouse.read("latest_rejects").count() == 1
+    assert warehouse.read("latest_rejects").count() == 1
 
 
-def test_a_correction_takes_a_minimum_back(arrive, patching_warehouse):
+def test_a_correction_takes_a_minimum_back(arrive, warehouse):
     corrections = ChangeOrder(["tag_webid", "reading_time"], "run")
     first = [("t", at(0), -9.0, 1), ("t", at(1), 2.0, 1), ("t", at(HOUR), 7.0, 1)]
     for rows in (first, [("t", at(0), 4.0, 2), ("t", at(-99 * HOUR), 1.0, 2)]):
-        maintain_summaries(arrive(rows, READINGS), corrections, patching_warehouse, "hours")
+        maintain_summaries(arrive(rows, READINGS), corrections, warehouse, "hours")
     assert_rows(
-        patching_warehouse.read("hours").select("period_start", "reading_count", "total", "min_value"),
+        warehouse.read("hours").select("period_start", "reading_count", "total", "min_value"),
         [(at(0), 2, 6.0, 2.0), (at(HOUR), 1, 7.0, 7.0), (at(-99 * HOUR), 1, 1.0, 1.0)],
     )
 
 
+def test_a_batch_for_one_hour_writes_only_its_day(arrive, warehouse):
+    for hours in ((0, 24, 48), (25,)):
+        readings = arrive([("t", at(hour * HOUR), 1.0, 1) for hour in hours], READINGS)
+        maintain_summaries(readings, ChangeOrder(["tag_webid", "reading_time"], "run"), warehouse, "hours")
+    assert [warehouse.table(name).changed_after(0) for name in ("hours", "hours_readings")] == [{"2024-03-11"}] * 2
+    assert warehouse.read("hours").count() == 4
+
+
+def test_an_open_hour_can_be_corrected_but_a_closed_one_only_counts_late_readings(arrive, warehouse):
+    batches = [[(0, 9.0), (2 * HOUR - 1, 0.0)], [(0, 1.0), (2 * HOUR, 0.0)], [(0, 5.0), (0, 5.0), (-1, 5.0)]]
+    for run, batch in enumerate(batches):
+        readings = arrive([("t", at(second), value, run) for second, value in batch], READINGS)
+        append_closed_periods(readings, ChangeOrder(["tag_webid", "reading_time"], "run"), warehouse, "hours")
+    closed = closed_with_late_counts(warehouse, "hours").select("period_start", "reading_count", "total", "late_count")
+    assert_rows(closed, [(at(0), 1, 1.0, 2), (at(-HOUR), 0, None, 1)])
+    assert warehouse.read("hours_open").count() == 2
+
+
 def test_a_period_is_appended_once_it_is_closed(arrive, append):
     for seconds in ((0, HOUR + 60), (HOUR - 60, 2 * HOUR)):
         stream = arrive([("t", at(second), 1.0, 1) for second in seconds], READINGS)

@@ -6,8 +6,7 @@ from pyspark.errors import SparkRuntimeException
 
 from landfall.operators.changes import ChangeOrder
 from landfall.session import shared_folder
-from landfall.sinks import tables
-from landfall.sinks.destinations import upsert
+from landfall.sinks.destinations import record_history, upsert
 from landfall.sinks.tables import Warehouse, table_name
 from tests.compare import assert_rows
 
@@ -25,24 +24,43 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert_rows(Warehouse(spark, warehouse.root).read("numbers"), [(0,), (1,), (2,), (3,)])
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10])
-def test_patches_hold_only_touched_keys_and_are_folded_in_when_many(
-    spark, patching_warehouse, monkeypatch, broadcast_limit
-):
-    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", broadcast_limit)
-    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
-    table = patching_warehouse.table("t")
-    upsert(table, 0, spark.range(5).selectExpr("nullif(id, 0) AS key", "0 AS seq"), ORDER)
-    for load, key in ((1, "bigint(NULL)"), (2, "1L")):
-        upsert(table, load, spark.sql(f"SELECT {key} AS key, {load} AS seq"), ORDER)
-    assert [part.kind for part in table.parts()] == ["whole", "patch", "patch"]
-    assert spark.read.parquet(f"{patching_warehouse.root}/t/{table.parts()[-1].name}").count() == 1
-    reopened = Warehouse(spark, patching_warehouse.root)
-    assert_rows(reopened.read("t"), [(None, 1), (1, 2), (2, 0), (3, 0), (4, 0)])
+def _make_unreadable(paths):
+    """Deliberately corrupt the files of these folders, and give the function that mends them."""
+    files = {file: file.read_bytes() for path in paths for file in Path(path.removeprefix("file:")).glob("part-*")}
+    for file, content in files.items():
+        file.write_bytes(bytes(len(content)))
+    return lambda: [file.write_bytes(content) for file, content in files.items()]
 
-    upsert(table, 3, spark.sql("SELECT 2L AS key, 3 AS seq"), ORDER)
-    assert [part.kind for part in table.parts()] == ["whole"]
-    assert_rows(table.read(), [(None, 1), (1, 2), (2, 3), (3, 0), (4, 0)])
+
+def test_a_load_for_one_nested_key_reads_and_writes_only_its_partition(spark, warehouse):
+    order = ChangeOrder(["sender.id"], "seq")
+    latest, history, log = written = list(map(warehouse.table, ("latest", "history", "log")))
+
+    def apply(load, keys):
+        changes = spark.range(keys).selectExpr("struct(id) AS sender", f"{load} AS seq", f"{load} AS value")
+        upsert(latest, load, changes, order)
+        record_history(history, load, changes, order, log)
+
+    apply(1, 30)
+    (own,) = spark.sql("SELECT pmod(hash(0L), 3)").first()
+    others = {path for table in written for path in table.paths() if not path.endswith(f"={own}")}
+    mend = _make_unreadable(others)
+    apply(2, 1)
+    mend()
+    assert len(others) == 6 and others < {path for table in written for path in table.paths()}
+    assert all(table.changed_after(1) == {str(own)} for table in written) and len(latest.superseded()) == 1
+    plain_parquet = spark.read.parquet(*Warehouse(spark, warehouse.root, buckets=7).table("latest").paths())
+    assert_rows(plain_parquet.select("sender.id", "seq"), [(key, 1 if key else 2) for key in range(30)])
+    assert_rows(history.read().where("sender.id < 2").select("seq", "valid_to"), [(1, 2), (2, None), (1, None)])
+
+
+def test_a_partition_can_be_emptied_and_keeps_its_bucket_count(spark, warehouse):
+    keys = spark.range(9).selectExpr("nullif(id, 0) AS key")
+    warehouse.table("t").update(keys, ["key"], lambda only: keys, 1)
+    reopened = Warehouse(spark, warehouse.root, buckets=7)
+    reopened.table("t").update(keys.where("key IS DISTINCT FROM 8"), ["key"], lambda only: keys.limit(0), 2)
+    assert reopened.buckets == 3 and len(reopened.table("t").paths()) == 1
+    assert_rows(warehouse.read("t"), [(8,)])
 
 
 def test_compaction_keeps_rows_and_load_numbers(spark, warehouse):
@@ -61,11 +79,13 @@ def test_superseded_folders_are_listed_but_kept(spark, warehouse):
     assert "whole_000001" in expired and Path(expired.removeprefix("file:")).exists()
 
 
-def test_a_merge_follows_new_and_redeclared_columns(spark, patching_warehouse):
-    table = patching_warehouse.table("t")
-    upsert(table, 1, spark.sql("FROM VALUES (1, 1, '5'), (2, 1, 'x') AS t(key, seq, size)"), ORDER)
+def test_a_merge_follows_new_and_redeclared_columns_but_loses_no_value(spark, warehouse):
+    table = warehouse.table("t")
+    upsert(table, 1, spark.sql("FROM VALUES (1, 1, '5'), (2, 1, '500') AS t(key, seq, size)"), ORDER)
     upsert(table, 2, spark.sql("SELECT 3 AS key, 1 AS seq, 7 AS size, true AS extra"), ORDER)
-    assert_rows(table.read(), [(1, 1, 5, None), (2, 1, None, None), (3, 1, 7, True)])
+    with pytest.raises(Exception, match="size does not fit its new type"):
+        upsert(table, 3, spark.sql("SELECT 4 AS key, 1 AS seq, tinyint(7) AS size"), ORDER)
+    assert_rows(table.read(), [(1, 1, 5, None), (2, 1, 500, None), (3, 1, 7, True)])
 
 
 @pytest.mark.parametrize("name", ["", "../up", "a/b", "_checkpoints", "a..b", "a*"])
