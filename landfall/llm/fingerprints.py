@@ -78,7 +78,8 @@ class WeightedSampler:
     def fingerprint(self, text: Column) -> Column:
         """The binary fingerprint of a whole text, which depends on nothing but its bag of terms.
 
-        Null, empty and blank texts all have the fingerprint of only zero bytes.
+        Null, empty and blank texts all have the fingerprint of only zero bytes. Equal texts have equal
+        fingerprints, and no other row or column plays a part.
         """
 
         @F.arrow_udf("binary")

@@ -241,7 +241,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
     A text shorter than one n-gram is linked only to texts with the same words. A null or blank text
     has no links and is its own class. A repeated row is a copy like any other, and a null id comes
-    after all others.
+    after all others. Other columns are not read, and an empty table stays empty.
     """
     return _classified(docs, similarity, counts_links=True).select(
         "key.doc_id",
@@ -253,7 +253,10 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class of `jaccard_join`, that with the least id, with all its columns."""
+    """One row of each class of `jaccard_join`, that with the least id, with all its columns.
+
+    Of a repeated row one stays. Null and blank texts all stay, and an empty table stays empty.
+    """
     classified = _classified(docs, similarity, counts_links=False)
     members = classified.dropna(subset="leader").groupBy("key", "leader").count()
     leads = F.col("key") == F.col("leader")

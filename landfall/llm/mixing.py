@@ -83,6 +83,7 @@ def plan_mix(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     `epochs` is how often the whole source is taken, and `taken` is the words that the mix takes of
     the document, repeats counted. A source's `taken` add up to its rounded target exactly. A
     document without words is never taken, repeated rows count separately, and null is a source.
+    Null ids are ordered like any other, and an empty table gives an empty plan.
     """
     ordered = with_running_totals(sizes, ["source"], ["place"], {"before": (F.sum, "size")})
     budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
@@ -101,7 +102,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
 
     The document in which a source's budget ends is cut after its last taken word. `seed` is that
     given to `measure`. A row needs to know only where its source's last epoch ends, so the texts
-    are joined to one row per source.
+    are joined to one row per source. Other columns stay as they are, whatever their names.
     """
     plan = materialize(plan, "mix")
     is_in_last_epoch = F.col("taken") > F.col("epochs") * F.col("size")

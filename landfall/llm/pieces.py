@@ -163,7 +163,8 @@ def encode(
 
     A text is read as if a space came before it, so that its first word is spelled like any other.
     A null text gives null and an empty one no pieces. Of equally good encodings, that with the
-    longest last piece wins. Every row and every other column is kept as it is.
+    longest last piece wins. Every row, repeated or not, and every other column is kept as it is, and an
+    empty table stays empty.
     """
 
     @F.arrow_udf("array<int>")

@@ -159,14 +159,18 @@ def fit_pii(docs: DataFrame, max_examples: int = 20_000) -> PiiModel:
 
 
 def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
-    """One row per row of `docs`: its `doc_id` and the `spans` of its `text`. Nothing else is read."""
+    """One row per row of `docs`: its `doc_id` and the `spans` of its `text`, however long that is.
+
+    A null or empty text has no spans. Null ids and repeated rows are passed on, other columns are not
+    read, and an empty table stays empty.
+    """
     return docs.select("doc_id", model.spans(F.col("text")).alias("spans"))
 
 
 def masked(text: Column, spans: Column) -> Column:
     """`text` with each span replaced by its kind, as in `[EMAIL]`.
 
-    Overlapping spans become one, named after that which starts first.
+    Overlapping spans become one, named after that which starts first, and then by the alphabet.
     """
 
     def edges_of(span: Column) -> Column:
@@ -196,5 +200,8 @@ def masked(text: Column, spans: Column) -> Column:
 
 
 def redact(docs: DataFrame, model: PiiModel) -> DataFrame:
-    """`docs` with the personal data in `text` masked. Other texts, null ones too, and all other columns stay."""
+    """`docs` with the personal data in each whole `text` `masked`.
+
+    Every row stays, repeated or not. So do null, empty and clean texts, and all other columns.
+    """
     return docs.withColumn("text", masked(F.col("text"), model.spans(F.col("text"))))

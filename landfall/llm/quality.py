@@ -133,7 +133,8 @@ def judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """One row per row of `docs`: `doc_id`, the `text_measures`, `base_failed`, `kept` and `score`.
 
     A document is kept if it passes the base rules and scores `min_score` or more. A null or empty
-    text has no words and fails. Equal texts get equal verdicts; other columns are not read.
+    text has no words and fails. Texts of any length count whole, and equal texts or repeated rows get
+    equal verdicts. A null id is passed on, other columns are not read, and an empty table stays empty.
     """
     text, failed = F.col("text"), rules.fails_base(F.col("measures"))
     measured = docs.select("doc_id", text_measures(text).alias("measures"), rules.score(text).alias("score"))

@@ -188,7 +188,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, min_sentence_score: fl
 
     Only the whole `text` decides, and nothing is shuffled. `sentences` lists `start`, `end` (code
     points, exclusive) and `score` of those that reach `min_sentence_score`. If only the document as
-    a whole does, its worst sentences are listed. A null or wordless text scores 0.
+    a whole does, its worst sentences are listed. A null or wordless text scores 0. Null ids and
+    repeated rows are passed on, other columns are not read, and an empty table stays empty.
     """
 
     @F.arrow_udf("struct<score double, sentences array<struct<start int, end int, score double>>>")

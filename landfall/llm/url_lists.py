@@ -109,7 +109,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     added columns replace those of the same name: `blocked`, `n_active` (entries in force), and the
     deciding `list_name`, `pattern`, `valid_from` and `valid_to`. Scheme, user, port, query, fragment
     and case play no part. A capture without a host or a time matches nothing and is not blocked.
-    Repeated captures stay repeated. Select few columns first: the captures are stored once.
+    Repeated captures stay repeated, and URLs may have any length. Without entries nothing is blocked,
+    and without captures there are no rows. Select few columns first: the captures are stored once.
     """
     intervals = materialize(validity_intervals(entries), "intervals")
     depths = intervals.agg(*(or_default(F.max(F.size(part)), 0) for part in _parts(F.col("pattern")))).first()

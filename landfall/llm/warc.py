@@ -123,6 +123,7 @@ def write_archives(
     more, the least page id is a response and the others are revisits of it, as are repeats of its
     row; a null id comes last. A missing URL is written as `about:blank`, and characters that a URI
     cannot hold are percent-encoded; the index keeps the URL as given. Other columns are not read.
+    A page of any size is one record, and an empty table gives no files.
 
     Each task attempt writes files of its own to `folder`, which all executors must share. Only the
     files of attempts that succeeded enter the index, so a lost executor leaves no record twice.

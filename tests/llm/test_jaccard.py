@@ -69,10 +69,10 @@ ODD_ROWS = [
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
-    found = jaccard_join(with_clashes(documents(spark, ODD_ROWS), "key node class_id")).select("doc_id", "class_id", "n_links")
+    found = jaccard_join(with_clashes(documents(spark, ODD_ROWS), "key node class_id"))
     alone = [(n, n, 0) for n in (1, 2, 3, 8, 9)]
     pairs = [(6, 6, 1), (7, 6, 1), (9, 9, 1), (9, 9, 1), (10, 10, 1), (11, 10, 1)]
-    assert_rows(found, [*alone, *pairs, (4, 4, 2), (5, 4, 2), (None, 4, 2)])
+    assert_rows(found.select("doc_id", "class_id", "n_links"), [*alone, *pairs, (4, 4, 2), (5, 4, 2), (None, 4, 2)])
 
 
 def test_removal_keeps_other_columns_and_one_of_repeated_rows(spark):

@@ -53,7 +53,8 @@ def test_a_long_text_is_repeated_and_cut_at_the_exact_word(spark):
     sizes = mixing.measure(docs, seed=7)
     weighted = mixing.source_sizes(sizes).selectExpr("*", "IF(source = 'kept', 0.3, NULL) AS weight")
     plan = mixing.plan_mix(sizes, mixing.with_targets(weighted, total_share=2.5, max_epochs=4))
-    assert_rows(mixing.apply_mix(docs, plan, seed=7).select("text"), [(text,), (text,), (" ".join(text.split()[:50_005]),)])
+    mixed = mixing.apply_mix(docs, plan, seed=7).select("text")
+    assert_rows(mixed, [(text,), (text,), (" ".join(text.split()[:50_005]),)])
 
 
 def test_an_empty_table(spark):

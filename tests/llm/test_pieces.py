@@ -45,7 +45,8 @@ def _as_unigram_model(vocabulary):
 
     def piece(n):
         kind = 2 if model.is_unknown(n) else 3 if model.is_control(n) else 6 if model.is_byte(n) else 1
-        return field(1, field(1, model.id_to_piece(n).encode()) + struct.pack("<BfBB", 21, vocabulary.scores[n], 24, kind))
+        score_and_kind = struct.pack("<BfBB", 21, vocabulary.scores[n], 24, kind)
+        return field(1, field(1, model.id_to_piece(n).encode()) + score_and_kind)
 
     unigram_with_byte_fallback, keep_whitespace = b"\x18\x01\x98\x02\x01", b"\x20\x00"
     proto = b"".join(map(piece, range(len(model)))) + field(2, unigram_with_byte_fallback) + field(3, keep_whitespace)

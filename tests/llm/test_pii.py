@@ -52,7 +52,8 @@ def model(spark):
 
 
 def test_base_spans_match_the_plain_patterns(spark, model):
-    parts = ["a", "@", "b.c", ".", "+", "-", " ", "_", "🙂", "(", "1.2", "0255", "256", "4111111111111111", "+49 30", "77"]
+    parts = ["a", "@", "b.c", ".", "+", "-", " ", "_", "🙂", "("]
+    parts += ["1.2", "0255", "256", "4111111111111111", "+49 30", "77"]
     draw = random.Random(2)
     texts = [*ODD_TEXTS, *MASKED, *("".join(draw.choices(parts, k=60)) for _ in range(400)), "1.1.1.1 " * 300]
     found = pii.find_pii(documents(spark, texts), model).selectExpr("doc_id", "inline(spans)")
@@ -93,7 +94,7 @@ def test_the_classifier_moves_from_its_prior_to_the_soft_labels():
 
 
 def test_the_sample_documents_are_described_by_their_base_spans(spark, small_landing):
-    texts = dict(zip(*pq.read_table(f"{small_landing}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
+    texts = {row["doc_id"]: row["text"] for row in pq.read_table(f"{small_landing}/documents.parquet").to_pylist()}
     rows = queries.personal_data(spark, small_landing).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for row in rows:

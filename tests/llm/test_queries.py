@@ -55,7 +55,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     clean = [prose(n, 20_000 if n == 29 else 120, 300) for n in range(30)]
     # The address is made up, and the fourth text is deliberately spoilt.
     planted = [clean[0], f"{clean[1]} more", f"{prose(30, 120, 300)} ann@example.org", prose(31).replace(" ", " | ")]
-    docs = with_clashes(documents(spark, [*clean, *planted, *ODD_TEXTS, (2, clean[2]), (None, clean[3])]), "row key size")
+    rows = [*clean, *planted, *ODD_TEXTS, (2, clean[2]), (None, clean[3])]
+    docs = with_clashes(documents(spark, rows), "row key size")
     folder = _tables(spark, tmp_path, docs, [(n, 1) for n in range(20)])
 
     def applied(number, before):

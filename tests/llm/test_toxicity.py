@@ -40,7 +40,8 @@ def test_a_document_scores_the_noisy_or_of_all_its_sentences(spark):
     assert several.score == pytest.approx(1 - (1 - mild) ** 3 * (1 - plain))
     assert [sentence[:2] for sentence in several.sentences] == [(2, 14), (20, 26), (27, 32)]
     assert (long.score, long.sentences) == (pytest.approx(1 - (1 - mild) * (1 - plain) ** 100_000), [])
-    assert_rows(score_toxicity(documents(spark, [(None, None), (1, ""), (1, "")]), model), [(None, 0.0, []), *[(1, 0.0, [])] * 2])
+    wordless = documents(spark, [(None, None), (1, ""), (1, "")])
+    assert_rows(score_toxicity(wordless, model), [(None, 0.0, []), *[(1, 0.0, [])] * 2])
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 0)]])
