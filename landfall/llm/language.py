@@ -128,26 +128,23 @@ class LanguageModel:
         return pa.StructArray.from_arrays(list(found.values()), list(found), mask=pa.array(sizes == 0))
 
 
-def _first_per_language(frame: DataFrame, order: list[Column | str], count: int) -> DataFrame:
-    """Each task passes on only its own first rows, as long as `count` is at most 1,000."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
-    return frame.withColumn("place", place).where(F.col("place") <= count).drop("place")
-
-
 def fit_languages(labelled: DataFrame, max_passages: int = 512) -> LanguageModel:
     """Learn from the `text` of rows with a non-null `lang` and a letter.
 
     A language's reference is a sample of at most `max_passages` passages of `PASSAGE_CHARS`
-    characters. They come in turn from as many distinct texts, picked by hash, so that neither
-    copies nor long texts crowd out the others. The model takes about 30 bytes per reference byte.
+    characters. Its texts are hashed into as many slots, each slot keeps the text with the least
+    hash, and those give passages in turn, so that neither copies nor long texts crowd out the
+    others. The model takes about 30 bytes per reference byte.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     texts = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    picked = _first_per_language(texts.select("lang", "draw").distinct(), ["draw"], max_passages)
-    cut = F.posexplode(matches(letters_of(F.col("text")), f".{{1,{PASSAGE_CHARS}}}")).alias("turn", "passage")
-    passages = texts.join(as_lookup(picked), ["lang", "draw"]).distinct().select("lang", "draw", cut)
+    picked = texts.groupBy("lang", F.pmod("draw", F.lit(max_passages))).agg(F.min("draw").alias("draw"))
+    chosen = texts.join(as_lookup(picked.select("lang", "draw")), ["lang", "draw"]).distinct()
+    cut = F.slice(matches(letters_of(F.col("text")), f".{{1,{PASSAGE_CHARS}}}"), 1, max_passages)
     references = (
-        _first_per_language(passages, ["turn", "draw"], max_passages)
+        chosen.select("lang", "draw", F.posexplode(cut).alias("turn", "passage"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("turn", "draw")))
+        .where(F.col("place") <= max_passages)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_set("passage")))
         .collect()
