@@ -1,3 +1,3 @@
 """Landfall turns landed API responses, exports and change feeds into tables, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

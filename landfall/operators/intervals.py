@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.basics import ceil_div, floor_div, integers, is_true, or_default
 from landfall.functions.times import time_bucket
-from landfall.operators.joins import join_lookup, stack
+from landfall.operators.joins import join_lookup, join_parents, stack
 from landfall.operators.partitions import with_block
 from landfall.operators.series import TAG, TIME, VALUE, Bounds, time_bounds
 from landfall.session import materialize_measured
@@ -112,7 +112,7 @@ def statistics_during(
         .withColumn("cell", F.explode(_cover(F.col("start"), F.col("end"), F.col("width"))))
     )
     return (
-        join_lookup(covers, cells, [TAG, "width", "cell"], keys, "inner", salts=2)
+        join_parents(covers, cells, [TAG, "width", "cell"], keys)
         .groupBy(*keys, TAG)
         .agg(*_merged_statistics())
         .withColumn("mean_value", F.col("total") / F.col("reading_count"))

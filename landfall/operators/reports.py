@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.basics import any_of, or_default
 from landfall.functions.times import time_bucket, utc_date
-from landfall.operators.joins import join_lookup, stack
+from landfall.operators.joins import join_parents, stack
 from landfall.operators.ranking import first_per_group
 from landfall.operators.sessions import session_slots
 
@@ -258,7 +258,7 @@ def _touch_facts(hits: DataFrame, reports: Mapping[str, Report], rules: Engageme
         *_VISITOR, *traits, "visitor_type", "opening.landing_page", F.explode("slots").alias("slot")
     )
     slotted = hits.withColumn("slot", time_bucket("hit_time", rules.gap))
-    placed = join_lookup(slotted, session_of_slot, [*_VISITOR, "slot"], ["hit_id"], "inner", salts=2)
+    placed = join_parents(slotted, session_of_slot, [*_VISITOR, "slot"], ["hit_id"])
     return (
         _per_report(placed.where(any_of(_condition(r.where) for r in reports.values())), reports)
         .groupBy("report", *_VISITOR, *traits, *_dimensions(reports))

@@ -142,11 +142,11 @@ def _refresh_snapshots(warehouse: Warehouse, number: int, instant: datetime) ->
 def extend(warehouse: Warehouse, wanted: TimeRange, views: Mapping[str, View] = VIEWS) -> None:
     """Bring the tables `historian.VIEW` up to the stored readings for the whole hours of a range.
 
-    The end reached is stored, and the next call appends from there; keep the start at or before the
-    first one. Earlier days that new readings change are repaired, and each row keeps the
-    `first_value` that its own range gave it. The snapshots `value_at_time` and `recorded_at_time` are
-    taken at the end, and `summary` covers all readings. Without a new range or new readings, nothing
-    is written.
+    The end reached is stored, and the next call appends from there; keep the views, and keep the start
+    at or before the first one. Earlier days that new readings change are repaired, and each row keeps
+    the `first_value` that its own range gave it. The snapshots `value_at_time` and `recorded_at_time`
+    are taken at the end, and `summary` covers all readings. Without a new range or new readings,
+    nothing is written.
     """
     digests, progress = warehouse.table(DIGESTS), Progress(warehouse, "historian.resampled")
     start, end = (EPOCH + (bound - EPOCH) // _HOUR * _HOUR for bound in wanted)

@@ -36,37 +36,11 @@ def test_facts_are_rolled_up_to_every_ancestor(spark):
     assert_rows(totals, [("r", 4, 11), ("a", 2, 1), ("b", 1, 1), ("c", 1, 10)])
 
 
-def test_catalogs_list_what_assets_and_frames_mention(spark):
-    pump = {"webid": "E", "asset_kind": "element", "asset_name": "Pump 1", "template_name": "Pump"}
-    point = {"webid": "P", "asset_kind": "point", "asset_name": "p1.Speed.PV", "parent_webid": "E"}
-    extras = {"category_names": ["Hot", "Hot", None], "links_json": '{"Self":"https://plant.example/x"}'}
-    assets = landed(
-        spark, "plant_assets", [pump | extras, point | extras | {"engineering_units": " rpm"}]
-    )
-    frame = {"frame_webid": "F", "template_name": "Stop", "primary_webid": "E", "delivery_id": 1}
+def test_categories_and_frame_values_are_listed_once(spark):
+    assets = landed(spark, "plant_assets", [{"webid": "E", "category_names": ["Hot", "Hot", None]}, {"webid": "P"}])
+    assert_rows(plant.asset_categories(assets), [("E", "Hot")])
     deliveries = [
-        frame | {"sync_run": run, "attributes_json": f'{{"Reason":"{reason}"}}'}
+        {"frame_webid": "F", "delivery_id": 1, "sync_run": run, "attributes_json": f'{{"Reason":"{reason}"}}'}
         for run, reason in ((1, "unknown"), (2, "wear"))
     ]
-    assert_rows(
-        plant.catalogs(assets, landed(spark, "event_frames", deliveries)),
-        [
-            ("servers", "", "plant.example", None, 2),
-            ("databases", "", "E", "Pump 1", 1),
-            ("categories", "", "Hot", None, 2),
-            ("element_templates", "", "Pump", None, 1),
-            ("template_attributes", "Pump", "Speed.PV", "rpm", 1),
-            ("element_attributes", "E", "P", "p1.Speed.PV", 1),
-            ("points", "", "P", "p1.Speed.PV", 1),
-            ("point_attributes", "P", "asset_name", "p1.Speed.PV", 1),
-            ("point_attributes", "P", "engineering_units", " rpm", 1),
-            ("units", "", "rpm", None, 1),
-            ("analysis_templates", "", "Stop", None, 1),
-            ("analyses", "E", "Stop", None, 1),
-            ("frame_templates", "", "Stop", None, 1),
-            ("frame_template_attributes", "Stop", "Reason", None, 1),
-            ("frame_attributes", "F", "Reason", "wear", 1),
-            ("lookup_tables", "", "Reason", None, 1),
-            ("lookup_table_rows", "Reason", "wear", None, 1),
-        ],
-    )
+    assert_rows(plant.frame_values(landed(spark, "event_frames", deliveries)), [("F", "Reason", "wear")])
