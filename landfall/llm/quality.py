@@ -11,51 +11,49 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.basics import bind, integers, or_default
-from landfall.llm.columns import SPACES, WORD, matches, sum_of_weights
+from landfall.functions.basics import bind, evaluate_once, or_default
+from landfall.llm.columns import SPACES, WORD, constant_array, matches
 
 # Runs of punctuation are tokens of their own, and case is kept: both tell prose from debris.
 TOKEN = rf"[\p{{L}}\p{{M}}\p{{N}}]+|[^{SPACES}\p{{L}}\p{{M}}\p{{N}}]+"
 SYMBOL = "[#*$%&|<>]"
-REPEAT_WINDOW = 3
 
 
-def hashed_ngrams(text: Column, buckets: int) -> Column:
-    """The bucket of every token and of every pair of neighbouring tokens."""
-
-    def with_pairs(hashes: Column) -> Column:
-        count = F.greatest(F.size(hashes) - 1, F.lit(0))
-        pairs = F.zip_with(
-            F.slice(hashes, 1, count), F.slice(hashes, 2, count), lambda a, b: F.hash(a, b)
-        )
-        return F.transform(F.concat(hashes, pairs), lambda value: F.pmod(value, F.lit(buckets)))
-
-    return bind(F.transform(matches(text, TOKEN), lambda token: F.hash(token)), with_pairs)
+def _buckets_at(token: Column, following: Column, buckets: int) -> list[Column]:
+    """The buckets of a token and of its pair with the next, which is null at the end of the text."""
+    return [F.pmod(hashed, F.lit(buckets)) for hashed in (F.hash(token), F.hash(token, following, F.lit(2)))]
 
 
 def repeated_word_count(words: Column) -> Column:
     """How many of the words lie in a window of three that occurs more than once.
 
-    Windows are sorted by a 64-bit hash, which brings equal ones together in n log n steps.
+    Windows are compared by a 64-bit hash. Sorting finds those that repeat, and one walk along the
+    text and the list of the others then adds up the words that they cover.
     """
-    span = range(REPEAT_WINDOW)
 
-    def window_at(start: Column) -> Column:
-        content = F.xxhash64(*(F.get(words, start + step) for step in span))
-        return F.struct(content.alias("content"), start.alias("start"))
+    def window_ending(word: Column, start: Column) -> Column:
+        return F.xxhash64(words[start], words[start + 1], word)
+
+    def walked(windows: Column, singles: Column) -> Column:
+        def step(state: Column, window: Column) -> Column:
+            passed, uncovered, total = state[0], state[1], state[2]
+            after_single = F.array(passed + 1, F.least(uncovered + 1, F.lit(3)), total)
+            after_repeat = F.array(passed, F.lit(1), total + uncovered)
+            return F.when(window == F.get(singles, passed), after_single).otherwise(after_repeat)
+
+        return F.aggregate(windows, F.lit([0, 3, 0]), step)[2]
 
     def covered(windows: Column) -> Column:
-        def is_repeated(window: Column, n: Column) -> Column:
-            before, after = (F.get(windows, n + step)["content"] for step in (-1, 1))
-            return (window["content"] == before) | (window["content"] == after)
+        def without(repeats: Column) -> Column:
+            total = bind(F.array_except(windows, repeats), lambda singles: walked(windows, singles))
+            return F.when(F.size(repeats) > 0, total).otherwise(0)
 
-        def positions(window: Column) -> Column:
-            return F.array(*(window["start"] + step for step in span))
+        def repeats_in(ordered: Column) -> Column:
+            return F.filter(ordered, lambda window, n: window == F.get(ordered, n - 1))
 
-        return F.size(F.array_distinct(F.flatten(F.transform(F.filter(windows, is_repeated), positions))))
+        return bind(bind(F.sort_array(windows), repeats_in), without)
 
-    starts = integers(F.lit(0), F.size(words) - (REPEAT_WINDOW - 1))
-    return bind(F.sort_array(F.transform(starts, window_at)), covered)
+    return bind(F.transform(F.slice(words, 3, F.size(words)), window_ending), covered)
 
 
 def text_measures(text: Column) -> Column:
@@ -89,8 +87,12 @@ def fit_log_ratios(
     trusted text, all buckets are.
     """
     texts = corpus.select("text", F.lit(False).alias("trusted")).union(trusted.select("text", F.lit(True)))
+    neighbours = F.arrays_zip("tokens", F.slice("tokens", 2, F.size("tokens")))
     counts = (
-        texts.select("trusted", F.explode(hashed_ngrams(F.col("text"), buckets)).alias("bucket"))
+        texts.select("trusted", evaluate_once(matches(F.col("text"), TOKEN)).alias("tokens"))
+        .select("trusted", F.inline(neighbours).alias("token", "following"))
+        .select("trusted", F.explode(F.array(*_buckets_at(F.col("token"), F.col("following"), buckets))))
+        .toDF("trusted", "bucket")
         .groupBy("bucket")
         .agg(F.count_if("trusted").alias("target"), F.count_if(~F.col("trusted")).alias("raw"))
         .collect()
@@ -117,11 +119,17 @@ class QualityRules:
 
     def score(self, text: Column) -> Column:
         """The mean log ratio of a text's n-grams; 0 if it has none."""
+        ratios = constant_array(self.log_ratios)
+
+        def mean(tokens: Column) -> Column:
+            def at(token: Column, n: Column) -> Column:
+                unigram, bigram = _buckets_at(token, F.get(tokens, n + 1), len(self.log_ratios))
+                return ratios[unigram] + ratios[bigram]
 
-        def mean(grams: Column) -> Column:
-            return sum_of_weights(grams, self.log_ratios) / F.greatest(F.size(grams), F.lit(1))
+            total = F.aggregate(F.transform(tokens, at), F.lit(0.0), lambda a, b: a + b)
+            return total / F.greatest(2 * F.size(tokens), F.lit(1))
 
-        return bind(hashed_ngrams(text, len(self.log_ratios)), mean)
+        return bind(matches(text, TOKEN), mean)
 
     def fails_base(self, measures: Column) -> Column:
         """Whether `text_measures` show a text that is too short or too repetitive."""

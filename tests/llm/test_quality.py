@@ -34,7 +34,7 @@ def test_scores_are_mean_log_ratios_of_unigrams_and_bigrams(spark):
 
     def grams(text):
         tokens = regex.findall(quality.TOKEN, text or "")
-        return [*tokens, *zip(tokens, tokens[1:])]
+        return [*tokens, *zip(tokens, [*tokens[1:], None])]
 
     target, raw = Counter(grams(texts[0])), Counter(gram for text in texts for gram in grams(text))
     ratio = {gram: math.log((target[gram] + 1) / (raw[gram] * target.total() / raw.total() + 1)) for gram in raw}
