@@ -16,6 +16,7 @@ def spark():
             "spark.driver.memory": "6g",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "3",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
     )
