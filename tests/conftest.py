@@ -8,11 +8,11 @@ from landfall.sinks.tables import Warehouse
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session far from UTC, so that any dependence on the time zone shows."""
+    """A local session far from UTC, so that any dependence on the time zone shows. A task gets two attempts."""
     session = build_session(
         "landfall-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "6g",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "3",
