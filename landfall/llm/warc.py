@@ -1,28 +1,31 @@
 """WARC archives that are read through their index.
 
-Writing gives an index with the file, offset, length, URL and digest of every record. Reading takes
-any selection of its rows, sorts them by position, and fetches neighbouring records with one
-byte-range request, so that its cost follows the selection and not the archives.
+Writing gives an index with the file, offset, length, URL and digest of every record, and one scan
+gives the same for archives from elsewhere. Reading takes any selection of its rows, sorts them by
+position, and fetches neighbouring records with one byte-range request, so that its cost follows the
+selection and not the archives.
 """
 
+import gzip
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from landfall.folders import Folder
 from landfall.functions.basics import floor_div, or_default
 from landfall.llm.grouped import as_lookup, with_group_totals
-from landfall.llm.warc_records import IDENTICAL_PAYLOAD, http_head, http_payload, pack_record, unpack_record
+from landfall.llm.warc_records import IDENTICAL_PAYLOAD, gzip_members, http_head, http_payload, pack_record, parse_record
 from landfall.operators.joins import join_lookup
 from landfall.operators.partitions import spread
 from landfall.session import materialize
@@ -38,6 +41,7 @@ INDEX = pa.schema(_DESCRIPTION | {"file": pa.string(), "offset": pa.int64(), "le
 RECORDS = pa.schema(_DESCRIPTION | {"payload": pa.binary()})
 
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
+_HEX_SHA256 = re.compile("sha256:([0-9a-f]{64})", re.IGNORECASE)
 _MAX_RECORDS_PER_FILE = 100_000
 _MAX_RECORDS_PER_RANGE = 1_000
 _ROWS_AT_ONCE = 256
@@ -53,15 +57,23 @@ def _target(page: dict) -> str:
     return quote(page["url"] or "about:blank", safe=_URI_PUNCTUATION)
 
 
-def _fields(kind: str, date: str) -> dict[str, object]:
-    return {"WARC-Type": kind, "WARC-Record-ID": f"<{uuid.uuid4().urn}>", "WARC-Date": date}
+def _arrow_uri(path: str) -> str:
+    return quote(re.sub(r"\As3[an]:", "s3:", path), safe="/:@")
 
 
-def _record(row: dict, date: str) -> tuple[dict, bytes]:
-    """What the index says about a page, and the page's record."""
+def _fields(kind: str, date: str, record_id: uuid.UUID | None = None) -> dict[str, object]:
+    return {"WARC-Type": kind, "WARC-Record-ID": f"<{(record_id or uuid.uuid4()).urn}>", "WARC-Date": date}
+
+
+def _record(row: dict, date: str, crawl: uuid.UUID, min_revisit_bytes: int) -> tuple[dict, bytes]:
+    """What the index says about a page, and the page's record.
+
+    A response that can be revisited takes its id from the crawl and its digest, so any task can name it.
+    """
     page, original, payload = row["page"], row["original"], row["payload"]
     kind = "revisit" if original else "response"
-    fields = _fields(kind, date) | {
+    response_id = uuid.uuid5(crawl, page["payload_digest"]) if len(payload) >= min_revisit_bytes else None
+    fields = _fields(kind, date, None if original else response_id) | {
         "WARC-Target-URI": _target(page),
         "WARC-Payload-Digest": f"sha256:{page['payload_digest']}",
         "WARC-Page-ID": page["page_id"],
@@ -70,6 +82,7 @@ def _record(row: dict, date: str) -> tuple[dict, bytes]:
     if original:
         fields |= {
             "WARC-Profile": IDENTICAL_PAYLOAD,
+            "WARC-Refers-To": f"<{response_id.urn}>",
             "WARC-Refers-To-Target-URI": _target(original),
             "WARC-Refers-To-Date": date,
             "WARC-Refers-To-Page-ID": original["page_id"],
@@ -128,11 +141,11 @@ def write_archives(
     Each task attempt writes files of its own to `folder`, which all executors must share. Only the
     files of attempts that succeeded enter the index, so a lost executor leaves no record twice.
     """
-    uri = quote(re.sub(r"\As3[an]:", "s3:", Folder(pages.sparkSession, folder).uri), safe="/:@")
+    uri, crawl = _arrow_uri(Folder(pages.sparkSession, folder).uri), uuid.uuid4()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
-        records = (_record(row, date) for row in _rows(batches))
+        records = (_record(row, date, crawl, min_revisit_bytes) for row in _rows(batches))
         for first in records:
             name, entries = f"{uuid.uuid4().hex}.warc.gz", []
             about = {"WARC-Filename": name, "Content-Type": "application/warc-fields"}
@@ -166,21 +179,57 @@ def coalesce_ranges(entries: Iterable[dict], max_gap: int, max_range: int) -> It
         yield run
 
 
-def _parsed(member: bytes) -> dict:
-    fields, block = unpack_record(member)
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    payload = http_payload(block) if fields["WARC-Type"] == "response" else None
-    if payload is not None and hashlib.sha256(payload).hexdigest() != digest:
-        raise ValueError(f"The payload of record {fields['WARC-Record-ID']} does not match its digest")
-    ids = {"page_id": "WARC-Page-ID", "refers_to": "WARC-Refers-To-Page-ID"}
+def _parsed(record: bytes) -> dict:
+    """A row of `RECORDS`. A hexadecimal SHA-256 is checked, another digest kept, and a missing one computed."""
+    fields, block = parse_record(record)
+    kind, digest, url = map(fields.get, ("warc-type", "warc-payload-digest", "warc-target-uri"))
+    if stated := _HEX_SHA256.fullmatch(digest or ""):
+        digest = stated[1].lower()
+    payload = None
+    if kind != "revisit":
+        payload = http_payload(block) if fields.get("content-type", "").startswith("application/http") else block
+        actual = hashlib.sha256(payload).hexdigest()
+        if stated and actual != digest:
+            raise ValueError(f"The payload of record {fields.get('warc-record-id')} does not match its digest")
+        digest = digest or actual
+    ids = {"page_id": "warc-page-id", "refers_to": "warc-refers-to-page-id"}
     return {name: int(fields[field]) for name, field in ids.items() if field in fields} | {
-        "url": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
+        "url": url and url.strip("<>"),
+        "record_type": kind,
         "payload_digest": digest,
         "payload": payload,
     }
 
 
+def index_archives(spark: SparkSession, pattern: str, max_record_bytes: int = 1 << 28) -> DataFrame:
+    """The `INDEX` of every record but `warcinfo` in the `.warc.gz` files of a folder or glob pattern.
+
+    Files are dealt to tasks by size and streamed record by record. Each record must be a gzip member
+    of its own, as is usual; a damaged member or one above `max_record_bytes` fails the job and names
+    its file. Records from other writers have null page ids, and a digest that is not a hexadecimal
+    SHA-256 keeps its label, as in `sha1:...`. Empty files have no rows. In a folder of `write_archives`
+    this also meets the files of failed attempts, so prefer the index that it returned.
+    """
+
+    def entries_of(file: str) -> Iterator[dict]:
+        files, path = FileSystem.from_uri(file)
+        with files.open_input_stream(path, compression=None, buffer_size=1 << 22) as stream:
+            try:
+                for offset, length, record in gzip_members(stream, max_record_bytes):
+                    yield _parsed(record) | {"payload": None, "file": file, "offset": offset, "length": length}
+            except (ValueError, zlib.error) as error:
+                raise ValueError(f"Cannot index {file}: {error}") from error
+
+    def scan_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = chain.from_iterable(entries_of(_arrow_uri(row["path"])) for row in _rows(batches))
+        for some in batched(entries, _MAX_RECORDS_PER_RANGE):
+            yield pa.RecordBatch.from_pylist(list(some), INDEX)
+
+    paths = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(pattern).select("path")
+    records = paths.mapInArrow(scan_files, from_arrow_schema(INDEX))
+    return materialize(records.where("record_type IS DISTINCT FROM 'warcinfo'"), "warc-index")
+
+
 def read_records(selection: DataFrame, max_gap: int = 1 << 16, max_range: int = 1 << 21) -> DataFrame:
     """The `RECORDS` at the `file`, `offset` and `length` of each row of `selection`.
 
@@ -197,7 +246,7 @@ def read_records(selection: DataFrame, max_gap: int = 1 << 16, max_range: int =
                     start = run[0]["offset"]
                     data = archive.read_at(run[-1]["offset"] + run[-1]["length"] - start, start)
                     spans = ((entry["offset"] - start, entry["length"]) for entry in run)
-                    records = [_parsed(data[at : at + length]) for at, length in spans]
+                    records = [_parsed(gzip.decompress(data[at : at + length])) for at, length in spans]
                     yield pa.RecordBatch.from_pylist(records, RECORDS)
 
     # The index is far smaller than what it points to, so the bytes to fetch decide the task count.
@@ -212,7 +261,8 @@ def read_pages(selection: DataFrame, index: DataFrame, content: Column | None =
     """Like `read_records`, but a revisit gets the payload of its response, wherever in `index` that is.
 
     `content` is an expression over `payload` that takes its place. It is computed before revisits
-    are joined, so that only what is wanted of a payload is shuffled.
+    are joined, so that only what is wanted of a payload is shuffled. `index` may span several crawls:
+    a payload that it holds more than once is read once, and one that it lacks is null.
     """
     is_revisit = F.col("record_type") == "revisit"
 
@@ -222,6 +272,7 @@ def read_pages(selection: DataFrame, index: DataFrame, content: Column | None =
 
     revisits = selection.where(is_revisit)
     wanted = index.where(~is_revisit).join(revisits.select("payload_digest").distinct(), "payload_digest")
-    originals = responses(materialize(wanted, "originals")).select("payload_digest", "payload")
+    once = materialize(wanted.dropDuplicates(["payload_digest"]), "originals")
+    originals = responses(once).select("payload_digest", "payload")
     resolved = join_lookup(read_records(revisits).drop("payload"), originals, ["payload_digest"], ["page_id"])
     return responses(selection).unionByName(resolved)

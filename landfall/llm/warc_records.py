@@ -1,14 +1,20 @@
 """WARC 1.1 records (ISO 28500), each compressed as a gzip member of its own."""
 
 import gzip
-from collections.abc import Mapping
+import re
+import zlib
+from collections.abc import Iterator, Mapping
+from typing import BinaryIO
 
 VERSION = "WARC/1.1"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _LINE_END = "\r\n"
 _BLANK_LINE = b"\r\n\r\n"
+_FOLD = re.compile(r"\r\n[ \t]+")
 _COMPRESSION_LEVEL = 3
+_GZIP_WINDOW = 16 + zlib.MAX_WBITS
+_READ_BYTES = 1 << 14
 
 
 def _head(first_line: str, fields: Mapping[str, object]) -> bytes:
@@ -33,12 +39,29 @@ def pack_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return gzip.compress(record, _COMPRESSION_LEVEL, mtime=0)
 
 
-def unpack_record(member: bytes) -> tuple[dict[str, str], bytes]:
-    """The fields and the block of a compressed record. A damaged one raises an error."""
-    head, _, rest = gzip.decompress(member).partition(_BLANK_LINE)
-    version, *lines = head.decode().split(_LINE_END)
-    fields = {name: value.lstrip(" ") for name, _, value in (line.partition(":") for line in lines)}
-    length = int(fields.get("Content-Length", -1))
+def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
+    """The fields, by their names in lower case, and the block. A damaged record raises an error."""
+    head, _, rest = record.partition(_BLANK_LINE)
+    version, *lines = _FOLD.sub(" ", head.decode(errors="replace")).split(_LINE_END)
+    fields = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
+    length = int(fields.get("content-length", -1))
     if not version.startswith("WARC/") or rest[length:] != _BLANK_LINE:
         raise ValueError("The bytes are not one whole WARC record")
     return fields, rest[:length]
+
+
+def gzip_members(stream: BinaryIO, max_bytes: int) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, the compressed length and the content of each member, holding one at a time."""
+    offset, pending = 0, b""
+    while pending := pending or stream.read(_READ_BYTES):
+        inflater, content, length = zlib.decompressobj(_GZIP_WINDOW), bytearray(), 0
+        while not inflater.eof:
+            pending = pending or stream.read(_READ_BYTES)
+            if not pending:
+                raise ValueError(f"The record at offset {offset} is cut short")
+            content += inflater.decompress(pending)
+            if len(content) > max_bytes:
+                raise ValueError(f"The gzip member at offset {offset} holds more than {max_bytes} bytes")
+            length, pending = length + len(pending) - len(inflater.unused_data), inflater.unused_data
+        yield offset, length, bytes(content)
+        offset += length

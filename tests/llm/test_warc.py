@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import re
 from pathlib import Path
 
 import pytest
@@ -74,6 +75,60 @@ def test_only_indexed_bytes_are_read_and_damage_to_them_is_noticed(spark, tmp_pa
         warc.read_records(written).collect()
 
 
+def test_a_scan_of_the_archives_finds_what_writing_them_recorded(spark, index, folder):
+    assert_rows(warc.index_archives(spark, str(folder)).drop("url"), list(map(tuple, index.drop("url").collect())))
+
+
+def test_record_ids_are_unique_and_revisits_name_that_of_their_response(index, folder):
+    written = b"".join(gzip.decompress(path.read_bytes()) for path in folder.iterdir()).decode()
+    records = re.findall(r"WARC-Type: (\w+)\r\nWARC-Record-ID: (\S+)", written)
+    kinds = {record_id: kind for kind, record_id in records}
+    assert len(kinds) == len(records)
+    assert [kinds[target] for target in re.findall(r"WARC-Refers-To: (\S+)", written)] == ["response"] * 4
+
+
+def test_a_revisit_comes_back_once_from_an_index_of_several_crawls(spark, index, tmp_path):
+    later = warc.write_archives(spark.createDataFrame([(20, "http://b.test", SHARED)], PAGES), str(tmp_path))
+    read = warc.read_pages(index.where("page_id = 5"), index.union(later))
+    assert_rows(read.select("page_id", "payload"), [(5, SHARED.encode())])
+
+
+def _member(fields, block=b""):
+    """A record as another crawler might write it; its fields are made up for the tests."""
+    head = "\r\n".join(["WARC/1.0", *fields, f"content-length: {len(block)}"])
+    return gzip.compress(head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+
+def test_archives_of_another_writer_are_indexed_and_read(spark, tmp_path):
+    http = ["Content-Type: application/http;\r\n\tmsgtype=response", "WARC-Payload-Digest: sha1:ABCD"]
+    members = [
+        _member(["WARC-Type: warcinfo"], b"software: other"),
+        _member(["warc-type: response", "WARC-Target-URI: <http://a.test/>", *http], b"HTTP/1.1 200\r\n\r\n\xff"),
+        _member(["WARC-Type: metadata"], b"one\r\n\r\ntwo"),
+    ]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "b.warc.gz").write_bytes(_member(["WARC-Type: revisit", "WARC-Target-URI: http://b.test/", *http]))
+    (tmp_path / "empty.warc.gz").touch()
+    (tmp_path / "notes.txt").write_text("not an archive")
+    found = warc.index_archives(spark, str(tmp_path))
+    assert_rows(
+        warc.read_pages(found, found).select("page_id", "url", "record_type", "payload_digest", "payload"),
+        [
+            (None, "http://a.test/", "response", "sha1:ABCD", b"\xff"),
+            (None, "http://b.test/", "revisit", "sha1:ABCD", b"\xff"),
+            (None, None, "metadata", hashlib.sha256(b"one\r\n\r\ntwo").hexdigest(), b"one\r\n\r\ntwo"),
+        ],
+    )
+
+
+@pytest.mark.parametrize(("kept", "complaint"), [(20, "cut short"), (None, "more than 100 bytes")])
+def test_an_archive_that_cannot_be_indexed_is_named(spark, tmp_path, kept, complaint):
+    # Deliberately truncated, or larger than allowed.
+    (tmp_path / "bad.warc.gz").write_bytes(_member(["WARC-Type: resource"], bytes(200))[:kept])
+    with pytest.raises(PythonException, match=f"bad.warc.gz.*{complaint}"):
+        warc.index_archives(spark, str(tmp_path), max_record_bytes=100)
+
+
 def test_an_empty_table(spark, tmp_path):
     written = warc.write_archives(spark.createDataFrame([], PAGES), str(tmp_path))
     assert warc.read_pages(written, written).collect() == [] and not list(tmp_path.iterdir())
