@@ -21,13 +21,41 @@ ACTIONS = ("allow", "block", "remove")
 
 # An optional scheme and user, the host, an optional port, and the path.
 _URL = r"^(?:[a-z][a-z0-9+.-]*+://|//)?+(?:[^/?#@]*+@)*+(\[[^\]/]*+\]|[^/?#:]*+)[^/?#]*+([^?#]*+)"
+# Escapes of `/`, `?`, `#` and `%` must not turn into delimiters, and a lone percent sign is no escape.
+_KEPT_PERCENT = "%(?=2f|3f|23|25)|%(?![0-9a-f]{2})"
+
+
+def _unescaped(segment: Column) -> Column:
+    """A segment with its escapes decoded, unless they are not UTF-8."""
+    guarded = F.replace(F.regexp_replace(segment, _KEPT_PERCENT, "%25"), F.lit("+"), F.lit("%2b"))
+    decoded = F.lower(F.try_url_decode(guarded))
+    return F.when(segment.contains("%") & ~decoded.contains("\N{REPLACEMENT CHARACTER}"), decoded).otherwise(segment)
+
+
+def _resolved(segments: Column) -> Column:
+    """The segments that remain when each `..` takes back one before it."""
+
+    def state(owed: Column, rest: Column) -> Column:
+        return F.struct(owed.alias("owed"), rest.alias("rest"))
+
+    def step_back(seen: Column, segment: Column) -> Column:
+        owed, rest = seen["owed"], seen["rest"]
+        return (
+            F.when(segment == "..", state(owed + 1, rest))
+            .when(owed > 0, state(owed - 1, rest))
+            .otherwise(state(owed, F.concat_ws("/", segment, rest)))
+        )
+
+    path = F.aggregate(F.reverse(segments), state(F.lit(0), F.lit("")), step_back)["rest"]
+    return F.when(F.array_contains(segments, ".."), matches(path, "[^/]+")).otherwise(segments)
 
 
 def _parts(url: Column) -> tuple[Column, Column]:
-    """The labels of the host and the segments of the path, in lower case and without empty ones."""
+    """The labels of the host and the segments of the path, in one spelling and without empty ones."""
     lowered = F.lower(F.trim(url))
     host, path = (F.regexp_extract(lowered, _URL, group) for group in (1, 2))
-    return matches(host, "[^.]+"), matches(path, "[^/]+")
+    segments = F.array_remove(F.transform(matches(path, "[^/]+"), _unescaped), ".")
+    return matches(host, "[^.]+"), bind(segments, _resolved)
 
 
 def _pattern(labels: Column, segments: Column) -> Column:
@@ -108,12 +136,14 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     The narrowest pattern in force decides; between lists, `block` wins and then the last name. The
     added columns replace those of the same name: `blocked`, `n_active` (entries in force), and the
     deciding `list_name`, `pattern`, `valid_from` and `valid_to`. Scheme, user, port, query, fragment
-    and case play no part. A capture without a host or a time matches nothing and is not blocked.
+    and case play no part, and neither do percent escapes, `.` and `..` that only respell a path.
+    A capture without a host or a time matches nothing and is not blocked.
     Repeated captures stay repeated, and URLs may have any length. Without entries nothing is blocked,
     and without captures there are no rows. Select few columns first: the captures are stored once.
     """
     intervals = materialize(validity_intervals(entries), "intervals")
-    depths = intervals.agg(*(or_default(F.max(F.size(part)), 0) for part in _parts(F.col("pattern")))).first()
+    parts = matches(F.substring_index("pattern", "/", 1), "[^.]+"), matches(F.col("pattern"), "/")
+    depths = intervals.agg(*(or_default(F.max(F.size(part)), 0) for part in parts)).first()
     numbered = captures.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("capture"))
     numbered = materialize(numbered, "captures")
 

@@ -58,6 +58,21 @@ def test_the_narrowest_entry_in_force_decides(spark):
     )
 
 
+def test_respelling_a_path_does_not_change_its_verdict(spark):
+    patterns = ["a.test/ads", "a.test/caf%C3%A9/a+b", "a.test/%e9"]
+    blocked = [
+        "/%61%44s/1", "/./ads", "/x/y/../../ads", "/../ads", "/x/%2E%2e/ads/100%", "/CAFÉ/a%2Bb", "/café/%61+b",
+        "/%E9", "/x" * 20_000 + "/.." * 20_000 + "/ads" + "/y" * 5_000,
+    ]
+    passed = ["/ads/..", "/ads/../news", "/ads%2Fx", "/ads%3Fx", "/%2561ds", "/café/a%20b", "/%e8", "/ads%"]
+    judged = judge_captures(
+        _captures(spark, *((f"http://a.test{path}", 1) for path in blocked + passed)),
+        _entries(spark, *(("l", pattern, "block", 0, None) for pattern in patterns)),
+    )
+    expected = [(f"http://a.test{path}", path in blocked) for path in blocked + passed]
+    assert_rows(judged.select("url", "blocked"), expected)
+
+
 def test_a_site_with_nearly_all_rows_matches_brute_force(spark, many_blocks):
     draw = random.Random(3)
     changes = {time: draw.choice(["block", "remove"]) for time in draw.sample(range(500), 60)}
