@@ -13,8 +13,6 @@ from landfall.operators.partitions import spread
 from landfall.session import scratch_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
-# The most labelled documents that stand for trusted text.
-MAX_TRUSTED = 20_000
 TOXIC_FROM = 0.7
 
 
@@ -37,9 +35,9 @@ def piece_vocabulary(folder: str | None = None) -> pieces.Vocabulary:
     return pieces.Vocabulary.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
-def rules_from_labels(docs: DataFrame, labels: DataFrame) -> quality.QualityRules:
-    """Quality rules that hold all of `docs` against a sample of those labelled as good."""
-    trusted = labelled_sample(docs, labels.where("quality = 1").select("doc_id"), MAX_TRUSTED)
+def rules_from_labels(docs: DataFrame, labels: DataFrame, max_trusted: int = 20_000) -> quality.QualityRules:
+    """Quality rules that hold all of `docs` against those of at most `max_trusted` good labels."""
+    trusted = labelled_sample(docs, labels.where("quality = 1").select("doc_id"), max_trusted)
     return quality.QualityRules(quality.fit_log_ratios(docs, trusted))
 
 

@@ -120,8 +120,11 @@ def _select_cues(examples: DataFrame, toxic: int, clean: int, max_cues: int) ->
     return {row.term: number for number, row in enumerate(chosen.collect())}
 
 
-def _collect_bags(examples: DataFrame, cues: dict[str, int]) -> pa.Table:
-    """Each example's label, its sentences that have a cue, and the number of those without."""
+def _collect_bags(examples: DataFrame, cues: dict[str, int], max_examples: int) -> pa.Table:
+    """Each example's label, its sentences that have a cue, and the number of those without.
+
+    A reused id gives one label many texts, so the bound on labels is applied again to examples.
+    """
 
     @F.arrow_udf("array<array<int>>")
     def cues_by_sentence(texts: pa.Array) -> pa.Array:
@@ -131,7 +134,7 @@ def _collect_bags(examples: DataFrame, cues: dict[str, int]) -> pa.Table:
     cued = F.filter("bag", lambda sentence: F.size(sentence) > 0)
     bags = examples.select("toxic", F.xxhash64("text").alias("draw"), cues_by_sentence("text").alias("bag"))
     slim = bags.select("toxic", "draw", cued.alias("cued"), (F.size("bag") - F.size(cued)).alias("plain"))
-    return slim.toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
+    return slim.orderBy("draw", "toxic").limit(max_examples).toArrow()
 
 
 def _maximise_likelihood(table: pa.Table, cues: int, penalty: float, steps: int) -> np.ndarray:
@@ -177,7 +180,7 @@ def fit_toxicity(
     cues = _select_cues(spread(examples), counts["toxic"], counts["clean"], max_cues)
     if not cues:
         return ToxicityModel({}, np.zeros(0), -np.inf)
-    values = _maximise_likelihood(_collect_bags(spread(examples), cues), len(cues), penalty, steps)
+    values = _maximise_likelihood(_collect_bags(spread(examples), cues, max_examples), len(cues), penalty, steps)
     used = [term for term, number in cues.items() if values[number] > 0]
     weights = np.array([values[cues[term]] for term in used])
     return ToxicityModel({term: number for number, term in enumerate(used)}, weights, float(values[-1]))

@@ -2,10 +2,12 @@
 
 import math
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from landfall.llm import toxicity
 from landfall.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
@@ -44,6 +46,13 @@ def test_a_document_scores_the_noisy_or_of_all_its_sentences(spark):
     assert_rows(score_toxicity(wordless, model), [(None, 0.0, []), *[(1, 0.0, [])] * 2])
 
 
+def test_the_training_sample_stays_bounded_when_many_texts_share_an_id(spark):
+    docs = documents(spark, [(n % 2, f"{'grolb' if n % 2 else 'fine'} {n}.") for n in range(200)])
+    with mock.patch.object(toxicity, "_maximise_likelihood", wraps=toxicity._maximise_likelihood) as training:
+        model = fit_toxicity(docs, spark.createDataFrame([(0, 0), (1, 1)], LABELS), max_examples=30)
+    assert len(training.call_args.args[0]) == 30 and "grolb" in model.cues
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, ["grolb."])
