@@ -9,9 +9,13 @@
    of links and the least node that they lead to. Pairs never leave the task.
 5. Connected components of these rows are the classes.
 
-Only the texts of candidates are shuffled. Exact copies cost linear time. Counting the links among
-m different near copies takes about (m / `block_nodes`)² / 2 tiles, which spread over the cluster.
-Removal needs no counts, so it connects such a crowd with a linear number of tiles.
+Only the texts of candidates are shuffled, and exact copies cost linear time. A *crowd* of m nodes
+in the same buckets would take about (m / `block_nodes`)² / 2 tiles, so linear passes thin it out
+first. None of them loses a link:
+
+- Nodes that merely share a passage have too many n-grams of their own to be linked, and leave.
+- Nodes close enough to the crowd's centre are certainly linked to each other, and are only counted.
+- Removal needs no counts, so it instead connects the crowd along a tree of tiles.
 """
 
 from dataclasses import dataclass
@@ -26,13 +30,14 @@ from landfall.llm.batches import in_chunks
 from landfall.llm.columns import document_key
 from landfall.llm.components import connected_components
 from landfall.llm.grouped import as_lookup, shuffle_partitions, with_group_totals
-from landfall.llm.minhash import Banding, least_connected, ngram_sets, similarities, sketch
+from landfall.llm.minhash import Banding, in_core, least_connected, majority, ngram_sets, similarities, sketch
 from landfall.operators.joins import join_lookup, stack
 from landfall.operators.partitions import spread
 from landfall.session import materialize
 
-# Up to this many blocks, comparing all with all takes hardly more tiles than connecting them.
+# Up to this many blocks, comparing all with all is hardly more work than thinning them out.
 _FEW_BLOCKS = 4
+_CHUNK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -61,7 +66,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     @F.arrow_udf("struct<digest binary, size bigint, buckets array<bigint>>")
     def minhash(texts: pa.Array) -> pa.Array:
-        return in_chunks(lambda chunk: sketch(chunk, similarity.ngram, banding), texts, 1 << 20)
+        return in_chunks(lambda chunk: sketch(chunk, similarity.ngram, banding), texts, _CHUNK_BYTES)
 
     sketched = spread(docs.select("doc_id", "text")).select(_key().alias("key"), minhash("text").alias("of"))
     return materialize(sketched.select("key", "of.*"), "sketches")
@@ -133,10 +138,14 @@ def _with_all_partners(placed: DataFrame) -> DataFrame:
     return placed.join(visits, "node", "left").withColumn("partners", F.flatten(F.transform(homes, blocks_of)))
 
 
-def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The `key` and the `text` of some nodes, once each even if their row is repeated."""
-    keyed = docs.select(_key().alias("key"), "text")
-    return keyed.join(as_lookup(nodes.select("key")), "key").dropDuplicates(["key"])
+def _with_text(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the `text` to some nodes. A node is repeated if its row is."""
+    return docs.select(_key().alias("key"), "text").join(as_lookup(nodes), "key")
+
+
+def _texts(docs: DataFrame, nodes: DataFrame, *carried: str) -> DataFrame:
+    """The `key`, the `text` and the `carried` columns of some nodes, once each."""
+    return _with_text(nodes.select("key", *carried), docs).dropDuplicates(["key"])
 
 
 def _tiles(texts: DataFrame, placed: DataFrame) -> DataFrame:
@@ -178,16 +187,92 @@ def _verified(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(dealt.applyInArrow(verify, "node bigint, least bigint, links bigint"), "links")
 
 
-def _settle_crowds(docs: DataFrame, placed: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame | None]:
+def _is_crowded() -> Column:
+    return F.col("shares") > _FEW_BLOCKS
+
+
+def _without_loners(docs: DataFrame, placed: DataFrame, similarity: Similarity) -> DataFrame:
+    """New blocks without the crowded nodes that can have no link.
+
+    A node's similarity to any candidate is at most the share of its n-grams that also occur in
+    another. These are counted over the crowds and all nodes that share a bucket with them.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def distinct_ngrams(texts: pa.Array) -> pa.Array:
+        def listed(chunk: pa.Array) -> pa.Array:
+            sets = ngram_sets(chunk, similarity.ngram)
+            return pa.array([grams.view(np.int64) for grams in sets], pa.list_(pa.int64()))
+
+        return in_chunks(listed, texts, _CHUNK_BYTES)
+
+    entries = placed.select("key", "node", "shares", F.explode("buckets").alias("bucket"))
+    near = with_group_totals(entries, "bucket", "node", {"has_crowd": (F.max, _is_crowded())}, F.col("has_crowd"))
+    private = (
+        _with_text(near.select("key", "node").distinct(), docs)
+        .select("node", F.explode(distinct_ngrams("text")).alias("ngram"))
+        .groupBy("ngram")
+        .agg(F.min("node").alias("node"), F.max("node").alias("last_node"))
+        .where("node = last_node")
+        .groupBy("node")
+        .agg(F.count("*").alias("private"))
+    )
+    ceiling = (F.col("size") - or_default("private", 0)) / F.col("size")
+    kept = placed.join(private, "node", "left").where(~_is_crowded() | (ceiling >= similarity.threshold))
+    return _in_blocks(materialize(kept.drop("private", "home_room"), "candidates"), similarity)
+
+
+def _rehomed(placed: DataFrame, settled: DataFrame, similarity: Similarity) -> DataFrame:
+    """New blocks, in which the nodes of each `root` in `settled` have a settled home of their own."""
+    moved = {"home": F.nvl2("root", F.xxhash64("root"), "home"), "is_settled": F.isnotnull("root")}
+    rehomed = placed.join(settled.select("node", "root"), "node", "left").withColumns(moved)
+    return _in_blocks(materialize(rehomed.drop("root", "home_room"), "candidates"), similarity)
+
+
+def _centres(docs: DataFrame, crowded: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each block with its home's `centre`: the n-grams that most nodes of the home's first block have."""
+
+    def centre_of(block: pa.Table) -> pa.Table:
+        centre = majority(ngram_sets(block["text"].combine_chunks(), similarity.ngram))
+        return pa.table({"home": block["home"][:1], "shares": block["shares"][:1], "centre": [centre.tobytes()]})
+
+    first_blocks = _texts(docs, crowded.where("share = 0"), "home", "shares").groupBy("home")
+    centres = materialize(first_blocks.applyInArrow(centre_of, "home bigint, shares bigint, centre binary"), "centres")
+    return centres.select("home", F.explode(integers(F.lit(0), F.col("shares"))).alias("share"), "centre")
+
+
+def _settle_cores(docs: DataFrame, placed: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Count the links around the centre of each large home without comparing; give new blocks and these links.
+
+    The choice of the centre decides only how much work is saved. All nodes outside a core still
+    meet all of their candidates.
+    """
+
+    def core_of(block: pa.Table, centres: pa.Table) -> pa.Table:
+        members = block.select(["home", "node", "copies"])
+        if not (len(block) and len(centres)):
+            return members[:0]
+        centre = np.frombuffer(centres["centre"][0].as_py(), np.uint64)
+        sets = ngram_sets(block["text"].combine_chunks(), similarity.ngram)
+        return members.filter(in_core(sets, centre, similarity.threshold))
+
+    crowded = placed.where(_is_crowded())
+    blocks = _texts(docs, crowded, "node", "copies", "home", "share").groupBy("home", "share")
+    paired = blocks.cogroup(_centres(docs, crowded, similarity).groupBy("home", "share"))
+    cores = materialize(paired.applyInArrow(core_of, "home bigint, node bigint, copies bigint"), "cores")
+    counted = with_group_totals(cores, "home", "node", {"root": (F.min, "node"), "core_copies": (F.sum, "copies")})
+    links = counted.selectExpr("node", "root AS least", "core_copies - copies AS links")
+    return _rehomed(placed, counted, similarity), materialize(links, "links")
+
+
+def _settle_crowds(docs: DataFrame, placed: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Connect the nodes of large homes without comparing all with all; give new blocks and the links found.
 
     The blocks of such a home meet only their neighbours in a binary tree. Each class that then fills
     more than a block becomes a settled home of its own. All other nodes still meet all of their
     candidates, so the classes come out the same.
     """
-    crowded, share = placed.where(F.col("shares") > _FEW_BLOCKS), F.col("share")
-    if crowded.isEmpty():
-        return placed, None
+    crowded, share = placed.where(_is_crowded()), F.col("share")
     in_tree = F.array(floor_div(share - 1, 2), share, 2 * share + 1, 2 * share + 2)
     neighbours = F.filter(in_tree, lambda other: (other >= 0) & (other < F.col("shares")))
     partners = F.transform(neighbours, lambda other: _block(F.col("home"), other))
@@ -196,9 +281,7 @@ def _settle_crowds(docs: DataFrame, placed: DataFrame, similarity: Similarity) -
     classes = crowded.select("node", "room").join(connected_components(links.select("node", "least")), "node")
     is_large = F.col("class_room") > similarity.block_ngrams
     large = with_group_totals(classes, "root", "node", {"class_room": (F.sum, "room")}, is_large)
-    moved = {"home": F.nvl2("root", F.xxhash64("root"), "home"), "is_settled": F.isnotnull("root")}
-    rehomed = placed.join(large.select("node", "root"), "node", "left").withColumns(moved)
-    return _in_blocks(materialize(rehomed.drop("root", "home_room"), "candidates"), similarity), links
+    return _rehomed(placed, large, similarity), links
 
 
 def _classified(docs: DataFrame, similarity: Similarity, counts_links: bool) -> DataFrame:
@@ -206,8 +289,11 @@ def _classified(docs: DataFrame, similarity: Similarity, counts_links: bool) ->
     sketches = _sketches(docs, similarity)
     nodes = _nodes(sketches)
     placed, known = _in_blocks(_candidates(nodes, similarity), similarity), None
-    if not counts_links:
-        placed, known = _settle_crowds(docs, placed, similarity)
+    if not placed.where(_is_crowded()).isEmpty():
+        placed = _without_loners(docs, placed, similarity)
+        if not placed.where(_is_crowded()).isEmpty():
+            settle = _settle_cores if counts_links else _settle_crowds
+            placed, known = settle(docs, placed, similarity)
     verified = stack([_verified(_tiles(_texts(docs, placed), _with_all_partners(placed)), similarity), known])
 
     roots = connected_components(verified.select("node", "least"))

@@ -93,6 +93,25 @@ def similarities(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return common / (sizes[: len(left), None] + sizes[len(left) :] - common)
 
 
+def majority(sets: list[np.ndarray]) -> np.ndarray:
+    """The sorted values that more than half of the sets have."""
+    values, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return values[2 * counts > len(sets)]
+
+
+def in_core(sets: list[np.ndarray], centre: np.ndarray, threshold: float) -> np.ndarray:
+    """Which of some non-empty sets are so close to `centre` that any two such sets reach `threshold`.
+
+    Two sets share at least the centre less what either lacks of it, and their union is at most the
+    centre and what either adds. That ratio is no less than the smaller of those that the two sets
+    give with their own differences counted twice.
+    """
+    sizes = np.array([len(grams) for grams in sets])
+    shared = np.add.reduceat(np.isin(np.concatenate(sets), centre), offsets_of(sizes)[:-1], dtype=np.int64)
+    lacking, added = len(centre) - shared, sizes - shared
+    return (len(centre) - 2 * lacking) / (len(centre) + 2 * added) >= threshold
+
+
 def least_connected(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of the sorted `nodes`, the least one that links between positions lead to."""
     labels = np.arange(len(nodes))

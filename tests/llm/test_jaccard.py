@@ -1,12 +1,15 @@
 import random
+from itertools import combinations, compress
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from landfall.llm import jaccard
 from landfall.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
-from landfall.llm.minhash import Banding, sketch
+from landfall.llm.minhash import Banding, in_core, sketch
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, prose, with_clashes
 
@@ -49,14 +52,42 @@ def test_one_document_of_each_class_stays(spark):
     assert_rows(kept, {(class_id,) for _, class_id, *_ in _brute_force(texts)})
 
 
-def test_removing_a_crowd_of_near_copies_sends_each_text_to_few_tiles(spark, monkeypatch):
-    verified, sent = jaccard._verified, []
-    monkeypatch.setattr(jaccard, "_verified", lambda tiles, own: sent.append(tiles.count()) or verified(tiles, own))
+@pytest.fixture
+def sent(monkeypatch):
+    """The number of texts that each pass sends to tiles."""
+    verified, counts = jaccard._verified, []
+    monkeypatch.setattr(jaccard, "_verified", lambda tiles, own: counts.append(tiles.count()) or verified(tiles, own))
+    return counts
+
+
+def test_removing_a_crowd_of_near_copies_sends_each_text_to_few_tiles(spark, sent):
     docs = documents(spark, [f"{prose('crowd')} copy{n}" for n in range(400)])
     assert_rows(drop_near_duplicates(docs, Similarity(block_nodes=10)).select("doc_id"), [(0,)])
     assert sum(sent) < 6 * 400
 
 
+def test_links_in_a_crowd_of_near_copies_are_counted_without_comparing_all(spark, sent):
+    close = [f"{prose('crowd')} copy{n}" for n in range(400)]
+    texts = [*close, *close[:3], *(_edited(prose("crowd"), seed, 2) for seed in range(3))]
+    assert_rows(jaccard_join(documents(spark, texts), Similarity(block_nodes=10)), _brute_force(texts))
+    assert sum(sent) < 2 * 400
+
+
+def test_texts_that_only_share_a_passage_are_not_compared(spark, sent):
+    sharing = [f"{prose('passage', 150)} {prose(seed, 45)}" for seed in range(400)]
+    texts = [*sharing, sharing[0], f"{sharing[1]} more", prose("passage", 150)]
+    assert_rows(jaccard_join(documents(spark, texts), Similarity(block_nodes=4)), _brute_force(texts))
+    assert sum(sent) < 400
+
+
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sets(st.integers(0, 60), max_size=8), min_size=2), st.sampled_from([0.5, 0.8, 0.9, 1.0]))
+def test_any_two_sets_of_a_core_are_linked(differences, threshold):
+    sets = [set(range(40)) ^ difference for difference in [set(), *differences]]
+    found = in_core([np.array(sorted(own), np.uint64) for own in sets], np.arange(40, dtype=np.uint64), threshold)
+    assert found[0] and all(len(a & b) / len(a | b) >= threshold for a, b in combinations(compress(sets, found), 2))
+
+
 def _counting(first, last):
     return " ".join(map(str, range(first, last)))
 
