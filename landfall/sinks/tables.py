@@ -152,11 +152,11 @@ class Table:
 
     def stored(self, before: int | None = None, partitions: Partitions = None) -> DataFrame | None:
         """The rows with the tombstones, now or `before` a load; None if nothing was written."""
-        parts = self.parts(before)
-        if not parts:
-            return None
-        reader = self.spark.read.schema(self._contents(parts[-1]).schema)
-        return reader.parquet(*self._paths(parts, partitions))
+        return self._scan(self.parts(before), partitions)
+
+    def added_since(self, load: int) -> DataFrame | None:
+        """The rows that this load and later ones appended, and any that were compacted with them."""
+        return self._scan([part for part in self.parts() if part.load >= load], None)
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows."""
@@ -259,6 +259,12 @@ class Table:
     def _path(self, name: str) -> str:
         return f"{self._folder.uri}/{name}"
 
+    def _scan(self, parts: Sequence[Part], partitions: Partitions) -> DataFrame | None:
+        if not parts:
+            return None
+        reader = self.spark.read.schema(self._contents(parts[-1]).schema)
+        return reader.parquet(*self._paths(parts, partitions))
+
     def _paths(self, parts: Sequence[Part], partitions: Partitions) -> list[str]:
         paths, replaced = [], set()
         for part in reversed(parts):

@@ -34,7 +34,8 @@ def maintain_summaries(
 
     A corrected minimum cannot be taken back out of a summary, so the readings are kept in the table
     `TABLE_readings`, and the periods that a batch touches are summarised again from there. Both
-    tables are partitioned by day, and a batch reads and writes only the days that it touches.
+    tables are partitioned by day, and a batch reads and writes only the days that it touches. The
+    source is read and parsed once.
     """
     log = warehouse.table(f"{table}_readings")
 
@@ -42,7 +43,8 @@ def maintain_summaries(
         placed = load.rows.withColumn("period_start", floor_time(TIME, period))
         load.append(f"{table}_readings", placed, _BY_DAY)
         load.wait()
-        load.update(table, placed, _PERIOD, lambda only: _summaries(only.of(log), corrections), _BY_DAY)
+        added = log.added_since(load.number)
+        load.update(table, added, _PERIOD, lambda only: _summaries(only.of(log), corrections), _BY_DAY)
 
     SyncJob(table, step).run(readings, warehouse)
 

@@ -7,6 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from landfall.operators.changes import ChangeOrder
 from landfall.session import shared_folder
 from landfall.sinks.destinations import record_history, upsert
+from landfall.sinks.layouts import Layout
 from landfall.sinks.tables import Warehouse, table_name
 from tests.compare import assert_rows
 
@@ -104,3 +105,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_the_rows_of_recent_appends_are_read_alone(spark, warehouse):
+    log = warehouse.table("log")
+    for load, ids in enumerate([(0, 2), (2, 4), (4, 4)]):
+        log.append(spark.range(*ids), load, Layout(["id"]))
+    assert_rows(log.added_since(1), [(2,), (3,)])
+    assert_rows(log.added_since(2), [])
+    assert log.added_since(3) is None
+    log.compact()
+    assert_rows(log.added_since(2), [(0,), (1,), (2,), (3,)])
