@@ -12,12 +12,14 @@ from landfall.functions.basics import evaluate_once
 from landfall.functions.json import Json, keep_number_text, parse_json
 from landfall.functions.scalars import if_matches
 from landfall.functions.text import is_blank, non_empty
-from landfall.operators.partitions import spread
+from landfall.operators.partitions import MIN_BYTES_TO_SPREAD, spread
 from landfall.operators.rejects import RAW, REASON, flag
 from landfall.sources.decoding import Decoder, csv_rows, decode_files, zipped_records
 
 # Where a file of a folder lies. Files that have this column are streamed instead of loaded whole.
 FILE_URI = "file_uri"
+# An export unpacks to many times its stored size, so even small ones are worth dealing out.
+_MIN_EXPORT_BYTES_TO_SPREAD = MIN_BYTES_TO_SPREAD // 4
 
 
 def utf8_text(content: Column | str) -> Column:
@@ -33,7 +35,7 @@ def _decoded(files: DataFrame, content: str, decode: Decoder, values: str, compl
     schema = StructType([*origin.schema, *added]).toNullable()
     read = partial(decode_files, decode=decode, complaint=complaint, schema=to_arrow_schema(schema))
     sources = files.select(*origin.columns, FILE_URI if FILE_URI in files.columns else content)
-    return spread(sources).mapInArrow(read, schema)
+    return spread(sources, _MIN_EXPORT_BYTES_TO_SPREAD).mapInArrow(read, schema)
 
 
 def csv_records(files: DataFrame, names: Sequence[str], content: str = "file_bytes") -> DataFrame:
