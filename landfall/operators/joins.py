@@ -48,12 +48,12 @@ def join_parents(
 
     The rows of a key are dealt out over as many shares as there are shuffle partitions. A parent is
     copied only to the shares that its rows are in, so most are not copied at all. The keys of `rows`
-    are read twice.
+    are read twice. Both sides grow with the data, so neither is broadcast, whatever its estimate.
     """
     shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(shares)))
-    copies = parents.join(dealt.select(*keys, "_salt").distinct(), list(keys))
-    return dealt.join(copies, [*keys, "_salt"]).drop("_salt")
+    copies = parents.hint("merge").join(dealt.select(*keys, "_salt").distinct(), list(keys))
+    return dealt.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def join_small(

@@ -14,7 +14,7 @@ from landfall.functions.text import snake_case_name
 from landfall.functions.times import compact_date, utc
 from landfall.operators.changes import ChangeOrder
 from landfall.operators.incremental import with_lookback
-from landfall.operators.joins import join_small, stack
+from landfall.operators.joins import join_parents, stack
 from landfall.operators.reports import (
     DATE,
     ITEM_EVENTS,
@@ -99,7 +99,9 @@ def _hits_that_shape(hits: DataFrame, first_date: date) -> DataFrame:
     """The hits from a date on, and the earlier ones of the same visitors, which decide their sessions."""
     visitor, is_recent = [PROPERTY, "visitor_id"], F.col("hit_time") >= utc(str(first_date))
     returning = hits.where(is_recent).select(*visitor).distinct()
-    return hits.where(is_recent).unionByName(join_small(hits.where(~is_recent), returning, visitor, ["hit_id"]))
+    earlier = join_parents(hits.where(~is_recent), returning, visitor, ["hit_id"])
+    # The reports read the hits several times, and each reading would repeat the join.
+    return hits.where(is_recent).unionByName(materialize(earlier, "earlier-hits"))
 
 
 def refresh_presets(hits: DataFrame, warehouse: Warehouse, lookback: timedelta = LOOKBACK) -> None:

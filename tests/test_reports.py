@@ -105,6 +105,15 @@ def test_presets_rewrite_only_the_look_back_and_nothing_without_new_hits(spark,
     )
 
 
+def test_a_look_back_broadcasts_neither_visitors_nor_sessions(spark, tmp_path, capsys):
+    returning, gone = _hits(spark, 0, 5 * DAY), _hits(spark, 0, visitor_id=2).replace(0, 9, "hit_id")
+    returning.union(gone).write.parquet(path := str(tmp_path / "hits"))
+    hits = web._hits_that_shape(spark.read.parquet(path), at(2 * DAY).date())
+    assert_rows(hits, rows_of(returning))
+    run_report(hits, web.PRESETS["page_performance"]).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_large_estimates_are_close_and_ignore_order_and_repeats(spark):
     hits = spark.range(200_000).selectExpr("'p' property_id", "id visitor_id", "timestamp(0) hit_time")
     estimates = rows_of(estimate_users(hits.coalesce(1)))
