@@ -13,6 +13,8 @@ from landfall.session import estimated_bytes, materialize_measured
 SALTS = 16
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 16 << 20
+# Estimates go by compressed files, whose rows can take a hundred times as much memory.
+MAX_ESTIMATED_BROADCAST_BYTES = 1 << 18
 
 
 def stack(frames: Iterable[DataFrame | None]) -> DataFrame:
@@ -35,9 +37,14 @@ def join_lookup(
     is repeated for each share. The salt also gives both sides a shuffle of their own, which
     adaptive execution needs in order to split a share that is still too large; it cannot do that
     for a join that sits directly on an aggregation by the same keys.
+
+    Spark's estimate of the lookup leaves the repeats out, so it would gather them all in one process
+    for a broadcast. Only a tiny lookup, or one that the caller has marked for it, is broadcast.
     """
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    if estimated_bytes(lookup) * salts > MAX_ESTIMATED_BROADCAST_BYTES:
+        dealt = dealt.hint("merge")
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -59,6 +59,16 @@ def test_a_derived_lookup_is_broadcast_only_within_bounds(spark, monkeypatch, ca
         assert_rows(joined, [(n % 3, n, 10) for n in range(30)])
 
 
+def test_a_lookup_that_only_looks_small_on_disk_is_not_broadcast(spark, tmp_path, capsys):
+    for size, is_broadcast in ((10, True), (50_000, False)):
+        spark.range(size).write.parquet(path := str(tmp_path / str(size)))
+        rows = spark.read.parquet(path)
+        joined = joins.join_lookup(rows, rows.groupBy("id").count(), ["id"], ["id"], salts=4)
+        joined.explain()
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+        assert_rows(joined.selectExpr("count(*)", "sum(count)"), [(size, size)])
+
+
 def test_missing_rows_treat_null_as_a_value(spark):
     source = spark.createDataFrame(
         [("a", None), ("b", None), ("b", None), ("A", "1")], "k string, v string"
