@@ -1,10 +1,12 @@
 """Resampled views of sensor readings that grow range by range and are repaired for late readings.
 
 The readings are kept by day, with a digest of each tag's day. A digest holds the day's first and
-last reading, so a day can be resampled from its own readings and the digests alone.
+last reading, so a day can be resampled from its own readings and the digests alone. The views are
+computed and stored in blocks of one tag and hour, and a repair appends only the hours that it changes.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,11 +17,11 @@ from landfall.functions.times import EPOCH, bucket_start, floor_time, micros, ti
 from landfall.operators import series
 from landfall.operators.changes import ChangeOrder, last_changes
 from landfall.operators.filters import TimeRange
-from landfall.operators.incremental import as_spans
-from landfall.operators.joins import stack
+from landfall.operators.joins import join_small, stack
 from landfall.operators.ranking import first_per_group
+from landfall.operators.revisions import BLOCK_START, IS_ORIGINAL, PERIOD, REVISION, as_blocks
 from landfall.operators.series import TAG, TIME, VALUE
-from landfall.plans.checkpoints import Progress
+from landfall.plans.checkpoints import CheckpointMismatch, Progress
 from landfall.plans.concurrency import Concurrently
 from landfall.plans.loads import Load
 from landfall.session import materialize, materialize_measured
@@ -28,16 +30,20 @@ from landfall.sinks.tables import Table, Touched, Warehouse
 from landfall.sources.landing import RUN
 
 SIGNAL, DIGESTS = "historian.signal", "historian.signal_days"
-PERIOD = "period_start"
 
 # Gives a tag's rows, each with its `period_start` and `value`, from the readings that shape a span.
+# Each hour of a tag is offered as a tag of its own, moved to the epoch. More readings may change the
+# rows of an hour, but must not take them all away.
 View = Callable[[DataFrame, TimeRange], DataFrame]
 
 _MINUTE, _HOUR, _DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
 _PLOT_INTERVAL = timedelta(minutes=5)
+_BLOCK = TimeRange(EPOCH, EPOCH + _HOUR)
 _TAG_DAY = [TAG, "day"]
 _BY_DAY = Layout(time="day")
 _CORRECTIONS = ChangeOrder((TAG, TIME), RUN, (VALUE,))
+# The readings and minute rows that a task can sort in memory.
+_ROWS_PER_TASK = 1_000_000
 
 
 def _interpolated(readings: DataFrame, span: TimeRange) -> DataFrame:
@@ -46,7 +52,7 @@ def _interpolated(readings: DataFrame, span: TimeRange) -> DataFrame:
 
 
 def _hourly_summary(readings: DataFrame, span: TimeRange) -> DataFrame:
-    hours = series.time_weighted(readings, span, _HOUR)
+    hours = series.time_weighted(readings, span, _HOUR, bounds=[])
     return hours.where("covered_seconds > 0").withColumnRenamed("total", VALUE)
 
 
@@ -70,11 +76,13 @@ VIEWS: dict[str, View] = {
 def store_signal(load: Load, usable: DataFrame) -> None:
     """Keep a load's usable readings, and digest the days of the tags that they touch."""
     placed = usable.select(TAG, TIME, VALUE, RUN, floor_time(TIME, _DAY).alias("day"))
-    load.append(SIGNAL, placed, _BY_DAY)
+    load.append(SIGNAL, placed, Layout(time="day", order=(TAG, TIME)))
     load.wait()
 
     def digests(only: Touched) -> DataFrame:
-        readings = last_changes(only.of(load.warehouse.table(SIGNAL)), _CORRECTIONS)
+        # Shuffled by time, a day would be scattered over all tasks, and each would send a digest of it.
+        hourly = only.of(load.warehouse.table(SIGNAL)).withColumn("hour", time_bucket(TIME, _HOUR))
+        readings = last_changes(hourly.repartition(TAG, "hour"), ChangeOrder((TAG, "hour", TIME), RUN, (VALUE,)))
         return readings.groupBy(*_TAG_DAY).agg(*series.digest()).withColumn("load_no", F.lit(load.number))
 
     load.update(DIGESTS, placed, _TAG_DAY, digests, _BY_DAY)
@@ -88,38 +96,112 @@ def _day_name(number: int) -> str:
     return str((EPOCH + number * _DAY).date())
 
 
-def _affected_days(digests: DataFrame, wanted: TimeRange, done_until: datetime, seen: int) -> DataFrame:
-    """Each tag's days in the new range, and those between the neighbours of a day with new readings."""
+def _affected_days(digests: DataFrame, wanted: TimeRange, done_until: datetime, seen: int) -> list[int]:
+    """The days of the new range, and those between the neighbours of a tag's day with new readings."""
     number, in_order = time_bucket("day", _DAY), Window.partitionBy(TAG).orderBy("day")
     first, last = F.lit(_day_number(wanted.start)), F.lit(_day_number(wanted.end - timedelta.resolution))
     extended = F.greatest(number, F.lit(_day_number(done_until))) if done_until < wanted.end else last + 1
     repaired = F.coalesce(F.lag(number).over(in_order), number)
     reach = digests.select(
-        TAG,
         F.greatest(F.when(F.col("load_no") > seen, repaired).otherwise(extended), first).alias("first"),
         F.least(F.lead(number).over(in_order), last).alias("last"),
     )
-    days = reach.select(TAG, F.explode(integers(F.col("first"), F.col("last") + 1)).alias("number"))
-    return days.distinct().withColumn("day", bucket_start(F.col("number"), _DAY))
+    days = reach.select(F.explode(integers(F.col("first"), F.col("last") + 1)))
+    return [day for (day,) in days.distinct().collect()]
 
 
-def _edge_readings(digests: DataFrame) -> DataFrame:
-    return digests.select(TAG, F.inline(F.array_distinct(F.array("first", "last"))))
+def _edge_readings(digests: DataFrame, *others: Column) -> DataFrame:
+    return digests.select(TAG, *others, F.inline(F.array_distinct(F.array("first", "last"))))
 
 
-def _rewrite(
-    table: Table, number: int, rows: DataFrame, days: DataFrame, names: list[str], done_until: datetime
-) -> None:
-    """Replace the affected days of a view. Periods before `done_until` keep their `first_value`."""
-    fresh = rows.withColumn("day", floor_time(PERIOD, _DAY)).join(days, _TAG_DAY, "left_semi")
-    stored = table.stored(before=number, partitions=names)
-    if stored is None:
-        table.replace(fresh.withColumn("first_value", F.col(VALUE)), number, _BY_DAY)
-        return
-    first_value = F.when(F.col(PERIOD) < done_until, F.col("first_value")).otherwise(F.col(VALUE))
-    repaired = fresh.join(stored.select(TAG, PERIOD, "first_value"), [TAG, PERIOD], "left")
-    others = stored.join(days, _TAG_DAY, "left_anti")
-    table.replace(others.unionByName(repaired.withColumn("first_value", first_value)), number, _BY_DAY, names)
+def _hour_edges(readings: DataFrame) -> DataFrame:
+    """Per tag and hour: the `first` and the `last` reading as corrected, whether any is new, and their number."""
+    at, reading = F.unix_micros(TIME), F.struct(TIME, VALUE, "is_new")
+    return readings.groupBy(TAG, time_bucket(TIME, _HOUR).alias("own")).agg(
+        F.max_by(reading, F.struct(F.negative(at), RUN, VALUE)).alias("first"),
+        F.max_by(reading, F.struct(at, RUN, VALUE)).alias("last"),
+        F.bool_or("is_new").alias("has_new"),
+        F.count("*").alias("size"),
+    )
+
+
+def _affected_hours(edges: DataFrame, wanted: TimeRange, done_until: datetime) -> DataFrame:
+    """Each tag's hours that are new or that a new reading shapes, with the nearest readings `around` them."""
+    start, done, end = ((instant - EPOCH) // _HOUR for instant in (wanted.start, done_until, wanted.end))
+    in_order, hour = Window.partitionBy(TAG).orderBy("own"), F.col("hour")
+    neighbours = {
+        "before": F.lag("last").over(in_order),
+        "after": F.lead("first").over(in_order),
+        "next": F.lead("own").over(in_order),
+    }
+    # An hour with readings also stands for the empty ones that follow it.
+    reach, is_own = integers(F.greatest("own", F.lit(start)), F.least("next", F.lit(end))), hour == F.col("own")
+    return (
+        edges.withColumns(neighbours)
+        .withColumn("hour", F.explode(reach))
+        .withColumn("before", F.when(is_own, F.col("before")).otherwise(F.col("last")))
+        .where((hour >= done) | (is_own & F.col("has_new")) | F.col("before.is_new") | F.col("after.is_new"))
+        .withColumn("size", F.when(is_own, F.col("size")).otherwise(0))
+        .select(TAG, "hour", "size", F.array_compact(F.array("before", "after")).alias("around"))
+    )
+
+
+def _in_hours(readings: DataFrame, hours: DataFrame) -> DataFrame:
+    """The readings in some hours of their tags, each with its `hour`."""
+    day = floor_time(bucket_start(F.col("hour"), _HOUR), _DAY)
+    listed = hours.groupBy(TAG, day.alias("day")).agg(F.collect_list("hour").alias("hours"))
+    placed = join_small(readings, listed, _TAG_DAY, [TIME]).withColumn("hour", time_bucket(TIME, _HOUR))
+    return placed.where(F.array_contains("hours", F.col("hour")))
+
+
+def _block_readings(warehouse: Warehouse, wanted: TimeRange, done_until: datetime, seen: int) -> DataFrame:
+    """The readings that shape each affected hour of a tag, in the form that a `View` takes.
+
+    This is their only shuffle: it gathers every block, and the views group by nothing coarser.
+    """
+    signal, digests = warehouse.table(SIGNAL), warehouse.read(DIGESTS)
+    days = _affected_days(digests, wanted, done_until, seen)
+    names = list(map(_day_name, days))
+    loads = {False: signal.stored(seen + 1, names), True: signal.added_since(seen + 1, names)}
+    own = stack(rows.withColumn("is_new", F.lit(is_new)) for is_new, rows in loads.items() if rows is not None)
+    other_days = digests.where(~time_bucket("day", _DAY).isin(days))
+    known = stack([own, _edge_readings(other_days, (F.col("load_no") > seen).alias("is_new"))]).dropna(subset=TAG)
+    affected = _affected_hours(_hour_edges(known), wanted, done_until)
+    hours, found = materialize_measured(affected, "hours", rows=F.sum(F.col("size") + _HOUR // _MINUTE))
+    blocks = stack([_in_hours(own, hours), hours.select(TAG, "hour", F.inline("around"))]).select(
+        F.struct("hour", TAG).alias(TAG),
+        F.timestamp_micros(F.unix_micros(TIME) - F.col("hour") * micros(_HOUR)).alias(TIME),
+        VALUE,
+        RUN,
+    )
+    tasks = max(warehouse.spark.sparkContext.defaultParallelism, (found["rows"] or 0) // _ROWS_PER_TASK)
+    return last_changes(blocks.repartitionByRange(tasks, TAG), _CORRECTIONS).drop(RUN)
+
+
+@contextmanager
+def _cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame at once; only then do its readers know how it is partitioned."""
+    try:
+        frame.persist().count()
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+def _append_blocks(table: Table, number: int, rows: DataFrame, done_until: datetime) -> None:
+    """Add the hours that a view has computed. Those before `done_until` are repairs."""
+    start = bucket_start(F.col(f"{TAG}.hour"), _HOUR)
+    placing = {
+        TAG: F.col(f"{TAG}.{TAG}"),
+        "day": floor_time(start, _DAY),
+        BLOCK_START: start,
+        REVISION: F.lit(number),
+        IS_ORIGINAL: start >= done_until,
+    }
+    stored = table.stored(partitions=())
+    if stored is not None and REVISION not in stored.columns:
+        raise CheckpointMismatch("This view is stored row by row, not in blocks; resample into a new warehouse")
+    table.append(as_blocks(rows, [TAG]).withColumns(placing), number, _BY_DAY, is_gathered=True)
 
 
 def _nearest_readings(warehouse: Warehouse, instant: datetime) -> DataFrame:
@@ -154,22 +236,12 @@ def extend(warehouse: Warehouse, wanted: TimeRange, views: Mapping[str, View] =
     wanted = TimeRange(start, max(end, done_until))
 
     for number, earlier in progress.pending({"end": str(wanted.end), "load": digests.last_load()}):
-        affected = _affected_days(digests.read(), wanted, done_until, earlier.get("load", -1))
-        days, found = materialize_measured(affected, "days", numbers=F.collect_set("number"))
-        names = list(map(_day_name, found["numbers"]))
-        own = last_changes(warehouse.table(SIGNAL).read(names).join(days, _TAG_DAY, "left_semi"), _CORRECTIONS)
-        around = _edge_readings(digests.read().join(days, _TAG_DAY, "left_anti"))
-        readings = materialize(own.select(TAG, TIME, VALUE).union(around), "readings")
-        spans = [
-            TimeRange(max(EPOCH + first * _DAY, wanted.start), min(EPOCH + (last + 1) * _DAY, wanted.end))
-            for first, last in as_spans((day, day) for day in found["numbers"])
-        ]
-        spans = [span for span in spans if span.start < span.end] or [TimeRange(start - _HOUR, start)]
-        with Concurrently(warehouse.spark) as writes:
+        blocks = _block_readings(warehouse, wanted, done_until, earlier.get("load", -1))
+        with _cached(blocks) as readings, Concurrently(warehouse.spark) as writes:
             writes.start(_refresh_snapshots, warehouse, number, wanted.end)
             for name, view in views.items():
-                rows = stack(view(readings, span) for span in spans).where(wanted.holds(PERIOD))
-                writes.start(_rewrite, warehouse.table(f"historian.{name}"), number, rows, days, names, done_until)
+                rows = view(readings, _BLOCK).where(_BLOCK.holds(PERIOD))
+                writes.start(_append_blocks, warehouse.table(f"historian.{name}"), number, rows, done_until)
 
 
 def covered_range(warehouse: Warehouse, now: datetime) -> TimeRange:

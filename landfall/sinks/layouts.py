@@ -21,13 +21,14 @@ class Layout:
     """Partitions by a `kind` column, by the UTC day or month of a `time`, and by a hash of `keys`.
 
     Any of the three may be left out. A partition is named like `deals.7` or `2024-11-03`. Keys may
-    be paths of nested fields.
+    be paths of nested fields. The rows of each file are sorted by `order`.
     """
 
     keys: Sequence[str] = ()
     time: str | None = None
     unit: Literal["day", "month"] = "day"
     kind: str | None = None
+    order: Sequence[str] = ()
 
     def __str__(self) -> str:
         return f"kind({self.kind}), {self.unit}({self.time}), hash({', '.join(self.keys)})"

@@ -3,7 +3,8 @@
 Every write belongs to a numbered load and goes to a new folder, which counts once Spark has put
 its `_SUCCESS` file there. A load that a table already has is skipped, a half-written folder is
 ignored, and no folder is ever overwritten. A load reads and rewrites only the partitions that it
-touches, and reading a table is a scan of `Table.paths`. One job writes to a table at a time.
+touches, and reading a table is a scan of `Table.paths`; of a series that is stored in revised blocks,
+the last revisions count. One job writes to a table at a time.
 """
 
 import hashlib
@@ -23,6 +24,7 @@ from landfall.folders import Folder
 from landfall.functions.basics import all_of, column
 from landfall.operators.changes import live
 from landfall.operators.joins import stack
+from landfall.operators.revisions import REVISION, current_periods
 from landfall.session import materialize_measured, scratch_path
 from landfall.sinks.layouts import Layout, is_of_kind
 
@@ -154,21 +156,21 @@ class Table:
         """The rows with the tombstones, now or `before` a load; None if nothing was written."""
         return self._scan(self.parts(before), partitions)
 
-    def added_since(self, load: int) -> DataFrame | None:
+    def added_since(self, load: int, partitions: Partitions = None) -> DataFrame | None:
         """The rows that this load and later ones appended, and any that were compacted with them."""
-        return self._scan([part for part in self.parts() if part.load >= load], None)
+        return self._scan([part for part in self.parts() if part.load >= load], partitions)
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows."""
         rows = self.stored(partitions=partitions)
         if rows is None:
             raise FileNotFoundError(f"Nothing has been written to {self._folder.uri}")
-        return live(rows)
+        return current_periods(rows) if REVISION in rows.columns else live(rows)
 
-    def append(self, rows: DataFrame, load: int, layout: Layout | None = None) -> None:
-        """Add rows."""
+    def append(self, rows: DataFrame, load: int, layout: Layout | None = None, is_gathered: bool = False) -> None:
+        """Add rows. `is_gathered` says that each task holds only a few partitions, which saves a shuffle."""
         if not self.has(load):
-            self._write(rows, ADDED, load, layout)
+            self._write(rows, ADDED, load, layout, is_gathered=is_gathered)
 
     def replace(
         self,
@@ -305,8 +307,10 @@ class Table:
             Folder(self.spark, self._path(name)).write_text(_ABOUT, json.dumps(about))
             labelled = rows.select("*", self._label(rows, layout))
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            if not (is_gathered and tasks % self._warehouse.buckets == 0):
+            if not is_gathered or (layout.keys and tasks % self._warehouse.buckets):
                 labelled = labelled.hint("rebalance", _PARTITION)
+            if layout.order:
+                labelled = labelled.sortWithinPartitions(_PARTITION, *layout.order)
             writer = labelled.write.mode("append").partitionBy(_PARTITION)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._path(name))
         _log.info("Wrote %s", self._path(name))

@@ -10,6 +10,7 @@ import pytest
 from landfall.functions.times import micros
 from landfall.operators import intervals, series
 from landfall.operators.filters import TimeRange
+from landfall.operators.revisions import BLOCK_START
 from landfall.packs import historian, resampled
 from tests.builders import at, landed
 from tests.compare import assert_rows
@@ -149,6 +150,36 @@ def test_resampled_tables_continue_where_they_stopped_and_repair_only_what_chang
     assert_rows(warehouse.read("historian.recorded_at_time"), [("t", *[at(240 * day)] * 2, 4.0 * day)])
 
 
+def _resample(spark, warehouse, readings, hours, views):
+    rows = [
+        {"tag_webid": "t", "reading_time": at(minute * 60), "raw_value": str(value), "sync_run": run}
+        for minute, value, run in readings
+    ]
+    historian.SIGNAL.run(landed(spark, "sensor_readings", rows), warehouse)
+    resampled.extend(warehouse, TimeRange(at(0), at(hours * 3600)), views)
+
+
+def test_a_late_reading_stores_only_the_hours_that_it_shapes_again(spark, warehouse):
+    views = {name: resampled.VIEWS[name] for name in ("interpolated", "plot")}
+    known, late = [(minute, 0, 1) for minute in range(10, 360, 20)], [(90, 20, 2), (250, 20, 2), (5, 0, 2)]
+    for readings in (known, known + late):
+        _resample(spark, warehouse, readings, 6, views)
+    table = warehouse.table("historian.interpolated")
+    # The reading at minute 250 is the first of its hour, and so also shapes the hour before.
+    assert_rows(table.added_since(2).select(BLOCK_START), [(at(hour * 3600),) for hour in (0, 1, 3, 4)])
+    assert_rows(
+        table.read().select("period_start", "value", "first_value"),
+        [
+            (at(m * 60), max(0.0, 20.0 - abs(m - 90), 20.0 - abs(m - 250)), None if m < 10 else 0.0)
+            for m in range(5, 360)
+        ],
+    )
+    first_hour = warehouse.read("historian.plot").where(TimeRange(at(0), at(3600)).holds("period_start"))
+    assert_rows(
+        first_hour.select("period_start", "first_value"), [(at(300), None), *((at(m * 60), 0.0) for m in (10, 30, 50))]
+    )
+
+
 def test_an_as_of_join_settles_corrections_in_its_one_shuffle_of_the_readings(spark, capsys):
     readings = [("t", at(0), 9.0, 1), ("t", at(0), 1.0, 2), ("t", at(8), 5.0, 2), ("t", at(8), 7.0, 1)]
     arguments = (
