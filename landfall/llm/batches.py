@@ -1,6 +1,6 @@
 """NumPy views of the Arrow batches that Python tasks receive."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -30,15 +30,20 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 
 
+def chunks(values: pa.Array, size: int) -> Iterator[pa.Array]:
+    """`values` in runs of whole rows with about `size` bytes or list items."""
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    chunk = offsets_of(measure(values).fill_null(0).to_numpy())[:-1] // size
+    cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(values)]
+    return (values[start:stop] for start, stop in pairwise(cuts))
+
+
 def in_chunks(compute: Callable[[pa.Array], pa.Array], values: pa.Array, size: int) -> pa.Array:
-    """`compute(values)`, taken in runs of whole rows with about `size` bytes or list items.
+    """`compute(values)`, taken in `chunks`.
 
     Working memory then follows `size` or the longest row, not the batch that Spark chose.
     """
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    chunk = offsets_of(measure(values).fill_null(0).to_numpy())[:-1] // size
-    cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(values)]
-    return pa.concat_arrays([compute(values[start:stop]) for start, stop in pairwise(cuts)])
+    return pa.concat_arrays(list(map(compute, chunks(values, size))))
 
 
 def ngram_hashes(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ that no piece covers are spelled in byte pieces. Text is not normalised, so deco
 exactly. Both directions work row by row and shuffle nothing.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from landfall.functions.basics import column
-from landfall.llm.batches import in_chunks, offsets_of
+from landfall.llm.batches import chunks, in_chunks, offsets_of
 from landfall.llm.trie import DoubleArrayTrie
 
 # SentencePiece's sign for a space, its spelling of an unknown piece, and what such a piece costs.
@@ -24,7 +25,8 @@ WHITESPACE_MARKER = "▁"
 UNKNOWN_SURFACE = " ⁇ "
 UNKNOWN_PENALTY = 10.0
 
-_CHUNK_SIZE = 1 << 22
+# Encoding takes some fifty bytes of working memory per byte of text.
+_CHUNK_SIZE = 1 << 20
 
 
 def _continues_character(data: np.ndarray) -> np.ndarray:
@@ -145,6 +147,11 @@ class Vocabulary:
         offsets = solved.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), solved.values, mask=texts.is_null())
 
+    def encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """`encode` for any amount of text. The ids, which outweigh their text, leave chunk by chunk."""
+        for texts in batches:
+            yield from map(self.encode, chunks(texts, _CHUNK_SIZE))
+
     def decode(self, encoded: pa.ListArray) -> pa.Array:
         """The text of each list of piece ids."""
         ids = encoded.flatten().fill_null(-1).to_numpy()
@@ -168,8 +175,8 @@ def encode(
     """
 
     @F.arrow_udf("array<int>")
-    def encode_pieces(texts: pa.Array) -> pa.Array:
-        return in_chunks(vocabulary.encode, texts, _CHUNK_SIZE)
+    def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return vocabulary.encode_batches(batches)
 
     return docs.withColumn(target, encode_pieces(column(source)))
 

@@ -36,6 +36,17 @@ def test_any_texts_come_back_exactly(texts):
     assert vocabulary.decode(vocabulary.encode(pa.array(texts, pa.string()))).to_pylist() == texts
 
 
+def test_the_ids_of_a_large_batch_are_never_held_at_once():
+    vocabulary, text = piece_vocabulary(), prose(0, 1000)
+    texts, expected = pa.array([text] * ((24 << 20) // len(text))), vocabulary.encode(pa.array([text]))[0]
+    rows, floor = 0, pa.total_allocated_bytes()
+    for encoded in vocabulary.encode_batches(iter([texts])):
+        assert pa.total_allocated_bytes() - floor < texts.nbytes // 4
+        assert all(ids == expected for ids in encoded)
+        rows += len(encoded)
+    assert rows == len(texts)
+
+
 def _as_unigram_model(vocabulary):
     """SentencePiece's own unigram encoder over the same pieces and scores."""
     model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
