@@ -25,20 +25,19 @@ def as_blocks(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     return blocks.withColumn(_PERIODS, F.struct(*(F.col(_PERIODS)[name].alias(name) for name in names)))
 
 
-def current_periods(blocks: DataFrame) -> DataFrame:
-    """A row per period of each block's last revision, with the `first_value` that its original had for it."""
+def current_periods(blocks: DataFrame, may_repeat: bool = True) -> DataFrame:
+    """A row per period of each block's last revision, with the `first_value` that its original had for it.
+
+    The blocks are shuffled only if they `may_repeat`.
+    """
     keys = [name for name in blocks.columns if name not in (BLOCK_START, REVISION, IS_ORIGINAL, _PERIODS)]
-    in_order = Window.partitionBy(*keys, BLOCK_START).orderBy(REVISION)
-    history = {
-        "_original": F.last(F.when(F.col(IS_ORIGINAL), F.col(_PERIODS)), ignorenulls=True).over(in_order),
-        "_next": F.lead(REVISION).over(in_order),
-    }
+    latest = blocks.withColumn("_original", F.when(F.col(IS_ORIGINAL), F.col(_PERIODS)))
+    if may_repeat:
+        in_order = Window.partitionBy(*keys, BLOCK_START).orderBy(REVISION)
+        original, following = F.last("_original", ignorenulls=True).over(in_order), F.lead(REVISION).over(in_order)
+        latest = latest.withColumns({"_original": original, "_next": following}).where(F.isnull("_next"))
     arrays = (F.col(_PERIODS)[name].alias(name) for name in blocks.schema[_PERIODS].dataType.names)
-    periods = (
-        blocks.withColumns(history)
-        .where(F.isnull("_next"))
-        .select(*keys, BLOCK_START, "_original", F.inline(F.arrays_zip(*arrays)))
-    )
+    periods = latest.select(*keys, BLOCK_START, "_original", F.inline(F.arrays_zip(*arrays)))
     place = F.array_position(f"_original.{PERIOD}", F.col(PERIOD)).cast("int")
     placed = {
         PERIOD: F.timestamp_micros(F.unix_micros(BLOCK_START) + F.unix_micros(PERIOD)),

@@ -162,10 +162,13 @@ class Table:
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows."""
-        rows = self.stored(partitions=partitions)
+        parts = self.parts()
+        rows = self._scan(parts, partitions)
         if rows is None:
             raise FileNotFoundError(f"Nothing has been written to {self._folder.uri}")
-        return current_periods(rows) if REVISION in rows.columns else live(rows)
+        if REVISION in rows.columns:
+            return current_periods(rows, may_repeat=[part.kind for part in parts] != [ADDED])
+        return live(rows)
 
     def append(self, rows: DataFrame, load: int, layout: Layout | None = None, is_gathered: bool = False) -> None:
         """Add rows. `is_gathered` says that each task holds only a few partitions, which saves a shuffle."""

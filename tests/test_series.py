@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise
 from statistics import fmean
 
@@ -180,6 +181,23 @@ def test_a_late_reading_stores_only_the_hours_that_it_shapes_again(spark, wareho
     )
 
 
+def test_all_views_share_one_shuffle_of_the_readings(spark, warehouse):
+    shuffles = {}
+
+    def watched(name, readings, span):
+        rows = resampled.VIEWS[name](readings, span)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        shuffles[name] = plan.partition("InMemoryTableScan")[0].count("Exchange")
+        return rows
+
+    views = {name: partial(watched, name) for name in resampled.VIEWS}
+    _resample(spark, warehouse, [(0, 0, 1), (120, 120, 1)], 2, views)
+    assert shuffles == dict.fromkeys(resampled.VIEWS, 0)
+    assert_rows(
+        warehouse.read("historian.hourly_summary").select("period_start", "average"), [(at(0), 30.0), (at(3600), 90.0)]
+    )
+
+
 def test_an_as_of_join_settles_corrections_in_its_one_shuffle_of_the_readings(spark, capsys):
     readings = [("t", at(0), 9.0, 1), ("t", at(0), 1.0, 2), ("t", at(8), 5.0, 2), ("t", at(8), 7.0, 1)]
     arguments = (
