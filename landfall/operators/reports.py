web_presets_sync: share hits and sessions among the reports

Symptom: Each refresh of the presets scanned and de-duplicated the hits again for every kind of report, and cut them into sessions twice.
Evidence: On 816,018 hits the three loads read 17.7 million rows in 158 scans and 294 stages. Each report plan scanned the hits six times, and every table read other reports' results.
Fix: Compute once what the reports share (unique hits, sessions, equal groupings) and store it so that each reader takes only its part. Hits before the look-back keep six columns and only decide sessions and first visits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1735 -> 1295 s, shuffle 10.25 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.59 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 805 -> 438 MB; at 6 GB of input CPU 7309 -> 4816 s, shuffle 58.81 -> 33.29 GB, spill 5.78 -> 4.88 GB, read 22.31 -> 15.15 GB, longest task 36 -> 43 s, peak JVM execution memory of a task 2150 -> 1870 MB; with hot keys, at 1 GB of input CPU 1967 -> 1565 s, shuffle 9.91 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.58 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 705 -> 438 MB.

@@ -1,8 +1,8 @@
 """Web-analytics reports: metrics by dimensions for each property, computed from raw hits."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from landfall.functions.times import time_bucket, utc_date
 from landfall.operators.joins import join_parents, stack
 from landfall.operators.ranking import first_per_group
 from landfall.operators.sessions import session_slots
+from landfall.session import materialize, materialize_split
 
 PROPERTY = "property_id"
 DATE = "report_date"
@@ -66,6 +67,8 @@ SESSION_METRICS = {
 Condition = Column | str | None
 
 _VISITOR = (PROPERTY, "visitor_id")
+# False for a hit that is only there to decide sessions and first visits.
+_IS_REPORTED = "_is_reported"
 
 
 class Grain(Enum):
@@ -131,25 +134,58 @@ def run_report(hits: DataFrame, report: Report, rules: Engagement = Engagement()
 
 
 def run_reports(
-    hits: DataFrame, reports: Mapping[str, Report], rules: Engagement = Engagement()
+    hits: DataFrame, reports: Mapping[str, Report], rules: Engagement = Engagement(), since: date | None = None
 ) -> DataFrame:
     """Several reports stacked, named in `report`, with null in the dimensions that one lacks.
 
-    Reports of the same grain share one pass over the hits and one aggregation.
+    Reports of the same grain share one pass over the hits and one aggregation. Reports by date can be
+    limited to the dates `since` one; earlier hits then only decide sessions and first visits.
     """
-    facts_at = {Grain.HITS: _hit_facts, Grain.SESSIONS: _session_facts, Grain.TOUCHES: _touch_facts}
+    if since and any(DATE not in report.dimensions for report in reports.values()):
+        raise ValueError("Only reports by date can start at a date")
+    is_reported = F.col(DATE) >= since if since else F.lit(True)
     formulas = HIT_METRICS | SESSION_METRICS
     results = []
-    for grain, facts in facts_at.items():
-        alike = {name: report for name, report in reports.items() if report.grain is grain}
-        if alike:
-            metrics = dict.fromkeys(name for report in alike.values() for name in report.metrics)
-            groups = facts(hits, alike, rules).groupBy("report", PROPERTY, *_dimensions(alike))
-            results.append(groups.agg(*(F.expr(f"{formulas[name]} AS {name}") for name in metrics)))
+    for alike, facts in _facts(_dated(hits).withColumn(_IS_REPORTED, is_reported), reports, rules):
+        metrics = dict.fromkeys(name for report in alike.values() for name in report.metrics)
+        groups = facts.where(is_reported).groupBy("report", PROPERTY, *_dimensions(alike))
+        rows = groups.agg(*(F.expr(f"{formulas[name]} AS {name}") for name in metrics))
+        names = (F.when(F.col("report") == twins[0], F.lit(twins)) for twins in _twins(alike))
+        results.append(rows.withColumn("report", F.explode(F.coalesce(*names))))
     kept = ((F.col("report") == name) & _condition(r.having) for name, r in reports.items())
     return stack(results).where(any_of(kept))
 
 
+def _facts(
+    hits: DataFrame, reports: Mapping[str, Report], rules: Engagement
+) -> Iterator[tuple[Mapping[str, Report], DataFrame]]:
+    """The reports of each grain, with the facts that they count.
+
+    Touches and another grain take four or more passes over the hits, so repeats are then dropped once
+    and the rest is stored. Fewer passes each drop them from just the rows and columns that they read.
+    """
+    of_hits, of_sessions, of_touches = (
+        {name: report for name, report in reports.items() if report.grain is grain}
+        for grain in (Grain.HITS, Grain.SESSIONS, Grain.TOUCHES)
+    )
+    is_shared = bool(of_touches and (of_hits or of_sessions))
+    if is_shared:
+        hits = materialize_split(first_per_group(hits, ["hit_id"], [F.isnull("visitor_id")]), "hits", _IS_REPORTED)
+    if of_hits:
+        yield of_hits, _hit_facts(hits, of_hits, rules, may_repeat=not is_shared)
+    if of_sessions or of_touches:
+        visits = _measured(hits.dropna(subset=["visitor_id"]), rules, may_repeat=not is_shared)
+        sessions = _sessions(_slots(visits, of_sessions, rules), rules)
+        if of_sessions and of_touches:
+            sessions = materialize(sessions.drop(*_unused_sums(of_sessions)), "sessions")
+            # Gathered by visitor again, sessions need no shuffle per report to count distinct users.
+            yield of_sessions, _session_facts(sessions.repartition(*_VISITOR), of_sessions)
+        elif of_sessions:
+            yield of_sessions, _session_facts(sessions, of_sessions)
+        if of_touches:
+            yield of_touches, _touch_facts(visits.where(_IS_REPORTED), sessions, of_touches, rules)
+
+
 def _condition(written: Condition) -> Column:
     return written if isinstance(written, Column) else F.expr(written or "true")
 
@@ -158,6 +194,15 @@ def _dimensions(reports: Mapping[str, Report]) -> list[str]:
     return list(dict.fromkeys(name for report in reports.values() for name in report.dimensions))
 
 
+def _twins(reports: Mapping[str, Report]) -> list[list[str]]:
+    """The names of the reports, with those together that have the same dimensions and filter text."""
+    found = {}
+    for name, report in reports.items():
+        condition = id(report.where) if isinstance(report.where, Column) else report.where
+        found.setdefault((frozenset(report.dimensions), condition), []).append(name)
+    return list(found.values())
+
+
 def _measures(rules: Engagement) -> dict[str, Column]:
     """What one hit adds to each metric that is a sum."""
     return {
@@ -178,17 +223,26 @@ def _sums() -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in _COUNTS + _AMOUNTS if name != "new_users"]
 
 
+def _unused_sums(reports: Mapping[str, Report]) -> set[str]:
+    """The sums of a session that neither its touches nor these reports need. A filter may need any."""
+    if any(report.where is not None for report in reports.values()):
+        return set()
+    named = {name for report in reports.values() for name in report.metrics}
+    return {*_COUNTS, *_AMOUNTS} - {*named, "page_views", "new_users"}
+
+
 def _dated(hits: DataFrame) -> DataFrame:
     return hits.withColumn(DATE, utc_date("hit_time"))
 
 
-def _measured(hits: DataFrame, rules: Engagement) -> DataFrame:
-    return hits.dropDuplicates(["hit_id"]).withColumns(_measures(rules))
+def _measured(hits: DataFrame, rules: Engagement, may_repeat: bool) -> DataFrame:
+    return (hits.dropDuplicates(["hit_id"]) if may_repeat else hits).withColumns(_measures(rules))
 
 
 def _per_report(facts: DataFrame, reports: Mapping[str, Report]) -> DataFrame:
-    """Each fact once per report whose filter it passes, with that report's dimensions."""
+    """Each fact once per report whose filter it passes, with its dimensions. The first of twins stands for all."""
     names = _dimensions(reports)
+    different = {label: reports[label] for label, *_ in _twins(reports)}
 
     def value(name: str, report: Report) -> Column:
         if name not in report.dimensions:
@@ -200,15 +254,15 @@ def _per_report(facts: DataFrame, reports: Mapping[str, Report]) -> DataFrame:
             _condition(report.where),
             F.struct(F.lit(label).alias("report"), *(value(n, report).alias(n) for n in names)),
         )
-        for label, report in reports.items()
+        for label, report in different.items()
     ]
     placed = facts.withColumn("_cell", F.explode(F.array(*cells))).where(F.isnotnull("_cell"))
     return placed.drop(*names).select("*", "_cell.*")
 
 
-def _hit_facts(hits: DataFrame, reports: Mapping[str, Report], rules: Engagement) -> DataFrame:
-    hits = _dated(hits)
-    facts = _measured(hits.where(any_of(_condition(r.where) for r in reports.values())), rules)
+def _hit_facts(hits: DataFrame, reports: Mapping[str, Report], rules: Engagement, may_repeat: bool) -> DataFrame:
+    wanted = F.col(_IS_REPORTED) & any_of(_condition(r.where) for r in reports.values())
+    facts = _measured(hits.where(wanted), rules, may_repeat)
     if any("new_users" in report.metrics for report in reports.values()):
         # A visitor's first hit comes once more and counts only as a new user. That saves a join.
         firsts = first_per_group(hits.dropna(subset=["visitor_id"]), _VISITOR, ["hit_time", "hit_id"])
@@ -245,16 +299,13 @@ def _sessions(slots: DataFrame, rules: Engagement) -> DataFrame:
     return sessions.withColumns({"engaged": engaged, "new_users": F.expr("int(session_no = 1)")})
 
 
-def _session_facts(hits: DataFrame, reports: Mapping[str, Report], rules: Engagement) -> DataFrame:
-    hits = _measured(_dated(hits.dropna(subset=["visitor_id"])), rules)
-    sessions = _sessions(_slots(hits, reports, rules), rules)
+def _session_facts(sessions: DataFrame, reports: Mapping[str, Report]) -> DataFrame:
     return _per_report(sessions.select("*", "opening.*"), reports)
 
 
-def _touch_facts(hits: DataFrame, reports: Mapping[str, Report], rules: Engagement) -> DataFrame:
-    hits = _measured(_dated(hits.dropna(subset=["visitor_id"])), rules)
+def _touch_facts(hits: DataFrame, sessions: DataFrame, reports: Mapping[str, Report], rules: Engagement) -> DataFrame:
     traits = ["session_no", "seconds", "engaged", "new_users"]
-    session_of_slot = _sessions(_slots(hits, reports, rules), rules).select(
+    session_of_slot = sessions.select(
         *_VISITOR, *traits, "visitor_type", "opening.landing_page", F.explode("slots").alias("slot")
     )
     slotted = hits.withColumn("slot", time_bucket("hit_time", rules.gap))

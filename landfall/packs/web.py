@@ -29,7 +29,7 @@ from landfall.plans.checkpoints import Progress
 from landfall.plans.concurrency import Concurrently
 from landfall.plans.loads import Load, SyncJob
 from landfall.plans.packs import Landing, Pack
-from landfall.session import materialize
+from landfall.session import materialize, materialize_split
 from landfall.sinks.destinations import advance_cursors, stored_cursor, upsert
 from landfall.sinks.layouts import Layout
 from landfall.sinks.tables import Warehouse
@@ -40,6 +40,8 @@ from landfall.sources.pages import PAGE_ORDER, RECORD, gaps, page_bodies, unwrap
 LOOKBACK = timedelta(days=3)
 
 _BY_DATE = Layout(time=DATE)
+# All that the presets of later dates need of a hit: its session, and that session's engagement and landing page.
+_SHAPING = ("hit_id", PROPERTY, "visitor_id", "hit_time", "event_name", "page_path")
 _EVENTS = ("event_count", "page_views", "key_events", "active_users", "new_users", "total_revenue")
 SESSION_BREAKDOWN = (
     "sessions", "engaged_sessions", "engagement_rate",
@@ -95,13 +97,12 @@ def write_presets(hits: DataFrame, names: Sequence[str], warehouse: Warehouse) -
             writes.start(warehouse.table(f"web.{name}").replace, rows)
 
 
-def _hits_that_shape(hits: DataFrame, first_date: date) -> DataFrame:
+def _hits_that_shape(hits: DataFrame, first_date: date, earlier_columns: Sequence[str] = ("*",)) -> DataFrame:
     """The hits from a date on, and the earlier ones of the same visitors, which decide their sessions."""
     visitor, is_recent = [PROPERTY, "visitor_id"], F.col("hit_time") >= utc(str(first_date))
     returning = hits.where(is_recent).select(*visitor).distinct()
-    earlier = join_parents(hits.where(~is_recent), returning, visitor, ["hit_id"])
-    # The reports read the hits several times, and each reading would repeat the join.
-    return hits.where(is_recent).unionByName(materialize(earlier, "earlier-hits"))
+    earlier = join_parents(hits.where(~is_recent).select(*earlier_columns), returning, visitor, ["hit_id"])
+    return stack([hits.where(is_recent), earlier])
 
 
 def refresh_presets(hits: DataFrame, warehouse: Warehouse, lookback: timedelta = LOOKBACK) -> None:
@@ -117,15 +118,18 @@ def refresh_presets(hits: DataFrame, warehouse: Warehouse, lookback: timedelta =
         last_dates = dict.fromkeys(PRESETS) | dict([] if stored is None else stored.collect())
         dated = list(filter(None, last_dates.values()))
         # A report that has no rows yet takes all dates.
-        groups = [(hits, [name for name, last in last_dates.items() if not last])]
+        groups = [(hits, [name for name, last in last_dates.items() if not last], None)]
         if dated:
-            recent = _hits_that_shape(hits, min(dated) - lookback)
-            groups.append((recent, [name for name, last in last_dates.items() if last]))
-        computed = stack(run_reports(own, {n: PRESETS[n] for n in names}) for own, names in groups if names)
+            first_date = min(dated) - lookback
+            recent = _hits_that_shape(hits, first_date, _SHAPING)
+            groups.append((recent, [name for name, last in last_dates.items() if last], first_date))
+        computed = stack(
+            run_reports(own, {n: PRESETS[n] for n in names}, since=since) for own, names, since in groups if names
+        )
         wanted = any_of(
             (F.col("report") == name) & with_lookback(DATE, last, lookback) for name, last in last_dates.items()
         )
-        results = materialize(computed.where(wanted).withColumn("load_no", F.lit(number)), "reports")
+        results = materialize_split(computed.where(wanted).withColumn("load_no", F.lit(number)), "reports", "report")
         with Concurrently(warehouse.spark) as writes:
             for name, report in PRESETS.items():
                 rows = results.where(F.col("report") == name).select(*report.keys, *report.metrics, "load_no")

@@ -61,6 +61,13 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def materialize_split(frame: DataFrame, purpose: str, by: str) -> DataFrame:
+    """Like `materialize`, with a folder for each of the few values of `by`, so that a filter on it skips files."""
+    path = scratch_path(frame.sparkSession, purpose)
+    frame.write.partitionBy(by).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize_measured(
     frame: DataFrame, purpose: str, **measures: Column
 ) -> tuple[DataFrame, dict]:

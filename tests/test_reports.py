@@ -4,8 +4,10 @@ from decimal import Decimal
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from landfall.operators import rollups
+from landfall.operators.joins import stack
 from landfall.operators.reports import (
     DATE,
     HIT_METRICS,
@@ -14,8 +16,10 @@ from landfall.operators.reports import (
     Report,
     estimate_users,
     run_report,
+    run_reports,
 )
 from landfall.packs import web
+from landfall.session import materialize
 from landfall.sources.landing import read_landing
 from tests.builders import at, landed
 from tests.compare import assert_rows, rows_of
@@ -114,6 +118,36 @@ def test_a_look_back_broadcasts_neither_visitors_nor_sessions(spark, tmp_path, c
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_all_presets_together_read_each_hit_once(spark):
+    hits, reads = _hits(spark, 0, 60, DAY, event_name="page_view"), spark.sparkContext.accumulator(0)
+    watched = spark.createDataFrame(hits.rdd.map(lambda hit: reads.add(1) or hit), hits.schema)
+    assert run_reports(watched, web.PRESETS).collect()
+    assert reads.value == hits.count()
+
+
+def test_reports_since_a_date_equal_those_computed_alone_despite_nulls_and_repeats(spark):
+    # Each visitor's second session starts before the first date and ends after it.
+    seconds, first_date = (0, 2 * DAY - 60, 2 * DAY + 1, 3 * DAY), at(2 * DAY).date()
+    kinds = [{}, {"visitor_id": None}, {"property_id": None}, {"visitor_id": 2, "country": "X"}]
+    hits = stack(
+        _hits(spark, *seconds, event_name="page_view", **own).withColumn("hit_id", F.col("hit_id") + 10 * n)
+        for n, own in enumerate(kinds + kinds[:2])
+    )
+    hits = materialize(hits.coalesce(1), "hits")
+    names = ("events_summary", "traffic_by_country", "user_retention", "page_performance")
+    reports = {name: web.PRESETS[name] for name in names}
+    shaping = web._hits_that_shape(hits, first_date, web._SHAPING)
+    together = materialize(run_reports(shaping, reports, since=first_date), "reports")
+    whole_rows = materialize(web._hits_that_shape(hits, first_date), "hits")
+    for name, report in reports.items():
+        alone = rows_of(run_report(whole_rows, report).where(F.col(DATE) >= first_date))
+        assert alone
+        assert_rows(together.where(F.col("report") == name).select(*report.keys, *report.metrics), alone)
+    assert run_reports(hits.limit(0), reports, since=first_date).isEmpty()
+    with pytest.raises(ValueError, match="by date"):
+        run_reports(hits, {"total": Report((), ("event_count",))}, since=first_date)
+
+
 def test_large_estimates_are_close_and_ignore_order_and_repeats(spark):
     hits = spark.range(200_000).selectExpr("'p' property_id", "id visitor_id", "timestamp(0) hit_time")
     estimates = rows_of(estimate_users(hits.coalesce(1)))
