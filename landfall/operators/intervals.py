frame_reading_stats: cover intervals by stretches, not by seconds

Symptom: Statistics during intervals shuffled about nine times the size of their input.
Evidence: On 3.1 million readings, frames were split into 2.6 million cells of clock time, most of them empty, which were shuffled three times. With the summed cells that was 159 of 296 MB.
Fix: Number the stretches between each tag's frame edges and build the cells over those numbers, so a frame asks for cells only where other frames cut it. Numbering goes by blocks and offsets, so no task holds a whole tag, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 521 -> 487 s, shuffle 5.47 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.39 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 872 -> 705 MB; at 6 GB of input CPU 2521 -> 1774 s, shuffle 35.20 -> 21.50 GB, spill 10.46 -> 0.00 GB, read 6.77 -> 10.12 GB, longest task 37 -> 9 s, peak JVM execution memory of a task 1678 -> 839 MB; with hot keys, at 1 GB of input CPU 524 -> 472 s, shuffle 4.88 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.37 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 839 -> 705 MB.

@@ -14,14 +14,13 @@ from landfall.functions.times import time_bucket
 from landfall.operators.joins import join_lookup, join_parents, stack
 from landfall.operators.partitions import with_block
 from landfall.operators.series import TAG, TIME, VALUE, Bounds, time_bounds
-from landfall.session import materialize_measured
+from landfall.session import materialize, materialize_measured
 
 START = "start_time"
 END = "end_time"
 
 # Each level of cells is this many times as wide as the one below.
 _FAN_OUT = 10
-_SECOND = 1_000_000
 
 
 def join_intervals(
@@ -72,44 +71,34 @@ def statistics_during(
     """`reading_count`, `min_value`, `max_value` and `mean_value` of a tag during each interval.
 
     `keys` and the tag identify an interval; those without readings give no row. Pairing intervals
-    with their readings would be quadratic, because open intervals all hold the same ones. Readings
-    are summed into cells of time at widths of 1, 10, 100 and so on instead, and each interval is
-    put together from the few cells that cover it exactly.
+    with their readings would be quadratic, because open intervals all hold the same ones. The edges
+    of a tag's intervals cut its readings into numbered stretches instead. Those are summed into cells
+    of 1, 10, 100 and so on, and each interval is put together from the few cells that cover it exactly.
     """
-    spans = intervals.dropna(subset=[START]).select(
+    spans = intervals.dropna(subset=[START, TAG]).select(
         *keys, TAG, F.unix_micros(START).alias("start"), F.unix_micros(END).alias("end")
     )
+    spans = materialize(spans.where(or_default(F.col("start") < F.col("end"), True)), "spans")
     if bounds is None:
         bounds = time_bounds(intervals.select(START), readings.select(TIME))
     pieces, extent = materialize_measured(
-        _pieces(spans, readings, bounds),
-        "reading-pieces",
-        first=or_default(F.min("at"), 0),
-        last=or_default(F.max("at"), 0),
-        whole_seconds=or_default(F.bool_and(F.col("cut") % _SECOND == 0), True),
+        _numbered(materialize(_pieces(spans, readings, bounds), "reading-pieces")),
+        "numbered-pieces",
+        size=or_default(F.max("size"), 0),
     )
-    # The narrowest cell must not reach across the edge of an interval.
-    unit = _SECOND if extent["whole_seconds"] else 1
-    origin = extent["first"] // unit
-    size = extent["last"] // unit - origin + 1
-    levels = next(count for count in range(1, 20) if _FAN_OUT**count > size)
+    levels = next(count for count in range(1, 20) if _FAN_OUT**count > extent["size"])
     widths = F.explode(F.lit([_FAN_OUT**level for level in range(levels)]).cast("array<bigint>"))
-
-    def position(at: str) -> Column:
-        exact = or_default(floor_div(F.col(at), unit) - origin, size)
-        return F.least(F.greatest(exact, F.lit(0)), F.lit(size))
-
     cells = (
         pieces.where("reading_count > 0")
         .withColumn("width", widths)
-        .groupBy(TAG, "width", floor_div(position("at"), F.col("width")).alias("cell"))
+        .where("width < size")
+        .groupBy(TAG, "width", floor_div(F.col("stretch"), F.col("width")).alias("cell"))
         .agg(*_merged_statistics())
     )
     covers = (
-        spans.withColumns({"start": position("start"), "end": position("end")})
-        .where("start < end")
+        _in_stretches(spans, pieces)
         .withColumn("width", widths)
-        .withColumn("cell", F.explode(_cover(F.col("start"), F.col("end"), F.col("width"))))
+        .withColumn("cell", F.explode(_cover(F.col("_first"), F.col("_stop"), F.col("width"))))
     )
     return (
         join_parents(covers, cells, [TAG, "width", "cell"], keys)
@@ -121,32 +110,55 @@ def statistics_during(
 
 
 def _pieces(spans: DataFrame, readings: DataFrame, bounds: Sequence[int]) -> DataFrame:
-    """Readings summed over the stretches between the edges of spans and blocks.
+    """Readings summed between the edges of spans and blocks.
 
-    A piece starts `at` its `cut`, the edge of a span, or else at the first reading of its block.
-    Pieces without readings are kept only as proof that some edge is no whole second.
+    A piece starts at its `cut`, the edge of a span, or else with its block. Its `place` is the number
+    of the block's cuts up to there.
     """
     cuts = spans.select(TAG, F.explode(F.array_compact(F.array("start", "end"))).alias("at"))
     points = readings.select(TAG, F.unix_micros(TIME).alias("at"), VALUE)
     rows = with_block(stack([points, cuts.distinct()]), "block", F.col("at"), bounds)
-    last_cut = F.max(F.when(F.isnull(VALUE), F.col("at"))).over(
-        Window.partitionBy(TAG, "block").orderBy("at")
-    )
+    cut = F.when(F.isnull(VALUE), F.col("at"))
     return (
-        rows.withColumn("cut", last_cut)
-        .groupBy(TAG, "block", "cut")
+        rows.withColumn("place", F.count_if(F.isnull(VALUE)).over(Window.partitionBy(TAG, "block").orderBy("at")))
+        .groupBy(TAG, "block", "place")
         .agg(
-            F.min("at").alias("at"),
+            F.max(cut).alias("cut"),
             F.count(VALUE).alias("reading_count"),
             F.min(VALUE).alias("min_value"),
             F.max(VALUE).alias("max_value"),
             F.sum(VALUE).alias("total"),
         )
-        .where(f"reading_count > 0 OR cut % {_SECOND} != 0")
-        .drop("block")
     )
 
 
+def _numbered(pieces: DataFrame) -> DataFrame:
+    """The pieces of tags with spans and readings, each with its `stretch` among the `size` that its tag has.
+
+    Only one count per block is compared across a tag, however many spans it has.
+    """
+    blocks = pieces.groupBy(TAG, "block").agg(F.max("place").alias("cuts"), F.sum("reading_count").alias("readings"))
+    of_tag = Window.partitionBy(TAG)
+    totals = {
+        "offset": F.sum("cuts").over(of_tag.orderBy("block")) - F.col("cuts"),
+        "size": F.sum("cuts").over(of_tag) + 1,
+        "readings": F.sum("readings").over(of_tag),
+    }
+    offsets = blocks.withColumns(totals).where("readings > 0 AND size > 1").select(TAG, "block", "offset", "size")
+    placed = pieces.join(offsets.hint("merge"), [TAG, "block"])
+    return placed.withColumn("stretch", F.col("offset") + F.col("place")).drop("block", "offset", "place")
+
+
+def _in_stretches(spans: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The spans with the stretches that they hold, from `_first` up to but excluding `_stop`."""
+    cuts = pieces.dropna(subset=["cut"]).hint("merge")
+    starts = cuts.selectExpr(TAG, "cut AS start", "stretch AS _first", "size AS _size")
+    ends = cuts.selectExpr(TAG, "cut AS end", "stretch AS _stop")
+    placed = spans.join(starts, [TAG, "start"]).join(ends, [TAG, "end"], "left")
+    # Stored, because `join_parents` reads its rows twice.
+    return materialize(placed.withColumn("_stop", F.coalesce("_stop", "_size")).drop("start", "end", "_size"), "spans")
+
+
 def _merged_statistics() -> list[Column]:
     merges = {"reading_count": F.sum, "min_value": F.min, "max_value": F.max, "total": F.sum}
     return [merge(name).alias(name) for name, merge in merges.items()]
