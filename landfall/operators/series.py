historian_resampled_sync: scan stored readings once per refresh

Symptom: Each refresh of the resampled views read the stored readings of the affected days three to four times.
Evidence: Six loads of 3.1 million readings read 62.8 million rows: 25.4 million to sample and build the blocks, 10.4 million to find the changed hours and 3.0 million for the snapshots.
Fix: Reuse what the load has already read. Day digests keep each hour's first and last reading, which give the changed hours and the snapshots, and touched days come from the stored rows. Refreshes of up to a week are hashed, which needs no sampling pass. Older digests still work.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1999 -> 1082 s, shuffle 5.51 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 17.36 -> 14.66 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5796 -> 4381 s, shuffle 33.48 -> 32.58 GB, spill 3.01 -> 0.30 GB, read 106.73 -> 89.58 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 906 -> 990 MB; with hot keys, at 1 GB of input CPU 1224 -> 1068 s, shuffle 5.53 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 18.02 -> 14.35 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -252,8 +252,20 @@ def digest() -> list[Column]:
         F.sum(VALUE).alias("total"),
         lowest.alias("lowest"),
         highest.alias("highest"),
-        F.min(F.struct(TIME, VALUE)).alias("first"),
-        F.max(F.struct(TIME, VALUE)).alias("last"),
+        _reading(F.min(TIME), F.min_by(VALUE, TIME)).alias("first"),
+        _reading(F.max(TIME), F.max_by(VALUE, TIME)).alias("last"),
+    ]
+
+
+def merged_digest() -> list[Column]:
+    """The aggregates that give the `digest` of several groups of readings together from their own."""
+    return [
+        F.sum("reading_count").alias("reading_count"),
+        F.sum("total").alias("total"),
+        F.min_by("lowest", F.struct(f"lowest.{VALUE}", f"lowest.{TIME}")).alias("lowest"),
+        F.min_by("highest", F.struct(F.negative(f"highest.{VALUE}"), f"highest.{TIME}")).alias("highest"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
     ]
 
 

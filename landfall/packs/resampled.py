@@ -1,7 +1,8 @@
 """Resampled views of sensor readings that grow range by range and are repaired for late readings.
 
 The readings are kept by day, with a digest of each tag's day. A digest holds the day's first and
-last reading, so a day can be resampled from its own readings and the digests alone. The views are
+last reading, so a day can be resampled from its own readings and the digests alone. It also holds those
+of each hour, which tell what a load has changed without a pass over the readings. The views are
 computed and stored in blocks of one tag and hour, and a repair appends only the hours that it changes.
 """
 
@@ -44,6 +45,8 @@ _BY_DAY = Layout(time="day")
 _CORRECTIONS = ChangeOrder((TAG, TIME), RUN, (VALUE,))
 # The readings and minute rows that a task can sort in memory.
 _ROWS_PER_TASK = 1_000_000
+# A task writes a file for each day that it holds.
+_DAYS_PER_TASK = 7
 
 
 def _interpolated(readings: DataFrame, span: TimeRange) -> DataFrame:
@@ -78,14 +81,38 @@ def store_signal(load: Load, usable: DataFrame) -> None:
     placed = usable.select(TAG, TIME, VALUE, RUN, floor_time(TIME, _DAY).alias("day"))
     load.append(SIGNAL, placed, Layout(time="day", order=(TAG, TIME)))
     load.wait()
+    signal = load.warehouse.table(SIGNAL)
+    added = signal.added_since(load.number)
 
     def digests(only: Touched) -> DataFrame:
-        # Shuffled by time, a day would be scattered over all tasks, and each would send a digest of it.
-        hourly = only.of(load.warehouse.table(SIGNAL)).withColumn("hour", time_bucket(TIME, _HOUR))
-        readings = last_changes(hourly.repartition(TAG, "hour"), ChangeOrder((TAG, "hour", TIME), RUN, (VALUE,)))
-        return readings.groupBy(*_TAG_DAY).agg(*series.digest()).withColumn("load_no", F.lit(load.number))
+        earlier = signal.stored(load.number, only.partitions)
+        readings = _marked(only.of(signal)) if earlier is None else _marked(added, only.among(earlier))
+        return _day_digests(readings).withColumn("load_no", F.lit(load.number))
 
-    load.update(DIGESTS, placed, _TAG_DAY, digests, _BY_DAY)
+    load.update(DIGESTS, added, _TAG_DAY, digests, _BY_DAY)
+
+
+def _marked(new: DataFrame | None, earlier: DataFrame | None = None) -> DataFrame:
+    """Both lots of readings, told apart by `is_new`."""
+    lots = {False: earlier, True: new}
+    return stack(rows.withColumn("is_new", F.lit(is_new)) for is_new, rows in lots.items() if rows is not None)
+
+
+def _day_digests(readings: DataFrame) -> DataFrame:
+    """The digest of each tag's day as corrected, with the `_hour_edges` of its `hours`."""
+    # Shuffled by time, an hour would be scattered over all tasks, and each would send a digest of it.
+    hourly = readings.withColumn("own", time_bucket(TIME, _HOUR)).repartition(TAG, "own")
+    corrected = last_changes(hourly, ChangeOrder((TAG, "own", TIME), RUN, (VALUE,)))
+    hours = corrected.groupBy(TAG, "own").agg(
+        *series.digest(),
+        F.min_by("is_new", TIME).alias("is_first_new"),
+        F.max_by("is_new", TIME).alias("is_last_new"),
+        F.bool_or("is_new").alias("has_new"),
+    )
+    edges = (F.col(edge).withField("is_new", F.col(f"is_{edge}_new")).alias(edge) for edge in ("first", "last"))
+    hour = F.struct("own", *edges, "has_new", F.col("reading_count").alias("size"))
+    days = hours.groupBy(TAG, floor_time(f"first.{TIME}", _DAY).alias("day"))
+    return days.agg(*series.merged_digest(), F.collect_list(hour).alias("hours"))
 
 
 def _day_number(instant: datetime) -> int:
@@ -125,6 +152,14 @@ def _hour_edges(readings: DataFrame) -> DataFrame:
     )
 
 
+def _stored_hour_edges(digests: DataFrame, seen: int) -> DataFrame:
+    """`_hour_edges` from digests, each of which marks as new only what its own load has brought."""
+    is_unseen = F.col("load_no") > seen
+    edges = {edge: F.col(edge).withField("is_new", is_unseen & F.col(f"{edge}.is_new")) for edge in ("first", "last")}
+    hours = digests.select(TAG, "load_no", F.inline("hours"))
+    return hours.withColumns(edges | {"has_new": is_unseen & F.col("has_new")}).drop("load_no")
+
+
 def _affected_hours(edges: DataFrame, wanted: TimeRange, done_until: datetime) -> DataFrame:
     """Each tag's hours that are new or that a new reading shapes, with the nearest readings `around` them."""
     start, done, end = ((instant - EPOCH) // _HOUR for instant in (wanted.start, done_until, wanted.end))
@@ -159,23 +194,29 @@ def _block_readings(warehouse: Warehouse, wanted: TimeRange, done_until: datetim
 
     This is their only shuffle: it gathers every block, and the views group by nothing coarser.
     """
-    signal, digests = warehouse.table(SIGNAL), warehouse.read(DIGESTS)
-    days = _affected_days(digests, wanted, done_until, seen)
+    signal, digests, every_day = warehouse.table(SIGNAL), warehouse.table(DIGESTS), warehouse.read(DIGESTS)
+    days = _affected_days(every_day, wanted, done_until, seen)
     names = list(map(_day_name, days))
-    loads = {False: signal.stored(seen + 1, names), True: signal.added_since(seen + 1, names)}
-    own = stack(rows.withColumn("is_new", F.lit(is_new)) for is_new, rows in loads.items() if rows is not None)
-    other_days = digests.where(~time_bucket("day", _DAY).isin(days))
-    known = stack([own, _edge_readings(other_days, (F.col("load_no") > seen).alias("is_new"))]).dropna(subset=TAG)
-    affected = _affected_hours(_hour_edges(known), wanted, done_until)
+    # Digests do not tell what is new after several loads, but the first range takes every hour anyway.
+    if "hours" in every_day.columns and (digests.last_load() <= seen + 1 or done_until == wanted.start):
+        inner = _stored_hour_edges(digests.read(names), seen)
+    else:
+        inner = _hour_edges(_marked(signal.added_since(seen + 1, names), signal.stored(seen + 1, names)))
+    other_days = every_day.where(~time_bucket("day", _DAY).isin(days))
+    outer = _edge_readings(other_days, (F.col("load_no") > seen).alias("is_new"), F.lit(0).alias(RUN))
+    edges = stack([inner, _hour_edges(outer)]) if digests.partitions().difference(names) else inner
+    affected = _affected_hours(edges.dropna(subset=TAG), wanted, done_until)
     hours, found = materialize_measured(affected, "hours", rows=F.sum(F.col("size") + _HOUR // _MINUTE))
-    blocks = stack([_in_hours(own, hours), hours.select(TAG, "hour", F.inline("around"))]).select(
+    blocks = stack([_in_hours(signal.read(names), hours), hours.select(TAG, "hour", F.inline("around"))]).select(
         F.struct("hour", TAG).alias(TAG),
         F.timestamp_micros(F.unix_micros(TIME) - F.col("hour") * micros(_HOUR)).alias(TIME),
         VALUE,
         RUN,
     )
     tasks = max(warehouse.spark.sparkContext.defaultParallelism, (found["rows"] or 0) // _ROWS_PER_TASK)
-    return last_changes(blocks.repartitionByRange(tasks, TAG), _CORRECTIONS).drop(RUN)
+    # Ranges keep a long backfill to few days per task, but sampling their bounds takes another pass.
+    gathered = blocks.repartitionByRange(tasks, TAG) if len(days) > _DAYS_PER_TASK else blocks.repartition(tasks, TAG)
+    return last_changes(gathered, _CORRECTIONS).drop(RUN)
 
 
 @contextmanager
@@ -205,10 +246,15 @@ def _append_blocks(table: Table, number: int, rows: DataFrame, done_until: datet
 
 
 def _nearest_readings(warehouse: Warehouse, instant: datetime) -> DataFrame:
-    """Each tag's last reading up to an instant and its first after it."""
+    """Each tag's last reading up to a whole hour and its first after it; any later one if a reading is on the hour."""
     number = _day_number(instant)
     other_days = _edge_readings(warehouse.read(DIGESTS).where(time_bucket("day", _DAY) != number))
-    readings = stack([warehouse.table(SIGNAL).read([_day_name(number)]), other_days])
+    digests = warehouse.table(DIGESTS).read([_day_name(number)])
+    if "hours" in digests.columns:
+        own_day = _edge_readings(digests.select(TAG, F.inline("hours")), F.lit(0).alias(RUN))
+    else:
+        own_day = warehouse.table(SIGNAL).read([_day_name(number)])
+    readings = stack([own_day, other_days])
     precedence = [F.abs(F.unix_micros(TIME) - micros(instant)), F.desc(RUN), F.desc(VALUE)]
     return first_per_group(readings, [TAG, F.col(TIME) > instant], precedence).select(TAG, TIME, VALUE)
 

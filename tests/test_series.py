@@ -14,7 +14,7 @@ from landfall.operators.filters import TimeRange
 from landfall.operators.revisions import BLOCK_START
 from landfall.packs import historian, resampled
 from tests.builders import at, landed
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 RANDOM = random.Random(7)
 SIGNALS = {
@@ -181,6 +181,62 @@ def test_a_late_reading_stores_only_the_hours_that_it_shapes_again(spark, wareho
     )
 
 
+def test_only_the_blocks_themselves_read_the_stored_readings(spark, warehouse, monkeypatch):
+    scanned, plans = [], []
+
+    def watch(name):
+        store = getattr(resampled, name)
+
+        def watched(frame, *arguments, **measures):
+            scanned.extend(frame.inputFiles())
+            return store(frame, *arguments, **measures)
+
+        monkeypatch.setattr(resampled, name, watched)
+
+    def view(readings, span):
+        plans.append(readings._jdf.queryExecution().executedPlan().toString())
+        return resampled.VIEWS["calculated"](readings, span)
+
+    watch("materialize")
+    watch("materialize_measured")
+    known = [(10, 1, 1), (70, 2, 1)]
+    for hours, readings in ((1, known), (2, [*known, (20, 3, 2)])):
+        _resample(spark, warehouse, readings, hours, {"calculated": view})
+    assert scanned and not set(scanned) & set(warehouse.read(resampled.SIGNAL).inputFiles())
+    assert len(plans) == 2 and "rangepartitioning" not in "".join(plans)
+
+
+@pytest.mark.parametrize("history", ["one load", "two loads", "digests without hours"])
+def test_repairs_and_snapshots_cover_corrections_repeats_and_odd_rows(spark, warehouse, history):
+    readings = [("t", minute, "0", 1) for minute in range(0, 240, 20)]
+    readings += [("t", 20, "20", 2), ("t", 20, "20", 2), ("t", 140, "20", 3), ("t", 140, "-5", 3)]
+    readings += [(None, 70, "7", 1), ("t", None, "7", 2), ("t", 75, None, 2), ("t", 80, "NaN", 3)]
+    rows = [
+        {"tag_webid": tag, "reading_time": at(minute and minute * 60), "raw_value": value, "sync_run": run}
+        for tag, minute, value, run in readings
+    ]
+    rows, views = landed(spark, "sensor_readings", rows), {"interpolated": resampled.VIEWS["interpolated"]}
+    historian.SIGNAL.run(rows.where("sync_run = 1"), warehouse)
+    resampled.extend(warehouse, span := TimeRange(at(0), at(3 * 3600)), views)
+    if history == "two loads":
+        historian.SIGNAL.run(rows.where("sync_run = 2"), warehouse)
+    historian.SIGNAL.run(rows, warehouse)
+    if history == "digests without hours":
+        warehouse.publish(resampled.DIGESTS, warehouse.read(resampled.DIGESTS).drop("hours"))
+    resampled.extend(warehouse, span, views)
+    table = warehouse.table("historian.interpolated")
+    assert_rows(table.added_since(2).select(BLOCK_START), [(at(0),), (at(7200),)])
+    assert_rows(
+        table.read().select("period_start", "value", "first_value"),
+        [(at(m * 60), max(0.0, 20.0 - abs(m - 20), 20.0 - abs(m - 140)), 0.0) for m in range(180)],
+    )
+    assert_rows(
+        warehouse.read("historian.recorded_at_time"), [("t", span.end, span.end, 0.0), (None, span.end, at(4200), 7.0)]
+    )
+    assert_rows(warehouse.read("historian.value_at_time"), [("t", span.end, 0.0, 0.0), (None, span.end, 7.0, 7.0)])
+    assert_rows(warehouse.read("historian.summary"), rows_of(series.summarize(historian.signal(rows))))
+
+
 def test_all_views_share_one_shuffle_of_the_readings(spark, warehouse):
     shuffles = {}
 
